@@ -1,0 +1,33 @@
+"""Restricting a scan to the days that a batch touches."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from marketlake.functions.sql import one_of
+
+SECONDS_PER_DAY = 86_400
+
+
+def days_of(rows: DataFrame, instant: str = "observed_at", margin_seconds: int = 0) -> list[int]:
+    """The UTC days, counted from 1970, that lie within a short margin of the rows' instants.
+
+    The calendar bounds the result, however many rows there are.
+    """
+    margin = f"INTERVAL {margin_seconds} SECONDS"
+    ends = f"array({_day_number(f'{instant} - {margin}')}, {_day_number(f'{instant} + {margin}')})"
+    days = rows.where(f"{instant} IS NOT NULL").selectExpr(f"explode({ends})").distinct()
+    return sorted(day for (day,) in days.collect())
+
+
+def on_days(instant: str, days: Sequence[int]) -> str:
+    """The condition that an instant lies on one of the days, with bounds that a scan can use."""
+    if not days:
+        return "FALSE"
+    start, end = min(days) * SECONDS_PER_DAY, (max(days) + 1) * SECONDS_PER_DAY
+    bounds = f"{instant} >= timestamp_seconds({start}) AND {instant} < timestamp_seconds({end})"
+    return f"{bounds} AND {one_of(_day_number(instant), days)}"
+
+
+def _day_number(instant: str) -> str:
+    return f"unix_date(CAST({instant} AS DATE))"

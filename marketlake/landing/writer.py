@@ -1,5 +1,6 @@
 """The writer: from extracted records of any source to the raw store."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -76,11 +77,11 @@ def admit(records: DataFrame, registry: SchemaRegistry) -> Admission:
     )
 
 
-def summarize_writes(outcomes: DataFrame) -> DataFrame:
+def summarize_writes(outcomes: DataFrame, by: Sequence[str] = ("write_id",)) -> DataFrame:
     """Per write, how many records were received, valid, invalid, loaded, skipped and failed."""
     return aggregate(
         outcomes,
-        ["write_id"],
+        by,
         received_count="count(*)",
         valid_count="count_if(is_valid)",
         invalid_count="count_if(NOT is_valid)",

@@ -35,6 +35,10 @@ class QueryGate:
     """Runs consumer SQL in a session of its own that knows the served marts and nothing else.
 
     By default every mart that has been built is served, at the version it had when the gate opened.
+
+    The time limit cancels a statement's jobs. A task deep in a nested-loop join notices that only
+    when it next reads input, so a shared cluster should also set ``spark.task.reaper.enabled`` and
+    ``spark.task.reaper.killTimeout``.
     """
 
     def __init__(

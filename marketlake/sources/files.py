@@ -4,9 +4,11 @@ Files come as rows of ``file_id, contract_id, input_uri, received_at, content``;
 produces such rows from storage. All contracts are handled in one scan.
 """
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,6 +101,15 @@ ECON_SERIES = FileContract(
 CONTRACTS = (OHLCV, ECON_SERIES)
 
 
+def load_contracts(path: str | Path) -> list[FileContract]:
+    """Read contracts from a JSON file that maps each name to the other fields of ``FileContract``."""
+    try:
+        declared = json.loads(Path(path).read_text(encoding="utf-8"))
+        return [FileContract(name=name, **settings) for name, settings in declared.items()]
+    except (OSError, TypeError, ValueError) as error:
+        raise ConfigurationError(f"cannot read file contracts from {path}: {error}") from error
+
+
 def choose_contracts(
     names: Iterable[str] | None, contracts: Sequence[FileContract] = CONTRACTS
 ) -> list[FileContract]:

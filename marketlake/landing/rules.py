@@ -124,14 +124,15 @@ class SchemaRegistry:
         """
         schema = f"{self._as_constant()}[concat(source, '/', entity)]"
         fields = members(f"try_parse_json(IF({schema} IS NULL, NULL, payload))")
-        absent = "_fields[rule.path] IS NULL"
+        looked_up = struct_of(rule="rule", value="_fields[rule.path]")
+        checks = f"transform({schema}.rules, rule -> {looked_up})"
+        broken = f"filter({checks}, each -> NOT {self._is_met('each.rule', 'each.value')})"
         error = struct_of(
-            path="rule.path",
-            message=f"IF({absent}, 'is required', rule.message)",
-            type=f"IF({absent}, 'missing', rule.type)",
+            path="each.rule.path",
+            message="IF(each.value IS NULL, 'is required', each.rule.message)",
+            type="IF(each.value IS NULL, 'missing', each.rule.type)",
         )
-        broken = f"filter({schema}.rules, rule -> NOT {self._is_met('_fields[rule.path]')})"
-        errors = f"coalesce(transform({broken}, rule -> {error}), array())"
+        errors = f"coalesce(transform({broken}, each -> {error}), array())"
         return (
             records.selectExpr("*", f"{once(fields)} AS _fields")
             .selectExpr("* EXCEPT (_fields)", f"{once(errors)} AS validation_errors")
@@ -164,18 +165,18 @@ class SchemaRegistry:
         layout = f"MAP<STRING, STRUCT<name: STRING, version: STRING, rules: ARRAY<{rule}>>>"
         return f"from_json({literal(json.dumps(described))}, '{layout}')"
 
-    def _is_met(self, value: str) -> str:
+    def _is_met(self, rule: str, value: str) -> str:
         types = {
             field_type.error_type: field_type
             for schema in self._schemas.values()
             for field_type in (*schema.required.values(), *schema.optional.values())
         }
         tests = " ".join(
-            f"WHEN rule.type = {literal(name)} THEN {field_type.accepts(value)}"
+            f"WHEN {rule}.type = {literal(name)} THEN {field_type.accepts(value)}"
             for name, field_type in types.items()
         )
         unset = f"{value} IS NULL OR is_variant_null({value})"
-        return f"coalesce(CASE WHEN {unset} THEN rule.optional {tests} END, FALSE)"
+        return f"coalesce(CASE WHEN {unset} THEN {rule}.optional {tests} END, FALSE)"
 
 
 def _each(field_type: FieldType, *names: str) -> dict[str, FieldType]:

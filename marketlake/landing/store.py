@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.json import is_object, parse_strict
 from marketlake.functions.sql import literal
 from marketlake.landing.envelopes import is_name, opens_object
+from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.session import materialize
 from marketlake.sources.dataset import SCHEMAS
@@ -82,13 +83,7 @@ class RawStore:
 
     def records(self, tables: Tables = None) -> DataFrame:
         """The stored envelopes. Naming ``tables`` avoids listing and reading the others."""
-        folders = [f"source={source}/entity={entity}" for source, entity in tables or [("*", "*")]]
-        rows = self.record_table.read(partitions=folders).selectExpr(*ENVELOPE)
-        if self._base_records is not None:
-            rows = rows.unionByName(self._base_records.selectExpr(*ENVELOPE))
-        if not tables:
-            return rows
-        return rows.where(" OR ".join(in_table(source, entity) for source, entity in tables))
+        return union_all([self._own_records(tables), *self._earlier_records(tables)])
 
     def keys(self) -> DataFrame:
         """The registry: ``id`` and ``first_seen_at``."""
@@ -104,13 +99,8 @@ class RawStore:
         """
         inserted = earliest_by(records, ["id"], arrival)
         if self.record_table.exists or self._base_records is not None:
-            # The batch probes the store, not the reverse: a small batch is then broadcast and the
-            # store's ids are only scanned, never shuffled.
-            offered = records.selectExpr("id").distinct()
-            stored = self.records(tables).selectExpr("id", "source", "entity")
-            registered = self.keys().join(offered, "id", "semi")
-            repeats = stored.join(offered, "id", "semi").distinct().join(registered, "id", "semi")
-            inserted = inserted.join(materialize(repeats, "repeats"), repeats.columns, "anti")
+            repeats = materialize(self._repeats(records, tables), "repeats")
+            inserted = inserted.join(repeats, repeats.columns, "anti")
         return Landing(records, inserted, arrival)
 
     def land(self, records: DataFrame, arrival: Sequence[str], tables: Tables = None) -> Landing:
@@ -163,6 +153,38 @@ class RawStore:
         rows = _guarded(envelopes.selectExpr(*ENVELOPE), is_object(parse_strict("payload")))
         self.record_table.append(rows.hint("rebalance", *PARTITIONS))
 
+    def _own_records(self, tables: Tables) -> DataFrame:
+        folders = [f"source={source}/entity={entity}" for source, entity in tables or [("*", "*")]]
+        return self.record_table.read(partitions=folders).drop("extracted_date")
+
+    def _earlier_records(self, tables: Tables) -> list[DataFrame]:
+        if self._base_records is None:
+            return []
+        wanted = " OR ".join(in_table(source, entity) for source, entity in tables or ())
+        return [self._base_records.selectExpr(*ENVELOPE).where(wanted or "TRUE")]
+
+    def _repeats(self, records: DataFrame, tables: Tables) -> DataFrame:
+        """The ``id, source, entity`` of the offered records that the store already has.
+
+        The batch probes the store, not the reverse: a small batch is then broadcast, and the
+        store's ids are scanned but never shuffled. A repeat has its original's observation time, so
+        the scan also skips all row groups outside the batch's span of time.
+        """
+        span = records.selectExpr(*(f"unix_micros({end}(observed_at))" for end in ("min", "max")))
+        first, last = (f"timestamp_micros({literal(micros)})" for micros in span.first())
+        in_span = f"observed_at IS NULL OR observed_at >= {first} AND observed_at <= {last}"
+        offered = records.selectExpr("id").distinct()
+
+        def among_offered(rows: DataFrame) -> DataFrame:
+            return rows.where(in_span).selectExpr("id", "source", "entity").join(offered, "id", "semi")
+
+        # The store's own rows are registered before anything lands; only earlier ones can lack keys.
+        earlier = [
+            among_offered(rows).distinct().join(self.keys().join(offered, "id", "semi"), "id", "semi")
+            for rows in self._earlier_records(tables)
+        ]
+        return union_all([among_offered(self._own_records(tables)), *earlier])
+
 
 def in_table(source: str, entity: str) -> str:
     """The condition that picks the records of one source and entity."""

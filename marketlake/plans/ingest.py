@@ -6,6 +6,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from marketlake.functions.sql import literal
 from marketlake.landing import writer
 from marketlake.landing.batches import new_batch_ids
 from marketlake.landing.runs import count_entity_runs, total_counts
@@ -73,7 +74,7 @@ def ingest_feeds(lake: Lake, responses: DataFrame, feeds: Sequence[Feed]) -> Ing
 
     return job.land(
         inspected,
-        union_all(map(records_of, feeds)),
+        job.stage(union_all(map(records_of, feeds))),
         arrival=("response_id", "position"),
         tables=[(feed.source, feed.entity) for feed in feeds],
     )
@@ -105,7 +106,7 @@ def import_files(
     )
     return job.land(
         lake.report("files", verdicts),
-        records.selectExpr("*", "file_id AS run_id"),
+        job.stage(records.selectExpr("*", "file_id AS run_id")),
         arrival=("file_id", "row_number"),
         tables=[(files.SOURCE, contract.name) for contract in contracts],
     )
@@ -114,17 +115,21 @@ def import_files(
 def import_changes(lake: Lake, changes: DataFrame, since: str | datetime | None = None) -> Ingestion:
     """Land a change table, or its rows updated after ``since``, as one batch per source and entity.
 
-    Soft-deleted rows land like any other version. Each row is logged under ``changes``.
+    Soft-deleted rows land like any other version. Faulty rows are logged under ``bad_changes``.
     """
     job = _Job(lake)
-    started = f"TIMESTAMP '{job.started_at.isoformat()}'"
-    rows = read_changes(changes, since).selectExpr("*", f"unix_micros({started}) AS run_id")
-    rows = materialize(rows, "changes")
-    records = rows.where("fault IS NULL").selectExpr(
-        "*", "CAST(NULL AS TIMESTAMP) AS observed_at", f"{started} AS extracted_at"
+    now = literal(job.started_at)
+    rows = job.stage(
+        read_changes(changes, since).selectExpr(
+            "*",
+            f"unix_micros({now}) AS run_id",
+            f"{now} AS extracted_at",
+            "CAST(NULL AS TIMESTAMP) AS observed_at",
+        )
     )
-    inspected = lake.report("changes", rows.drop("payload"))
-    return job.land(inspected, records, arrival=("source_record_id",))
+    faulty = rows.where("fault IS NOT NULL")
+    lake.report("bad_changes", faulty.selectExpr(*ENTITY_RUN, "source_record_id", "fault"))
+    return job.land(rows, rows.where("fault IS NULL"), arrival=("source_record_id",))
 
 
 def land_records(lake: Lake, records: DataFrame) -> DataFrame:
@@ -149,15 +154,19 @@ class _Job:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.started_at = datetime.now(timezone.utc)
+        self._batch_id = f"{new_batch_ids(*ENTITY_RUN)} AS batch_id"
+
+    def stage(self, records: DataFrame) -> DataFrame:
+        """Validate and identify the records, once, and put each into its entity run's batch."""
+        identified = writer.identify(records, self.lake.registry)
+        return materialize(identified.selectExpr("*", self._batch_id), "records")
 
     def land(
-        self, inspected: DataFrame, records: DataFrame, arrival: Sequence[str], tables: Tables = None
+        self, inspected: DataFrame, staged: DataFrame, arrival: Sequence[str], tables: Tables = None
     ) -> Ingestion:
-        batch_id = f"{new_batch_ids(*ENTITY_RUN)} AS batch_id"
-        identified = writer.identify(records, self.lake.registry).selectExpr("*", batch_id)
-        landing = self.lake.raw.land(materialize(identified, "records"), arrival, tables)
+        landing = self.lake.raw.land(staged, arrival, tables)
         entity_runs = count_entity_runs(
-            inspected.selectExpr(*ENTITY_RUN, batch_id, "fault IS NOT NULL AS failed"),
+            inspected.selectExpr(*ENTITY_RUN, self._batch_id, "fault IS NOT NULL AS failed"),
             landing.records,
             self.lake.raw.record_table.last_write(),
             self.started_at,

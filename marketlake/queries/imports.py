@@ -79,8 +79,7 @@ def refresh_series_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the whole change table; one row per change row, landed or not."""
     ingestion = import_changes(new_lake(spark), table(spark, data_dir, "change_records"))
-    rows = ingestion.landing.records.unionByName(ingestion.faults(), allowMissingColumns=True)
-    return rows.selectExpr(
+    return ingestion.inspected.selectExpr(
         "source_record_id AS id",
         "source AS raw_source",
         "entity",

@@ -79,6 +79,13 @@ class AuditLog:
         table.replace(kept.orderBy("segment", "line_no").selectExpr(one_line), through=newest)
         return kept
 
+    def unused_paths(self) -> list[str]:
+        """The files and folders that pruning has replaced, for the operator to delete."""
+        kept = self._kept()
+        through = kept.notes.get("through") or ""
+        pruned = [path for path in self._recent.glob("*.jsonl") if path.rpartition("/")[2] <= through]
+        return kept.unused_folders() + pruned
+
     def _kept(self) -> Table:
         return Table(self._spark, f"{self._path}/kept", file_format="text")
 

@@ -23,12 +23,21 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These only affect speed, so a value that the session already has is left alone.
+TUNING = {
+    # A response unfolds into hundreds of records, so even a small shuffle is worth many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM never compiles a longer method, and wide staging projections can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``SETTINGS`` to a running session and return it."""
-    for key, value in SETTINGS.items():
+    """Apply ``SETTINGS`` and ``TUNING`` to a running session and return it."""
+    unset = {key: value for key, value in TUNING.items() if spark.conf.get(key, None) is None}
+    for key, value in (SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 

@@ -101,11 +101,18 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, [], notes)
+        self._publish(rows, [self._write(rows, self.version + 1)], notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, self._writes, notes)
+        self._publish(rows, [*self._writes, self._write(rows, self.version + 1)], notes)
+
+    def compact(self, after: int = 0) -> None:
+        """Rewrite the many small writes since a version as one. The rows stay the same."""
+        rows = self.read(after=after).hint("rebalance", *self._partition_by)
+        older = [name for name in self._writes if _version_of(name) <= after]
+        # The folder is dated back, so that its rows do not count as newly added.
+        self._publish(rows, [*older, self._write(rows, self.version)], {})
 
     def last_write(self) -> DataFrame:
         """The rows of the newest write alone."""
@@ -117,15 +124,18 @@ class Table:
         unused = found.keys() - set(self._writes)
         return [found[name] for name in sorted(unused) if _version_of(name) <= self.version]
 
-    def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
-        version = self.version + 1
+    def _write(self, rows: DataFrame, version: int) -> str:
         name = f"{version:08d}-{uuid.uuid4().hex}"
         folder = f"{self.path}/data/write={name}"
         rows.write.save(folder, self._format, partitionBy=self._partition_by or None)
+        return name
+
+    def _publish(self, rows: DataFrame, writes: list[str], notes: dict) -> None:
+        version = self.version + 1
         description = {
             "version": version,
             "schema": rows.schema.toNullable().jsonValue(),
-            "writes": [*kept, name],
+            "writes": writes,
             "notes": {**self.notes, **notes},
         }
         try:

@@ -40,11 +40,11 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Start, or resume from saved progress. ``trigger`` is passed on to the stream's writer."""
-        stream = self.spark.readStream.schema(SCHEMAS[self.input_table]).load(
-            inbox, "parquet", recursiveFileLookup=True, **_given(maxFilesPerTrigger=files_per_batch)
-        )
+        reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
-            self.transform(stream)
+            self.transform(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self.handle)
@@ -85,9 +85,14 @@ def replay[Job: StreamJob](
     return job
 
 
+def is_new_batch(table: Table, batch_no: int) -> bool:
+    """Whether no attempt at this batch has written to the table yet."""
+    return table.notes.get("batch_no", -1) < batch_no
+
+
 def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
     """Append a batch's rows, unless an earlier attempt at the same batch already has."""
-    if table.notes.get("batch_no", -1) < batch_no:
+    if is_new_batch(table, batch_no):
         table.append(rows, batch_no=batch_no)
 
 
@@ -99,6 +104,7 @@ class History:
     """
 
     DAYS_PER_FOLDER = 32
+    BATCHES_PER_COMPACTION = 64
 
     def __init__(self, job: StreamJob, name: str):
         self._table = Table(job.spark, f"{job.root}/{name}", partition_by=["span"])
@@ -107,7 +113,10 @@ class History:
         """Store a batch once, and return it as stored."""
         span = f"floor(unix_date(CAST(observed_at AS DATE)) / {self.DAYS_PER_FOLDER}) AS span"
         laid_out = rows.selectExpr("*", f"{batch_no}L AS batch_no", span).hint("rebalance", "span")
-        append_once(self._table, laid_out.sortWithinPartitions("span", "observed_at"), batch_no)
+        if is_new_batch(self._table, batch_no):
+            if batch_no and batch_no % self.BATCHES_PER_COMPACTION == 0:
+                self._table.compact(after=self._table.version - self.BATCHES_PER_COMPACTION)
+            self._table.append(laid_out.sortWithinPartitions("span", "observed_at"), batch_no=batch_no)
         return self._table.last_write().drop("span")
 
     def read(self, days: Sequence[int]) -> DataFrame:
@@ -115,7 +124,3 @@ class History:
         spans = sorted({day // self.DAYS_PER_FOLDER for day in days})
         wanted = f"{one_of('span', spans)} AND {on_days('observed_at', days)}"
         return self._table.read().where(wanted).drop("span")
-
-
-def _given(**options) -> dict:
-    return {name: value for name, value in options.items() if value is not None}

@@ -27,6 +27,16 @@ def test_appends_and_replacements_are_seen_by_later_readers_only(spark, tmp_path
     assert len(table.unused_folders()) == 2
 
 
+def test_compaction_keeps_the_rows_and_adds_none(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for number in range(4):
+        table.append(spark.range(number, number + 1))
+    table.compact(after=1)
+
+    assert (ids(table), len(table.folders())) == ([0, 1, 2, 3], 2)
+    assert table.read(after=4).isEmpty()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(spark.range(2))

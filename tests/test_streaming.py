@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake.plans.lake import Lake
+from marketlake.streaming.job import History
 from marketlake.streaming.landing import RecordLanding
 from marketlake.streaming.rollups import DailyCandles, LatestQuotes, TickerBookPairs
 from tests.support.frames import at, column, frame, raw_row
@@ -59,7 +60,8 @@ def test_an_older_quote_never_replaces_a_newer_one(deliver):
     assert sorted(column(job.board.read(), "bid")) == [2, 7]
 
 
-def test_a_pair_across_midnight_is_written_once_however_its_sides_arrive(deliver):
+def test_a_pair_across_midnight_is_written_once_however_its_sides_arrive(deliver, monkeypatch):
+    monkeypatch.setattr(History, "BATCHES_PER_COMPACTION", 2)
     ticker = poll("ticker", "2024-03-01T23:59:55")
     books = [poll("order_book", "2024-03-02T00:00:05"), poll("order_book", "2024-03-02T00:00:05.000001")]
 

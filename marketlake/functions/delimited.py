@@ -10,7 +10,7 @@ and doubled quotes; a quote anywhere else is an ordinary character.
 from marketlake.functions.sql import literal
 from marketlake.functions.text import capture
 
-_QUOTED_CONTENT = r'(?:[^"]++|"")*+'
+_QUOTED_CONTENT = r'(?:[^"]+|"")*+'
 
 
 def first_line(content: str, delimiter: str) -> str:
@@ -43,7 +43,7 @@ def _escaped(delimiter: str) -> str:
 
 
 def _cell_pattern(delimiter: str) -> str:
-    return rf'(?:"{_QUOTED_CONTENT}"?)?+(?:[^{_escaped(delimiter)}\r\n]++|\r(?!\n))*+'
+    return rf'(?:"{_QUOTED_CONTENT}"?)?+(?:[^{_escaped(delimiter)}\r\n]+|\r(?!\n))*+'
 
 
 def _row_pattern(delimiter: str) -> str:

@@ -8,8 +8,11 @@ delivers values with every digit as it was written. The ``write_*`` helpers asse
 from marketlake.functions.sql import listed, literal
 from marketlake.functions.text import replace_pattern
 
+# Repeated groups are possessive, so that the matcher's stack does not grow with the document.
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_PUNCTUATION = r'[^"0123456789-]*'
 # Everything up to the next number outside a string, then that number.
-_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+_NEXT_NUMBER = rf"\G({_PUNCTUATION}+(?:{_STRING}{_PUNCTUATION})*+)([0123456789.eE+-]+)"
 
 # Characters that JSON escapes with a backslash and one letter.
 _SHORT_ESCAPES = {'"': '"', "\\": "\\", "\b": "b", "\f": "f", "\n": "n", "\r": "r", "\t": "t"}

@@ -87,7 +87,9 @@ class IndirectField(Field):
 
     @property
     def text(self) -> str:
-        return f"{read_as_text('payload', 'MAP<STRING, STRING>')}[{self.key}]"
+        # A map lookup would find the first of a repeated key, but the last one counts.
+        entries = f"map_entries({read_as_text('payload', 'MAP<STRING, STRING>')})"
+        return f"try_element_at(filter({entries}, entry -> entry.key = {self.key}), -1).value"
 
 
 def fields(read_as: As, /, *names: str, **renamed: str) -> tuple[Field, ...]:

@@ -60,6 +60,12 @@ def test_marts_keep_their_evidence_and_failing_tests_remove_nothing(spark, lake)
     assert lake.read_mart("mart_tickers").isEmpty()
 
 
+def test_the_last_of_a_repeated_key_counts_even_if_the_data_names_the_key(spark):
+    payload = '{"A.B": 1, "_meta": {"identity": {"series_id": "x", "series_id": "A.B"}}, "A.B": 2}'
+    raw = frame(spark, "raw_records", [raw_row("csv_import", "econ_series", payload)])
+    assert column(CATALOG.evaluate("mart_series_observations", {"raw_records": raw}), "value") == [2]
+
+
 @pytest.mark.parametrize("size, failures", [(5, [1, 1, 2, 1, 1]), (0, [0] * 5)])
 def test_a_suite_counts_every_check(spark, size, failures):
     rows = local_frame(spark, [("a", 1), ("a", 1), (None, -1), (None, None), ("b", None)][:size], "k STRING, n INT")

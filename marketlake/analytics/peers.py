@@ -41,7 +41,10 @@ def learn_peer_groups(profiles: DataFrame, model_path: str, groups: int = 4, sta
     try:
         scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
         scaled = scaling.transform(points)
-        attempts = [KMeans(k=groups, seed=seed, predictionCol="cluster") for seed in range(starts)]
+        # An extreme coin can use up a whole step of the seeding, so there are more than the usual two.
+        attempts = [
+            KMeans(k=groups, seed=seed, initSteps=4, predictionCol="cluster") for seed in range(starts)
+        ]
         fitted = concurrently(points.sparkSession, (partial(each.fit, scaled) for each in attempts))
         # Equal groupings can differ in the last bits of their cost; the first start then wins.
         best = min(fitted, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))

@@ -21,6 +21,7 @@ from marketlake.serving.gate import TIMEOUT_SECONDS, QueryGate
 from marketlake.sources import files
 from marketlake.sources.curated import CURATED_LISTS, check_markets, read_curated_list
 from marketlake.sources.dataset import SCHEMAS
+from marketlake.sources.inbox import scan_folder
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -91,7 +92,7 @@ def _import_files(lake: Lake, args: argparse.Namespace) -> bool:
     """Import a file, folder or glob of delimited files under a contract."""
     declared = files.load_contracts(args.contracts) if args.contracts else ()
     (contract,) = files.choose_contracts([args.contract], [*files.CONTRACTS, *declared])
-    deliveries = files.scan_folder(lake.spark, args.path, contract)
+    deliveries = scan_folder(lake.spark, args.path, contract)
     ingestion = ingest.import_files(lake, deliveries, [contract], args.start, args.end)
     return _show_ingestion(lake, ingestion, args.rebuild)
 

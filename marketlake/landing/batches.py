@@ -4,10 +4,13 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from marketlake.errors import ConfigurationError
 from marketlake.functions.sql import literal
 from marketlake.functions.text import composite_key
+from marketlake.landing.envelopes import MAX_BATCH_ID_LENGTH
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
+from marketlake.session import materialize
 
 
 def new_batch_ids(*keys: str) -> str:
@@ -19,8 +22,26 @@ def new_batch_ids(*keys: str) -> str:
     return f"md5({composite_key(literal(uuid.uuid4().hex), *keys)})"
 
 
+def assign_batches(records: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Give every record its write's ``batch_id``, and say whether that write ``has_conflict``.
+
+    The id is the caller's, else the one that the write's records carry, else a new one. A write
+    has a conflict if that leaves more than one candidate.
+    """
+    if batch_id is not None and not 0 < len(batch_id) <= MAX_BATCH_ID_LENGTH:
+        raise ConfigurationError(f"a batch id has 1 to {MAX_BATCH_ID_LENGTH} characters")
+    least = f"least(min(batch_id), {literal(batch_id)})"
+    writes = aggregate(
+        records,
+        ["write_id"],
+        batch_id=f"coalesce({least}, {new_batch_ids('write_id')})",
+        has_conflict=f"NOT {least} <=> greatest(max(batch_id), {literal(batch_id)})",
+    )
+    return records.drop("batch_id").join(materialize(writes, "batches"), "write_id")
+
+
 def resolve_batches(records: DataFrame) -> DataFrame:
-    """One row per write: its batch id, and the records that contradict it.
+    """A report with one row per write: its batch id, and the records that contradict it.
 
     The first batch id that a write's records carry is the declared one. A write that declares none
     gets a new id.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.json import is_object, parse_strict
 from marketlake.functions.sql import literal
 from marketlake.landing.envelopes import is_name, opens_object
+from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.session import materialize
@@ -77,18 +78,24 @@ class RawStore:
         self.record_table = Table(
             spark, f"{root}/records", schema=SCHEMAS["raw_records"], partition_by=PARTITIONS
         )
-        self.key_table = Table(spark, f"{root}/keys", schema=SCHEMAS["raw_record_keys"])
+        # Keys are stored with their record's observation time, by which lookups skip most of them.
+        key_schema = f"{SCHEMAS['raw_record_keys']}, observed_at TIMESTAMP"
+        self.key_table = Table(spark, f"{root}/keys", schema=key_schema)
         self._base_records = base_records
         self._base_keys = base_keys
 
     def records(self, tables: Tables = None) -> DataFrame:
         """The stored envelopes. Naming ``tables`` avoids listing and reading the others."""
-        return union_all([self._own_records(tables), *self._earlier_records(tables)])
+        folders = [f"source={source}/entity={entity}" for source, entity in tables or [("*", "*")]]
+        own = self.record_table.read(partitions=folders).drop("extracted_date")
+        if self._base_records is None:
+            return own
+        wanted = " OR ".join(in_table(source, entity) for source, entity in tables or ())
+        return own.unionByName(self._base_records.selectExpr(*ENVELOPE).where(wanted or "TRUE"))
 
     def keys(self) -> DataFrame:
         """The registry: ``id`` and ``first_seen_at``."""
-        keys = self.key_table.read()
-        return keys if self._base_keys is None else keys.unionByName(self._base_keys)
+        return self._keys_where("TRUE")
 
     def plan(self, records: DataFrame, arrival: Sequence[str], tables: Tables = None) -> Landing:
         """Decide which identified records are new, without changing the store.
@@ -139,10 +146,10 @@ class RawStore:
         if registered_through == self.record_table.version:
             return
         rows = self.record_table.read(after=registered_through)
-        keys = rows.groupBy("id").agg(F.expr("min(loaded_at) AS first_seen_at"))
+        keys = aggregate(rows, ["id"], first_seen_at="min(loaded_at)", observed_at="min(observed_at)")
         if self.key_table.exists or self._base_keys is not None:
-            known = self.keys().join(keys.selectExpr("id"), "id", "semi")
-            keys = keys.join(known, "id", "anti")
+            registry = self._keys_where(_in_span_of(rows) if self.key_table.exists else "FALSE")
+            keys = keys.join(registry.join(keys.selectExpr("id"), "id", "semi"), "id", "anti")
         self.key_table.append(keys, records_version=self.record_table.version)
 
     def adopt(self, envelopes: DataFrame) -> None:
@@ -153,37 +160,27 @@ class RawStore:
         rows = _guarded(envelopes.selectExpr(*ENVELOPE), is_object(parse_strict("payload")))
         self.record_table.append(rows.hint("rebalance", *PARTITIONS))
 
-    def _own_records(self, tables: Tables) -> DataFrame:
-        folders = [f"source={source}/entity={entity}" for source, entity in tables or [("*", "*")]]
-        return self.record_table.read(partitions=folders).drop("extracted_date")
-
-    def _earlier_records(self, tables: Tables) -> list[DataFrame]:
-        if self._base_records is None:
-            return []
-        wanted = " OR ".join(in_table(source, entity) for source, entity in tables or ())
-        return [self._base_records.selectExpr(*ENVELOPE).where(wanted or "TRUE")]
+    def _keys_where(self, condition: str) -> DataFrame:
+        """The store's own keys that meet a condition on ``observed_at``, and all earlier ones."""
+        own = self.key_table.read().where(condition).drop("observed_at")
+        return own if self._base_keys is None else own.unionByName(self._base_keys)
 
     def _repeats(self, records: DataFrame, tables: Tables) -> DataFrame:
-        """The ``id, source, entity`` of the offered records that the store already has.
+        """The ``id, source, entity`` of the offered records that are both stored and registered.
 
         The batch probes the store, not the reverse: a small batch is then broadcast, and the
-        store's ids are scanned but never shuffled. A repeat has its original's observation time, so
-        the scan also skips all row groups outside the batch's span of time.
+        store's ids are scanned but never shuffled.
         """
-        span = records.selectExpr(*(f"unix_micros({end}(observed_at))" for end in ("min", "max")))
-        first, last = (f"timestamp_micros({literal(micros)})" for micros in span.first())
-        in_span = f"observed_at IS NULL OR observed_at >= {first} AND observed_at <= {last}"
-        offered = records.selectExpr("id").distinct()
-
-        def among_offered(rows: DataFrame) -> DataFrame:
-            return rows.where(in_span).selectExpr("id", "source", "entity").join(offered, "id", "semi")
-
-        # The store's own rows are registered before anything lands; only earlier ones can lack keys.
-        earlier = [
-            among_offered(rows).distinct().join(self.keys().join(offered, "id", "semi"), "id", "semi")
-            for rows in self._earlier_records(tables)
-        ]
-        return union_all([among_offered(self._own_records(tables)), *earlier])
+        in_span = _in_span_of(records)
+        rows = self.records(tables).where(in_span).selectExpr("id", "struct(source, entity) AS place")
+        traces = union_all([rows, self._keys_where(in_span)])
+        found = aggregate(
+            traces.join(records.selectExpr("id").distinct(), "id", "semi"),
+            ["id"],
+            places="collect_set(place)",
+            is_registered="count(first_seen_at) > 0",
+        )
+        return found.where("is_registered").selectExpr("id", "inline(places)")
 
 
 def in_table(source: str, entity: str) -> str:
@@ -191,6 +188,17 @@ def in_table(source: str, entity: str) -> str:
     return f"(source = {literal(source)} AND entity = {literal(entity)})"
 
 
+def _in_span_of(records: DataFrame) -> str:
+    """A condition that every repeat of the records meets, and by which a scan skips row groups.
+
+    The observation time is part of an id, so a repeat has the same one as its original.
+    """
+    ends = (f"unix_micros({end}(observed_at))" for end in ("min", "max"))
+    first, last, undated = records.selectExpr(*ends, "count(*) > count(observed_at)").first()
+    start, end = (f"timestamp_micros({literal(micros)})" for micros in (first, last))
+    return f"observed_at >= {start} AND observed_at <= {end} OR {undated} AND observed_at IS NULL"
+
+
 def _guarded(rows: DataFrame, payload_is_object: str) -> DataFrame:
     """Add ``extracted_date``, and fail before any file is written if a row may not be stored."""
     storable = f"{is_name('source')} AND {is_name('entity')} AND {payload_is_object}"

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from marketlake.errors import ConfigurationError
 from marketlake.functions.sql import struct_of
-from marketlake.landing.batches import resolve_batches
+from marketlake.landing.batches import assign_batches
 from marketlake.landing.envelopes import WELL_FORMED, breaches
 from marketlake.landing.identity import canonicalize, record_id
 from marketlake.landing.rules import SchemaRegistry
@@ -20,6 +21,9 @@ ARRIVAL = ("record_no",)
 
 def identify(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Validate records with canonical payloads and give each its ``id``."""
+    types = dict(records.dtypes)
+    if naive := [name for name in ("observed_at", "extracted_at") if types[name] != "timestamp"]:
+        raise ConfigurationError(f"{naive} must be instants; convert local times with their zone first")
     return registry.validate(records).selectExpr("*", f"{record_id()} AS id")
 
 
@@ -59,21 +63,17 @@ class Admission:
         return union_all([offered, refused])
 
 
-def admit(records: DataFrame, registry: SchemaRegistry) -> Admission:
-    """Reject malformed records, and all records of a write that carries two batch ids."""
+def admit(records: DataFrame, registry: SchemaRegistry, batch_id: str | None = None) -> Admission:
+    """Reject malformed records, and all records of a write whose batch id is in dispute."""
     screened = screen(records, registry)
-    sound = screened.where(WELL_FORMED)
-    batches = resolve_batches(sound).selectExpr(
-        "write_id", "effective_batch_id AS batch_id", "conflict_count"
-    )
-    batched = sound.drop("batch_id").join(materialize(batches, "batches"), "write_id")
+    batched = assign_batches(screened.where(WELL_FORMED), batch_id)
     conflict = struct_of(field="'batch_id'", problem="'conflict_in_write'")
-    contradicted = batched.where("conflict_count > 0").selectExpr(
+    disputed = batched.where("has_conflict").selectExpr(
         "record_no", "write_id", f"array({conflict}) AS breaches"
     )
     return Admission(
-        accepted=batched.where("conflict_count = 0").drop("conflict_count", "breaches"),
-        rejected=union_all([rejections(screened), contradicted]),
+        accepted=batched.where("NOT has_conflict").drop("has_conflict", "breaches"),
+        rejected=union_all([rejections(screened), disputed]),
     )
 
 

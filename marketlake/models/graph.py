@@ -74,6 +74,9 @@ class Catalog(dict[str, Model]):
 
     def evaluate(self, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The lazy rows of a model. ``tables`` has the inputs, and any models already built."""
-        if name in tables or name not in self:
+        if name in self and name not in tables:
+            return self[name].build(*(self.evaluate(each, tables) for each in self[name].inputs))
+        try:
             return tables[name]
-        return self[name].build(*(self.evaluate(each, tables) for each in self[name].inputs))
+        except KeyError:
+            raise ConfigurationError(f"the input table {name} was not given") from None

@@ -95,7 +95,7 @@ def import_files(
     job = _Job(lake)
     checked = files.check_files(deliveries, contracts)
     records = files.within_dates(files.file_records(checked, contracts), start, end)
-    verdicts = checked.selectExpr(
+    verdicts = checked.where("rows_before = 0").selectExpr(
         "file_id",
         "input_uri",
         "file_id AS run_id",
@@ -132,12 +132,12 @@ def import_changes(lake: Lake, changes: DataFrame, since: str | datetime | None
     return job.land(rows, rows.where("fault IS NULL"), arrival=("source_record_id",))
 
 
-def land_records(lake: Lake, records: DataFrame) -> DataFrame:
+def land_records(lake: Lake, records: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Land extracted records of any source and return each one's outcome.
 
     Rejected records are logged with their reasons under ``rejected_records``.
     """
-    admission = writer.admit(records, lake.registry)
+    admission = writer.admit(records, lake.registry, batch_id)
     lake.report("rejected_records", admission.rejected)
     return admission.outcomes(lake.raw.land(admission.accepted, writer.ARRIVAL))
 

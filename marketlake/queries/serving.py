@@ -1,6 +1,7 @@
 """Jobs that put consumer statements through the query gate, and that work on its audit log."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -16,6 +17,8 @@ from marketlake.serving.usage import daily_usage, frequent_statements, typed_eve
 from marketlake.session import work_folder
 from marketlake.storage import local_frame
 
+logger = logging.getLogger(__name__)
+
 # Scheduled statements scan whole marts, so they get longer than interactive ones.
 BATCH_TIMEOUT_SECONDS = 3_600
 
@@ -90,6 +93,8 @@ def serve_bounded_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe the gate with good and bad statements, and return the audit event that each left."""
     gate, audit_log = _open_gate(spark, data_dir, ["mart_coins"])
+    for mart in gate.list_marts():
+        logger.info("serving %s", gate.describe(mart))
     for statement in POLICY_PROBES:
         with suppress(PolicyError):
             gate.execute(statement)

@@ -16,7 +16,7 @@ from marketlake.models.catalog import COLUMN_DESCRIPTIONS
 from marketlake.plans.warehouse import Warehouse
 from marketlake.serving.audit import AuditLog
 from marketlake.serving.policy import check_statement
-from marketlake.session import configure
+from marketlake.session import SHUFFLE_PARTITIONS, configure
 
 MAX_ROWS = 1_000
 TIMEOUT_SECONDS = 15
@@ -52,8 +52,7 @@ class QueryGate:
         self._session = configure(warehouse.spark.newSession())
         self._session.conf.set("spark.sql.runSQLOnFiles", "false")
         self._session.conf.set("spark.sql.variable.substitute", "false")
-        partitions = "spark.sql.shuffle.partitions"
-        self._session.conf.set(partitions, warehouse.spark.conf.get(partitions))
+        self._session.conf.set(SHUFFLE_PARTITIONS, warehouse.spark.conf.get(SHUFFLE_PARTITIONS))
         self._catalog = warehouse.catalog
         self._audit_log = audit_log
         self._max_rows = max_rows

@@ -31,6 +31,7 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 

@@ -1,7 +1,8 @@
 """Delimited files, read by declared contracts.
 
-Files come as rows of ``file_id, contract_id, input_uri, received_at, content``; ``scan_folder``
-produces such rows from storage. All contracts are handled in one scan.
+Files come as rows of ``file_id, contract_id, input_uri, received_at, content``, which ``inbox``
+produces from storage. A large file may come in several pieces, each with the file's header and the
+number of ``rows_before`` it. All contracts are handled in one scan.
 """
 
 import json
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from marketlake.errors import ConfigurationError
 from marketlake.functions import delimited
@@ -121,22 +122,6 @@ def choose_contracts(
     return [known[name] for name in wanted]
 
 
-def scan_folder(spark: SparkSession, path: str, contract: FileContract) -> DataFrame:
-    """Read a file, a folder or a glob on any storage as deliveries of one contract.
-
-    ``input_uri`` is the path without scheme and host, so that record ids survive a move to other
-    storage. A file is one value and must stay below 2 GB.
-    """
-    files = spark.read.format("binaryFile").load(str(path))
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        f"{literal(contract.name)} AS contract_id",
-        "regexp_replace(path, '^[^:/]+:(//[^/]*)?', '') AS input_uri",
-        "modificationTime AS received_at",
-        f"decode(content, {literal(contract.encoding)}) AS content",
-    )
-
-
 def check_files(files: DataFrame, contracts: Sequence[FileContract] = CONTRACTS) -> DataFrame:
     """Check each file's location, name and header, without reading its rows.
 
@@ -147,6 +132,8 @@ def check_files(files: DataFrame, contracts: Sequence[FileContract] = CONTRACTS)
     def per_contract(expression: Callable[[FileContract], str]) -> str:
         return _per_contract(contracts, expression)
 
+    if "rows_before" not in files.columns:
+        files = files.selectExpr("*", "0 AS rows_before")
     findings = struct_of(
         missing=per_contract(lambda c: f"array_except({array_of(c.required_headers)}, header)"),
         extra=per_contract(lambda c: "array()" if c.allow_extra_headers else _other_headers(c)),
@@ -251,7 +238,7 @@ def _data_lines(files: DataFrame, contracts: Sequence[FileContract]) -> DataFram
         .selectExpr("* EXCEPT (lines)", f"inline(transform({starts}, start -> {chunk}))")
         .hint("rebalance")
         .selectExpr("*", "posexplode(chunk) AS (place, line)")
-        .selectExpr("*", "first_row + place AS row_number")
+        .selectExpr("*", "rows_before + first_row + place AS row_number")
     )
 
 

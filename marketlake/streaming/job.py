@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.functions.sql import listed, one_of
 from marketlake.operators.days import on_days
 from marketlake.plans.lake import Lake
+from marketlake.session import SHUFFLE_PARTITIONS
 from marketlake.sources.dataset import SCHEMAS
 from marketlake.storage import Table
 from marketlake.storage.folders import Folder
@@ -24,6 +25,8 @@ class StreamJob(ABC):
     name: str
     input_table: str
     output_mode = "append"
+    # For jobs with a small state, which would otherwise get one store per shuffle partition.
+    state_partitions: int | None = None
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -43,14 +46,20 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return (
+        writer = (
             self.transform(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self.handle)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def drain(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Handle everything that has arrived so far, and stop."""

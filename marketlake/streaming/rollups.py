@@ -81,6 +81,7 @@ class LatestQuotes(StreamJob):
     name = "latest_quotes"
     input_table = "raw_records"
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, lake: Lake):
         super().__init__(lake)

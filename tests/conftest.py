@@ -71,6 +71,20 @@ def duck(data_dir):
     return run
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")

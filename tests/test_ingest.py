@@ -10,7 +10,8 @@ from marketlake.plans.ingest import import_changes, import_files, ingest_exchang
 from marketlake.plans.lake import Lake
 from marketlake.sources import curated, files
 from marketlake.sources.feeds import KeyedFeed, ObjectFeed
-from tests.support.frames import at, column, dicts, frame
+from marketlake.sources.inbox import scan_folder
+from tests.support.frames import assert_same_rows, at, column, dicts, frame
 from tests.support.plain_landing import record_id
 from tests.support.values import dump, parse
 
@@ -168,6 +169,24 @@ def test_rows_keep_their_numbers_when_a_long_file_is_spread_over_tasks(spark):
     assert sorted(map(tuple, numbered.collect())) == [(number, number) for number in range(2, count + 2)]
 
 
+def test_a_large_file_gives_the_same_records_in_pieces_as_whole(spark, tmp_path, settings):
+    rows = "".join(f'2024-01-01,"{number},é"' + ("\r\n\r\n" if number % 7 else "\n\n") for number in range(3_000))
+    (tmp_path / "long.csv").write_text("observation_date,N\r\n" + rows + "last,row", newline="")
+    (tmp_path / "headless.csv").write_text("\nobservation_date,N\n" + rows, newline="")
+    settings({"spark.sql.files.maxPartitionBytes": "30k"})
+
+    def records(**limit):
+        return files.file_records(files.check_files(scan_folder(spark, tmp_path, files.ECON_SERIES, **limit)))
+
+    whole = dicts(records())
+    assert len(whole) == 3_001
+    assert_same_rows(records(whole_file_bytes=100), whole)
+
+    (tmp_path / "broken.csv").write_text("observation_date,N\n" + rows + '2024-01-01,"two\nlines"\n')
+    with pytest.raises(Exception, match="line break inside a cell"):
+        records(whole_file_bytes=100)
+
+
 def test_changes_land_as_one_batch_per_table_and_faulty_rows_are_named(spark, lake):
     usual = {"project_id": "Desk A", "entity": "notes", "payload_json": "1.0", "updated_at": "2024-03-02"}
     rows = [

@@ -113,6 +113,17 @@ def test_a_write_with_two_batch_ids_is_rejected_whole(spark, lake):
     assert column(admission.rejected, "breaches[0].problem") == ["conflict_in_write"] * 3
 
 
+def test_the_callers_batch_id_applies_unless_a_record_carries_another(spark, lake):
+    batch = records(spark, {}, {"batch_id": "mine"}, {"write_id": 2, "batch_id": "theirs"})
+    assert column(writer.admit(batch, lake.registry, "mine").accepted, "batch_id") == ["mine", "mine"]
+
+
+def test_times_without_a_zone_are_refused(spark, lake):
+    local = records(spark, {}).selectExpr("* EXCEPT (extracted_at)", "localtimestamp() AS extracted_at")
+    with pytest.raises(ConfigurationError, match="extracted_at"):
+        land_records(lake, local)
+
+
 @pytest.mark.parametrize("flaw", [{"source": "../up"}, {"payload": "[]"}, {"payload": "{} x"}])
 def test_the_store_refuses_illegal_rows_and_keeps_none_of_their_batch(spark, lake, flaw):
     rows = [raw_row("desk", "notes", {}), raw_row("desk", "notes", {}) | flaw]
@@ -121,6 +132,14 @@ def test_the_store_refuses_illegal_rows_and_keeps_none_of_their_batch(spark, lak
     assert Lake(spark, lake.root).raw.records().isEmpty()
 
 
+def test_adopted_repeats_are_registered_once(spark, lake):
+    rows = [raw_row("desk", "notes", {}), raw_row("desk", "notes", {}, observed_at=at("2024-01-01"))]
+    for _ in range(2):
+        lake.raw.adopt(frame(spark, "raw_records", rows))
+        lake.raw.register_keys()
+    assert (lake.raw.records().count(), lake.raw.keys().count()) == (4, 2)
+
+
 def test_own_rules_can_be_registered_once(spark):
     registry = SchemaRegistry()
     batch = records(spark, {"payload": '{"price": "bad"}'})

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from marketlake.operators.grouping import aggregate
+from marketlake.operators.joins import attach_summary
 from marketlake.queries import analytics, imports, landing, marts, quality, responses
 
 
@@ -56,5 +58,20 @@ def test_canonical_json_crosses_into_python_once(plan_of):
     assert steps(plan_of(landing.raw_record_identity), "ArrowEvalPython") == 1
 
 
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, settings, capsys):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    joined = attach_summary(rows, aggregate(rows, ["k"], least="min(v)"), ["k"]).where("v < least")
+    joined.collect()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_no_task_sorts_a_whole_day_to_rank_it(plan_of):
     assert re.search(r"rank\(market_cap_usd#\d+\), 10, Partial", plan_of(analytics.market_cap_leaders))

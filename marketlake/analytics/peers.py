@@ -13,7 +13,7 @@ from marketlake.session import concurrently
 
 FEATURES = ("mean_range", "mean_turnover")
 
-_COINS_PER_PARTITION = 1_000_000
+_COINS_PER_PARTITION = 100_000
 
 
 def coin_profiles(ohlcv: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def with_rate_in_force(versions: DataFrame, observations: DataFrame, series_id:
         f"series_id = {literal(series_id)} AND observation_date IS NOT NULL AND value IS NOT NULL"
     )
     rates = latest_by(dated, ["observation_date"], RECENCY).selectExpr(
-        "value AS rate", "observation_date AS rate_date"
+        "series_id", "value AS rate", "observation_date AS rate_date"
     )
     return join_in_force(current_bars(versions), "trading_date", rates, "rate_date").selectExpr(
         *STOCK_PRICES.grain,

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.errors import MarketLakeError
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     lake = Lake(SparkSession.builder.appName("marketlake").getOrCreate(), args.lake)
     try:
         return 0 if args.run(lake, args) else 1
-    except MarketLakeError as error:
+    except (MarketLakeError, AnalysisException) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 2
 

@@ -47,11 +47,13 @@ class Landing:
     Attributes:
         records: every record that was offered.
         inserted: those that are new, with all the columns they were offered with.
+        registered: the offered ids that the registry already had.
         arrival: the columns that identify an offered record and say which came first.
     """
 
     records: DataFrame
     inserted: DataFrame
+    registered: DataFrame
     arrival: Sequence[str]
 
     def outcomes(self) -> DataFrame:
@@ -86,12 +88,7 @@ class RawStore:
 
     def records(self, tables: Tables = None) -> DataFrame:
         """The stored envelopes. Naming ``tables`` avoids listing and reading the others."""
-        folders = [f"source={source}/entity={entity}" for source, entity in tables or [("*", "*")]]
-        own = self.record_table.read(partitions=folders).drop("extracted_date")
-        if self._base_records is None:
-            return own
-        wanted = " OR ".join(in_table(source, entity) for source, entity in tables or ())
-        return own.unionByName(self._base_records.selectExpr(*ENVELOPE).where(wanted or "TRUE"))
+        return self._records_where("TRUE", tables)
 
     def keys(self) -> DataFrame:
         """The registry: ``id`` and ``first_seen_at``."""
@@ -104,18 +101,17 @@ class RawStore:
         both registered and stored, so a key whose row was lost does not block the record forever.
         ``records`` is read more than once and should be materialized.
         """
-        inserted = earliest_by(records, ["id"], arrival)
-        if self.record_table.exists or self._base_records is not None:
-            repeats = materialize(self._repeats(records, tables), "repeats")
-            inserted = inserted.join(repeats, repeats.columns, "anti")
-        return Landing(records, inserted, arrival)
+        found = self._look_up(records, tables)
+        repeats = found.selectExpr("id", "inline(stored_in)")
+        inserted = earliest_by(records, ["id"], arrival).join(repeats, repeats.columns, "anti")
+        return Landing(records, inserted, found.selectExpr("id"), arrival)
 
     def land(self, records: DataFrame, arrival: Sequence[str], tables: Tables = None) -> Landing:
         """Store the new ones among identified, validated records and register their ids."""
-        self.register_keys()
+        self.recover()
         landing = self.plan(records, arrival, tables)
         self.write_rows(landing)
-        self.register_keys()
+        self._register(self.record_table.last_write(), landing.registered)
         return landing
 
     def write_rows(self, landing: Landing) -> None:
@@ -137,50 +133,65 @@ class RawStore:
         )
         self.record_table.append(rows.selectExpr(*ENVELOPE, "extracted_date"))
 
-    def register_keys(self) -> None:
-        """The second half of ``land``: register the ids of all rows written since the last time.
+    def recover(self) -> None:
+        """Register the ids of rows whose landing stopped before it got that far.
 
-        The registry notes how far it has got, so this also finishes a landing that was stopped.
+        The registry notes which writes it covers, so this needs nothing but stored state.
         """
         registered_through = self.key_table.notes.get("records_version", 0)
-        if registered_through == self.record_table.version:
-            return
-        rows = self.record_table.read(after=registered_through)
-        keys = aggregate(rows, ["id"], first_seen_at="min(loaded_at)", observed_at="min(observed_at)")
-        if self.key_table.exists or self._base_keys is not None:
-            registry = self._keys_where(_in_span_of(rows) if self.key_table.exists else "FALSE")
-            keys = keys.join(registry.join(keys.selectExpr("id"), "id", "semi"), "id", "anti")
-        self.key_table.append(keys, records_version=self.record_table.version)
+        if registered_through < self.record_table.version:
+            rows = self.record_table.read(after=registered_through)
+            firsts = earliest_by(rows, ["id"], ["loaded_at"])
+            known = self._keys_where(_in_span_of(rows)).join(firsts.selectExpr("id"), "id", "semi")
+            self._register(firsts, known)
 
     def adopt(self, envelopes: DataFrame) -> None:
         """Take over rows that were landed elsewhere, unchanged and with their repeats.
 
-        Their ids are registered by the next ``register_keys`` or ``land``.
+        Their ids are registered by the next ``recover`` or ``land``.
         """
         rows = _guarded(envelopes.selectExpr(*ENVELOPE), is_object(parse_strict("payload")))
         self.record_table.append(rows.hint("rebalance", *PARTITIONS))
 
+    def _records_where(self, condition: str, tables: Tables) -> DataFrame:
+        """The store's own rows that meet a condition on ``observed_at``, and all earlier ones.
+
+        Nothing vouches that the columns of rows written elsewhere still agree with their ids.
+        """
+        folders = [f"source={source}/entity={entity}" for source, entity in tables or [("*", "*")]]
+        own = self.record_table.read(partitions=folders).where(condition).drop("extracted_date")
+        if self._base_records is None:
+            return own
+        wanted = " OR ".join(in_table(source, entity) for source, entity in tables or ())
+        return own.unionByName(self._base_records.selectExpr(*ENVELOPE).where(wanted or "TRUE"))
+
     def _keys_where(self, condition: str) -> DataFrame:
-        """The store's own keys that meet a condition on ``observed_at``, and all earlier ones."""
+        """The same for keys."""
         own = self.key_table.read().where(condition).drop("observed_at")
         return own if self._base_keys is None else own.unionByName(self._base_keys)
 
-    def _repeats(self, records: DataFrame, tables: Tables) -> DataFrame:
-        """The ``id, source, entity`` of the offered records that are both stored and registered.
+    def _register(self, rows: DataFrame, known: DataFrame) -> None:
+        keys = rows.selectExpr("id", "loaded_at AS first_seen_at", "observed_at")
+        self.key_table.append(keys.join(known, "id", "anti"), records_version=self.record_table.version)
+
+    def _look_up(self, records: DataFrame, tables: Tables) -> DataFrame:
+        """The offered ids that are registered, each with the tables that it is ``stored_in``.
 
         The batch probes the store, not the reverse: a small batch is then broadcast, and the
-        store's ids are scanned but never shuffled.
+        store's ids are scanned once but never shuffled.
         """
+        if not self.key_table.exists and self._base_keys is None:
+            return records.limit(0).selectExpr("id", "array(struct(source, entity)) AS stored_in")
         in_span = _in_span_of(records)
-        rows = self.records(tables).where(in_span).selectExpr("id", "struct(source, entity) AS place")
+        rows = self._records_where(in_span, tables).selectExpr("id", "struct(source, entity) AS place")
         traces = union_all([rows, self._keys_where(in_span)])
         found = aggregate(
             traces.join(records.selectExpr("id").distinct(), "id", "semi"),
             ["id"],
-            places="collect_set(place)",
+            stored_in="collect_set(place)",
             is_registered="count(first_seen_at) > 0",
         )
-        return found.where("is_registered").selectExpr("id", "inline(places)")
+        return materialize(found.where("is_registered"), "known-ids")
 
 
 def in_table(source: str, entity: str) -> str:

@@ -72,19 +72,17 @@ def band_join(
 
 
 def join_in_force(rows: DataFrame, day: str, series: DataFrame, since: str) -> DataFrame:
-    """Add to each row the columns of the latest entry of one dated series on or before its day.
+    """Add to each row the columns of the latest entry of a dated series on or before its day.
 
-    ``series`` has one row per date. It is filled out to every calendar day that it spans, which
-    bounds its size and turns the lookup into an equi-join. Later days use its last entry.
+    ``series`` has one ``series_id`` and one row per date. It is filled out to every calendar day
+    that it spans, which bounds its size and turns the lookup into an equi-join. Later days use its
+    last entry.
     """
     series = materialize(series, "dated-series")
     last_day = series.selectExpr(f"max({since})").scalar()
-    dates = series.selectExpr(f"sort_array(collect_list({since})) AS dates")
-    spans = f"transform(dates, (d, i) -> struct(d AS {since}, get(dates, i + 1) - 1 AS _until))"
-    calendar = (
-        dates.selectExpr(f"inline({spans})")
-        .selectExpr(since, f"explode(sequence({since}, coalesce(_until, {since}))) AS _day")
-        .join(series, since)
+    until = f"coalesce(lead({since}) OVER (PARTITION BY series_id ORDER BY {since}) - 1, {since})"
+    calendar = series.selectExpr("*", f"{until} AS _until").selectExpr(
+        "* EXCEPT (_until)", f"explode(sequence({since}, _until)) AS _day"
     )
     lookup_day = F.when(F.col(day) > last_day, last_day).otherwise(F.col(day))
     return rows.withColumn("_day", lookup_day).join(calendar, "_day", "left").drop("_day")

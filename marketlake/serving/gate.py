@@ -118,13 +118,11 @@ class QueryGate:
         threading.Thread(target=watch, daemon=True).start()
         try:
             yield
-        except Exception as failure:
-            if expired.is_set():
-                raise QueryTimeoutError(f"stopped after {self._timeout_seconds} s") from failure
-            raise
         finally:
             finished.set()
             self._session.sparkContext.removeJobTag(tag)
+            if expired.is_set():
+                raise QueryTimeoutError(f"the statement took more than {self._timeout_seconds} s")
 
 
 def render(rows: DataFrame) -> DataFrame:

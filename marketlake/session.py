@@ -27,6 +27,8 @@ SETTINGS = {
 TUNING = {
     # A response unfolds into hundreds of records, so even a small shuffle is worth many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A few months of daily folders are listed faster directly than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The JVM never compiles a longer method, and wide staging projections can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

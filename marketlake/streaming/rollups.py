@@ -36,7 +36,7 @@ class DailyCandles(StreamJob):
         return versions.selectExpr(*COIN_DAY, "days", "`interval`", *PRICES, *RECENCY)
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._versions.add(batch, batch_no)
+        arrived = self._versions.add(COIN_CANDLES.newest(batch), batch_no)
         merge_daily_candles(self.days, self._versions.read(days_of(arrived)), touched_days(arrived))
 
 
@@ -58,7 +58,7 @@ class TickerCandles(StreamJob):
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         keys = self.candles.keys
-        arrived = self._ticks.add(batch, batch_no)
+        arrived = self._ticks.add(batch.distinct(), batch_no)
         touched = arrived.selectExpr(*keys).distinct()
         ticks = self._ticks.read(days_of(arrived)).join(touched, keys, "semi")
         candles = roll_up(
@@ -120,7 +120,7 @@ class TickerBookPairs(StreamJob):
         )
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._polls.add(batch, batch_no)
+        arrived = self._polls.add(batch.distinct(), batch_no)
         nearby = self._polls.read(days_of(arrived, margin_seconds=self.MAX_LAG_SECONDS))
         polls = aggregate(nearby, [*_POLL, "raw_record_id", "side"], first_batch="min(batch_no)")
         tickers, books = (

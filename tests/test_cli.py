@@ -28,7 +28,8 @@ def test_from_files_on_disk_to_a_served_answer(run, tmp_path):
     status, (answer,) = run("query", "SELECT count(*), count(value) FROM mart_series_observations")
     assert (status, answer["rows"], answer["truncated"]) == (0, [[3, 2]], False)
     assert run("query", "SELECT * FROM mart_series_observations") == (2, [])
-    assert run("prune-audit") == (0, [{"kept": 2}])
+    assert run("query", "SELECT absent FROM mart_series_observations LIMIT 1") == (2, [])
+    assert run("prune-audit") == (0, [{"kept": 3}])
 
 
 def test_a_declared_contract_sets_delimiter_and_encoding(run, lake, tmp_path):

@@ -72,7 +72,8 @@ def test_landing_writes_routed_envelopes_once(spark, lake):
 def test_only_an_id_that_is_both_registered_and_stored_is_a_repeat(spark, tmp_path):
     names = ["both", "key_only", "row_only", "other_table"]
     usual = {"source": "aggregator", "entity": "coins_list", "payload": COIN}
-    ids = {name: record_id(usual | {"source_record_id": name}) for name in names}
+    offered = {name: {"source_record_id": name, "observed_at": at("2024-04-01")} for name in names}
+    ids = {name: record_id(usual | record) for name, record in offered.items()}
     stored = [raw_row(**usual, id=ids[name]) for name in ("both", "row_only")]
     stored.append(raw_row("desk", "notes", COIN, id=ids["other_table"]))
     keys = [{"id": ids[name], "first_seen_at": at("2024-01-01")} for name in names if name != "row_only"]
@@ -83,7 +84,7 @@ def test_only_an_id_that_is_both_registered_and_stored_is_a_repeat(spark, tmp_pa
         base_keys=frame(spark, "raw_record_keys", keys),
     )
 
-    outcomes = land_records(lake, records(spark, *({"source_record_id": name} for name in names)))
+    outcomes = land_records(lake, records(spark, *offered.values()))
     assert statuses(outcomes) == ["skipped", "inserted", "inserted", "inserted"]
     assert sorted(column(lake.raw.keys(), "id")) == sorted(ids.values())
 
@@ -136,7 +137,7 @@ def test_adopted_repeats_are_registered_once(spark, lake):
     rows = [raw_row("desk", "notes", {}), raw_row("desk", "notes", {}, observed_at=at("2024-01-01"))]
     for _ in range(2):
         lake.raw.adopt(frame(spark, "raw_records", rows))
-        lake.raw.register_keys()
+        lake.raw.recover()
     assert (lake.raw.records().count(), lake.raw.keys().count()) == (4, 2)
 
 

@@ -119,7 +119,8 @@ def test_band_join(spark):
 @pytest.mark.parametrize("entries", [{}, {10: 1}, {3: 1, 4: 2, 20: 3}])
 def test_join_in_force(spark, entries):
     days = [date(2024, 1, day) for day in range(1, 32)]
-    series = local_frame(spark, [(days[day - 1], v) for day, v in entries.items()], "since DATE, v INT")
+    dated = [("RATE", days[day - 1], v) for day, v in entries.items()]
+    series = local_frame(spark, dated, "series_id STRING, since DATE, v INT")
     joined = join_in_force(local_frame(spark, zip([*days, None]), "day DATE"), "day", series, "since")
 
     in_force = [max((v for since, v in entries.items() if since <= day.day), default=None) for day in days]

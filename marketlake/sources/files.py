@@ -6,6 +6,7 @@ number of ``rows_before`` it. All contracts are handled in one scan.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -25,6 +26,7 @@ from marketlake.functions.json import (
 from marketlake.functions.sql import array_of, first_label, listed, literal, once, struct_of
 from marketlake.functions.text import capture, composite_key, is_empty
 from marketlake.functions.times import iso_time
+from marketlake.landing.envelopes import NAME_PATTERN
 
 SOURCE = "csv_import"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -60,6 +62,8 @@ class FileContract:
     drop_byte_order_mark: bool = False
 
     def __post_init__(self) -> None:
+        if not all(re.fullmatch(NAME_PATTERN, name) for name in (self.name, self.identity_field)):
+            raise ConfigurationError(f"{self.name} and its identity field must match {NAME_PATTERN}")
         if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
             raise ConfigurationError(f"{self.name}: {self.delimiter!r} cannot be a delimiter")
         if self.name_pattern is None and not self.allow_extra_headers:

@@ -19,11 +19,15 @@ def scan_folder(
     A file above ``whole_file_bytes`` is read by many tasks and delivered in pieces. ``input_uri``
     is the path without scheme and host, so that record ids survive a move to other storage.
     """
+    content = f"decode(content, {literal(contract.encoding)})"
+    if contract.encoding.upper() == "UTF-8":
+        # A file with broken bytes then has no content and is refused, instead of failing the job.
+        content = "try_validate_utf8(CAST(content AS STRING))"
     found = spark.read.format("binaryFile").load(str(path))
     deliveries = found.where(f"length <= {whole_file_bytes}").selectExpr(
         "_metadata.file_path AS path",
         "modificationTime AS received_at",
-        f"decode(content, {literal(contract.encoding)}) AS content",
+        f"{content} AS content",
         "0L AS rows_before",
     )
     if not found.where(f"length > {whole_file_bytes}").isEmpty():

@@ -1,6 +1,7 @@
 """What the landing jobs store and report, beyond the rows that they return."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -187,6 +188,20 @@ def test_a_large_file_gives_the_same_records_in_pieces_as_whole(spark, tmp_path,
         records(whole_file_bytes=100)
 
 
+def test_a_file_with_broken_bytes_is_refused_alone(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("observation_date,é\n", encoding="utf-8")
+    # Corrupted on purpose.
+    (tmp_path / "b.csv").write_bytes(b"observation_date,\xff\n")
+    checked = files.check_files(scan_folder(spark, tmp_path, files.ECON_SERIES))
+    assert column(checked.orderBy("input_uri"), "coalesce(identity, verdict)") == ["é", "no_content"]
+
+
+@pytest.mark.parametrize("flaw", [{"name": "My Files"}, {"delimiter": ", "}, {"allow_extra_headers": False}])
+def test_unusable_contracts_are_refused(flaw):
+    with pytest.raises(ConfigurationError):
+        replace(files.ECON_SERIES, **flaw)
+
+
 def test_changes_land_as_one_batch_per_table_and_faulty_rows_are_named(spark, lake):
     usual = {"project_id": "Desk A", "entity": "notes", "payload_json": "1.0", "updated_at": "2024-03-02"}
     rows = [

@@ -3,54 +3,81 @@
 Offsets count code points from 0, and ends are exclusive.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.functions.sql import array_of, listed, literal
-from marketlake.llm.corpus import TEXT_KEY
+from marketlake.functions.sql import array_of, listed, literal, once
+from marketlake.llm.corpus import TEXT_KEY, attach
 
 # Spark finds a code point by walking from the start of its text, so long texts are read in pieces.
 PIECE = 1024
 
 
+@dataclass(frozen=True)
+class Pattern:
+    """A regular expression that never matches empty text.
+
+    Every match contains a match of the cheaper ``hint``, so texts without one are not searched. A
+    match is dropped, with no retry, unless the SQL ``check`` holds for its ``value``.
+    """
+
+    regex: str
+    hint: str = ""
+    check: str = "TRUE"
+
+
 def bind(name: str, value: str, body: str) -> str:
     """An expression in which ``name`` is a value that is computed once, even if lambdas use it."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def locate(docs: DataFrame, patterns: Mapping[str, str], context: int = 0) -> DataFrame:
+def locate(
+    docs: DataFrame, patterns: Mapping[str, Pattern], context: int = 0, anchors: Collection[str] | None = None
+) -> DataFrame:
     """The leftmost non-overlapping matches of each named pattern in each distinct text of ``docs``.
 
     The columns are text_key, pattern, start, end and value, and ``before`` and ``after`` with up to
-    ``context`` characters, as far as the pattern's neighbouring matches. Patterns must not match
-    empty text. Only matches are shuffled, and those of copies only once per task.
+    ``context`` characters, as far as the pattern's neighbouring matches. With ``anchors``, texts
+    that match none of those patterns are left out. Only matches are shuffled, and those of copies
+    only once per task.
 
     Spark returns matches without their places. Splitting at the same pattern gives the gaps between
     them, and a running sum of both lengths restores the offsets.
     """
+    hints = list(dict.fromkeys(pattern.hint for pattern in patterns.values()))
 
-    def matches_of(name: str, pattern: str) -> str:
+    def matches_of(name: str, pattern: Pattern) -> str:
+        regex = literal(pattern.regex)
         match = f"""struct(
             {literal(name)} AS pattern, n AS number, value AS value, length(gaps[n]) + length(value) AS advance,
             right(gaps[n], {context}) AS before, left(gaps[n + 1], {context}) AS after)"""
-        described = bind("gaps", f"split(text, {literal(pattern)})", f"transform(found, (value, n) -> {match})")
-        found = f"regexp_extract_all(text, {literal(pattern)}, 0)"
+        described = bind("gaps", f"split(text, {regex})", f"transform(found, (value, n) -> {match})")
+        found = f"IF(hinted[{hints.index(pattern.hint)}], regexp_extract_all(text, {regex}, 0), array())"
         return bind("found", found, f"IF(size(found) > 0, {described}, array())")
 
-    everything = f"concat({listed(matches_of(name, pattern) for name, pattern in patterns.items())})"
+    hinted = f"array({listed(f'text RLIKE {literal(hint)}' for hint in hints)})"
+    everything = bind("hinted", hinted, f"concat({listed(map(matches_of, patterns, patterns.values()))})")
     running = "sum(advance) OVER (PARTITION BY text_key, pattern ORDER BY number ROWS UNBOUNDED PRECEDING)"
     return (
-        docs.selectExpr("text", f"explode(array({everything})) AS matches")
-        .where("size(matches) > 0")
+        docs.selectExpr("text", f"{once(everything)} AS matches")
+        .where(f"arrays_overlap(matches.pattern, {array_of(anchors or patterns)})")
         .selectExpr(f"{TEXT_KEY} AS text_key", "matches")
         .dropDuplicates(["text_key"])
         .selectExpr("text_key", "inline(matches)")
         .selectExpr("*", f"int({running}) AS end")
+        .where(by_pattern({name: pattern.check for name, pattern in patterns.items()}))
         .selectExpr("text_key", "pattern", "end - length(value) AS start", "end", "value", "before", "after")
     )
 
 
+def by_pattern(expressions: Mapping[str, str]) -> str:
+    """The expression that belongs to a row's ``pattern``, or null."""
+    return f"CASE pattern {' '.join(f'WHEN {literal(name)} THEN {value}' for name, value in expressions.items())} END"
+
+
 def collect_spans(kinds: Sequence[str], *fields: str) -> str:
     """An aggregate of rows (kind, start, end, fields) into spans, by start and then by kind as listed."""
     names = ("kind", "start", "end", *fields)
@@ -76,3 +103,8 @@ def replace_spans(text: str, spans: str, replacement: str) -> str:
     around = f"slice(pieces, int(gap.low / {PIECE}) + 1, int((gap.high - gap.low) / {PIECE}) + 2)"
     kept = f"transform({gaps}, gap -> substring(array_join({around}, ''), gap.low % {PIECE} + 1, gap.high - gap.low))"
     return f"IF(size({spans}) > 0, {bind('pieces', pieces, f'array_join({kept}, {replacement})')}, {text})"
+
+
+def with_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the ``spans`` that ``findings`` has under each row's text key, or an empty list."""
+    return attach(docs, TEXT_KEY, findings).withColumn("spans", F.expr("coalesce(spans, array())"))

@@ -1,17 +1,23 @@
 """Ready-made jobs: each applies one operator to a whole table of a corpus folder."""
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm import pieces
+from marketlake.functions.sql import one_of
+from marketlake.llm import credentials, personal_data, pieces, quality
 from marketlake.llm.corpus import open_table
 from marketlake.llm.decontamination import find_contamination
 from marketlake.llm.jaccard import link_documents
 from marketlake.llm.language import identify_languages, learn_languages
+from marketlake.llm.licenses import scan_licenses
 from marketlake.llm.page_diff import extract_main_text
 from marketlake.llm.passages import remove_repeated_passages
+from marketlake.llm.personal_examples import starter_examples
+from marketlake.llm.spans import spell_spans
+from marketlake.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -41,6 +47,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its statistics and whether the base rules and the rules learned from the labels keep it."""
+    statistics = materialize(quality.text_statistics(open_table(spark, data_dir, "documents")), "text-statistics")
+    rules = quality.learn_quality_rules(statistics, open_table(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge_quality(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the text that they decode to."""
     model = piece_model(tokenizer_dir)
@@ -53,6 +67,12 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its secrets and the linked parts of credentials."""
+    found = credentials.find_secrets(open_table(spark, data_dir, "documents"))
+    return _span_report(found, credentials.BASE_KINDS, one_of("span.kind", credentials.BASE_KINDS))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier document has."""
     return remove_repeated_passages(open_table(spark, data_dir, "documents"))
@@ -66,6 +86,39 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its license labels. The score is 1 for a fixed phrase, else the best containment or 0."""
+
+    def joined(labels: str) -> str:
+        return f"array_join(sort_array(array_distinct({labels})), ',')"
+
+    return scan_licenses(open_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "array_min(phrases.start) AS first_word",
+        "array_max(phrases.start) AS last_word",
+        f"{joined('phrases.label')} AS base_labels",
+        f"{joined('concat(phrases.label, notices.label)')} AS labels",
+        "IF(size(phrases) > 0, 1D, coalesce(array_max(notices.containment), 0D)) AS score",
+    )
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group and links at a Jaccard similarity of 0.85 on four-word shingles."""
     return link_documents(open_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its personal data. The corpus labels no spans, so the detector learns from the starter set."""
+    docs = open_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_detector(starter_examples(spark)))
+    return _span_report(found, personal_data.BASE, "span.is_base")
+
+
+def _span_report(found: DataFrame, base_kinds: Iterable[str], is_base: str) -> DataFrame:
+    """Counts and a digest of the base spans, and all spans spelled out."""
+    base = f"filter(spans, span -> {is_base})"
+    counts = (f"bigint(size(filter({base}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in base_kinds)
+    digest = f"sha2({spell_spans(base)}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{spell_spans('spans')} AS spans")

@@ -19,6 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Ship these few functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# JSON lets a reader bound the nesting. This is Spark's bound, so that both accept the same texts.
+MAX_DEPTH = 999
+
 
 def canonical_json(document: Column | str, path: Sequence[str] = ()) -> Column:
     """The canonical text of the value below ``path``; null if absent or not strict JSON."""
@@ -35,6 +38,26 @@ def canonical_members(document: Column | str, path: Sequence[str] = ()) -> Colum
     return _json_udf(document, path, _write_members, pa.map_(pa.string(), pa.string()))
 
 
+def canonical_parts(document: Column | str, arrays: Sequence[str]) -> Column:
+    """From one parse of an object: its ``members``, and under their own keys the elements of ``arrays``."""
+
+    def write(value: dict) -> dict:
+        return {"members": _write_members(value)} | {key: _write_elements(value[key]) for key in arrays if key in value}
+
+    fields = {"members": pa.map_(pa.string(), pa.string())} | dict.fromkeys(arrays, pa.list_(pa.string()))
+    return _json_udf(document, (), write, pa.struct(fields))
+
+
+def _is_too_deep(value: object) -> bool:
+    level = [value]
+    for _ in range(MAX_DEPTH):
+        containers = (item.values() if type(item) is dict else item for item in level if type(item) in (dict, list))
+        level = [item for container in containers for item in container if type(item) in (dict, list)]
+        if not level:
+            return False
+    return True
+
+
 def _write(value: object) -> str:
     kind = type(value)
     if kind is bytes:
@@ -71,6 +94,7 @@ def _json_udf(
     document: Column | str, path: Sequence[str], write: Callable, result_type: pa.DataType
 ) -> Column:
     def canonicalize(texts: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 3 * MAX_DEPTH))
         # Numbers are kept as bytes: that preserves their spelling and tells them from strings.
         decoder = json.JSONDecoder(
             parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant
@@ -79,6 +103,8 @@ def _json_udf(
         def convert(text: str | None) -> object:
             try:
                 value = decoder.decode(text)
+                if text.count("[") + text.count("{") > MAX_DEPTH and _is_too_deep(value):
+                    return None
                 for key in path:
                     value = value[key]
                 return write(value)

@@ -14,21 +14,42 @@ _PUNCTUATION = r'[^"0123456789-]*'
 # Everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = rf"\G({_PUNCTUATION}+(?:{_STRING}{_PUNCTUATION})*+)([0123456789.eE+-]+)"
 
+# Each string's first characters, and each first digits of a long run outside strings, with what leads up to them.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_STRING_START = rf'\G([^"]*+"{_CHARACTER}{{0,10000}}+){_CHARACTER}*+"'
+_DIGITS_START = rf'\G((?:[^"0-9]++|{_STRING}|[0-9]{{1,300}}+(?![0-9]))*+[0-9]{{300}})[0-9]++'
+
+# A pattern cannot count brackets, so it spells out this many levels of a container.
+_LEVELS_AS_WRITTEN = 12
+
 # Characters that JSON escapes with a backslash and one letter.
 _SHORT_ESCAPES = {'"': '"', "\\": "\\", "\b": "b", "\f": "f", "\n": "n", "\r": "r", "\t": "t"}
 
 
+def parse(text: str) -> str:
+    """Text that is known to be JSON as a variant, even if it is past the parser's limits."""
+    return f"coalesce(try_parse_json({text}), try_parse_json({_abridged(text)}))"
+
+
 def parse_strict(text: str) -> str:
-    """The text as a variant, null unless all of it is exactly one JSON value.
+    """Any text as a variant, null unless all of it is exactly one JSON value.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second element, a checksum, must be reached as well.
     """
-    wrapped = f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS STRING), ']'))"
+    wrapped = parse(f"concat('[', {text}, ',', CAST(xxhash64({text}) AS STRING), ']')")
     reached_end = f"try_variant_get(pair, '$[1]', 'BIGINT') = xxhash64({text})"
     return f"try_variant_get(get(filter(array({wrapped}), pair -> {reached_end}), 0), '$[0]')"
 
 
+def _abridged(text: str) -> str:
+    """The text with very long strings and numbers cut short, which the parser would refuse.
+
+    That changes neither whether it is valid nor the kind of any value.
+    """
+    return replace_pattern(replace_pattern(text, _STRING_START, '$1"'), _DIGITS_START, "$1")
+
+
 def child(variant: str, *keys: str, as_type: str = "VARIANT") -> str:
     """The value below a chain of object keys, null if it is absent or not of the type."""
     path = "$" + "".join(f'["{key}"]' if "'" in key else f"['{key}']" for key in keys)
@@ -66,13 +87,34 @@ def read_as_text(document: str, schema: str) -> str:
     them in quotes first prevents that, and treats ``1.5`` and ``"1.5"`` alike.
     """
     quoted = replace_pattern(document, _NEXT_NUMBER, '$1"$2"')
-    return f"from_json({quoted}, {literal(schema)})"
+    return read_by_schema(quoted, schema)
+
+
+def read_by_schema(document: str, schema: str) -> str:
+    """``from_json`` without limits on the length of strings and numbers."""
+    return f"from_json({document}, {literal(schema)}, map('maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}'))"
 
 
 def restore_container(text: str, document: str, *keys: str) -> str:
-    """A value from ``read_as_text``, without the added quotes if it is an array or an object."""
-    original = child(f"try_parse_json({document})", *keys, as_type="STRING")
-    return f"IF(substring({text}, 1, 1) IN ('[', '{{'), {original}, {text})"
+    """A value from ``read_as_text``; if it is an array or an object, its text as the document has it.
+
+    Under a key written with escapes, or beside a value nested more than a dozen levels deep, a
+    container comes back in the parser's spelling instead.
+    """
+    written = document
+    for key in keys:
+        written = f"regexp_extract({written}, {literal(_last_member(key))})"
+    container = f"regexp_substr({written}, {literal(r'(?s)^[\[{].*')})"
+    parsed = child(f"try_parse_json({document})", *keys, as_type="STRING")
+    return f"IF(substring({text}, 1, 1) IN ('[', '{{'), coalesce({container}, {parsed}, {text}), {text})"
+
+
+def _last_member(key: str) -> str:
+    """A pattern for a valid object, whose group is the value of the key's last occurrence."""
+    value = _STRING
+    for _ in range(_LEVELS_AS_WRITTEN):
+        value = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{value})*+[\]}}]'
+    return rf'^\s*\{{(?:"\Q{key}\E"\s*:\s*({value})|[^"\[\]{{}}]++|{value})*+\}}'
 
 
 def write_string(text: str, ascii_only: bool = False) -> str:

@@ -9,6 +9,8 @@ _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = rf"{SPACE}*{_MANTISSA}(?:[eE][+-]?\d+)?{SPACE}*"
 # Rescaling a decimal takes time in proportion to its exponent, so absurd ones are not cast.
 _CASTABLE = rf"{SPACE}*({_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?){SPACE}*"
+# Of those, the ones that are zero or round to it.
+_VANISHING = rf"{SPACE}*(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d+|{_MANTISSA}[eE]-0*+\d{{5,}}){SPACE}*"
 
 
 def is_number(text: str) -> str:
@@ -27,7 +29,8 @@ def is_whole(text: str) -> str:
 
 def to_number(text: str, number_type: str = AMOUNT) -> str:
     """The number in a text, rounded half away from zero; null if unreadable or out of range."""
-    return f"try_cast({capture(text, _CASTABLE)} AS {number_type})"
+    zero = f"IF({matches(text, _VANISHING)}, CAST(0 AS {number_type}), NULL)"
+    return f"coalesce(try_cast({capture(text, _CASTABLE)} AS {number_type}), {zero})"
 
 
 def to_whole(text: str, whole_type: str = "BIGINT") -> str:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from marketlake.errors import ConfigurationError
-from marketlake.functions.json import child, is_object, kind, members
+from marketlake.functions.json import child, is_object, kind, members, parse
 from marketlake.functions.numbers import is_number, is_whole
 from marketlake.functions.sql import literal, once, one_of, struct_of
 from marketlake.functions.times import iso_time
@@ -123,7 +123,7 @@ class SchemaRegistry:
         grows with the number of field types, not with the number of entities or fields.
         """
         schema = f"{self._as_constant()}[concat(source, '/', entity)]"
-        fields = members(f"try_parse_json(IF({schema} IS NULL, NULL, payload))")
+        fields = members(f"IF({schema} IS NULL, NULL, {parse('payload')})")
         looked_up = struct_of(rule="rule", value="_fields[rule.path]")
         checks = f"transform({schema}.rules, rule -> {looked_up})"
         broken = f"filter({checks}, each -> NOT {self._is_met('each.rule', 'each.value')})"
@@ -132,7 +132,12 @@ class SchemaRegistry:
             message="IF(each.value IS NULL, 'is required', each.rule.message)",
             type="IF(each.value IS NULL, 'missing', each.rule.type)",
         )
-        errors = f"coalesce(transform({broken}, each -> {error}), array())"
+        unreadable = struct_of(path="''", message="'must be an object that can be parsed'", type="'unreadable'")
+        errors = f"""CASE
+            WHEN _fields IS NOT NULL THEN transform({broken}, each -> {error})
+            WHEN {schema} IS NULL THEN array()
+            ELSE array({unreadable})
+        END"""
         return (
             records.selectExpr("*", f"{once(fields)} AS _fields")
             .selectExpr("* EXCEPT (_fields)", f"{once(errors)} AS validation_errors")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.json import kind, members
+from marketlake.functions.json import kind, members, parse
 from marketlake.functions.numbers import is_number
 from marketlake.functions.sql import listed, literal, struct_of
 from marketlake.functions.text import strip
@@ -28,7 +28,7 @@ def unreadable_numbers(raw: DataFrame) -> DataFrame:
     """
     suspects = union_all(_suspects(view, names, raw) for view, names in UNCHECKED_NUMBERS.items())
     # Only these few rows are parsed a second time, to tell strings from other values.
-    is_string = f"{kind(members('try_parse_json(payload)') + '[key]')} = 'string'"
+    is_string = f"{kind(members(parse('payload')) + '[key]')} = 'string'"
     return aggregate(
         suspects.where(is_string),
         ["source", "entity", "field", "bad_text"],
@@ -53,7 +53,7 @@ def _suspects(view: Staging, names: tuple[str, ...], raw: DataFrame) -> DataFram
 
 def schema_drift(raw: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types each entity has carried, how often, and when."""
-    values = raw.selectExpr("*", f"explode({members('try_parse_json(payload)')}) AS (field, value)")
+    values = raw.selectExpr("*", f"explode({members(parse('payload'))}) AS (field, value)")
     profile = aggregate(
         values,
         ["source", "entity", "field", f"{kind('value')} AS json_type"],

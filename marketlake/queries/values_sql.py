@@ -18,8 +18,10 @@ def utc(instant: str) -> str:
 
 
 def field(*keys: str, of: str = "payload") -> str:
+    """A value as text. DuckDB respells arrays, so a flat one is taken from the document itself."""
     path = "".join(f'."{key}"' for key in keys)
-    return f"json_extract_string({of}, '${path}')"
+    written = rf"""nullif(regexp_extract({of}, '"\Q{keys[-1]}\E":\s*(\[[^][]*\])', 1), '')"""
+    return f"coalesce(IF(json_type({of}, '${path}') = 'ARRAY', {written}, NULL), json_extract_string({of}, '${path}'))"
 
 
 def document(text: str) -> str:

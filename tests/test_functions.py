@@ -91,7 +91,8 @@ def test_amounts(expect):
         "-0.0000000000000000005": Decimal("-1e-18"),
         "99999999999999999999.5": Decimal("99999999999999999999.5"),
     }
-    unreadable = ["", ".", "NaN", "1,5", "1d", "١٢", "1e20", "1e-999999999", None]
+    readable |= dict.fromkeys(["1e-10000", "-5.5e-999999999", "0e10000", "0.0e99", "1e-9999"], 0)
+    unreadable = ["", ".", "NaN", "1,5", "1d", "١٢", "1e20", "1e10000", "0e", None]
     expect(numbers.to_number("x"), readable | dict.fromkeys(unreadable))
 
 
@@ -116,13 +117,23 @@ def test_strict_parsing_and_kinds(expect):
     expect(canonical_json("x"), dict.fromkeys(broken))
 
 
+def test_spark_and_the_canonical_form_accept_the_same_very_large_texts(spark):
+    valid = ["[" * 999 + "]" * 999, "9" * 1_200, f"-0.{'1' * 1_200}e1", json.dumps({"k" * 60_000: '\\"9' * 400})]
+    broken = ["[" * 1_000 + "]" * 1_000, "0" * 1_200, '["' + "x" * 60_000 + '\\q", 1]', "9" * 1_200 + "x"]
+    rows = local_frame(spark, zip(valid + broken), "x STRING").select("x", canonical_json("x").alias("y"))
+    accepted = column(rows, f"array({json_sql.parse_strict('x')} IS NOT NULL, y IS NOT NULL)")
+    assert accepted == [[True, True]] * len(valid) + [[False, False]] * len(broken)
+
+
 def test_values_are_read_as_written(expect):
     results = {
         '{"a": 1.50}': "1.50",
         '{"b": "2: -3 \\" 4", "a": -1.2E-05}': "-1.2E-05",
         '{"a": 12345678901234567890.123456789012345678}': "12345678901234567890.123456789012345678",
         '{"a": 1, "a": "\\u00e9 7"}': "é 7",
-        '{"a": [1, {"b": true}]}': '[1,{"b":true}]',
+        '{"a": [1.0, 1e2, {"a": "]"}], "b": {"a": [3]}}': '[1.0, 1e2, {"a": "]"}]',
+        '{"a": [1], "b": "a", "a" : { }}': "{ }",
+        '{"a": [1], "a": "[2]"}': "[2]",
         '{"a": "[1, 2]"}': "[1, 2]",
         '{"A": 1, "a": null}': None,
     }

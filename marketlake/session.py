@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -29,6 +29,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A few months of daily folders are listed faster directly than by a job with a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A batch of ids too large to broadcast still filters a store's scan, by a Bloom filter of at most 8 MB.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     # The JVM never compiles a longer method, and wide staging projections can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -60,15 +62,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/marketlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
-    This cuts the lineage in a way that outlives any executor, lets each later use prune columns,
-    and gives the optimizer a real size to choose join strategies by.
+    This cuts the lineage in a way that outlives any executor, lets each later use prune columns
+    and partitions, and gives the optimizer a real size to choose join strategies by.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

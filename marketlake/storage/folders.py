@@ -21,11 +21,6 @@ class Folder:
         found = self._files.globStatus(self._resolve(pattern))
         return [found[index].getPath().toString() for index in range(len(found or ()))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the last match of a glob pattern, without fetching the others."""
-        found = self._files.globStatus(self._resolve(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:

@@ -12,6 +12,7 @@ and no file is ever changed or deleted. ``Table.unused_folders`` lists what may
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -25,6 +26,12 @@ from marketlake.operators.joins import join_nulls_equal
 from marketlake.operators.latest import latest_by
 from marketlake.storage.folders import Folder
 
+# After this many writes they are merged into one, and likewise after as many of those.
+WRITES_PER_COMPACTION = 32
+
+# A rewritten row keeps, in this column, the version that first added it.
+ADDED_IN = "_added_in"
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows, such as a declaration or a capped result, as a DataFrame of known size."""
@@ -55,17 +62,19 @@ class Table:
         schema: str | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        compacts: bool = True,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._schema: str | StructType | None = schema
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._compacts = compacts
         self._writes: list[str] = []
         self.version = 0
         self.notes: dict = {}
-        if newest := self._folder.last_name("versions/*.json"):
-            self._adopt(json.loads(self._folder.read_text(f"versions/{newest}")))
+        if newest := self._newest_version():
+            self._adopt(json.loads(self._folder.read_text(_version_file(newest))))
 
     @property
     def path(self) -> str:
@@ -76,7 +85,7 @@ class Table:
         return self.version > 0
 
     def folders(
-        self, *, after: int = 0, until: int | None = None, partitions: Sequence[str] | None = None
+        self, *, after: int = -1, until: int | None = None, partitions: Sequence[str] | None = None
     ) -> list[str]:
         """The folders that hold the table, or what the versions in ``(after, until]`` added.
 
@@ -89,30 +98,47 @@ class Table:
         chosen = "data/write={" + ",".join(writes) + "}"
         return [path for each in partitions for path in self._folder.glob(f"{chosen}/{each}")]
 
-    def read(self, **choice) -> DataFrame:
-        """The table's rows, or those in the ``folders`` that the arguments choose."""
+    def read(self, *, after: int = -1, **choice) -> DataFrame:
+        """The table's rows, or those that the arguments of ``folders`` choose."""
+        rows = self.versioned(after=after, **choice)
+        return (rows if after < 0 else rows.where(f"{ADDED_IN} > {after}")).drop(ADDED_IN)
+
+    def versioned(self, **choice) -> DataFrame:
+        """All rows in the chosen ``folders``, each with the version that it was ``ADDED_IN``."""
         if self._schema is None:
             raise ConfigurationError(f"nothing has been written to {self.path}")
         folders = self.folders(**choice)
         if not folders:
-            return empty_frame(self.spark, self._schema)
-        rows = self.spark.read.load(folders, self._format, self._schema, basePath=f"{self.path}/data")
-        return rows.selectExpr(*map(identifier, self._schema.names))
+            return empty_frame(self.spark, self._schema).selectExpr("*", f"0 AS {ADDED_IN}")
+        stored = StructType([*self._schema]).add(ADDED_IN, "integer").add("write", "string")
+        rows = self.spark.read.load(folders, self._format, stored, basePath=f"{self.path}/data")
+        added_in = f"coalesce({ADDED_IN}, int(substring_index(write, '-', 1))) AS {ADDED_IN}"
+        return rows.selectExpr(*map(identifier, self._schema.names), added_in)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the table's whole content."""
         self._publish(rows, [self._write(rows, self.version + 1)], notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows`` to the table."""
-        self._publish(rows, [*self._writes, self._write(rows, self.version + 1)], notes)
+        """Add ``rows`` to the table.
 
-    def compact(self, after: int = 0) -> None:
-        """Rewrite the many small writes since a version as one. The rows stay the same."""
-        rows = self.read(after=after).hint("rebalance", *self._partition_by)
-        older = [name for name in self._writes if _version_of(name) <= after]
-        # The folder is dated back, so that its rows do not count as newly added.
-        self._publish(rows, [*older, self._write(rows, self.version)], {})
+        Earlier writes are merged as the digits of a counter carry, so the number of folders, and
+        of times that a row is rewritten, grows only with the logarithm of the number of writes.
+        """
+        writes, span = self._writes, 1
+        while self._compacts and self.version and self.version % (span * WRITES_PER_COMPACTION) == 0:
+            span *= WRITES_PER_COMPACTION
+        if span > 1:
+            writes = self._rewritten(self.versioned(after=self.version - span), self.version - span)
+        self._publish(rows, [*writes, self._write(rows, self.version + 1)], notes)
+
+    def rewrite(self, rows: DataFrame, **notes) -> None:
+        """Make versioned rows the table's whole content, in few files. None counts as newly added."""
+        self._publish(rows.drop(ADDED_IN), self._rewritten(rows, -1), notes)
+
+    def compact(self) -> None:
+        """Merge all writes into one. The rows stay the same."""
+        self.rewrite(self.versioned())
 
     def last_write(self) -> DataFrame:
         """The rows of the newest write alone."""
@@ -124,6 +150,19 @@ class Table:
         unused = found.keys() - set(self._writes)
         return [found[name] for name in sorted(unused) if _version_of(name) <= self.version]
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them."""
+        beyond = 1
+        while self._folder.exists(_version_file(beyond)):
+            beyond *= 2
+        doubtful = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(doubtful, True, key=lambda n: not self._folder.exists(_version_file(n)))
+
+    def _rewritten(self, rows: DataFrame, after: int) -> list[str]:
+        """The writes up to a version, and one new write with ``rows`` in place of the later ones."""
+        older = [name for name in self._writes if _version_of(name) <= after]
+        return [*older, self._write(rows.hint("rebalance", *self._partition_by), self.version)]
+
     def _write(self, rows: DataFrame, version: int) -> str:
         name = f"{version:08d}-{uuid.uuid4().hex}"
         folder = f"{self.path}/data/write={name}"
@@ -139,7 +178,7 @@ class Table:
             "notes": {**self.notes, **notes},
         }
         try:
-            self._folder.publish_text(f"versions/{version:08d}.json", json.dumps(description))
+            self._folder.publish_text(_version_file(version), json.dumps(description))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} has changed; run the job again") from error
         self._adopt(description)
@@ -160,7 +199,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 16):
         self.keys = list(keys)
-        self._table = Table(spark, path)
+        self._table = Table(spark, path, compacts=False)
         self._max_pending = max_pending
 
     @property
@@ -195,5 +234,9 @@ class KeyedTable:
         return rows.selectExpr("*", f"{self._table.version + 1} AS _version", f"{deleted} AS _deleted")
 
 
+def _version_file(version: int) -> str:
+    return f"versions/{version:08d}.json"
+
+
 def _version_of(write: str) -> int:
     return int(write.partition("-")[0])

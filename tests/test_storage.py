@@ -27,14 +27,19 @@ def test_appends_and_replacements_are_seen_by_later_readers_only(spark, tmp_path
     assert len(table.unused_folders()) == 2
 
 
-def test_compaction_keeps_the_rows_and_adds_none(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    for number in range(4):
+def test_compaction_bounds_the_folders_and_leaves_every_row_its_age(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlake.storage.tables.WRITES_PER_COMPACTION", 3)
+    for number in range(1, 12):
+        table = Table(spark, tmp_path)
         table.append(spark.range(number, number + 1))
-    table.compact(after=1)
-
-    assert (ids(table), len(table.folders())) == ([0, 1, 2, 3], 2)
-    assert table.read(after=4).isEmpty()
+        assert column(table.last_write(), "id") == [number] and len(table.folders()) <= 5
+    assert sorted(column(table.read(after=7), "id")) == [8, 9, 10, 11]
+
+    table.compact()
+    assert (ids(table), len(table.folders())) == (list(range(1, 12)), 1)
+    assert sorted(column(table.read(after=9), "id")) == [10, 11] and table.last_write().isEmpty()
+    table.append(spark.range(12, 13))
+    assert ids(table) == list(range(1, 13))
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -1,10 +1,13 @@
 """Entity runs: their counts, their totals per source run, and the events they give rise to."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from marketlake.functions.sql import literal
+from marketlake.landing.store import in_table
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 
@@ -17,11 +20,27 @@ COUNTS = (
 )
 
 # When a run without failures has brought something new. Other sources announce nothing.
-COMPLETION_GATES = {
-    "aggregator": "inserted_count > 0",
-    "equities": "inserted_count > 0",
-    "csv_import": "inserted_count > invalid_count",
-}
+WEB_GATE = "inserted_count > 0"
+FILE_GATE = "inserted_count > invalid_count"
+COMPLETION_GATES = {"aggregator": WEB_GATE, "equities": WEB_GATE, "csv_import": FILE_GATE}
+
+
+@dataclass(frozen=True)
+class Route:
+    """What follows the runs of one source and entity: the gate of its events, and the models to rebuild."""
+
+    source: str
+    entity: str
+    gate: str | None
+    declared_selector: str | None = None
+
+    @property
+    def name(self) -> str:
+        return f"{self.source}/{self.entity}"
+
+    @property
+    def selector(self) -> str:
+        return self.declared_selector or f"stg_{self.source}__{self.entity}+"
 
 
 def count_entity_runs(
@@ -30,12 +49,13 @@ def count_entity_runs(
     """One row per entity run, failed and empty ones included. Each run is one batch.
 
     ``attempts`` has ``batch_id``, ``run_id``, ``source``, ``entity`` and ``failed`` for every
-    response or file. ``offered`` are the records taken from them and ``stored`` the rows written.
+    response or file. ``offered`` are the records taken from them, each with its number of
+    ``copies`` in the batch, and ``stored`` the rows written.
     """
     facts = union_all(
         [
             attempts,
-            offered.selectExpr("batch_id", "is_valid"),
+            offered.selectExpr("batch_id", "is_valid", "copies"),
             stored.selectExpr("batch_id", "TRUE AS stored"),
         ]
     )
@@ -47,10 +67,10 @@ def count_entity_runs(
         entity="max(entity)",
         started_at=literal(started_at),
         ended_at="current_timestamp()",
-        extracted_count="count(is_valid)",
+        extracted_count="coalesce(sum(copies), 0)",
         inserted_count="count(stored)",
-        skipped_duplicate_count="count(is_valid) - count(stored)",
-        invalid_count="count_if(NOT is_valid)",
+        skipped_duplicate_count="coalesce(sum(copies), 0) - count(stored)",
+        invalid_count="sum(IF(NOT is_valid, copies, 0))",
         failed_count="max(IF(failed, 1L, 0L))",
     )
 
@@ -76,14 +96,28 @@ def completed_runs(entity_runs: DataFrame) -> DataFrame:
 
 def to_events(entity_runs: DataFrame) -> DataFrame:
     """One completion event per completed run. Its selector names the models to rebuild."""
+    return _events(completed_runs(entity_runs), "concat('stg_', source, '__', entity, '+')")
+
+
+def routed_events(entity_runs: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """The same for the runs that pass the gate of their route."""
+    passing = (
+        f"WHEN {in_table(route.source, route.entity)} AND {route.gate or 'FALSE'} THEN {literal(route.selector)}"
+        for route in routes
+    )
+    selector = f"CASE WHEN failed_count > 0 THEN string(NULL) {' '.join(passing)} END"
+    return _events(entity_runs, selector).where("selector IS NOT NULL")
+
+
+def _events(runs: DataFrame, selector: str) -> DataFrame:
     resource = "concat('raw.', source, '.', entity)"
-    return completed_runs(entity_runs).selectExpr(
+    return runs.selectExpr(
         "batch_id",
         f"concat({resource}, '.completed') AS event_name",
         f"{resource} AS resource_id",
         "source",
         "entity",
-        "concat('stg_', source, '__', entity, '+') AS selector",
+        f"{selector} AS selector",
         "extracted_count",
         "inserted_count",
         "skipped_duplicate_count AS skipped_count",

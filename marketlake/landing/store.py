@@ -1,6 +1,6 @@
 """The append-only raw store: one table per source and entity, and a registry of landed ids."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.json import is_object, parse_strict
-from marketlake.functions.sql import literal
+from marketlake.functions.sql import literal, one_of
 from marketlake.landing.envelopes import is_name, opens_object
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
@@ -36,6 +36,15 @@ PARTITIONS = ("source", "entity", "extracted_date")
 RAW_TABLE = "concat(source, '.raw_', entity)"
 EXTRACTED_DATE = "CAST(extracted_at AS DATE)"
 
+# The registry doubles as an index of the stored rows. The observation time is part of an id, so a
+# repeat is found in the month of its original, and a batch opens only the months that it touches.
+KEY_PARTITIONS = ("source", "entity", "period")
+PERIOD = "coalesce(date_format(observed_at, 'yyyy-MM'), 'undated')"
+# Nothing vouches that rows written elsewhere agree with their ids, so every batch looks at them.
+ANY_PERIOD = "any"
+# The source and entity of a key that has no row.
+NO_TABLE = "-"
+
 # (source, entity) pairs; None stands for all of them.
 Tables = Sequence[tuple[str, str]] | None
 
@@ -67,7 +76,7 @@ class RawStore:
     """Raw records and their key registry below one folder.
 
     ``base_records`` and ``base_keys`` are earlier history that lives elsewhere. It counts as part
-    of the store, but is neither copied nor changed.
+    of the store, but is never changed, and is not copied unless a repair takes it over.
     """
 
     def __init__(
@@ -80,38 +89,51 @@ class RawStore:
         self.record_table = Table(
             spark, f"{root}/records", schema=SCHEMAS["raw_records"], partition_by=PARTITIONS
         )
-        # Keys are stored with their record's observation time, by which lookups skip most of them.
-        key_schema = f"{SCHEMAS['raw_record_keys']}, observed_at TIMESTAMP"
-        self.key_table = Table(spark, f"{root}/keys", schema=key_schema)
+        # first_seen_at is null where a row is indexed whose id was registered before.
+        key_schema = f"{SCHEMAS['raw_record_keys']}, source STRING, entity STRING, period STRING"
+        self.key_table = Table(spark, f"{root}/keys", schema=key_schema, partition_by=KEY_PARTITIONS)
         self._base_records = base_records
         self._base_keys = base_keys
 
+    @property
+    def base_records(self) -> DataFrame | None:
+        return None if self.record_table.notes.get("holds_base") else self._base_records
+
+    @property
+    def base_keys(self) -> DataFrame | None:
+        return None if self.key_table.notes.get("holds_base") else self._base_keys
+
     def records(self, tables: Tables = None) -> DataFrame:
         """The stored envelopes. Naming ``tables`` avoids listing and reading the others."""
-        return self._records_where("TRUE", tables)
+        own = self.record_table.read(partitions=table_folders(tables)).drop("extracted_date")
+        if self.base_records is None:
+            return own
+        wanted = " OR ".join(in_table(source, entity) for source, entity in tables or ())
+        return own.unionByName(self.base_records.selectExpr(*ENVELOPE).where(wanted or "TRUE"))
 
     def keys(self) -> DataFrame:
         """The registry: ``id`` and ``first_seen_at``."""
-        return self._keys_where("TRUE")
+        own = self.key_table.read().where("first_seen_at IS NOT NULL").drop(*KEY_PARTITIONS)
+        return own if self.base_keys is None else own.unionByName(self.base_keys)
 
-    def plan(self, records: DataFrame, arrival: Sequence[str], tables: Tables = None) -> Landing:
+    def plan(self, records: DataFrame, arrival: Sequence[str]) -> Landing:
         """Decide which identified records are new, without changing the store.
 
         Of several records with one id the first to arrive counts. It is a repeat only if its id is
         both registered and stored, so a key whose row was lost does not block the record forever.
         ``records`` is read more than once and should be materialized.
         """
-        found = self._look_up(records, tables)
+        found = self._look_up(records)
         repeats = found.selectExpr("id", "inline(stored_in)")
         inserted = earliest_by(records, ["id"], arrival).join(repeats, repeats.columns, "anti")
-        return Landing(records, inserted, found.selectExpr("id"), arrival)
+        return Landing(records, materialize(inserted, "new-records"), found.selectExpr("id"), arrival)
 
-    def land(self, records: DataFrame, arrival: Sequence[str], tables: Tables = None) -> Landing:
+    def land(self, records: DataFrame, arrival: Sequence[str]) -> Landing:
         """Store the new ones among identified, validated records and register their ids."""
         self.recover()
-        landing = self.plan(records, arrival, tables)
+        landing = self.plan(records, arrival)
         self.write_rows(landing)
-        self._register(self.record_table.last_write(), landing.registered)
+        self._register(self.record_table.last_write(), landing.registered, PERIOD)
         return landing
 
     def write_rows(self, landing: Landing) -> None:
@@ -140,10 +162,10 @@ class RawStore:
         """
         registered_through = self.key_table.notes.get("records_version", 0)
         if registered_through < self.record_table.version:
-            rows = self.record_table.read(after=registered_through)
-            firsts = earliest_by(rows, ["id"], ["loaded_at"])
-            known = self._keys_where(_in_span_of(rows)).join(firsts.selectExpr("id"), "id", "semi")
-            self._register(firsts, known)
+            firsts = earliest_by(self.record_table.read(after=registered_through), ["id"], ["loaded_at"])
+            is_foreign = self.record_table.notes.get("adopted_in", 0) > registered_through
+            known = self._look_up(firsts, everywhere=is_foreign).selectExpr("id")
+            self._register(firsts, known, literal(ANY_PERIOD) if is_foreign else PERIOD)
 
     def adopt(self, envelopes: DataFrame) -> None:
         """Take over rows that were landed elsewhere, unchanged and with their repeats.
@@ -151,63 +173,61 @@ class RawStore:
         Their ids are registered by the next ``recover`` or ``land``.
         """
         rows = _guarded(envelopes.selectExpr(*ENVELOPE), is_object(parse_strict("payload")))
-        self.record_table.append(rows.hint("rebalance", *PARTITIONS))
-
-    def _records_where(self, condition: str, tables: Tables) -> DataFrame:
-        """The store's own rows that meet a condition on ``observed_at``, and all earlier ones.
-
-        Nothing vouches that the columns of rows written elsewhere still agree with their ids.
-        """
-        folders = [f"source={source}/entity={entity}" for source, entity in tables or [("*", "*")]]
-        own = self.record_table.read(partitions=folders).where(condition).drop("extracted_date")
-        if self._base_records is None:
-            return own
-        wanted = " OR ".join(in_table(source, entity) for source, entity in tables or ())
-        return own.unionByName(self._base_records.selectExpr(*ENVELOPE).where(wanted or "TRUE"))
-
-    def _keys_where(self, condition: str) -> DataFrame:
-        """The same for keys."""
-        own = self.key_table.read().where(condition).drop("observed_at")
-        return own if self._base_keys is None else own.unionByName(self._base_keys)
+        self.record_table.append(rows.hint("rebalance", *PARTITIONS), adopted_in=self.record_table.version + 1)
 
-    def _register(self, rows: DataFrame, known: DataFrame) -> None:
-        keys = rows.selectExpr("id", "loaded_at AS first_seen_at", "observed_at")
-        self.key_table.append(keys.join(known, "id", "anti"), records_version=self.record_table.version)
-
-    def _look_up(self, records: DataFrame, tables: Tables) -> DataFrame:
-        """The offered ids that are registered, each with the tables that it is ``stored_in``.
+    def _register(self, rows: DataFrame, known: DataFrame, period: str) -> None:
+        keys = rows.join(known.selectExpr("id", "TRUE AS is_known"), "id", "left").selectExpr(
+            "id", "IF(is_known, NULL, loaded_at) AS first_seen_at", "source", "entity", f"{period} AS period"
+        )
+        self.key_table.append(keys.hint("rebalance", *KEY_PARTITIONS), records_version=self.record_table.version)
 
-        The batch probes the store, not the reverse: a small batch is then broadcast, and the
-        store's ids are scanned once but never shuffled.
-        """
-        if not self.key_table.exists and self._base_keys is None:
+    def _look_up(self, records: DataFrame, everywhere: bool = False) -> DataFrame:
+        """The offered ids that are registered, each with the tables that it is ``stored_in``."""
+        if not self.key_table.exists and self.base_keys is None:
             return records.limit(0).selectExpr("id", "array(struct(source, entity)) AS stored_in")
-        in_span = _in_span_of(records)
-        rows = self._records_where(in_span, tables).selectExpr("id", "struct(source, entity) AS place")
-        traces = union_all([rows, self._keys_where(in_span)])
+        offered = records.selectExpr("id", "source", "entity", f"{literal('*') if everywhere else PERIOD} AS period")
         found = aggregate(
-            traces.join(records.selectExpr("id").distinct(), "id", "semi"),
+            self.traces_of(materialize(offered.distinct(), "offered-ids")),
             ["id"],
             stored_in="collect_set(place)",
-            is_registered="count(first_seen_at) > 0",
+            is_registered="any(is_registered)",
         )
         return materialize(found.where("is_registered"), "known-ids")
 
+    def traces_of(self, offered: DataFrame) -> DataFrame:
+        """The keys and rows that have any of the distinct ids, which come with their key partitions.
+
+        The batch probes the store, not the reverse. A small batch is broadcast; from a larger one
+        Spark builds a Bloom filter of bounded size for each scan. Either way the ids of unrelated
+        history are not shuffled.
+        """
+        periods = aggregate(offered, ["source", "entity"], periods="collect_set(period)").collect()
+        touched = {(source, entity): [*months, ANY_PERIOD] for source, entity, months in periods}
+        entities = one_of("entity", {entity for _, entity in touched})
+        place = "struct(source, entity) AS place"
+        index = self.key_table.read(partitions=_key_folders(touched | {(NO_TABLE, NO_TABLE): [ANY_PERIOD]}))
+        scans = [index.selectExpr("id", place, "TRUE AS is_registered")]
+        if self.base_records is not None:
+            scans.append(self.base_records.where(entities).selectExpr("id", place))
+        if self.base_keys is not None:
+            scans.append(self.base_keys.selectExpr("id", "TRUE AS is_registered"))
+        # Spark builds a Bloom filter only from a side that has a condition of its own.
+        return union_all(scan.join(offered.where(entities), "id", "semi") for scan in scans)
+
+
+def table_folders(tables: Tables) -> list[str] | None:
+    """The partitions of the record table that hold the given sources and entities."""
+    return tables and [f"source={source}/entity={entity}" for source, entity in tables]
+
 
 def in_table(source: str, entity: str) -> str:
     """The condition that picks the records of one source and entity."""
     return f"(source = {literal(source)} AND entity = {literal(entity)})"
 
 
-def _in_span_of(records: DataFrame) -> str:
-    """A condition that every repeat of the records meets, and by which a scan skips row groups.
-
-    The observation time is part of an id, so a repeat has the same one as its original.
-    """
-    ends = (f"unix_micros({end}(observed_at))" for end in ("min", "max"))
-    first, last, undated = records.selectExpr(*ends, "count(*) > count(observed_at)").first()
-    start, end = (f"timestamp_micros({literal(micros)})" for micros in (first, last))
-    return f"observed_at >= {start} AND observed_at <= {end} OR {undated} AND observed_at IS NULL"
+def _key_folders(periods: Mapping[tuple[str, str], Sequence[str]]) -> list[str]:
+    chosen = ("*" if "*" in names else f"{{{','.join(names)}}}" for names in periods.values())
+    return [f"{folder}/period={names}" for folder, names in zip(table_folders(list(periods)), chosen, strict=True)]
 
 
 def _guarded(rows: DataFrame, payload_is_object: str) -> DataFrame:

@@ -10,7 +10,7 @@ from marketlake.functions.sql import literal
 from marketlake.landing import writer
 from marketlake.landing.batches import new_batch_ids
 from marketlake.landing.runs import count_entity_runs, total_counts
-from marketlake.landing.store import Landing, Tables
+from marketlake.landing.store import Landing
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.plans.lake import Lake
@@ -31,13 +31,20 @@ class Ingestion:
     Attributes:
         inspected: one row per response, file or change row; ``fault`` says why it was left out.
         landing: the records taken from the others, and which of them were new.
+        stored: the rows that were written, as read back from the raw store.
         entity_runs: the counts of each entity run, as added to the ``entity_runs`` log.
     """
 
     inspected: DataFrame
     landing: Landing
+    stored: DataFrame
     entity_runs: DataFrame
 
+    def landed(self) -> DataFrame:
+        """The stored rows, each with the columns that say where in the input it came from."""
+        inserted = self.landing.inserted
+        return self.stored.join(inserted.drop(*set(self.stored.columns) - {"id"}), "id")
+
     def faults(self) -> DataFrame:
         return self.inspected.where("fault IS NOT NULL")
 
@@ -72,12 +79,8 @@ def ingest_feeds(lake: Lake, responses: DataFrame, feeds: Sequence[Feed]) -> Ing
         chosen = feed.select(responses).join(usable, "response_id", "semi")
         return feed.records(earliest_by(chosen, ["response_id"], ["fetched_at"]))
 
-    return job.land(
-        inspected,
-        job.stage(union_all(map(records_of, feeds))),
-        arrival=("response_id", "position"),
-        tables=[(feed.source, feed.entity) for feed in feeds],
-    )
+    records = job.stage(union_all(map(records_of, feeds)))
+    return job.land(inspected, records, ("response_id", "position"), [feed.runs(responses) for feed in feeds])
 
 
 def import_files(
@@ -93,22 +96,21 @@ def import_files(
     it lands in the same tables with the same ids as a full import.
     """
     job = _Job(lake)
+    files.register_rules(lake.registry, contracts)
     checked = files.check_files(deliveries, contracts)
     records = files.within_dates(files.file_records(checked, contracts), start, end)
-    verdicts = checked.where("rows_before = 0").selectExpr(
+    verdicts = checked.selectExpr(
         "file_id",
         "input_uri",
         "file_id AS run_id",
-        f"'{files.SOURCE}' AS source",
-        "contract_id AS entity",
+        *files.table_columns(contracts),
         "IF(verdict = 'ok', NULL, verdict) AS fault",
         "headers",
     )
     return job.land(
-        lake.report("files", verdicts),
+        lake.report("files", verdicts.distinct()),
         job.stage(records.selectExpr("*", "file_id AS run_id")),
         arrival=("file_id", "row_number"),
-        tables=[(files.SOURCE, contract.name) for contract in contracts],
     )
 
 
@@ -162,13 +164,16 @@ class _Job:
         return materialize(identified.selectExpr("*", self._batch_id), "records")
 
     def land(
-        self, inspected: DataFrame, staged: DataFrame, arrival: Sequence[str], tables: Tables = None
+        self, inspected: DataFrame, staged: DataFrame, arrival: Sequence[str], runs: Sequence[DataFrame] = ()
     ) -> Ingestion:
-        landing = self.lake.raw.land(staged, arrival, tables)
+        """Land staged records and log the counts of each entity run; also of ``runs`` that read nothing."""
+        landing = self.lake.raw.land(staged, arrival)
+        stored = self.lake.raw.record_table.last_write()
+        copies = ["inline(sightings)"] if "sightings" in staged.columns else ["run_id", "1L AS copies"]
         entity_runs = count_entity_runs(
-            inspected.selectExpr(*ENTITY_RUN, self._batch_id, "fault IS NOT NULL AS failed"),
-            landing.records,
-            self.lake.raw.record_table.last_write(),
+            union_all([inspected, *runs]).selectExpr(*ENTITY_RUN, self._batch_id, "fault IS NOT NULL AS failed"),
+            staged.selectExpr("source", "entity", "is_valid", *copies).selectExpr("*", self._batch_id),
+            stored,
             self.started_at,
         )
-        return Ingestion(inspected, landing, self.lake.report("entity_runs", entity_runs))
+        return Ingestion(inspected, landing, stored, self.lake.report("entity_runs", entity_runs))

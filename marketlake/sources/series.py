@@ -3,6 +3,7 @@
 Values are read as doubles, so ``100`` and ``100.0`` are the same candle and land once.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from marketlake.functions.json import (
     child,
     elements,
+    read_by_schema,
     write_double,
     write_integer,
     write_object,
@@ -35,16 +37,26 @@ class PointFeed(WebFeed):
     interval: str
     parameters: tuple[str, ...] = ("coin_id", "vs_currency", "days")
 
-    def _as_records(self, points: DataFrame, values: dict[str, str], *key: str) -> DataFrame:
+    def _sightings(self) -> str:
+        return "sightings"
+
+    def _as_records(self, points: DataFrame, values: Sequence[str], *key: str) -> DataFrame:
+        """Pulls overlap almost wholly, so repeats go while they are still numbers, before any JSON is made."""
+        content = [*self.parameters, "timestamp_ms", *values]
+        by_run = aggregate(
+            points, [*content, "run_id"], copies="count(*)", arrival="min((response_id, position, run_id, fetched_at))"
+        )
+        distinct = aggregate(by_run, content, arrival="min(arrival)", sightings="collect_list((run_id, copies))")
         payload = {
             "coin_id": write_string("coin_id"),
             "vs_currency": write_string("vs_currency"),
             "days": write_integer("days"),
             "interval": write_plain_string(literal(self.interval)),
             "timestamp_ms": write_integer("timestamp_ms"),
-        } | {name: write_double(value) for name, value in values.items()}
-        return points.selectExpr(
-            "*",
+        } | {name: write_double(name) for name in values}
+        return distinct.selectExpr(
+            "arrival.*",
+            "sightings",
             f"{composite_key('coin_id', 'vs_currency', *key, 'timestamp_ms')} AS source_record_id",
             "timestamp_millis(timestamp_ms) AS observed_at",
             f"{write_object(payload)} AS payload",
@@ -59,15 +71,13 @@ class CandleFeed(PointFeed):
         return f"array_size({elements('doc')})"
 
     def _item_faults(self) -> dict[str, str]:
-        points = f"from_json(body, '{_POINTS}')"
-        return {"bad_item": f"NOT {_are_points('doc', points, 1 + len(PRICES))}"}
+        return {"bad_item": f"NOT {_are_points('doc', 1 + len(PRICES))}"}
 
     def _split(self, responses: DataFrame) -> DataFrame:
-        candles = responses.selectExpr(
-            "*", f"posexplode(from_json(body, '{_POINTS}')) AS (index, point)"
-        ).selectExpr("*", "index + 1 AS position", "CAST(point[0] AS BIGINT) AS timestamp_ms")
-        prices = {name: f"point[{place}]" for place, name in enumerate(PRICES, start=1)}
-        return self._as_records(candles, prices)
+        prices = (f"point[{place}] AS {name}" for place, name in enumerate(PRICES, start=1))
+        candles = responses.selectExpr("*", f"posexplode({read_by_schema('body', _POINTS)}) AS (index, point)")
+        candles = candles.selectExpr("*", "index + 1 AS position", "CAST(point[0] AS BIGINT) AS timestamp_ms", *prices)
+        return self._as_records(candles, PRICES)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -79,13 +89,10 @@ class ChartFeed(PointFeed):
         complete = " AND ".join(f"{items} IS NOT NULL" for items in lists[1:])
         return f"IF({complete}, array_size({lists[0]}), NULL)"
 
-    def _judge(self, responses: DataFrame) -> DataFrame:
-        return super()._judge(_with_chart(responses))
-
     def _item_faults(self) -> dict[str, str]:
-        sound = (_are_points(child("doc", name), f"chart.{name}", 2) for name in CHART_LISTS)
+        sound = (_are_points(child("doc", name), 2) for name in CHART_LISTS)
         instants = (
-            f"sort_array(array_distinct(transform(chart.{name}, p -> CAST(p[0] AS BIGINT))))"
+            f"sort_array(array_distinct(transform({child('doc', name, as_type=_POINTS)}, p -> CAST(p[0] AS BIGINT))))"
             for name in CHART_LISTS
         )
         return {
@@ -95,8 +102,9 @@ class ChartFeed(PointFeed):
 
     def _split(self, responses: DataFrame) -> DataFrame:
         lists = listed(f"{literal(field)}, chart.{name}" for name, field in CHART_LISTS.items())
+        chart = read_by_schema("body", listed(f"{name} {_POINTS}" for name in CHART_LISTS))
         points = (
-            _with_chart(responses)
+            responses.selectExpr("*", f"{once(chart)} AS chart")
             .selectExpr("*", f"explode(map({lists})) AS (field, points)")
             .selectExpr("*", "posexplode(points) AS (index, point)")
         )
@@ -108,19 +116,15 @@ class ChartFeed(PointFeed):
         aligned = aggregate(
             points, [*request, "CAST(point[0] AS BIGINT) AS timestamp_ms"], **last_values
         ).selectExpr("*", "timestamp_ms AS position")
-        return self._as_records(aligned, {name: name for name in last_values}, literal(self.interval))
-
-
-def _with_chart(responses: DataFrame) -> DataFrame:
-    schema = listed(f"{name} {_POINTS}" for name in CHART_LISTS)
-    return responses.selectExpr("*", f"{once(f'from_json(body, {literal(schema)})')} AS chart")
+        return self._as_records(aligned, list(last_values), literal(self.interval))
 
 
-def _are_points(variant: str, points: str, width: int) -> str:
+def _are_points(variant: str, width: int) -> str:
     """Whether every point is ``width`` finite JSON numbers and starts with a possible instant.
 
     The variant's own type rules out text and booleans, some of which would pass as doubles.
     """
+    points = child(variant, as_type=_POINTS)
     finite = "forall(p, value -> abs(value) < double('inf'))"
     sound = f"forall({points}, p -> size(p) = {width} AND {finite} AND {is_epoch_ms('get(p, 0)')})"
     return f"coalesce({matches(f'schema_of_variant({variant})', _NUMERIC_POINTS)} AND {sound}, FALSE)"

@@ -41,6 +41,7 @@ class FileImports(StreamJob):
 
     def __init__(self, lake: Lake, contracts=files.CONTRACTS):
         super().__init__(lake)
+        files.register_rules(lake.registry, contracts)
         self.contracts = contracts
         self.ledger = Table(self.spark, f"{self.root}/ledger")
 
@@ -49,8 +50,7 @@ class FileImports(StreamJob):
         identified = writer.identify(files.file_records(checked, self.contracts), self.lake.registry)
         records = identified.selectExpr("*", f"{new_batch_ids('file_id')} AS batch_id")
         records = materialize(records, "records")
-        tables = [(files.SOURCE, contract.name) for contract in self.contracts]
-        self.lake.raw.land(records, ("file_id", "row_number"), tables)
+        self.lake.raw.land(records, ("file_id", "row_number"))
         entries = aggregate(
             union_all([checked.selectExpr("file_id", "contract_id", "verdict"), records]),
             ["file_id"],

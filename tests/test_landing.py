@@ -5,11 +5,14 @@ import pytest
 
 from marketlake.errors import ConfigurationError
 from marketlake.landing import rules, writer
+from marketlake.landing.envelopes import check_envelopes
 from marketlake.landing.rules import PayloadSchema, SchemaRegistry
-from marketlake.landing.store import ENVELOPE
+from marketlake.landing.store import ENVELOPE, PERIOD
+from marketlake.models.staging import COINS
 from marketlake.plans.ingest import land_records
 from marketlake.plans.lake import Lake
 from marketlake.quality.store import recheck, registry_problems
+from marketlake.session import materialize
 from marketlake.sources.dataset import Dataset
 from tests.support.frames import at, column, dicts, frame, raw_row
 from tests.support.plain_landing import record_id
@@ -106,6 +109,44 @@ def test_a_crash_between_rows_and_keys_is_repaired_by_the_next_landing(spark, la
     assert restarted.raw.records().inputFiles() == files_before
 
 
+def test_a_batch_opens_no_more_files_as_unrelated_history_grows(spark, lake):
+    def history(years: range):
+        rows = [{"observed_at": at(f"{year}-06-01")} for year in years] + [{"entity": f"e{year}"} for year in years]
+        land_records(lake, records(spark, *rows))
+
+    batch = records(spark, {"observed_at": at("1999-06-01")}, {"observed_at": at("2020-05-01")}, {})
+    land_records(lake, batch)
+    offered = lake.raw.records().selectExpr("id", "source", "entity", f"{PERIOD} AS period")
+    history(range(2000, 2002))
+    opened = set(lake.raw.traces_of(offered).inputFiles())
+    history(range(2002, 2022))
+
+    assert set(lake.raw.traces_of(offered).inputFiles()) == opened
+    assert statuses(land_records(lake, batch)) == ["skipped"] * 3
+
+
+def test_a_large_batch_filters_earlier_history_at_its_scan(spark, sample_dir, tmp_path, settings, capsys):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+        }
+    )
+    data = Dataset(spark, sample_dir)
+    store = Lake(spark, tmp_path, base_records=data["raw_records"], base_keys=data["raw_record_keys"]).raw
+    offered = materialize(store.records().limit(5).selectExpr("id", "source", "entity", f"{PERIOD} AS period"), "ids")
+    store.traces_of(offered).explain("formatted")
+    assert capsys.readouterr().out.count("might_contain") == 2
+
+
+@pytest.mark.parametrize("large", ['"' + "x" * 21_000_000 + '"', "9" * 1_200], ids=["string", "number"])
+def test_a_very_large_value_is_no_fault(spark, lake, large):
+    batch = records(spark, {"payload": json.dumps(COIN)[:-1] + f', "extra": {large}}}'})
+    assert column(check_envelopes(batch), "size(breaches)") == [0]
+    assert column(land_records(lake, batch), "is_valid") == [True]
+    assert column(COINS.current(lake.raw.records()), "coin_name") == ["Awk"]
+
+
 def test_a_write_with_two_batch_ids_is_rejected_whole(spark, lake):
     batch = records(spark, {"batch_id": "a"}, {}, {"batch_id": "b"}, {"write_id": 2, "batch_id": "b"})
     admission = writer.admit(batch, lake.registry)

@@ -5,6 +5,7 @@ produces from storage. A large file may come in several pieces, each with the fi
 number of ``rows_before`` it. All contracts are handled in one scan.
 """
 
+import codecs
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -27,6 +28,8 @@ from marketlake.functions.sql import array_of, first_label, listed, literal, onc
 from marketlake.functions.text import capture, composite_key, is_empty
 from marketlake.functions.times import iso_time
 from marketlake.landing.envelopes import NAME_PATTERN
+from marketlake.landing.rules import ROW_METADATA, PayloadSchema, SchemaRegistry
+from marketlake.landing.runs import FILE_GATE, Route
 
 SOURCE = "csv_import"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -34,40 +37,70 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Long files are cut into chunks of this many rows, which are then spread over the cluster.
 ROWS_PER_CHUNK = 1_000
 
+# Where a file's identity comes from.
+FILE_NAME, VALUE_HEADER = "file_name", "value_header"
+
+# The payload key of a row's metadata. A column of that name keeps its cell inside, under "cell".
+META = "_meta"
+
 _FOREIGN_SCHEME = r"(?i)^(?!file:)[a-z][a-z0-9+.-]*:"
 
 
 @dataclass(frozen=True, kw_only=True)
 class FileContract:
-    """What the files of one kind look like. ``name`` is also the entity that they land as.
+    """What the files of one kind look like, where they land and what they feed.
 
     Attributes:
-        identity_field: the name of what a whole file is about, such as an asset or a series.
-        name_pattern: a pattern for the file name whose first group is that identity. Without one,
-            the identity is the header at ``value_header_index`` among those that are not required.
-        key_fields: the parts of a row's key: headers, ``identity_field`` or ``row_number``.
+        identity_fields: the names of what a whole file is about, such as an asset or a series.
+        identity_from: ``FILE_NAME`` takes them from the groups of ``name_pattern``, by name or else
+            in order. ``VALUE_HEADER`` takes the one from the header at ``value_header_index``
+            among those that are not required.
+        key_fields: the parts of a row's key: headers, identity fields or ``row_number``.
         time_header: the header of the cell with the row's observation time.
+        entity: what the rows land as, under ``source``; by default the contract's name.
+        selector: the models to rebuild after an import; by default those below the staging view.
     """
 
     name: str
     delimiter: str
     required_headers: Sequence[str]
-    identity_field: str
+    identity_fields: Sequence[str]
     key_fields: Sequence[str]
     time_header: str
     allow_extra_headers: bool = False
-    name_pattern: str | None = None
+    identity_from: str = FILE_NAME
+    name_pattern: str = ""
     value_header_index: int = 0
     encoding: str = "UTF-8"
     drop_byte_order_mark: bool = False
+    source: str = SOURCE
+    entity: str | None = None
+    selector: str | None = None
 
     def __post_init__(self) -> None:
-        if not all(re.fullmatch(NAME_PATTERN, name) for name in (self.name, self.identity_field)):
-            raise ConfigurationError(f"{self.name} and its identity field must match {NAME_PATTERN}")
+        if not all(re.fullmatch(NAME_PATTERN, name) for name in (self.name, *self.table, *self.identity_fields)):
+            raise ConfigurationError(f"{self.name}, its source, entity and identity fields must match {NAME_PATTERN}")
         if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
             raise ConfigurationError(f"{self.name}: {self.delimiter!r} cannot be a delimiter")
-        if self.name_pattern is None and not self.allow_extra_headers:
-            raise ConfigurationError(f"{self.name} needs a name pattern or a value header")
+        try:
+            codecs.lookup(self.encoding)
+            supplied = {FILE_NAME: re.compile(self.name_pattern).groups, VALUE_HEADER: int(self.allow_extra_headers)}
+        except (LookupError, re.error) as error:
+            raise ConfigurationError(f"{self.name}: {error}") from error
+        if self.identity_from not in supplied:
+            raise ConfigurationError(f"{self.name}: identity comes from {list(supplied)}, not {self.identity_from!r}")
+        if not 0 < len(self.identity_fields) <= supplied[self.identity_from]:
+            raise ConfigurationError(f"{self.name} needs a group of its name pattern, or a value header, per field")
+
+    @property
+    def table(self) -> tuple[str, str]:
+        """The source and entity that the rows land under."""
+        return self.source, self.entity or self.name
+
+    @property
+    def route(self) -> Route:
+        """What follows an import under this contract."""
+        return Route(*self.table, FILE_GATE, self.selector)
 
 
 OHLCV = FileContract(
@@ -89,7 +122,7 @@ OHLCV = FileContract(
         "circulatingSupply",
         "timestamp",
     ),
-    identity_field="asset_slug",
+    identity_fields=("asset_slug",),
     name_pattern=r"crypto-ohlcv-([a-z0-9_-]+)-[0-9]{8}\.csv",
     key_fields=("asset_slug", "timestamp", "row_number"),
     time_header="timestamp",
@@ -99,7 +132,8 @@ ECON_SERIES = FileContract(
     delimiter=",",
     required_headers=("observation_date",),
     allow_extra_headers=True,
-    identity_field="series_id",
+    identity_fields=("series_id",),
+    identity_from=VALUE_HEADER,
     key_fields=("series_id", "observation_date"),
     time_header="observation_date",
 )
@@ -126,11 +160,18 @@ def choose_contracts(
     return [known[name] for name in wanted]
 
 
+def register_rules(registry: SchemaRegistry, contracts: Sequence[FileContract]) -> None:
+    """Give each contract's entity, unless it has rules already, the rule that a row with errors is invalid."""
+    for contract in contracts:
+        if not registry.get(*contract.table):
+            registry.register(PayloadSchema(*contract.table, {META: ROW_METADATA}))
+
+
 def check_files(files: DataFrame, contracts: Sequence[FileContract] = CONTRACTS) -> DataFrame:
     """Check each file's location, name and header, without reading its rows.
 
     Adds ``verdict`` (ok, or why the file is refused), the offending ``headers`` and, for a good
-    file, its ``identity``. ``text`` and ``header`` are added for ``file_records``.
+    file, the values of its ``identity``. ``text`` and ``header`` are added for ``file_records``.
     """
 
     def per_contract(expression: Callable[[FileContract], str]) -> str:
@@ -143,16 +184,16 @@ def check_files(files: DataFrame, contracts: Sequence[FileContract] = CONTRACTS)
         extra=per_contract(lambda c: "array()" if c.allow_extra_headers else _other_headers(c)),
         identity=per_contract(_identity),
     )
-    named = per_contract(lambda c: literal(c.name_pattern is not None))
+    named = per_contract(lambda c: literal(c.identity_from == FILE_NAME))
     verdict = first_label(
         {
             "unknown_contract": f"{named} IS NULL",
             "bad_uri": f"input_uri RLIKE {literal(_FOREIGN_SCHEME)}",
             "no_content": "text IS NULL",
-            "bad_name": f"{named} AND found.identity IS NULL",
+            "bad_name": f"{named} AND found.identity[0] IS NULL",
             "missing_headers": "size(found.missing) > 0",
             "extra_headers": "size(found.extra) > 0",
-            "no_value_column": "found.identity IS NULL",
+            "no_value_column": "found.identity[0] IS NULL",
         },
         otherwise="ok",
     )
@@ -198,8 +239,7 @@ def file_records(checked: DataFrame, contracts: Sequence[FileContract] = CONTRAC
             "row_number",
             "identity",
             "row_errors.type AS error_types",
-            f"{literal(SOURCE)} AS source",
-            "contract_id AS entity",
+            *table_columns(contracts),
             f"{per_contract(_row_key)} AS source_record_id",
             "observed_at",
             "received_at AS extracted_at",
@@ -208,6 +248,14 @@ def file_records(checked: DataFrame, contracts: Sequence[FileContract] = CONTRAC
     )
 
 
+def table_columns(contracts: Sequence[FileContract]) -> tuple[str, str]:
+    """The ``source`` and ``entity`` of a file. One of an unknown contract is logged under that name."""
+    return (
+        f"coalesce({_per_contract(contracts, lambda c: literal(c.table[0]))}, {literal(SOURCE)}) AS source",
+        f"coalesce({_per_contract(contracts, lambda c: literal(c.table[1]))}, contract_id) AS entity",
+    )
+
+
 def within_dates(records: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """The records observed on the UTC dates from ``start`` to ``end``; either may be left open.
 
@@ -225,7 +273,7 @@ def _data_lines(files: DataFrame, contracts: Sequence[FileContract]) -> DataFram
     last_index = "CAST(size(header) - array_position(reverse(header), name) AS INT)"
     slot = struct_of(
         label=f"concat({write_string('name')}, ':')",
-        index="IF(name = '_meta', NULL, columns[name])",
+        index=f"IF(name = '{META}', NULL, columns[name])",
     )
     lines = _per_contract(contracts, lambda c: delimited.lines("text", c.delimiter))
     chunk = struct_of(first_row="start", chunk=f"slice(lines, start, {ROWS_PER_CHUNK})")
@@ -236,7 +284,7 @@ def _data_lines(files: DataFrame, contracts: Sequence[FileContract]) -> DataFram
         )
         .selectExpr(
             "*",
-            f"transform(sort_array(array_union(header, array('_meta'))), name -> {slot}) AS layout",
+            f"transform(sort_array(array_union(header, array('{META}'))), name -> {slot}) AS layout",
         )
         .selectExpr("* EXCEPT (text)", f"{once(lines)} AS lines")
         .selectExpr("* EXCEPT (lines)", f"inline(transform({starts}, start -> {chunk}))")
@@ -264,9 +312,16 @@ def _other_headers(contract: FileContract) -> str:
 
 
 def _identity(contract: FileContract) -> str:
-    if contract.name_pattern is not None:
-        return capture("substring_index(input_uri, '/', -1)", contract.name_pattern)
-    return f"get({_other_headers(contract)}, {contract.value_header_index})"
+    if contract.identity_from == VALUE_HEADER:
+        return f"array(get({_other_headers(contract)}, {contract.value_header_index}))"
+    numbers = re.compile(contract.name_pattern).groupindex
+    pattern = re.sub(r"\(\?P<\w+>", "(", contract.name_pattern)
+    groups = (numbers.get(name, place) for place, name in enumerate(contract.identity_fields, start=1))
+    return f"array({listed(capture("substring_index(input_uri, '/', -1)", pattern, group) for group in groups)})"
+
+
+def _identity_values(contract: FileContract) -> dict[str, str]:
+    return {name: f"identity[{place}]" for place, name in enumerate(contract.identity_fields)}
 
 
 def _cell(header: str) -> str:
@@ -274,7 +329,7 @@ def _cell(header: str) -> str:
 
 
 def _key_parts(contract: FileContract) -> dict[str, str]:
-    given = {contract.identity_field: "identity", "row_number": "row_number"}
+    given = _identity_values(contract) | {"row_number": "row_number"}
     return {name: given.get(name, _cell(name)) for name in contract.key_fields}
 
 
@@ -293,7 +348,7 @@ def _row_errors(contract: FileContract) -> str:
     unkeyed = [
         error(is_empty(_cell(name)), name, "no value for the row's key", "csv_identity_required")
         for name in contract.key_fields
-        if name not in (contract.identity_field, "row_number")
+        if name not in (*contract.identity_fields, "row_number")
     ]
     return f"array_compact(array({listed([undated, *unkeyed])}))"
 
@@ -301,9 +356,11 @@ def _row_errors(contract: FileContract) -> str:
 def _row_metadata(contract: FileContract) -> str:
     origin = {
         "contract": write_plain_string(literal(contract.name)),
-        "identity": write_object({contract.identity_field: write_string("identity")}),
+        "identity": write_object({name: write_string(value) for name, value in _identity_values(contract).items()}),
         "input_uri": write_string("input_uri"),
         "row_number": write_integer("row_number"),
     }
     errors = {"validation_errors": write_array("transform(row_errors, error -> to_json(error))")}
-    return f"IF(size(row_errors) = 0, {write_object(origin)}, {write_object(origin | errors)})"
+    written = f"IF(size(row_errors) = 0, {write_object(origin)}, {write_object(origin | errors)})"
+    cell = f"""concat('{{"cell":', {write_string(_cell(META))}, ',')"""
+    return f"concat(IF(map_contains_key(columns, '{META}'), {cell}, '{{'), substring({written}, 2))"

@@ -1,76 +1,174 @@
-"""Reading delimited files from storage, in the shape that ``files`` takes."""
+"""Reading delimited files from storage, in the shape that ``files`` takes.
 
+Every file is read the same way, whatever its size. Tasks cut their blocks of bytes into chunks at
+line feeds, knowing neither where characters nor where quoted cells begin. Windows over one narrow
+summary row per chunk then settle both, and the chunks are regrouped into pieces of whole rows.
+"""
+
+import codecs
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.functions import delimited
-from marketlake.functions.sql import literal
+from marketlake.functions.sql import array_of, literal
 from marketlake.operators.grouping import aggregate
 from marketlake.session import materialize
-from marketlake.sources.files import ROWS_PER_CHUNK, FileContract
+from marketlake.sources.files import BYTE_ORDER_MARK, FileContract
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINES_PER_CHUNK = 20_000
+
+_CHUNK = ["path", "block", "chunk"]
+_FILE = "PARTITION BY path"
+_IN_ORDER = f"{_FILE} ORDER BY block, chunk"
 
-WHOLE_FILE_BYTES = 256 * 2**20
+# Text that puts the row splitter at the start of a row, inside a plain cell, and inside quotes.
+_LEAD_INS = ("", "x", '"')
 
 
-def scan_folder(
-    spark: SparkSession, path: str, contract: FileContract, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def scan_folder(spark: SparkSession, path: str, contract: FileContract) -> DataFrame:
     """Read a file, a folder or a glob on any storage as deliveries of one contract.
 
-    A file above ``whole_file_bytes`` is read by many tasks and delivered in pieces. ``input_uri``
-    is the path without scheme and host, so that record ids survive a move to other storage.
+    A file with bytes that its encoding lacks is delivered without content, and so refused alone.
+    ``input_uri`` is the path without scheme and host, so that record ids survive a move.
     """
-    content = f"decode(content, {literal(contract.encoding)})"
-    if contract.encoding.upper() == "UTF-8":
-        # A file with broken bytes then has no content and is refused, instead of failing the job.
-        content = "try_validate_utf8(CAST(content AS STRING))"
-    found = spark.read.format("binaryFile").load(str(path))
-    deliveries = found.where(f"length <= {whole_file_bytes}").selectExpr(
-        "_metadata.file_path AS path",
-        "modificationTime AS received_at",
-        f"{content} AS content",
-        "0L AS rows_before",
+    chunks = materialize(_byte_chunks(spark, path), "file-bytes")
+    chunks = materialize(_with_readings(_decoded(chunks, contract), contract.delimiter), "file-texts")
+    both_parts = """stack(2,
+        piece - int(opens_piece), 1, left(text, carried_over),
+        piece, 2, substring(text, carried_over + 1)) AS (part, half, share)"""
+    joined = "array_join(sort_array(collect_list((block, chunk, half, share))).share, '')"
+    parts = chunks.join(_stitched(chunks), _CHUNK).selectExpr("*", both_parts)
+    pieces = aggregate(
+        parts.where("part = 1 OR part > 1 AND is_readable"),
+        ["path", "part"],
+        received_at="max(received_at)",
+        text=f"IF(every(is_readable), {joined}, NULL)",
+        rows_before="min(rows_before)",
     )
-    if not found.where(f"length > {whole_file_bytes}").isEmpty():
-        lines = spark.read.text(str(path), lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
-        deliveries = deliveries.unionByName(_in_pieces(lines, contract))
-    return deliveries.selectExpr(
+    header = delimited.first_line("text", contract.delimiter)
+    headers = pieces.where("part = 1").selectExpr("path", f"{header} AS header")
+    return pieces.join(headers.hint("rebalance"), "path").selectExpr(
         "xxhash64(path) AS file_id",
         f"{literal(contract.name)} AS contract_id",
         "regexp_replace(path, '^[^:/]+:(//[^/]*)?', '') AS input_uri",
-        "* EXCEPT (path)",
+        "received_at",
+        r"IF(part = 1, text, concat(header, '\r\n', text)) AS content",
+        "rows_before",
     )
 
 
-def _in_pieces(lines: DataFrame, contract: FileContract) -> DataFrame:
-    """Gather each task's lines in chunks, then tell every chunk its header and its place."""
-    chunk = ["path", "block", "chunk"]
-    chunks = aggregate(
-        _numbered(lines, contract),
-        ["path", "received_at", "block", f"place DIV {ROWS_PER_CHUNK} AS chunk"],
-        lines="sort_array(collect_list(struct(place, line))).line",
-        first_line="min_by(line, place)",
-        filled=r"count_if(line NOT IN ('', '\r'))",
-    )
-    chunks = materialize(chunks, "file-chunks")
-    in_order = "OVER (PARTITION BY path ORDER BY block, chunk)"
-    places = chunks.selectExpr(
-        *chunk,
-        f"IF(row_number() {in_order} = 1, NULL, first(first_line) {in_order}) AS missing_header",
-        f"greatest(sum(filled) {in_order} - filled - 1, 0) AS rows_before",
-    )
-    content = r"concat(concat_ws('\n', missing_header, lines), '\n') AS content"
-    return chunks.join(places, chunk).selectExpr("path", "received_at", content, "rows_before")
-
-
-def _numbered(lines: DataFrame, contract: FileContract) -> DataFrame:
-    """Lines with their place in their block. A task cannot see quotes that opened before its block."""
-    with_line_end = r"concat(line, '\n')"
-    spills_over = rf"endswith({delimited.first_line(with_line_end, contract.delimiter)}, '\n')"
-    refusal = "raise_error(concat(path, ' is too large to have a line break inside a cell'))"
-    return lines.selectExpr(
+def _byte_chunks(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(str(path), lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
+        "_metadata.file_size AS file_size",
         "_metadata.file_modification_time AS received_at",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
-        f"decode(CAST(value AS BINARY), {literal(contract.encoding)}) AS line",
-    ).selectExpr("* EXCEPT (line)", f"""IF(contains(line, '"') AND {spills_over}, {refusal}, line) AS line""")
+        "value",
+    )
+    return aggregate(
+        lines,
+        ["path", "file_size", "received_at", "block", f"place DIV {LINES_PER_CHUNK} AS chunk"],
+        data=r"binary(concat(array_join(sort_array(collect_list((place, value))).value, '\n'), '\n'))",
+    )
+
+
+def _decoded(chunks: DataFrame, contract: FileContract) -> DataFrame:
+    """Each chunk's ``text``: the characters that begin in it, or null if its bytes are broken.
+
+    Spark's line reader swallows a UTF-8 byte-order mark and hides whether the last line ends. The
+    number of bytes that are missing from the file's size tells both.
+    """
+
+    def first_bytes(rows: str) -> str:
+        return f"binary(array_join(collect_list(string(opening)) OVER ({_IN_ORDER} ROWS BETWEEN {rows}), ''))"
+
+    def decode(framed: pa.Array) -> pa.Array:
+        return pa.array([_decode(contract_codec, drops_mark, **row) for row in framed.to_pylist()], pa.string())
+
+    contract_codec, drops_mark = codecs.lookup(contract.encoding).name, contract.drop_byte_order_mark
+    frames = (
+        chunks.selectExpr(*_CHUNK, "file_size", "length(data) AS size", "substring(data, 1, 4) AS opening")
+        .selectExpr(
+            *_CHUNK,
+            f"sum(size) OVER ({_IN_ORDER}) - size AS offset",
+            f"file_size - sum(size) OVER ({_FILE}) AS missing",
+            f"{first_bytes('CURRENT ROW AND 3 FOLLOWING')} AS opening",
+            f"{first_bytes('1 FOLLOWING AND 3 FOLLOWING')} AS following",
+        )
+        .withColumn("opening", F.expr(f"first(opening) OVER ({_IN_ORDER})"))
+    )
+    data = """concat(
+        IF(offset = 0 AND missing IN (2, 3), X'EFBBBF', X''),
+        substring(data, 1, length(data) - int(following = X'' AND missing IN (-1, 2))))"""
+    text = F.arrow_udf(decode, "STRING")(F.expr(f"struct({data} AS data, offset, opening, following)"))
+    return chunks.join(frames, _CHUNK).select(*_CHUNK, "received_at", text.alias("text"))
+
+
+def _decode(codec: str, drops_mark: bool, data: bytes, offset: int, opening: bytes, following: bytes) -> str | None:
+    if codec in ("utf-16", "utf-32"):
+        codec += "-le" if opening.startswith(codecs.BOM_UTF16_LE) else "-be"
+        drops_mark = True
+    width, ahead = 4 if "utf-32" in codec else 2 if "utf-16" in codec else 1, data + following
+
+    def character_start(place: int) -> int:
+        place += -(offset + place) % width
+        unit = int.from_bytes(ahead[place : place + 2], "little" if codec.endswith("le") else "big")
+        return place + 2 * (width == 2 and offset + place > 0 and 0xDC00 <= unit <= 0xDFFF)
+
+    try:
+        text = ahead[character_start(0) : character_start(len(data))].decode(codec)
+    except UnicodeDecodeError:
+        return None
+    return text.removeprefix(BYTE_ORDER_MARK) if drops_mark and offset == 0 else text
+
+
+def _with_readings(chunks: DataFrame, delimiter: str) -> DataFrame:
+    """Add how the text splits after each of the lead-ins.
+
+    A reading has the characters ``carried_over`` to the row under way, the number of ``rows`` that
+    begin in the text, and whether it ends ``in_quotes``: then an added last row is swallowed.
+    """
+    split = f"transform({array_of(_LEAD_INS)}, lead -> {delimited.lines(r"concat(lead, text, '\nx')", delimiter)})"
+    reading = """struct(
+        IF(n = 0, 0, length(rows[0]) - 1) AS carried_over,
+        size(rows) - int(n > 0) - int(element_at(rows, -1) = 'x') AS rows,
+        element_at(rows, -1) <> 'x' AS in_quotes)"""
+    readings = f"transform({split}, (rows, n) -> {reading}) AS readings"
+    return chunks.selectExpr("*", readings, r"endswith(text, '\n') AS ends_line")
+
+
+def _stitched(chunks: DataFrame) -> DataFrame:
+    """Per chunk, its true reading, the ``piece`` that its last row belongs to and the data ``rows_before`` it.
+
+    A chunk either settles whether quotes are open, or leaves that as it was, or flips it. The state
+    after a chunk is therefore the last settled one, flipped once for every flip since.
+    """
+    so_far = f"OVER ({_IN_ORDER})"
+    settled = "IF(plain.in_quotes = quoted.in_quotes, int(plain.in_quotes) + flips, NULL)"
+    return (
+        chunks.selectExpr(
+            *_CHUNK,
+            f"readings[IF(lag(ends_line, 1, TRUE) {so_far}, 0, 1)] AS plain",
+            "readings[2] AS quoted",
+            f"every(readings[0].in_quotes IS NOT NULL) OVER ({_FILE}) AS is_readable",
+        )
+        .selectExpr("*", f"count_if(plain.in_quotes AND NOT quoted.in_quotes) {so_far} AS flips")
+        .selectExpr("*", f"(coalesce(last({settled}, TRUE) {so_far}, 0) + flips) % 2 = 1 AS ends_quoted")
+        .selectExpr("*", f"IF(lag(ends_quoted) {so_far}, quoted, plain) AS reading")
+        .selectExpr("*", f"reading.rows > 0 IS TRUE OR row_number() {so_far} = 1 AS opens_piece")
+        .selectExpr(
+            *_CHUNK,
+            "is_readable",
+            "opens_piece",
+            "reading.carried_over",
+            f"count_if(opens_piece) {so_far} AS piece",
+            f"greatest(sum(reading.rows) {so_far} - reading.rows - 1, 0) AS rows_before",
+        )
+    )

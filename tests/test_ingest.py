@@ -3,12 +3,15 @@
 import json
 from dataclasses import replace
 from datetime import date
+from random import Random
 
 import pytest
 
 from marketlake.errors import ConfigurationError
 from marketlake.plans.ingest import import_changes, import_files, ingest_exchange, ingest_feeds, ingest_web
 from marketlake.plans.lake import Lake
+from marketlake.plans.refresh import refresh_files
+from marketlake.queries import imports
 from marketlake.sources import curated, files
 from marketlake.sources.feeds import KeyedFeed, ObjectFeed
 from marketlake.sources.inbox import scan_folder
@@ -170,33 +173,54 @@ def test_rows_keep_their_numbers_when_a_long_file_is_spread_over_tasks(spark):
     assert sorted(map(tuple, numbered.collect())) == [(number, number) for number in range(2, count + 2)]
 
 
-def test_a_large_file_gives_the_same_records_in_pieces_as_whole(spark, tmp_path, settings):
-    rows = "".join(f'2024-01-01,"{number},é"' + ("\r\n\r\n" if number % 7 else "\n\n") for number in range(3_000))
-    (tmp_path / "long.csv").write_text("observation_date,N\r\n" + rows + "last,row", newline="")
-    (tmp_path / "headless.csv").write_text("\nobservation_date,N\n" + rows, newline="")
-    settings({"spark.sql.files.maxPartitionBytes": "30k"})
-
-    def records(**limit):
-        return files.file_records(files.check_files(scan_folder(spark, tmp_path, files.ECON_SERIES, **limit)))
-
-    whole = dicts(records())
-    assert len(whole) == 3_001
-    assert_same_rows(records(whole_file_bytes=100), whole)
-
-    (tmp_path / "broken.csv").write_text("observation_date,N\n" + rows + '2024-01-01,"two\nlines"\n')
-    with pytest.raises(Exception, match="line break inside a cell"):
-        records(whole_file_bytes=100)
-
-
-def test_a_file_with_broken_bytes_is_refused_alone(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("observation_date,é\n", encoding="utf-8")
-    # Corrupted on purpose.
-    (tmp_path / "b.csv").write_bytes(b"observation_date,\xff\n")
-    checked = files.check_files(scan_folder(spark, tmp_path, files.ECON_SERIES))
-    assert column(checked.orderBy("input_uri"), "coalesce(identity, verdict)") == ["é", "no_content"]
-
-
-@pytest.mark.parametrize("flaw", [{"name": "My Files"}, {"delimiter": ", "}, {"allow_extra_headers": False}])
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16"])
+@pytest.mark.parametrize("block_bytes", ["1m", "97"])
+def test_the_block_size_changes_no_row_and_no_verdict(spark, tmp_path, settings, monkeypatch, encoding, block_bytes):
+    random = Random(1)
+    cells = ["1", "", '"a,b"', '"two\nlines"', '"\r\n\n""\n"', 'in"ch', "é\u0a0a\u4e00", '\u010a"', "\U0001f60a", "x"]
+    rows = "".join(",".join(random.choices(cells, k=2)) + random.choice(["\n", "\r\n", "\n\n"]) for _ in range(60))
+    contents = {
+        "plain.csv": "observation_date,N\r\n" + rows + "last,row",
+        "tall_header.csv": 'observation_date,"N\n\n\n\nM"\n' + rows + 'left,"open\n\n',
+        "headless.csv": "\nobservation_date,N\n" + rows[:99],
+        "marked.csv": "\ufeffN,observation_date\n1,2",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content, encoding, newline="")
+    # Corrupted on purpose, with bytes that neither encoding allows.
+    (tmp_path / "broken.csv").write_bytes(contents["plain.csv"][:200].encode(encoding) + b"\xdc\xdc")
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    monkeypatch.setattr("marketlake.sources.inbox.LINES_PER_CHUNK", 1_000 if block_bytes == "1m" else 2)
+
+    scanned = files.check_files(scan_folder(spark, tmp_path, replace(files.ECON_SERIES, encoding=encoding)))
+    whole = [series_file(0, text, str(tmp_path / name)) for name, text in (contents | {"broken.csv": None}).items()]
+    expected = files.check_files(frame(spark, "csv_files", whole))
+    assert_same_rows(*(each.select("input_uri", "verdict", "identity").distinct() for each in (scanned, expected)))
+    assert_same_rows(*(files.file_records(each).select("payload") for each in (scanned, expected)))
+
+
+def test_a_column_named_like_the_metadata_keeps_its_cells(spark, lake, tmp_path):
+    deliveries = frame(spark, "csv_files", [series_file(1, "observation_date,_meta\n2024-01-01,5\n")])
+    deliveries.write.parquet(str(tmp_path / "csv_files.parquet"))
+    assert column(imports.import_series_files(spark, tmp_path), "value_text") == ["5"]
+
+    refresh_files(lake, deliveries)
+    assert stored_payloads(lake)[0]["_meta"]["cell"] == "5"
+    assert column(lake.read_mart("mart_series_observations"), "value") == [5]
+
+
+@pytest.mark.parametrize(
+    "flaw",
+    [
+        {"name": "My Files"},
+        {"source": "../up"},
+        {"delimiter": ", "},
+        {"encoding": "runes"},
+        {"allow_extra_headers": False},
+        {"identity_from": "guesswork"},
+        {"identity_from": files.FILE_NAME, "name_pattern": "(.*)", "identity_fields": ("a", "b")},
+    ],
+)
 def test_unusable_contracts_are_refused(flaw):
     with pytest.raises(ConfigurationError):
         replace(files.ECON_SERIES, **flaw)

@@ -7,28 +7,31 @@ import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from pkgutil import resolve_name
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.errors import MarketLakeError
+from marketlake.landing.runs import Route
 from marketlake.landing.writer import summarize_writes
 from marketlake.plans import ingest
 from marketlake.plans.lake import Lake
-from marketlake.plans.refresh import rebuild_landed
+from marketlake.plans.refresh import ROUTES, SOURCES, file_routes, rebuild_landed, refresh_sources
+from marketlake.plans.repair import repair_store
 from marketlake.plans.warehouse import Build
 from marketlake.serving.audit import AuditLog
 from marketlake.serving.gate import TIMEOUT_SECONDS, QueryGate
 from marketlake.sources import files
 from marketlake.sources.curated import CURATED_LISTS, check_markets, read_curated_list
-from marketlake.sources.dataset import SCHEMAS
+from marketlake.sources.dataset import SCHEMAS, Dataset
 from marketlake.sources.inbox import scan_folder
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.WARNING)
-    lake = Lake(SparkSession.builder.appName("marketlake").getOrCreate(), args.lake)
+    lake = Lake(SparkSession.builder.appName("marketlake").getOrCreate(), args.lake, catalog=args.catalog)
     try:
         return 0 if args.run(lake, args) else 1
     except (MarketLakeError, AnalysisException) as error:
@@ -39,6 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlake", description=__doc__)
     parser.add_argument("--lake", required=True, help="the lake's folder on shared storage")
+    parser.add_argument(
+        "--catalog", type=resolve_name, default="marketlake.models.catalog:CATALOG", help="the models, as MODULE:NAME"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, *positional: str) -> argparse.ArgumentParser:
@@ -53,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     deliveries = command("import-files", _import_files, "contract", "path")
     changes = command("import-changes", _import_changes, "table")
     command("land", _land, "records")
+    refresh = command("refresh", _refresh, "tables")
+    command("repair", _repair)
     build = command("build", _build)
     curated = command("load-list", _load_list)
     query = command("query", _query, "sql")
@@ -61,12 +69,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (web, polls):
         sub.add_argument("--entity", action="append", dest="entities", help="default: all")
-    for sub in (web, deliveries):
+    for sub in (web, polls, deliveries):
         sub.add_argument("--rebuild", action="store_true", help="also rebuild the affected marts")
     deliveries.add_argument("--contracts", help="a JSON file that declares further contracts")
     deliveries.add_argument("--start", type=date.fromisoformat, help="first UTC date to backfill")
     deliveries.add_argument("--end", type=date.fromisoformat, help="last UTC date to backfill")
     changes.add_argument("--since", help="only rows updated after this ISO time")
+    refresh.add_argument("--source", action="append", dest="sources", choices=SOURCES, help="default: all")
     build.add_argument("selectors", nargs="*", default=["raw_records+"], help="MODEL or MODEL+")
     curated.add_argument("name", choices=CURATED_LISTS)
     curated.add_argument("path")
@@ -79,23 +88,25 @@ def _parser() -> argparse.ArgumentParser:
 def _ingest_web(lake: Lake, args: argparse.Namespace) -> bool:
     """Land a Parquet table of web responses."""
     ingestion = ingest.ingest_web(lake, _read(lake, "api_responses", args.responses), args.entities)
-    return _show_ingestion(lake, ingestion, args.rebuild)
+    return _show_ingestion(lake, ingestion, ROUTES if args.rebuild else ())
 
 
 def _ingest_exchange(lake: Lake, args: argparse.Namespace) -> bool:
     """Land a Parquet table of exchange polls, for the active markets in a CSV file."""
     markets = read_curated_list(lake.spark, "market_universe", args.markets)
     polls = _read(lake, "exchange_responses", args.polls)
-    return _show_ingestion(lake, ingest.ingest_exchange(lake, polls, markets, args.entities))
+    ingestion = ingest.ingest_exchange(lake, polls, markets, args.entities)
+    return _show_ingestion(lake, ingestion, ROUTES if args.rebuild else ())
 
 
 def _import_files(lake: Lake, args: argparse.Namespace) -> bool:
     """Import a file, folder or glob of delimited files under a contract."""
     declared = files.load_contracts(args.contracts) if args.contracts else ()
     (contract,) = files.choose_contracts([args.contract], [*files.CONTRACTS, *declared])
+    routes = file_routes(lake, [contract]) if args.rebuild else ()
     deliveries = scan_folder(lake.spark, args.path, contract)
     ingestion = ingest.import_files(lake, deliveries, [contract], args.start, args.end)
-    return _show_ingestion(lake, ingestion, args.rebuild)
+    return _show_ingestion(lake, ingestion, routes)
 
 
 def _import_changes(lake: Lake, args: argparse.Namespace) -> bool:
@@ -111,6 +122,19 @@ def _land(lake: Lake, args: argparse.Namespace) -> bool:
     return total["failed_count"] == 0
 
 
+def _refresh(lake: Lake, args: argparse.Namespace) -> bool:
+    """Run the daily load from a folder of pending responses, polls and files."""
+    ingestions, build = refresh_sources(lake, Dataset(lake.spark, args.tables), args.sources or SOURCES)
+    return all([*(_show_ingestion(lake, ingestion) for ingestion in ingestions), _show_build(build)])
+
+
+def _repair(lake: Lake, args: argparse.Namespace) -> bool:
+    """Compact the raw store, set repeated rows aside and register missing ids."""
+    repair = repair_store(lake)
+    _show({"quarantined": repair.quarantined.count(), "keys_without_rows": repair.keys_without_rows.count()})
+    return True
+
+
 def _build(lake: Lake, args: argparse.Namespace) -> bool:
     """Rebuild and test all marts of the raw store, or the selected ones."""
     return _show_build(lake.warehouse.build({"raw_records": lake.raw.records()}, args.selectors))
@@ -153,9 +177,9 @@ def _audit_log(lake: Lake) -> AuditLog:
     return AuditLog(lake.spark, f"{lake.root}/audit")
 
 
-def _show_ingestion(lake: Lake, ingestion: ingest.Ingestion, rebuild: bool = False) -> bool:
+def _show_ingestion(lake: Lake, ingestion: ingest.Ingestion, routes: Sequence[Route] = ()) -> bool:
     landed = all(total["failed_count"] == 0 for total in _show_rows(ingestion.totals()))
-    return _show_build(rebuild_landed(lake)) and landed if rebuild else landed
+    return _show_build(rebuild_landed(lake, routes)) and landed if routes else landed
 
 
 def _show_build(build: Build) -> bool:

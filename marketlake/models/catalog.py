@@ -1,16 +1,16 @@
-"""The warehouse's models, each with its description and its data tests.
+"""The warehouse's models, each with its descriptions and its data tests.
 
 A staging view that a mart publishes row for row is tested through that mart, where testing costs a
 scan of a few columns and not a second parse of the raw store.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marketlake.functions.numbers import AMOUNT
-from marketlake.models import marts, staging
+from marketlake.models import columns, marts, staging
 from marketlake.models.graph import Catalog, Model
 from marketlake.operators.candles import PRICES
 from marketlake.quality.checks import AcceptedValues, Check, Rule, Unique, grain, not_null
@@ -24,7 +24,7 @@ STAGING = (
     staging.GLOBAL_TOTALS,
     staging.DEFI_TOTALS,
     staging.TICKERS,
-    staging.ORDER_BOOKS,
+    staging.FULL_ORDER_BOOKS,
     staging.STOCK_PRICES,
     staging.SERIES_OBSERVATIONS,
     staging.FILE_OHLCV,
@@ -43,37 +43,56 @@ _STAGING_CHECKS = {
 }
 
 
-def _mart(
+def mart(
     name: str,
     description: str,
     source: str,
+    meanings: Mapping[str, str],
     *checks: Check,
     build: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Model:
-    return Model(name, description, (source,), build, checks)
+    """A mart with one input, the meanings of its own columns, and its tests."""
+    return Model(name, description, (source,), build, checks, columns.EVIDENCE | meanings)
+
+
+def staging_model(view: staging.Staging, amount_type: str = AMOUNT) -> Model:
+    """A staging view as a model."""
+    # Stock bars get restated, and back-tests need to see what was known when.
+    keeps_versions = view is staging.STOCK_PRICES
+    return Model(
+        view.name,
+        f"Typed {view.source}/{view.entity} records.",
+        ("raw_records",),
+        partial(view.versions if keeps_versions else view.current, amount_type=amount_type),
+        _STAGING_CHECKS.get(view.name, ()),
+        raw_table=(view.source, view.entity),
+    )
 
 
 _ABOVE_STAGING = (
-    _mart(
+    mart(
         "mart_coins",
         "Each coin's latest valid symbol and name.",
         staging.COINS.name,
+        columns.COINS,
         *grain("coin_id"),
         *not_null("coin_symbol", "coin_name"),
         build=marts.coins,
     ),
-    _mart(
+    mart(
         "mart_asset_platforms",
         "Each platform's latest valid name.",
         staging.ASSET_PLATFORMS.name,
+        columns.ASSET_PLATFORMS,
         *grain("asset_platform_id"),
         *not_null("asset_platform_name"),
         build=marts.asset_platforms,
     ),
-    _mart(
+    mart(
         "mart_coin_market_snapshots",
         "Price, market cap, volume and supply per coin and observation time.",
         staging.COIN_MARKETS.name,
+        columns.COIN_MARKETS,
         *grain("coin_id", "observed_at"),
         Rule("price_not_negative", "current_price_usd >= 0"),
     ),
@@ -83,10 +102,11 @@ _ABOVE_STAGING = (
         (staging.COIN_CANDLES.name,),
         marts.daily_candles,
     ),
-    _mart(
+    mart(
         "mart_coin_ohlc_daily",
         "Open, high, low and close per coin, currency and UTC day.",
         "int_coin_daily_candles",
+        columns.DAILY_CANDLES,
         *grain(*marts.COIN_DAY),
         *not_null("days", "interval", *PRICES),
         AcceptedValues("days", (30,)),
@@ -94,10 +114,11 @@ _ABOVE_STAGING = (
         UTC_MIDNIGHT,
         build=marts.coin_ohlc_daily,
     ),
-    _mart(
+    mart(
         "mart_coin_daily_metrics",
         "Price, market cap and volume per coin, currency and chart point.",
         staging.COIN_METRICS.name,
+        columns.COIN_METRICS,
         *grain(*staging.COIN_METRICS.grain),
         *not_null("price", "market_cap", "total_volume"),
         AcceptedValues("interval", ("daily",)),
@@ -109,124 +130,96 @@ _ABOVE_STAGING = (
         ("mart_coin_ohlc_daily", "mart_coin_daily_metrics"),
         marts.coin_ohlcv_daily,
         (*grain(*marts.COIN_DAY), *not_null(*PRICES, "volume", "market_cap", "price"), UTC_MIDNIGHT),
+        columns.EVIDENCE | columns.DAILY_OHLCV,
     ),
-    _mart(
+    mart(
         "mart_global_snapshots",
         "The history of market-wide totals.",
         staging.GLOBAL_TOTALS.name,
+        columns.GLOBAL_TOTALS,
         *grain(*staging.GLOBAL_TOTALS.grain),
         *not_null("active_cryptocurrencies"),
     ),
-    _mart(
+    mart(
         "mart_defi_snapshots",
         "The history of DeFi totals.",
         staging.DEFI_TOTALS.name,
+        columns.DEFI_TOTALS,
         *grain(*staging.DEFI_TOTALS.grain),
     ),
-    _mart(
+    mart(
         "mart_tickers",
         "Quotes and trading figures per exchange market and observation time.",
         staging.TICKERS.name,
+        columns.TICKERS,
         *grain(*staging.TICKERS.grain),
         *not_null("raw_record_id"),
     ),
-    _mart(
+    mart(
         "mart_order_book_snapshots",
         "Order books per exchange market and observation time, with spread and mid price.",
         staging.ORDER_BOOKS.name,
+        columns.ORDER_BOOKS,
         *grain(*staging.ORDER_BOOKS.grain),
         *not_null("bids", "asks", "raw_record_id"),
         build=marts.order_book_snapshots,
     ),
-    _mart(
+    mart(
         "mart_stock_daily_prices",
         "Daily stock bars in every version that the provider has delivered.",
         staging.STOCK_PRICES.name,
+        columns.STOCK_PRICES,
         *grain(*staging.STOCK_PRICES.grain),
         *not_null("raw_record_id"),
     ),
-    _mart(
+    mart(
         "mart_series_observations",
         "The latest value of each economic series and date.",
         staging.SERIES_OBSERVATIONS.name,
+        columns.SERIES_OBSERVATIONS,
         *grain("series_id", "observation_date"),
     ),
-    _mart(
+    mart(
         "mart_file_ohlcv",
         "OHLCV history from imported files, the latest export winning.",
         staging.FILE_OHLCV.name,
+        columns.FILE_OHLCV,
         *grain("asset_slug", "observed_at"),
     ),
-    _mart(
+    mart(
         "mart_internal_assets",
         "Curated asset identities.",
         "internal_assets",
+        columns.INTERNAL_ASSETS,
         Unique(("internal_asset_id",), ignore_nulls=True),
         *not_null("internal_asset_id", "asset_name", "asset_symbol", "asset_type"),
         AcceptedValues("asset_type", ("crypto", "stock", "currency")),
     ),
-    _mart(
+    mart(
         "mart_internal_asset_platforms",
         "Curated platform identities.",
         "internal_asset_platforms",
+        columns.INTERNAL_PLATFORMS,
         Unique(("internal_asset_platform_id",), ignore_nulls=True),
         *not_null("internal_asset_platform_id", "asset_platform_name"),
     ),
-    _mart(
+    mart(
         "mart_asset_mappings",
         "Curated links from internal assets to provider ids.",
         "asset_mappings",
+        columns.ASSET_MAPPINGS,
         Unique(("provider_source", "provider_asset_id")),
         *not_null("internal_asset_id", "provider_source", "provider_asset_id"),
     ),
 )
 
-# What the columns that recur across marts mean.
-COLUMN_DESCRIPTIONS = {
-    "coin_id": "The aggregator's id of the coin.",
-    "vs_currency": "The currency that prices are quoted in.",
-    "interval": "The width of the candle, or the spacing of the chart's points.",
-    "days": "How many days of history the request asked for.",
-    "exchange_id": "The exchange that was polled.",
-    "symbol": "The provider's symbol of the market or stock.",
-    "observed_at": "When the fact held; for daily rows, the UTC midnight that starts the day.",
-    "timestamp_ms": "The observation time in milliseconds since 1970.",
-    "spread": "Best ask minus best bid; negative for a crossed book.",
-    "mid_price": "The mean of best bid and best ask.",
-    "bids": "The buy side's levels, in the exchange's order.",
-    "asks": "The sell side's levels, in the exchange's order.",
-    "series_id": "The header of the value column in the imported file.",
-    "asset_slug": "The asset that the imported file is named after.",
-    "internal_asset_id": "The curated id that ties providers together.",
-    "extracted_at": "When the record was fetched.",
-    "last_seen_at": "When the current version was fetched.",
-    "loaded_at": "When the record reached the raw store.",
-    "raw_record_id": "The id of the raw record behind this row.",
-    "source_record_id": "The provider's key of that record.",
-    "batch_id": "The write that landed that record.",
-    "raw_payload": "That record's JSON payload.",
-}
-
 
 def build_catalog(amount_type: str = AMOUNT) -> Catalog:
     """All models, with prices and volumes read as ``amount_type``.
 
     The default keeps eighteen exact places below 10^20. ``DOUBLE`` has no such bounds.
     """
-    views = []
-    for view in STAGING:
-        # Stock bars get restated, and back-tests need to see what was known when.
-        keeps_versions = view is staging.STOCK_PRICES
-        views.append(
-            Model(
-                view.name,
-                f"Typed {view.source}/{view.entity} records.",
-                ("raw_records",),
-                partial(view.versions if keeps_versions else view.current, amount_type=amount_type),
-                _STAGING_CHECKS.get(view.name, ()),
-            )
-        )
-    return Catalog([*views, *_ABOVE_STAGING])
+    return Catalog([*(staging_model(view, amount_type) for view in STAGING), *_ABOVE_STAGING])
 
 
 CATALOG = build_catalog()

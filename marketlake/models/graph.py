@@ -1,7 +1,8 @@
 """Models and their dependencies."""
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,8 @@ class Model:
 
     ``inputs`` name other models or input tables, and ``build`` takes their rows in that order.
     A mart is written as a table; every other model is a view that is computed where it is used.
+    ``columns`` says what its columns mean, and ``raw_table`` is the one source and entity that it
+    takes from the raw records.
     """
 
     name: str
@@ -22,6 +25,8 @@ class Model:
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     checks: tuple[Check, ...] = ()
+    columns: Mapping[str, str] = field(default_factory=dict)
+    raw_table: tuple[str, str] | None = None
 
     @property
     def is_mart(self) -> bool:
@@ -72,6 +77,20 @@ class Catalog(dict[str, Model]):
         direct = self[name].inputs if name in self else ()
         return {*direct, *(ancestor for each in direct for ancestor in self.ancestors(each))}
 
+    def raw_tables(self, models: Iterable[Model]) -> list[tuple[str, str]] | None:
+        """The sources and entities that the models are built from; None if any may be."""
+        needed = {name for model in models for name in (model.name, *self.ancestors(model.name)) if name in self}
+        tables = {self[name].raw_table for name in needed if "raw_records" in self[name].inputs}
+        return None if None in tables else sorted(tables)
+
+    def used_twice(self, names: Iterable[str], built: Container[str]) -> list[str]:
+        """The models that evaluating the named ones would compute more than once, in dependency order."""
+        uses = Counter(names)
+        for name, model in reversed(self.items()):
+            if uses[name] and name not in built:
+                uses.update(model.inputs)
+        return [name for name in self if uses[name] > 1 and name not in built]
+
     def evaluate(self, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The lazy rows of a model. ``tables`` has the inputs, and any models already built."""
         if name in self and name not in tables:

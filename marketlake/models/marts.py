@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.json import read_as_text
-from marketlake.functions.numbers import difference, midpoint, to_number
-from marketlake.functions.sql import listed, struct_of
+from marketlake.functions.numbers import difference, midpoint
+from marketlake.functions.sql import listed
 from marketlake.models.staging import LINEAGE
 from marketlake.operators.candles import PRICES, roll_up
 
@@ -83,24 +82,16 @@ def coin_ohlcv_daily(days: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
-def order_book_snapshots(books: DataFrame) -> DataFrame:
-    """Order books with spread, mid price and both sides as arrays of ``(price, amount)``.
-
-    The sides are read here and not in staging, so that readers who do not select them never pay
-    for parsing them. A level keeps its place even if it is unreadable.
-    """
-    sides = read_as_text("raw_payload", "bids ARRAY<VARIANT>, asks ARRAY<VARIANT>")
-    level = struct_of(
-        price=to_number("try_variant_get(level, '$[0]', 'STRING')"),
-        amount=to_number("try_variant_get(level, '$[1]', 'STRING')"),
+def with_spread(books: DataFrame) -> DataFrame:
+    """Add ``spread`` and ``mid_price`` to staged order books."""
+    return books.selectExpr(
+        "*", f"{difference('best_ask', 'best_bid')} AS spread", f"{midpoint('best_ask', 'best_bid')} AS mid_price"
     )
-    return books.selectExpr("*", f"{sides} AS sides").selectExpr(
-        f"* EXCEPT (sides, {listed(EVIDENCE)})",
-        f"{difference('best_ask', 'best_bid')} AS spread",
-        f"{midpoint('best_ask', 'best_bid')} AS mid_price",
-        "array_size(sides.bids) AS bid_levels",
-        "array_size(sides.asks) AS ask_levels",
-        *EVIDENCE,
-        f"transform(sides.bids, level -> {level}) AS bids",
-        f"transform(sides.asks, level -> {level}) AS asks",
+
+
+def order_book_snapshots(books: DataFrame) -> DataFrame:
+    """Order books with spread, mid price and the number of levels on each side."""
+    last = (*EVIDENCE, "bids", "asks")
+    return with_spread(books).selectExpr(
+        f"* EXCEPT ({listed(last)})", "array_size(bids) AS bid_levels", "array_size(asks) AS ask_levels", *last
     )

@@ -5,18 +5,19 @@ unreadable or out of range becomes null instead of failing the build; ``quality.
 such values.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.json import read_as_text, restore_container
+from marketlake.functions.json import read_as_text, read_by_schema, restore_container
 from marketlake.functions.numbers import AMOUNT, to_number, to_whole
-from marketlake.functions.sql import identifier, listed, literal, once
+from marketlake.functions.sql import identifier, listed, literal, once, struct_of
 from marketlake.functions.times import iso_date, iso_time
 from marketlake.landing.store import in_table
 from marketlake.operators.latest import latest_by
+from marketlake.sources.files import META
 
 # Where a staged row came from.
 LINEAGE = ("extracted_at", "loaded_at", "raw_record_id", "source_record_id", "batch_id")
@@ -34,6 +35,8 @@ class As(Enum):
     AMOUNT = auto()
     TIME = auto()
     DATE = auto()
+    # An array of (price, amount). A level keeps its place even if it is unreadable.
+    LEVELS = auto()
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,11 @@ class Field:
     def path(self) -> tuple[str, ...]:
         return self.keys or (self.name,)
 
+    @property
+    def leaves(self) -> dict[tuple[str, ...], str]:
+        """The paths that the parser must deliver for this field, with their types."""
+        return {self.path: "ARRAY<VARIANT>" if self.read_as is As.LEVELS else "STRING"}
+
     @property
     def text(self) -> str:
         """The value as it was written, taken from the parsed payload ``doc``."""
@@ -65,6 +73,9 @@ class Field:
                 return iso_time(self.text)
             case As.DATE:
                 return iso_date(self.text)
+            case As.LEVELS:
+                price, amount = (to_number(f"try_variant_get(level, '$[{place}]', 'STRING')") for place in (0, 1))
+                return f"transform({self.text}, level -> {struct_of(price=price, amount=amount)})"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -79,17 +90,19 @@ class FieldWithDefault(Field):
 
 @dataclass(frozen=True)
 class IndirectField(Field):
-    """A value whose top-level key is itself in the payload, at ``keys``."""
+    """The cell of a file's row whose header is itself in the payload, at ``keys``."""
 
     @property
     def key(self) -> str:
         return super().text
 
+    @property
+    def leaves(self) -> dict[tuple[str, ...], str]:
+        return super().leaves | {(META, "cell"): "STRING"}
+
     @property
     def text(self) -> str:
-        # A map lookup would find the first of a repeated key, but the last one counts.
-        entries = f"map_entries({read_as_text('payload', 'MAP<STRING, STRING>')})"
-        return f"try_element_at(filter({entries}, entry -> entry.key = {self.key}), -1).value"
+        return f"IF({self.key} = '{META}', doc.{META}.cell, {_member(self.key)})"
 
 
 def fields(read_as: As, /, *names: str, **renamed: str) -> tuple[Field, ...]:
@@ -100,10 +113,15 @@ def fields(read_as: As, /, *names: str, **renamed: str) -> tuple[Field, ...]:
 
 def with_fields(records: DataFrame, wanted: Sequence[Field], amount_type: str = AMOUNT) -> DataFrame:
     """Add a typed column per field of ``payload``, and ``doc`` with the text of all of them."""
-    document = once(read_as_text("payload", _text_schema([field.path for field in wanted])))
+    leaves = {path: leaf for field in wanted for path, leaf in field.leaves.items()}
     typed = {field.name: field.typed(amount_type) for field in wanted}
     kept = [identifier(name) for name in records.columns if name not in typed]
-    return records.selectExpr(*kept, f"{document} AS doc").selectExpr(
+    if any(isinstance(field, IndirectField) for field in wanted):
+        entries = once(f"map_entries({read_as_text('payload', 'MAP<STRING, STRING>')})")
+        parsed = records.selectExpr(*kept, f"{entries} AS entries").selectExpr("*", f"{_from_entries(leaves)} AS doc")
+    else:
+        parsed = records.selectExpr(*kept, f"{once(read_as_text('payload', _text_schema(leaves)))} AS doc")
+    return parsed.selectExpr(
         "*", *(f"{value} AS {identifier(name)}" for name, value in typed.items())
     )
 
@@ -142,12 +160,29 @@ class Staging:
         return latest_by(versions, self.grain, RECENCY)
 
 
-def _text_schema(paths: Sequence[tuple[str, ...]]) -> str:
-    """The nested struct type that has a string at the end of every path."""
-    if not any(paths):
-        return "STRING"
-    below = {key: [path[1:] for path in paths if path[0] == key] for key, *_ in paths}
-    return f"STRUCT<{listed(f'{identifier(key)}: {_text_schema(rest)}' for key, rest in below.items())}>"
+def _text_schema(leaves: Mapping[tuple[str, ...], str]) -> str:
+    """The nested struct type that has the given type at the end of every path."""
+    members = (f"{identifier(key)}: {schema}" for key, schema in _member_schemas(leaves).items())
+    return f"STRUCT<{listed(members)}>"
+
+
+def _member_schemas(leaves: Mapping[tuple[str, ...], str]) -> dict[str, str]:
+    below = {key: {path[1:]: leaf for path, leaf in leaves.items() if path[0] == key} for key, *_ in leaves}
+    return {key: rest.get(()) or _text_schema(rest) for key, rest in below.items()}
+
+
+def _member(key: str) -> str:
+    # A map lookup would find the first of a repeated key, but the last one counts.
+    return f"try_element_at(filter(entries, entry -> entry.key = {key}), -1).value"
+
+
+def _from_entries(leaves: Mapping[tuple[str, ...], str]) -> str:
+    """``doc`` for a payload that is already split into ``entries``; only nested members are parsed further."""
+    members = {
+        key: _member(literal(key)) if schema == "STRING" else read_by_schema(_member(literal(key)), schema)
+        for key, schema in _member_schemas(leaves).items()
+    }
+    return once(struct_of(**members))
 
 
 _MARKET = fields(As.TEXT, "exchange_id", "symbol", "base_asset", "quote_asset")
@@ -238,6 +273,8 @@ ORDER_BOOKS = Staging(
         *fields(As.AMOUNT, "best_bid", "best_ask"),
     ),
 )
+# Levels are most of a book's payload, so readers that need none use the view above.
+FULL_ORDER_BOOKS = replace(ORDER_BOOKS, fields=(*ORDER_BOOKS.fields, *fields(As.LEVELS, "bids", "asks")))
 STOCK_PRICES = Staging(
     "equities",
     "time_series_daily",

@@ -44,7 +44,7 @@ class Lake:
 
     def log(self, name: str) -> Table:
         """An append-only job log, such as ``entity_runs`` or ``responses``."""
-        return Table(self.spark, f"{self.root}/logs/{name}")
+        return Table(self.spark, f"{self.root}/logs/{name}", schema=SCHEMAS.get(name))
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Append rows to a job log and return them as they were written."""

@@ -1,20 +1,29 @@
 """From completed landings to rebuilt marts."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marketlake.errors import ConfigurationError
 from marketlake.functions.sql import array_of, listed, literal
-from marketlake.landing.runs import COMPLETION_GATES, completed_runs, to_events
+from marketlake.landing.runs import COMPLETION_GATES, Route, completed_runs, routed_events
+from marketlake.landing.store import table_folders
 from marketlake.models.catalog import STAGING
 from marketlake.models.graph import Catalog
 from marketlake.operators.grouping import aggregate
-from marketlake.plans.ingest import Ingestion, import_files, ingest_web
+from marketlake.operators.joins import union_all
+from marketlake.plans.ingest import Ingestion, import_files, ingest_exchange, ingest_web
 from marketlake.plans.lake import Lake
 from marketlake.plans.warehouse import Build, Warehouse
 from marketlake.session import materialize
 from marketlake.sources.files import CONTRACTS, FileContract
+from marketlake.sources.providers import WEB_FEEDS
+
+ROUTES = tuple(Route(view.source, view.entity, COMPLETION_GATES.get(view.source)) for view in STAGING)
+SOURCES = tuple(dict.fromkeys(route.source for route in ROUTES))
 
 
 @dataclass(frozen=True)
@@ -31,37 +40,66 @@ def refresh_web(lake: Lake, responses: DataFrame, entities: Iterable[str] | None
 def refresh_files(
     lake: Lake, deliveries: DataFrame, contracts: Sequence[FileContract] = CONTRACTS
 ) -> Refresh:
-    """Import files, then rebuild and test what they affect."""
-    return Refresh(import_files(lake, deliveries, contracts), rebuild_landed(lake))
+    """Import files, then rebuild and test what their contracts select. An unknown selector lands nothing."""
+    routes = file_routes(lake, contracts)
+    return Refresh(import_files(lake, deliveries, contracts), rebuild_landed(lake, routes))
+
+
+def refresh_under_contract(lake: Lake, deliveries: DataFrame, contract: FileContract) -> Refresh:
+    """``refresh_files`` with all the files read by one contract, whichever they were delivered for."""
+    return refresh_files(lake, deliveries.withColumn("contract_id", F.lit(contract.name)), [contract])
+
 
+def file_routes(lake: Lake, contracts: Sequence[FileContract]) -> list[Route]:
+    """The routes of file contracts, once the lake's catalog has been found to know their selectors."""
+    lake.warehouse.catalog.select(contract.route.selector for contract in contracts)
+    return [contract.route for contract in contracts]
 
-def rebuild_landed(lake: Lake) -> Build:
-    """Rebuild the marts below every batch that has landed since the last call and passes its gate.
 
-    The batches are taken from the raw store, not from the job that landed them, and their events
-    are logged only once the marts stand. A rerun after a stop therefore finishes the marts, even
-    though it inserts nothing itself.
+def refresh_sources(
+    lake: Lake, pending: Mapping[str, DataFrame], sources: Sequence[str] = SOURCES
+) -> tuple[list[Ingestion], Build]:
+    """The daily load: land what is pending for all or the chosen sources, then update their marts.
+
+    ``pending`` has api_responses, exchange_responses, market_universe and csv_files, as far as the
+    sources need them.
     """
-    rows = lake.raw.record_table
-    events = lake.log("completion_events")
-    # A failed run stores no rows, so every batch found here is free of failures.
-    batches = aggregate(
-        rows.read(after=events.notes.get("records_version", 0)),
-        ["batch_id", "source", "entity"],
-        extracted_count="count(*)",
-        inserted_count="count(*)",
-        skipped_duplicate_count="0L",
-        invalid_count="count_if(NOT is_valid)",
-        failed_count="0L",
-    )
-    pending = materialize(to_events(batches), "events")
-    # At most one selector per staged entity.
-    known = [f"{name}+" for name in lake.warehouse.catalog]
-    selectors = pending.where(f"array_contains({array_of(known)}, selector)").select("selector")
-    build = lake.warehouse.build(
-        {"raw_records": lake.raw.records()}, [row.selector for row in selectors.distinct().collect()]
+    if not sources or not set(sources) <= set(SOURCES):
+        raise ConfigurationError(f"cannot refresh {list(sources)}; choose from {list(SOURCES)}")
+    ingestions = []
+    if entities := [feed.entity for feed in WEB_FEEDS if feed.source in sources]:
+        ingestions.append(ingest_web(lake, pending["api_responses"], entities))
+    if "exchange" in sources:
+        ingestions.append(ingest_exchange(lake, pending["exchange_responses"], pending["market_universe"]))
+    if "csv_import" in sources:
+        ingestions.append(import_files(lake, pending["csv_files"]))
+    return ingestions, rebuild_landed(lake, [route for route in ROUTES if route.source in sources])
+
+
+def rebuild_landed(lake: Lake, routes: Sequence[Route] = ROUTES) -> Build:
+    """Rebuild the marts of the routes that have gained valid rows, then announce their completed runs.
+
+    What to rebuild is read from the raw store, and what to announce from the log of entity runs,
+    with its true counts. Both are marked as done together with the events, once the marts stand.
+    A rerun after a stop therefore finishes the marts, even though it inserts nothing itself.
+    """
+    rows, events = lake.raw.record_table, lake.log("completion_events")
+    runs, marks = lake.log("entity_runs"), events.notes.get("marks", {})
+    by_mark = defaultdict(list)
+    for route in routes:
+        by_mark[tuple(marks.get(route.name, (0, 0)))].append(route)
+    new_rows = union_all(
+        rows.read(after=rows_seen, partitions=table_folders([(route.source, route.entity) for route in group]))
+        for (rows_seen, _), group in by_mark.items()
     )
-    events.append(pending, records_version=rows.version)
+    # At most one row per route.
+    grown = set(new_rows.where("is_valid").select("source", "entity").distinct().collect())
+    selectors = [route.selector for route in routes if (route.source, route.entity) in grown]
+    catalog = lake.warehouse.catalog
+    raw = lake.raw.records(catalog.raw_tables(catalog.select(selectors)))
+    build = lake.warehouse.build({"raw_records": raw}, selectors)
+    completed = (routed_events(runs.read(after=runs_seen), group) for (_, runs_seen), group in by_mark.items())
+    events.append(union_all(completed), marks=marks | {route.name: (rows.version, runs.version) for route in routes})
     return build
 
 

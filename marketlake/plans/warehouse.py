@@ -8,11 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.landing.store import in_table
 from marketlake.models.catalog import CATALOG
 from marketlake.models.graph import Catalog, Model
 from marketlake.operators.joins import union_all
 from marketlake.quality.checks import Check, run_checks
-from marketlake.session import concurrently
+from marketlake.session import concurrently, materialize
 from marketlake.storage import Table, empty_frame
 
 logger = logging.getLogger(__name__)
@@ -58,7 +59,9 @@ class Warehouse:
 
         Failing tests are reported; they neither stop the build nor remove rows.
         """
-        suite = {model.name: model.checks for model in self._select(inputs, selectors)}
+        suite = {model.name: model.checks for model in self._select(inputs, selectors) if model.is_mart or model.checks}
+        shared = [name for name in self.catalog.used_twice(suite.keys(), inputs) if not self.catalog[name].is_mart]
+        inputs = self._with_computed(inputs, shared)
         marts = self.publish(inputs, list(suite))
         return Build(marts, self.test(ChainMap(marts, inputs), suite))
 
@@ -80,6 +83,7 @@ class Warehouse:
 
     def test(self, tables: Inputs, suite: Mapping[str, Sequence[Check]]) -> CheckReport:
         """Run checks by model, add the results to the ``test_results`` table and log failures."""
+        tables = self._with_computed(tables, self.catalog.used_twice(filter(suite.get, suite), tables))
         outcomes = [
             run_checks(name, self.catalog.evaluate(name, tables), checks)
             for name, checks in suite.items()
@@ -100,12 +104,29 @@ class Warehouse:
         everything = [f"{name}+" for name in inputs]
         return self.catalog.select(everything if selectors is None else selectors)
 
+    def _with_computed(self, tables: Inputs, names: Sequence[str]) -> Inputs:
+        """The tables and the named models, each computed once for all its readers."""
+        tables = ChainMap({}, tables)
+        for name in names:
+            tables[name] = materialize(self.catalog.evaluate(name, tables), name)
+        return tables
+
     def _replace(self, name: str, tables: Inputs) -> DataFrame:
         table = self.table(name)
         table.replace(self.catalog.evaluate(name, tables))
         return table.read()
 
 
+def by_entity(raw: DataFrame, tables: Sequence[tuple[str, str]]) -> DataFrame:
+    """The valid rows of some sources and entities, dealt into a folder each by one scan.
+
+    Every staging view filters the raw records for itself. This spares them a scan each of a table
+    that is not partitioned by entity.
+    """
+    wanted = raw.where(f"is_valid AND ({' OR '.join(in_table(*table) for table in tables)})")
+    return materialize(wanted.drop("validation_errors"), "valid-records", partition_by=["source", "entity"])
+
+
 def mart_sizes(spark: SparkSession, marts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per mart with its ``row_count`` and the newest extraction that it reflects."""
     sizes = [empty_frame(spark, "mart STRING, row_count BIGINT, last_extracted_at TIMESTAMP")]

@@ -37,17 +37,21 @@ def test_a_declared_contract_sets_delimiter_and_encoding(run, lake, tmp_path):
         "delimiter": "|",
         "encoding": "ISO-8859-1",
         "required_headers": ["day", "place"],
-        "identity_field": "desk",
-        "name_pattern": r"(\w+)\.txt",
-        "key_fields": ["desk", "place"],
+        "source": "desks",
+        "identity_fields": ["desk", "kind"],
+        "name_pattern": r"(\w+)\.(\w+)",
+        "key_fields": ["desk", "kind", "place"],
         "time_header": "day",
     }
     (tmp_path / "contracts.json").write_text(json.dumps({"visits": contract}))
     (tmp_path / "fx.txt").write_text("day|place\n2024-01-01|Zürich\n", encoding="latin-1")
 
     assert run("import-files", "visits", tmp_path / "fx.txt")[0] == 2
-    assert run("import-files", "visits", tmp_path / "fx.txt", "--contracts", tmp_path / "contracts.json")[0] == 0
-    assert Lake(lake.spark, lake.root).raw.records().first().source_record_id == "fx|Zürich"
+    declared = ("import-files", "visits", tmp_path / "fx.txt", "--contracts", tmp_path / "contracts.json")
+    assert run(*declared, "--rebuild") == (2, [])
+    assert run(*declared)[0] == 0
+    assert Lake(lake.spark, lake.root).raw.records().first()[1:4] == ("desks", "visits", "fx|txt|Zürich")
+    assert run("repair") == (0, [{"quarantined": 0, "keys_without_rows": 0}])
 
 
 def test_a_curated_list_is_published_even_if_its_tests_fail(run, lake, tmp_path):

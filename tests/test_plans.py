@@ -1,12 +1,14 @@
 """The plans have the shapes that matter at scale."""
 
 import re
+from functools import partial
 
 import pytest
 
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import attach_summary
 from marketlake.queries import analytics, imports, landing, marts, quality, responses
+from marketlake.queries.workspace import model
 
 
 @pytest.fixture
@@ -54,6 +56,26 @@ def test_payloads_are_parsed_once_in_the_jvm_and_never_shuffled(plan_of, job, pa
     assert not re.search("EvalPython|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("mart", ["mart_order_book_snapshots", "mart_series_observations"])
+def test_marts_that_need_two_parts_of_a_payload_parse_it_once(plan_of, mart):
+    assert plan_of(partial(model, name=mart)).count("regexp_replace(payload") == 1
+
+
+@pytest.mark.parametrize("job", [quality.dq_report, marts.build_all_marts])
+def test_whole_suites_scan_the_given_records_once_and_stage_candles_once(spark, sample_dir, monkeypatch, job):
+    plans, writer_of = [], type(spark.range(0)).write.fget
+
+    def recording_writer(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString() + " ".join(rows.inputFiles()))
+        return writer_of(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(recording_writer))
+    job(spark, sample_dir)
+    (scan,) = (plan for plan in plans if "raw_records.parquet" in plan)
+    assert scan.count("Relation [") == 1
+    assert sum(plan.count("provider_default") for plan in plans) == 1
+
+
 def test_canonical_json_crosses_into_python_once(plan_of):
     assert steps(plan_of(landing.raw_record_identity), "ArrowEvalPython") == 1
 

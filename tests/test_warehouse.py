@@ -1,6 +1,7 @@
 """Building, refreshing and merging marts, and testing them."""
 
 import json
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -9,13 +10,21 @@ from marketlake.errors import ConfigurationError
 from marketlake.models.catalog import CATALOG
 from marketlake.models.graph import Catalog
 from marketlake.models.marts import COIN_DAY
+from marketlake.models.vendor import EXPORTS, VENDOR_CATALOG
 from marketlake.plans.incremental import MIRROR_KEY, merge_changes, mirror_of, update_daily_candles
-from marketlake.plans.ingest import ingest_web
+from marketlake.plans.ingest import import_files, ingest_web
 from marketlake.plans.lake import Lake
-from marketlake.plans.refresh import rebuild_triggered, refresh_files, refresh_web
+from marketlake.plans.refresh import (
+    rebuild_landed,
+    rebuild_triggered,
+    refresh_files,
+    refresh_under_contract,
+    refresh_web,
+)
 from marketlake.quality.checks import AcceptedValues, Rule, Unique, not_null, run_checks
 from marketlake.queries.quality import dq_warehouse_tests
 from marketlake.queries.quality_sql import CORE_TEST_RESULTS
+from marketlake.sources.dataset import Dataset
 from marketlake.storage import KeyedTable, local_frame
 from tests.support.frames import assert_same_rows, at, column, dicts, frame, raw_row
 
@@ -126,6 +135,38 @@ def test_a_refresh_that_stopped_after_landing_is_finished_by_the_next(spark, lak
     assert not refresh_web(Lake(spark, lake.root), fetched, ["coins_list"]).build.marts
 
 
+def test_events_carry_the_counts_of_their_runs_and_survive_compaction_once(spark, lake):
+    def delivery(file_id: int, rows: str):
+        file = {"file_id": file_id, "contract_id": "econ_series", "input_uri": "a.csv", "received_at": at("2024-04-01")}
+        return frame(spark, "csv_files", [file | {"content": "observation_date,X\n" + rows}])
+
+    refresh_files(lake, delivery(1, "2024-01-01,1\n2024-01-02,2\n"))
+    import_files(lake, delivery(2, "2024-01-01,1\n2024-01-02,2\n2024-01-03,3\n"))
+    lake.raw.record_table.compact()
+    lake.log("entity_runs").compact()
+    rebuild_landed(lake)
+
+    counts = column(lake.log("completion_events").read(), "array(extracted_count, inserted_count, skipped_count)")
+    assert sorted(counts) == [[2, 2, 0], [3, 1, 2]]
+    assert lake.read_mart("mart_series_observations").count() == 3
+    lake.raw.record_table.compact()
+    assert not rebuild_landed(lake).marts
+
+
+def test_a_declared_source_rebuilds_and_announces_what_its_selector_names(spark, sample_dir, tmp_path):
+    lake = Lake(spark, tmp_path, catalog=VENDOR_CATALOG)
+    deliveries = Dataset(spark, sample_dir)["csv_files"]
+    with pytest.raises(ConfigurationError, match="mart_of_nothing"):
+        refresh_under_contract(lake, deliveries, replace(EXPORTS, selector="mart_of_nothing"))
+    assert not lake.raw.record_table.exists
+
+    build = refresh_under_contract(lake, deliveries, EXPORTS).build
+    assert set(build.marts) == set(column(build.tests.results, "model")) == {"mart_vendor_bars"}
+    events = lake.log("completion_events").read().select("event_name", "selector").distinct()
+    assert events.collect() == [("raw.vendor.bars.completed", "mart_vendor_bars")]
+    assert refresh_under_contract(lake, deliveries, EXPORTS).ingestion.stored.isEmpty()
+
+
 def test_files_with_only_invalid_rows_rebuild_nothing(spark, lake):
     file = {"file_id": 1, "contract_id": "econ_series", "input_uri": "a.csv", "received_at": at("2024-04-01")}
     refresh = refresh_files(lake, frame(spark, "csv_files", [file | {"content": "observation_date,X\nsoon,1"}]))

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,8 @@ class AuditLog:
     """A log below one folder, to which any number of gates may write at once.
 
     Object stores cannot append, so every event starts as a small file in ``recent``. Pruning
-    gathers the lines that it keeps in ``kept``. ``history`` holds earlier lines (``line_no``,
+    gathers the lines that it keeps in ``kept``, and lists in ``consumed`` exactly the files that it
+    has read, so one that appears late is not lost. ``history`` holds earlier lines (``line_no``,
     ``line``) that the log starts from.
     """
 
@@ -66,38 +68,48 @@ class AuditLog:
 
     def lines(self) -> DataFrame:
         """Every ``line``, in the order of ``segment, line_no``. An absent log has none."""
-        return self._lines(self._kept(), self._recent.last_name("*.jsonl"))
+        return self._lines(self._kept(), self._recent_lines())
 
     def prune(self, now: str | datetime | None = None, retention: timedelta = RETENTION) -> DataFrame:
         """Replace the log by its readable events within the retention period, and return those."""
         cutoff = parse_instant(now or datetime.now(timezone.utc)) - retention
-        table, newest = self._kept(), self._recent.last_name("*.jsonl")
-        kept = audit_events(self._lines(table, newest)).where(f"event_at >= {literal(cutoff)}")
+        table, recent = self._kept(), self._recent_lines()
+        consumed = uuid.uuid4().hex
+        recent.select("file").distinct().write.parquet(f"{self._path}/consumed/{consumed}")
+        kept = audit_events(self._lines(table, recent)).where(f"event_at >= {literal(cutoff)}")
         kept = kept.drop("event")
         # In valid JSON a line break can only be white space between tokens.
         one_line = r"translate(line, '\r\n', '  ') AS value"
-        table.replace(kept.orderBy("segment", "line_no").selectExpr(one_line), through=newest)
+        table.replace(kept.orderBy("segment", "line_no").selectExpr(one_line), consumed=consumed)
         return kept
 
-    def unused_paths(self) -> list[str]:
-        """The files and folders that pruning has replaced, for the operator to delete."""
+    def unused_paths(self) -> Iterator[str]:
+        """The files and folders that pruning has replaced, for the operator to delete between prunings."""
         kept = self._kept()
-        through = kept.notes.get("through") or ""
-        pruned = [path for path in self._recent.glob("*.jsonl") if path.rpartition("/")[2] <= through]
-        return kept.unused_folders() + pruned
+        yield from kept.unused_folders()
+        listings = Folder(self._spark, self._path).glob("consumed/*")
+        yield from (path for path in listings if path.rpartition("/")[2] != kept.notes.get("consumed"))
+        yield from (f"{self._recent.path}/{row.file}" for row in self._consumed(kept).toLocalIterator())
 
     def _kept(self) -> Table:
         return Table(self._spark, f"{self._path}/kept", file_format="text")
 
-    def _lines(self, kept: Table, newest: str | None) -> DataFrame:
+    def _consumed(self, kept: Table) -> DataFrame:
+        if "consumed" not in kept.notes:
+            return empty_frame(self._spark, "file STRING")
+        return self._spark.read.schema("file STRING").parquet(f"{self._path}/consumed/{kept.notes['consumed']}")
+
+    def _recent_lines(self) -> DataFrame:
+        """The lines of the files that are in ``recent`` now; later files do not enter this DataFrame."""
+        if not self._recent.exists(""):
+            return empty_frame(self._spark, "file STRING")
+        files = self._spark.read.text(self._recent.path)
+        return files.selectExpr(*_POSITION, "value AS line", "_metadata.file_name AS file")
+
+    def _lines(self, kept: Table, recent: DataFrame) -> DataFrame:
         parts = [empty_frame(self._spark, "segment STRING, line_no BIGINT, line STRING")]
         if kept.exists:
             parts.append(self._spark.read.text(kept.folders()).selectExpr(*_POSITION, "value AS line"))
         elif self._history is not None:
             parts.append(self._history.selectExpr("'' AS segment", "line_no", "line"))
-        if newest:
-            after = literal(kept.notes.get("through") or "")
-            unpruned = f"_metadata.file_name > {after} AND _metadata.file_name <= {literal(newest)}"
-            recent = self._spark.read.text(self._recent.path).where(unpruned)
-            parts.append(recent.selectExpr(*_POSITION, "value AS line"))
-        return union_all(parts)
+        return union_all([*parts, recent.join(self._consumed(kept), "file", "anti").drop("file")])

@@ -12,10 +12,10 @@ from pyspark.sql import types as T
 
 from marketlake.errors import PolicyError, QueryTimeoutError
 from marketlake.functions.times import utc_text
-from marketlake.models.catalog import COLUMN_DESCRIPTIONS
+from marketlake.models.columns import JSON_COLUMNS
 from marketlake.plans.warehouse import Warehouse
 from marketlake.serving.audit import AuditLog
-from marketlake.serving.policy import check_statement
+from marketlake.serving.policy import checked_query
 from marketlake.session import SHUFFLE_PARTITIONS, configure
 
 MAX_ROWS = 1_000
@@ -74,9 +74,9 @@ class QueryGate:
         columns = [
             {
                 "name": field.name,
-                "type": field.dataType.simpleString(),
+                "type": "json" if field.name in JSON_COLUMNS else field.dataType.simpleString(),
                 "nullable": field.nullable,
-                "description": COLUMN_DESCRIPTIONS.get(field.name),
+                "description": self._catalog[mart].columns.get(field.name),
             }
             for field in self._marts[mart].schema
         ]
@@ -86,8 +86,7 @@ class QueryGate:
         """Check and run one statement. It leaves an audit event whatever becomes of it."""
         started, row_count, error = time.monotonic(), 0, None
         try:
-            check_statement(self._session, sql, self._marts)
-            result = self._fetch(sql)
+            result = self._fetch(checked_query(self._session, sql, self._marts))
             row_count = len(result.rows)
             return result
         except Exception as failure:
@@ -96,9 +95,8 @@ class QueryGate:
         finally:
             self._audit_log.record(sql, (time.monotonic() - started) * 1000, row_count, error)
 
-    def _fetch(self, sql: str) -> QueryResult:
+    def _fetch(self, answer: DataFrame) -> QueryResult:
         with self._time_limit():
-            answer = self._session.sql(sql)
             # One row more than is returned tells whether anything was cut off.
             rows = render(answer.limit(self._max_rows + 1)).collect()
         kept = [tuple(row) for row in rows[: self._max_rows]]

@@ -1,4 +1,8 @@
-"""What a consumer statement may be. It is judged from Spark's own parse tree, before it runs."""
+"""What a consumer statement may be. It is judged from Spark's own trees, before any job runs.
+
+The parse tree is checked first, since analysing a command would already run it. The analysed plan
+is checked as well, because only there is it known what every name stands for.
+"""
 
 import json
 import re
@@ -6,7 +10,7 @@ from collections.abc import Collection, Iterator
 from itertools import count, takewhile
 
 from pyspark.errors import ParseException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.errors import PolicyError
 
@@ -14,50 +18,62 @@ from marketlake.errors import PolicyError
 AGGREGATE_FUNCTIONS = {"avg", "count", "max", "min", "sum"}
 WINDOW_FUNCTIONS = {"dense_rank", "lag", "lead", "rank", "row_number"}
 SCALAR_FUNCTIONS = {"abs", "coalesce", "date_trunc", "extract", "nullif", "round"}
-# Spark parses the BETWEEN operator as a function call.
-ALLOWED_FUNCTIONS = AGGREGATE_FUNCTIONS | WINDOW_FUNCTIONS | SCALAR_FUNCTIONS | {"between"}
-
-# The parts of a parse tree that only read. Writes, commands, scripts, hints, table functions and
-# computed names are refused by not being listed.
-_OPERATOR_PACKAGE = "org.apache.spark.sql.catalyst.expressions."
-_READING_NODES = {
-    "Aggregate",
-    "Distinct",
-    "Except",
-    "Filter",
-    "GlobalLimit",
-    "Intersect",
-    "Join",
-    "LateralJoin",
-    "LocalLimit",
-    "Offset",
-    "OneRowRelation",
-    "Project",
-    "Sort",
-    "SubqueryAlias",
-    "Union",
-    "UnresolvedAlias",
-    "UnresolvedAttribute",
-    "UnresolvedExtractValue",
-    "UnresolvedFunction",
-    "UnresolvedHaving",
-    "UnresolvedOrdinal",
-    "UnresolvedRelation",
-    "UnresolvedStar",
-    "UnresolvedSubqueryColumnAliases",
-    "UnresolvedWith",
-    "WithWindowDefinition",
-}
+# Spark parses some operators as function calls.
+ALLOWED_FUNCTIONS = AGGREGATE_FUNCTIONS | WINDOW_FUNCTIONS | SCALAR_FUNCTIONS | {"between", "like", "ilike"}
+
+# The nodes that either tree may hold: clauses that only read, and SQL's operators. Writes, commands,
+# scripts, hints, table functions and functions with a syntax of their own are refused by not being listed.
+_READING = """
+    Aggregate Distinct Except Filter GlobalLimit Intersect Join LateralJoin LocalLimit Offset OneRowRelation
+    Project Sort SubqueryAlias Union
+    Add Subtract Multiply Divide IntegralDivide Remainder UnaryMinus UnaryPositive Concat And Or Not EqualTo
+    EqualNullSafe LessThan LessThanOrEqual GreaterThan GreaterThanOrEqual IsNull IsNotNull In Like ILike
+    Alias CaseWhen Cast Literal SortOrder Exists InSubquery LateralSubquery ListQuery ScalarSubquery
+    WindowExpression WindowSpecDefinition SpecifiedWindowFrame UnspecifiedFrame UnboundedPreceding
+    UnboundedFollowing CurrentRow"""
+_PARSED = """
+    UnresolvedAlias UnresolvedAttribute UnresolvedExtractValue UnresolvedFunction UnresolvedHaving
+    UnresolvedOrdinal UnresolvedRelation UnresolvedStar UnresolvedSubqueryColumnAliases UnresolvedWindowExpression
+    UnresolvedWith WithWindowDefinition Cube GroupingSets Rollup"""
+# What analysis makes of those, and of the allowed functions.
+_ANALYSED = """
+    CTERelationDef CTERelationRef Expand View Window WithCTE
+    AttributeReference OuterReference GetArrayItem GetArrayStructFields GetStructField
+    AggregateExpression Average Count Max Min Sum DenseRank Lag Lead Rank RowNumber
+    Abs Coalesce TruncTimestamp Extract NullIf Round Between Lower
+    If With CommonExpressionDef CommonExpressionRef TypedNullLiteral
+    Year YearOfWeek Quarter Month WeekOfYear DayOfMonth DayOfWeek WeekDay DayOfYear Hour Minute SecondWithFraction
+    ExtractANSIIntervalDays ExtractANSIIntervalHours ExtractANSIIntervalMinutes ExtractANSIIntervalSeconds
+    DateAdd DateSub DateAddYMInterval DatetimeSub SubtractDates SubtractTimestamps TimestampAddInterval
+    TimestampAddYMInterval"""
+_PARSED_NODES = {*_READING.split(), *_PARSED.split()}
+_ANALYSED_NODES = {*_READING.split(), *_ANALYSED.split()}
+
 # Clauses that cannot add rows to the select beneath them.
 _WRAPPERS = {"UnresolvedWith", "Sort", "Distinct", "UnresolvedHaving"}
 
 
-def check_statement(spark: SparkSession, sql: str, served: Collection[str]) -> None:
-    """Raise ``PolicyError`` unless ``sql`` is one bounded read of served relations."""
+def checked_query(spark: SparkSession, sql: str, served: Collection[str]) -> DataFrame:
+    """The statement as a lazy DataFrame. Raises ``PolicyError`` unless it is one bounded read of served views."""
     if re.search(r";|--|/\*|\*/", sql):
         raise PolicyError("a statement may hold neither comments nor semicolons")
-    tree, named_windows = _parse(spark, sql)
-    nodes = list(_nodes([tree, named_windows]))
+    _check_parse_tree(spark, sql, served)
+    query = spark.sql(sql)
+    for node in _nodes(json.loads(query._jdf.queryExecution().analyzed().toJSON())):
+        if _kind(node) not in _ANALYSED_NODES:
+            raise PolicyError(f"only plain reads are served, and {_kind(node)} is not part of one")
+        if _kind(node) == "View" and not _is_served(node["desc"]["identifier"], served):
+            raise PolicyError("the statement reads a view that is not a served mart")
+    return query
+
+
+def _check_parse_tree(spark: SparkSession, sql: str, served: Collection[str]) -> None:
+    tree, window_clauses = _parse(spark, sql)
+    nodes = list(_nodes([tree, window_clauses]))
+    if any("plan" in node for node in _nodes(window_clauses)):
+        raise PolicyError("a WINDOW clause may not hold a subquery")
+    if sum(_kind(node) == "WithWindowDefinition" for node in nodes) > len(window_clauses):
+        raise PolicyError("a WINDOW clause stands where it cannot be checked")
 
     subqueries = {entry["_1"].lower() for node in nodes for entry in node.get("cteRelations") or ()}
     for name in subqueries:
@@ -66,7 +82,7 @@ def check_statement(spark: SparkSession, sql: str, served: Collection[str]) -> N
             raise PolicyError(f"a WITH clause may not be called {name}")
     for node in nodes:
         kind = _kind(node)
-        if kind not in _READING_NODES and not node["class"].startswith(_OPERATOR_PACKAGE):
+        if kind not in _PARSED_NODES:
             raise PolicyError(f"only plain reads are served, and {kind} is not part of one")
         if kind == "UnresolvedRelation" and _name(node) not in {*served, *subqueries}:
             raise PolicyError(f"{_name(node)} is not a served mart")
@@ -78,35 +94,47 @@ def check_statement(spark: SparkSession, sql: str, served: Collection[str]) -> N
         raise PolicyError("a statement needs a LIMIT unless it is one ungrouped aggregate")
 
 
-def _parse(spark: SparkSession, sql: str) -> tuple[list[dict], list]:
-    """The plan's nodes from the root down, and the WINDOW clauses, which their JSON leaves out."""
+def _parse(spark: SparkSession, sql: str) -> tuple[list[dict], list[list]]:
+    """The plan's nodes from the root down, and each WINDOW clause's definitions, which their JSON leaves out."""
     try:
         plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
     except ParseException as error:
         raise PolicyError("the statement is not valid SQL") from error
-    text, named_windows = plan.toJSON(), []
+    text, clauses = plan.toJSON(), []
     if "WithWindowDefinition" in text:
         for node in takewhile(lambda node: node is not None, map(plan.apply, count())):
             if node.nodeName() == "WithWindowDefinition":
-                definitions = node.windowDefinitions().valuesIterator()
-                while definitions.hasNext():
-                    named_windows.append(json.loads(definitions.next().toJSON()))
-    return json.loads(text), named_windows
+                definitions = node.windowDefinitions().values().toList()
+                clauses.append([json.loads(definitions.apply(n).toJSON()) for n in range(definitions.size())])
+    return json.loads(text), clauses
 
 
 def _nodes(value: object) -> Iterator[dict]:
-    """Every plan and expression node below a piece of the parse tree, subqueries included."""
+    """Every plan and expression node below a piece of a tree, subqueries included, but not the insides of views.
+
+    A tree is a list of nodes in which each is followed by its children.
+    """
     if isinstance(value, dict):
         if "class" in value:
             yield value
         value = list(value.values())
     if isinstance(value, list):
+        hidden = 0
         for item in value:
+            if hidden:
+                hidden += item["num-children"] - 1
+                continue
             yield from _nodes(item)
+            if isinstance(item, dict) and "class" in item and _kind(item) == "View":
+                hidden = item["num-children"]
 
 
 def _kind(node: dict) -> str:
-    return node["class"].rpartition(".")[2]
+    return node["class"].rpartition(".")[2].removesuffix("$")
+
+
+def _is_served(identifier: dict, served: Collection[str]) -> bool:
+    return identifier["table"] in served and not identifier.get("database")
 
 
 def _name(node: dict) -> str:

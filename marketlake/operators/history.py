@@ -9,14 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.sql import listed
+from marketlake.functions.sql import identifier, listed
 from marketlake.functions.times import period_number
 from marketlake.operators.grouping import aggregate
-from marketlake.operators.joins import join_nulls_equal
+from marketlake.operators.joins import attach_summary, join_nulls_equal
+from marketlake.operators.periods import DAY, HOUR
 from marketlake.session import materialize
 
-HOUR = 3_600
-
 
 def gaps(rows: DataFrame, keys: Sequence[str], time: str, step_seconds: int) -> DataFrame:
     """Neighbouring instants more than a step apart, and how many steps are ``missing`` between.
@@ -79,7 +78,7 @@ def validity_periods(
     keys: Sequence[str],
     time: str,
     attributes: Sequence[str],
-    slice_seconds: int = 24 * HOUR,
+    slice_seconds: int = DAY,
 ) -> DataFrame:
     """One row per unbroken run of equal attributes: a slowly changing dimension of type 2.
 
@@ -131,6 +130,67 @@ def validity_periods(
     )
 
 
+def in_sequence(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, state: str, slice_seconds: int = HOUR
+) -> DataFrame:
+    """Add ``neighbours``, the values of up to two rows on each side, and ``place_in_run`` of equal states.
+
+    ``rows`` has one row per key and instant, and neither time nor value is null. The results do not
+    depend on the slices, however many rows fall into each.
+    """
+    slice_keys = [*keys, "_slice"]
+    in_slice, by_slice = _over(slice_keys, [time]), _over(keys, ["_slice"])
+
+    def last_two(values: str) -> str:
+        return f"reverse(slice(reverse({values}), 1, 2))"
+
+    def gathered(values: str, window: str, frame: str) -> str:
+        return f"collect_list({values}) {window[:-1]} ROWS BETWEEN {frame})"
+
+    behind, ahead = "2 PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND 2 FOLLOWING"
+    local = (
+        _sliced(rows, time, slice_seconds)
+        .selectExpr(
+            "*",
+            f"{value} AS _value",
+            f"{state} AS _state",
+            f"row_number() {in_slice} AS _place",
+            f"{gathered(value, in_slice, behind)} AS _before",
+            f"{gathered(value, in_slice, ahead)} AS _after",
+            f"{state} <=> lag({state}) {in_slice} AS _repeats",
+        )
+        .selectExpr("*", f"max(IF(_repeats, NULL, _place)) {in_slice} AS _run_start")
+    )
+    local = materialize(local, "sequences")
+    slices = (
+        aggregate(
+            local,
+            slice_keys,
+            _rows="count(*)",
+            _head="min_by(slice(array_prepend(_after, _value), 1, 2), _place)",
+            _tail=f"max_by({last_two('array_append(_before, _value)')}, _place)",
+            _first="min_by(_state, _place)",
+            _last="max_by(_state, _place)",
+            _last_start="max(_run_start)",
+        )
+        .selectExpr("*", f"sum(_rows) {by_slice} - _rows AS _offset")
+        .selectExpr("*", f"_first <=> lag(_last) {by_slice} AS _carries_on")
+        .selectExpr("*", "IF(_carries_on AND _last_start = 1, NULL, _offset + _last_start) AS _own_run")
+        .selectExpr("*", f"max(_own_run) {by_slice} AS _open_run")
+        .selectExpr(
+            *slice_keys,
+            f"flatten({gathered('_tail', by_slice, behind)}) AS _earlier",
+            f"flatten({gathered('_head', by_slice, ahead)}) AS _later",
+            f"IF(_carries_on, _offset + 1 - lag(_open_run) {by_slice}, 0) AS _carried",
+        )
+    )
+    return attach_summary(local, slices, slice_keys).selectExpr(
+        *map(identifier, rows.columns),
+        f"concat({last_two('concat(_earlier, _before)')}, slice(concat(_after, _later), 1, 2)) AS neighbours",
+        "_place - _run_start + 1 + IF(_run_start = 1, coalesce(_carried, 0), 0) AS place_in_run",
+    )
+
+
 def _sliced(rows: DataFrame, time: str, seconds: int) -> DataFrame:
     return rows.selectExpr("*", f"{period_number(time, seconds)} AS _slice")
 

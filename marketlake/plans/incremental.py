@@ -9,8 +9,8 @@ from marketlake.functions.sql import literal, once
 from marketlake.functions.times import iso_time, parse_instant, utc_text
 from marketlake.models.marts import CANDLE_DAY, COIN_DAY, COIN_SERIES, daily_candles
 from marketlake.models.staging import COIN_CANDLES
-from marketlake.operators.days import days_of, on_days
 from marketlake.operators.latest import latest_by
+from marketlake.operators.periods import DAY, periods_of
 from marketlake.session import materialize
 from marketlake.sources.changes import read_changes
 from marketlake.storage import KeyedTable
@@ -40,7 +40,7 @@ def update_daily_candles(
         return
     arrived = COIN_CANDLES.versions(known.where(f"loaded_at >= {literal(previous_mark)}"))
     touched = materialize(touched_days(arrived), "touched-days")
-    versions = COIN_CANDLES.versions(known.where(on_days("observed_at", days_of(touched))))
+    versions = COIN_CANDLES.versions(known.where(periods_of(touched, DAY).contain("observed_at")))
     merge_daily_candles(table, versions, touched, load_mark=mark.isoformat())
 
 

@@ -3,11 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.sql import listed, one_of
-from marketlake.operators.days import on_days
+from marketlake.functions.sql import listed
+from marketlake.operators.periods import DAY, Periods
 from marketlake.plans.lake import Lake
 from marketlake.session import SHUFFLE_PARTITIONS
 from marketlake.sources.dataset import SCHEMAS
@@ -43,28 +43,33 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Start, or resume from saved progress. ``trigger`` is passed on to the stream's writer."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
+        reader = self._stream_session().readStream.schema(SCHEMAS[self.input_table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = (
+        return (
             self.transform(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self.handle)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .start()
         )
-        # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def drain(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Handle everything that has arrived so far, and stop."""
         self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
 
+    def _stream_session(self) -> SparkSession:
+        """The lake's session, or a copy of it if the job needs a setting that other jobs must not see."""
+        if self.state_partitions is None:
+            return self.spark
+        session = self.spark.newSession()
+        inherited = session.conf.getAll
+        for key, value in (self.spark.conf.getAll | {SHUFFLE_PARTITIONS: str(self.state_partitions)}).items():
+            if inherited.get(key) != value:
+                session.conf.set(key, value)
+        return session
+
 
 def replay[Job: StreamJob](
     rows: DataFrame,
@@ -94,14 +99,9 @@ def replay[Job: StreamJob](
     return job
 
 
-def is_new_batch(table: Table, batch_no: int) -> bool:
-    """Whether no attempt at this batch has written to the table yet."""
-    return table.notes.get("batch_no", -1) < batch_no
-
-
 def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
     """Append a batch's rows, unless an earlier attempt at the same batch already has."""
-    if is_new_batch(table, batch_no):
+    if table.notes.get("batch_no", -1) < batch_no:
         table.append(rows, batch_no=batch_no)
 
 
@@ -113,7 +113,6 @@ class History:
     """
 
     DAYS_PER_FOLDER = 32
-    BATCHES_PER_COMPACTION = 64
 
     def __init__(self, job: StreamJob, name: str):
         self._table = Table(job.spark, f"{job.root}/{name}", partition_by=["span"])
@@ -122,14 +121,11 @@ class History:
         """Store a batch once, and return it as stored."""
         span = f"floor(unix_date(CAST(observed_at AS DATE)) / {self.DAYS_PER_FOLDER}) AS span"
         laid_out = rows.selectExpr("*", f"{batch_no}L AS batch_no", span).hint("rebalance", "span")
-        if is_new_batch(self._table, batch_no):
-            if batch_no and batch_no % self.BATCHES_PER_COMPACTION == 0:
-                self._table.compact(after=self._table.version - self.BATCHES_PER_COMPACTION)
-            self._table.append(laid_out.sortWithinPartitions("span", "observed_at"), batch_no=batch_no)
+        append_once(self._table, laid_out.sortWithinPartitions("span", "observed_at"), batch_no)
         return self._table.last_write().drop("span")
 
-    def read(self, days: Sequence[int]) -> DataFrame:
-        """The rows of all batches that were observed on the given days."""
-        spans = sorted({day // self.DAYS_PER_FOLDER for day in days})
-        wanted = f"{one_of('span', spans)} AND {on_days('observed_at', days)}"
-        return self._table.read().where(wanted).drop("span")
+    def read(self, periods: Periods) -> DataFrame:
+        """The rows of all batches that were observed in periods of at most a day."""
+        spans = sorted({number * periods.seconds // (DAY * self.DAYS_PER_FOLDER) for number in periods.numbers})
+        folders = [f"span={{{','.join(map(str, spans))}}}"] if spans else []
+        return self._table.read(partitions=folders).where(periods.contain("observed_at")).drop("span")

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 
 from marketlake.functions.sql import listed
-from marketlake.functions.times import period_start
+from marketlake.functions.times import period_number, period_start
 from marketlake.models.marts import COIN_DAY
 from marketlake.models.staging import COIN_CANDLES, ORDER_BOOKS, RECENCY, TICKERS
 from marketlake.operators.asof import band_join
 from marketlake.operators.candles import PRICES, roll_up
-from marketlake.operators.days import days_of
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
+from marketlake.operators.periods import DAY, HOUR, periods_near, periods_of
 from marketlake.plans.incremental import merge_daily_candles, touched_days
 from marketlake.plans.lake import Lake
+from marketlake.session import materialize
 from marketlake.sources.curated import MARKET
 from marketlake.storage import KeyedTable, Table
 from marketlake.streaming.job import History, StreamJob, append_once
@@ -37,7 +38,7 @@ class DailyCandles(StreamJob):
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         arrived = self._versions.add(COIN_CANDLES.newest(batch), batch_no)
-        merge_daily_candles(self.days, self._versions.read(days_of(arrived)), touched_days(arrived))
+        merge_daily_candles(self.days, self._versions.read(periods_of(arrived, DAY)), touched_days(arrived))
 
 
 class TickerCandles(StreamJob):
@@ -60,7 +61,7 @@ class TickerCandles(StreamJob):
         keys = self.candles.keys
         arrived = self._ticks.add(batch.distinct(), batch_no)
         touched = arrived.selectExpr(*keys).distinct()
-        ticks = self._ticks.read(days_of(arrived)).join(touched, keys, "semi")
+        ticks = self._ticks.read(periods_of(arrived, self.PERIOD_SECONDS)).join(touched, keys, "semi")
         candles = roll_up(
             ticks.drop("batch_no").distinct(),
             keys,
@@ -120,9 +121,9 @@ class TickerBookPairs(StreamJob):
         )
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._polls.add(batch.distinct(), batch_no)
-        nearby = self._polls.read(days_of(arrived, margin_seconds=self.MAX_LAG_SECONDS))
+        nearby = self._polls_near(self._polls.add(batch.distinct(), batch_no))
         polls = aggregate(nearby, [*_POLL, "raw_record_id", "side"], first_batch="min(batch_no)")
+        polls = materialize(polls, "nearby-polls")
         tickers, books = (
             polls.where(f"side = '{side}'").selectExpr(
                 *MARKET,
@@ -133,8 +134,10 @@ class TickerBookPairs(StreamJob):
             for side in ("ticker", "book")
         )
         times = ("ticker_observed_at", "book_observed_at")
-        pairs = band_join(tickers, books, MARKET, *times, self.MAX_LAG_SECONDS)
-        new_pairs = pairs.where("ticker_is_new OR book_is_new").selectExpr(
+        new_pairs = union_all(
+            band_join(tickers.where(ticker), books.where(book), MARKET, *times, self.MAX_LAG_SECONDS)
+            for ticker, book in [("ticker_is_new", "TRUE"), ("NOT ticker_is_new", "book_is_new")]
+        ).selectExpr(
             *MARKET,
             "ticker_id",
             "book_id",
@@ -142,3 +145,11 @@ class TickerBookPairs(StreamJob):
             "unix_micros(ticker_observed_at) - unix_micros(book_observed_at) AS lag_micros",
         )
         append_once(self.pairs, new_pairs, batch_no)
+
+    def _polls_near(self, arrived: DataFrame) -> DataFrame:
+        """The polls of all batches in the markets and slices of time that new ones can pair with."""
+        lag = self.MAX_LAG_SECONDS
+        slices = arrived.selectExpr(*MARKET, f"{periods_near('observed_at', lag, lag)} AS slice").distinct()
+        stored = self._polls.read(periods_of(arrived, HOUR, margin_seconds=lag))
+        sliced = stored.selectExpr("*", f"{period_number('observed_at', lag)} AS slice")
+        return sliced.join(slices, slices.columns, "semi")

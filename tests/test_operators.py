@@ -12,8 +12,9 @@ from marketlake.operators.asof import asof_join, band_join, join_in_force
 from marketlake.operators.candles import roll_up
 from marketlake.operators.graph import connected_components, products_along_shortest_paths
 from marketlake.operators.grouping import exact_quantile
-from marketlake.operators.history import gaps, summarize_changes, validity_periods
+from marketlake.operators.history import gaps, in_sequence, summarize_changes, validity_periods
 from marketlake.operators.latest import earliest_by, latest_by
+from marketlake.operators.periods import periods_of
 from marketlake.operators.smoothing import exponential_averages
 from marketlake.storage import local_frame
 from tests.support.frames import assert_same_rows, at, column, dicts
@@ -178,3 +179,27 @@ def test_paths_are_shortest_then_least(spark):
         ("C", 2, "A", 21.0),
         ("D", 3, "C", 10.5),
     ]
+
+
+@pytest.mark.parametrize("slice_seconds", [1, 5, 1_000])
+def test_neighbours_and_runs_do_not_depend_on_the_slices(spark, slice_seconds):
+    random = Random(slice_seconds)
+    seconds = sorted(random.sample(range(150), 80))
+    states = random.choices("ab", [4, 1], k=80)
+    rows = local_frame(spark, zip(seconds, states, strict=True), "n INT, state STRING")
+    timed = rows.selectExpr("*", "string(NULL) AS k", "timestamp_seconds(n) AS t")
+
+    expected = [
+        (seconds[max(place - 2, 0) : place] + seconds[place + 1 : place + 3], len(so_far) - len(so_far.rstrip(state)))
+        for place, state in enumerate(states)
+        for so_far in ["".join(states[: place + 1])]
+    ]
+    found = in_sequence(timed, ["k"], "t", "n", "state", slice_seconds).orderBy("n")
+    assert found.select("neighbours", "place_in_run").collect() == expected
+
+
+def test_scattered_periods_select_exactly_their_rows(spark):
+    rows = spark.range(-500, 500).selectExpr("id", "timestamp_seconds(id) AS observed_at")
+    touched = periods_of(rows.where("id % 50 = 0"), 10, margin_seconds=1)
+    chosen = [row.id for row in rows.where(touched.contain("observed_at")).collect()]
+    assert chosen == [second for second in range(-500, 490) if second % 50 < 10 or second % 50 >= 40]

@@ -4,9 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake.plans.lake import Lake
-from marketlake.streaming.job import History
-from marketlake.streaming.landing import RecordLanding
-from marketlake.streaming.rollups import DailyCandles, LatestQuotes, TickerBookPairs
+from marketlake.streaming.landing import FileImports, RecordLanding
+from marketlake.streaming.rollups import DailyCandles, LatestQuotes, TickerBookPairs, TickerCandles
 from tests.support.frames import at, column, frame, raw_row
 
 
@@ -61,7 +60,7 @@ def test_an_older_quote_never_replaces_a_newer_one(deliver):
 
 
 def test_a_pair_across_midnight_is_written_once_however_its_sides_arrive(deliver, monkeypatch):
-    monkeypatch.setattr(History, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("marketlake.storage.tables.WRITES_PER_COMPACTION", 2)
     ticker = poll("ticker", "2024-03-01T23:59:55")
     books = [poll("order_book", "2024-03-02T00:00:05"), poll("order_book", "2024-03-02T00:00:05.000001")]
 
@@ -78,3 +77,19 @@ def test_a_repeated_batch_neither_lands_nor_reports_anything_twice(deliver):
 
     assert (job.lake.raw.records().count(), job.lake.raw.keys().count()) == (1, 1)
     assert column(job.rejected.read(), "record_no") == [2]
+
+
+def test_a_repeated_batch_counts_no_tick_twice(deliver):
+    deliver(TickerCandles, [poll("ticker", "2024-03-01T03:59:59", last=5), poll("ticker", "2024-03-01T04:00", last=9)])
+    job = deliver(TickerCandles, [poll("ticker", "2024-03-01T00:00", last=7)], crash=True)
+    candles = column(job.candles.read(), "array(open, high, low, close, tick_count)")
+    assert sorted(candles) == [[7, 7, 5, 5, 2], [9, 9, 9, 9, 1]]
+
+
+def test_a_repeated_batch_imports_and_lists_no_file_twice(deliver):
+    file = {"contract_id": "econ_series", "input_uri": "a.csv", "received_at": at("2024-04-01")}
+    files = [file | {"file_id": 1, "content": "observation_date,X\n2024-01-01,1\nsoon,2"}, file | {"file_id": 2}]
+    job = deliver(FileImports, files, crash=True)
+
+    assert sorted(column(job.ledger.read(), "array(file_id, row_count, invalid_count)")) == [[1, 2, 1], [2, 0, 0]]
+    assert (job.lake.raw.records().count(), job.lake.raw.keys().count()) == (2, 2)

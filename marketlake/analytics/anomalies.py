@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from marketlake.functions.sql import listed, literal, struct_of
 from marketlake.operators.grouping import aggregate
+from marketlake.operators.history import in_sequence
 from marketlake.operators.joins import join_nulls_equal, union_all
+from marketlake.session import materialize
 from marketlake.sources.curated import MARKET
 
 # The signals, and what an extreme value of each is called.
@@ -17,9 +19,9 @@ SIGNALS = {"spread": "wide_spread", "trade_gap": "price_spike", "move": "quote_j
 
 # Scores count robust standard deviations; from this one on, a ticker is an anomaly.
 THRESHOLD = 12.0
-# A market with fewer quotes is judged by the profile of all markets together.
-MIN_QUOTES = 20
-# So many identical answers within an hour, traded volume included, mean a stuck feed.
+# A market's own profile is blended with that of all markets, which weighs as much as this many quotes.
+POOLED_WEIGHT = 10
+# So many identical answers in a row, traded volume included, mean a stuck feed.
 FROZEN_AFTER = 3
 
 # A normal distribution's interquartile range, in standard deviations.
@@ -29,22 +31,36 @@ _MIN_SCALE = 1e-3
 
 
 def quote_signals(tickers: DataFrame) -> DataFrame:
-    """Per ticker, as log ratios: ask to bid, last trade to mid, and mid to the hour's median mid."""
-    hour = f"PARTITION BY {listed(MARKET)}, date_trunc('HOUR', observed_at)"
-    same_answer = f"{hour}, bid, ask, last_price, base_volume ORDER BY observed_at"
-    quotes = tickers.selectExpr("*", "(ln(bid) + ln(ask)) / 2 AS level")
-    typical = f"percentile_approx(level, 0.5) OVER ({hour})"
-    return quotes.selectExpr(
+    """Per ticker, as log ratios: ask to bid, last trade to mid, and mid to the mids around it.
+
+    The neighbours are the two quotes on each side, however far away. Of their middle values the
+    nearer one counts, so neither a spike next door nor a lasting step raises an alarm. Prices drift
+    with the root of time, and a move over more than an hour is scaled down accordingly.
+    """
+    quotes = tickers.selectExpr(
         *MARKET,
         "observed_at",
         "raw_record_id",
         "bid",
         "ask",
         "last_price",
+        "base_volume",
+        "coalesce((ln(bid) + ln(ask)) / 2, ln(last_price)) AS level",
+    )
+    quotes = materialize(quotes, "quotes")
+    is_placed = "level IS NOT NULL AND observed_at IS NOT NULL"
+    answer = "struct(bid, ask, last_price, base_volume)"
+    placed = in_sequence(quotes.where(is_placed), MARKET, "observed_at", "struct(level, observed_at)", answer, 300)
+    middle = "slice(sort_array(neighbours), int((size(neighbours) + 1) / 2), 2 - size(neighbours) % 2)"
+    hours = "abs(unix_seconds(observed_at) - unix_seconds(other.observed_at)) / 3600"
+    moves = f"transform({middle}, other -> (level - other.level) / sqrt(greatest({hours}, 1)))"
+    smallest = f"array_min(transform({moves}, move -> struct(abs(move) AS size, move AS move))).move"
+    return union_all([placed, quotes.where(f"NOT ({is_placed})")]).selectExpr(
+        "* EXCEPT (base_volume, level, neighbours, place_in_run)",
         "ln(ask) - ln(bid) AS spread",
-        "ln(last_price) - level AS trade_gap",
-        f"IF(count(level) OVER ({hour}) >= 3, level - {typical}, NULL) AS move",
-        f"IF(level IS NULL, 1, row_number() OVER ({same_answer})) AS times_seen",
+        "ln(last_price) - (ln(bid) + ln(ask)) / 2 AS trade_gap",
+        f"IF(size(neighbours) > 0, {smallest}, NULL) AS move",
+        "coalesce(place_in_run, 1) AS times_seen",
     )
 
 
@@ -56,7 +72,7 @@ def learn_profiles(signals: DataFrame) -> DataFrame:
     measures = {"quote_count": "count(spread)", "quartiles": quartiles}
     markets = aggregate(signals, MARKET, is_pooled="FALSE", **measures)
     pooled = aggregate(signals, [], is_pooled="TRUE", **measures)
-    return union_all([markets.where(f"quote_count >= {MIN_QUOTES}"), pooled])
+    return union_all([markets, pooled])
 
 
 def score_quotes(signals: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -64,13 +80,16 @@ def score_quotes(signals: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Crossed, frozen and non-positive quotes are errors in any market, whatever has been learned.
     """
-    own = profiles.where("NOT is_pooled").selectExpr(*MARKET, "quartiles AS own")
+    trust = f"quote_count / (quote_count + {POOLED_WEIGHT}) AS trust"
+    own = profiles.where("NOT is_pooled").selectExpr(*MARKET, "quartiles AS own", trust)
     pooled = profiles.where("is_pooled").select("quartiles").scalar()
 
     def distance(signal: str) -> str:
-        usual = f"coalesce(own.{signal}, pooled.{signal})"
-        scale = f"greatest(({usual}[2] - {usual}[0]) / {_QUARTILE_RANGE}, {_MIN_SCALE})"
-        return f"abs({signal} - {usual}[1]) / {scale}"
+        low, median, high = (
+            f"coalesce(trust * own.{signal}[{n}] + (1 - trust) * pooled.{signal}[{n}], pooled.{signal}[{n}])"
+            for n in range(3)
+        )
+        return f"abs({signal} - {median}) / greatest(({high} - {low}) / {_QUARTILE_RANGE}, {_MIN_SCALE})"
 
     scores = {reason: distance(signal) for signal, reason in SIGNALS.items()}
     scores["wide_spread"] = f"IF(spread > 0, {scores['wide_spread']}, NULL)"

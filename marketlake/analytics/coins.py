@@ -71,13 +71,18 @@ def moving_averages(days: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFra
     return exponential_averages(closes, COIN_SERIES, "observed_at", "close", columns).drop("close")
 
 
-def betas(days: DataFrame, currency: str = "usd", min_returns: int = 3) -> DataFrame:
-    """How strongly each coin's daily return follows the mean return of all coins."""
-    rows = (
+def returns_in(days: DataFrame, currency: str) -> DataFrame:
+    """Each coin's ``own`` return in one currency, by the number of the ``day``, where it has one."""
+    return (
         _closes(days.where(days.vs_currency == currency))
         .selectExpr("coin_id", "day", f"{relative_change('close', 'eve_close')} AS own")
         .where("own IS NOT NULL")
     )
+
+
+def betas(days: DataFrame, currency: str = "usd", min_returns: int = 3) -> DataFrame:
+    """How strongly each coin's daily return follows the mean return of all coins."""
+    rows = returns_in(days, currency)
     paired = attach_summary(rows, aggregate(rows, ["day"], market="avg(own)"), ["day"])
     moments = aggregate(
         paired,

@@ -19,11 +19,12 @@ from marketlake.functions.times import parse_instant
 from marketlake.models.marts import COIN_DAY
 from marketlake.operators.grouping import aggregate
 from marketlake.session import materialize
+from marketlake.storage import local_frame
 
 # The numbers of preceding rows that the features average over.
 HORIZONS = (1, 5, 22)
-# With fewer examples than this, the longest average is a safer forecast than a fitted model.
-MIN_TRAINING_ROWS = 20
+# What the model believes before it has seen a day: each horizon's weight, and no offset.
+PRIOR_WEIGHTS = (0.2, 0.3, 0.5)
 
 # Added to ranges so that a flat day has a logarithm.
 _FLOOR = 1e-4
@@ -54,17 +55,22 @@ def range_features(days: DataFrame) -> DataFrame:
 
 
 def train(features: DataFrame, model_path: str) -> None:
-    """Fit the model and save it at a path that does not exist yet."""
-    regression = LinearRegression(solver="normal", regParam=0.01)
-    regression.fit(_with_vector(features)).save(model_path)
-
-
-def predict(features: DataFrame, model_path: str | None) -> DataFrame:
-    """Add ``predicted_range`` from a saved model, or from the longest average if there is none."""
-    if model_path is None:
-        scored = features.selectExpr("*", f"{_FEATURES[-1]} AS prediction")
-    else:
-        scored = LinearRegressionModel.load(model_path).transform(_with_vector(features))
+    """Fit the model and save it at a path that does not exist yet.
+
+    The prior joins the examples as one pseudo-observation per coefficient. It fades as real ones
+    accumulate, and without any the model is the prior itself.
+    """
+    points = [[float(place == axis) for place in range(len(HORIZONS))] for axis in range(-1, len(HORIZONS))]
+    schema = ", ".join(f"{name} DOUBLE" for name in (*_FEATURES, "label"))
+    beliefs = [(*point, label) for point, label in zip(points, (0.0, *PRIOR_WEIGHTS), strict=True)]
+    prior = local_frame(features.sparkSession, beliefs, schema)
+    examples = features.select(prior.columns).union(prior)
+    LinearRegression(solver="normal", regParam=1e-9).fit(_with_vector(examples)).save(model_path)
+
+
+def predict(features: DataFrame, model_path: str) -> DataFrame:
+    """Add ``predicted_range`` from a saved model."""
+    scored = LinearRegressionModel.load(model_path).transform(_with_vector(features))
     # Ten places hide the last bits of the fit, which depend on the order of summation.
     predicted = f"round(greatest(exp(prediction) - {_FLOOR}, 0D), 10) AS predicted_range"
     return scored.selectExpr(*COIN_DAY, "actual_range", predicted)
@@ -74,12 +80,8 @@ def forecast_ranges(days: DataFrame, split: str | datetime, model_path: str) ->
     """Train on the days before ``split`` and predict each later day that has a day before it."""
     is_past = f"observed_at < {literal(parse_instant(split))}"
     features = materialize(range_features(days), "range-features")
-    examples = features.where(f"follows AND {is_past}")
-    can_learn = examples.count() >= MIN_TRAINING_ROWS
-    if can_learn:
-        train(examples, model_path)
-    held_out = features.where(f"follows AND NOT {is_past}")
-    predictions = predict(held_out, model_path if can_learn else None)
+    train(features.where(f"follows AND {is_past}"), model_path)
+    predictions = predict(features.where(f"follows AND NOT {is_past}"), model_path)
     baseline = features.where(is_past).selectExpr("avg(actual_range)").scalar()
     errors = aggregate(
         predictions.withColumn("baseline", baseline),

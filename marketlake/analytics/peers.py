@@ -1,19 +1,22 @@
 """Peer groups of coins, by how widely they swing and how heavily they trade."""
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
 from marketlake.functions.numbers import ratio
+from marketlake.functions.sql import array_of, listed, literal
 from marketlake.operators.grouping import aggregate
-from marketlake.session import concurrently
+from marketlake.session import materialize
+from marketlake.storage import local_frame
 
 FEATURES = ("mean_range", "mean_turnover")
 
-_COINS_PER_PARTITION = 100_000
+_MAX_STEPS = 25
+# The centres have settled when a step takes less than this share off every start's cost.
+_SETTLED = 0.005
+
+Centres = Sequence[Sequence[float]]
 
 
 def coin_profiles(ohlcv: DataFrame) -> DataFrame:
@@ -29,39 +32,69 @@ def coin_profiles(ohlcv: DataFrame) -> DataFrame:
     )
 
 
-def learn_peer_groups(profiles: DataFrame, model_path: str, groups: int = 4, starts: int = 4) -> None:
-    """Fit the scaling and k-means, and save both at a path that does not exist yet.
+def learn_peer_groups(profiles: DataFrame, model_path: str, groups: int = 4, starts: int = 8) -> None:
+    """Fit the scaling and k-means to at least one coin, and save both at a path that does not exist yet.
 
-    K-means finds a local optimum, so the tightest of several starts is kept. Its seeding depends
-    on how the rows are laid out; fixing the layout by coin makes the grouping repeatable.
+    K-means finds a local optimum, so several starts run side by side and the tightest is kept. Every
+    step is one aggregate over all coins, and nothing depends on how they are partitioned.
     """
-    partitions = 1 + profiles.count() // _COINS_PER_PARTITION
-    points = _with_vector(profiles).repartition(partitions, "coin_id").sortWithinPartitions("coin_id")
-    points = points.persist()
-    try:
-        scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
-        scaled = scaling.transform(points)
-        # An extreme coin can use up a whole step of the seeding, so there are more than the usual two.
-        attempts = [
-            KMeans(k=groups, seed=seed, initSteps=4, predictionCol="cluster") for seed in range(starts)
-        ]
-        fitted = concurrently(points.sparkSession, (partial(each.fit, scaled) for each in attempts))
-        # Equal groupings can differ in the last bits of their cost; the first start then wins.
-        best = min(fitted, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
-        PipelineModel([scaling, best]).save(model_path)
-    finally:
-        points.unpersist()
+    # Single precision drops the last bits of sums, which depend on their order. Scaling would blow
+    # that noise up to unit variance in a feature that is in truth constant.
+    moments = (f"array({listed(f'float({moment}(float({name})))' for name in FEATURES)})" for moment in ("avg", "std"))
+    means, deviations = profiles.selectExpr(*moments).first()
+    points = materialize(profiles.selectExpr("coin_id", f"{_scaled(means, deviations)} AS point"), "coin-points")
+    attempts, costs = _seeds(points, groups, starts), [float("inf")] * starts
+    for _ in range(_MAX_STEPS):
+        earlier, (attempts, costs) = costs, _step(points, attempts)
+        if all(cost >= (1 - _SETTLED) * before for cost, before in zip(costs, earlier, strict=True)):
+            break
+    model = (means, deviations, sorted(attempts[costs.index(min(costs))]))
+    schema = "means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>, centres ARRAY<ARRAY<DOUBLE>>"
+    local_frame(profiles.sparkSession, [model], schema).write.parquet(model_path)
 
 
 def place_coins(profiles: DataFrame, model_path: str) -> DataFrame:
     """Add the ``cluster`` that a saved model assigns to each coin, known to it or new."""
-    placed = PipelineModel.load(model_path).transform(_with_vector(profiles))
-    return placed.selectExpr(*profiles.columns, "cluster")
+    means, deviations, centres = profiles.sparkSession.read.parquet(model_path).first()
+    points = profiles.selectExpr("*", f"{_scaled(means, deviations)} AS point")
+    return _with_nearest(points, [centres]).select(*profiles.columns, "cluster")
+
+
+def _scaled(means: Sequence[float], deviations: Sequence[float | None]) -> str:
+    scaling = zip(FEATURES, means, deviations, strict=True)
+    scaled = (f"(float({name}) - {literal(mean)}) / {literal(size or 1.0)}" for name, mean, size in scaling)
+    return f"array({listed(scaled)})"
+
+
+def _with_nearest(points: DataFrame, attempts: Sequence[Centres]) -> DataFrame:
+    """Each point once per ``attempt``, with its nearest ``cluster`` there and the squared ``distance``."""
+    distance = "aggregate(zip_with(point, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, part) -> sum + part)"
+    option = f"struct({distance} AS distance, n AS cluster, start AS attempt)"
+    nearest = f"array_min(transform(centres, (centre, n) -> {option}))"
+    constant = f"array({listed(f'array({listed(map(array_of, centres))})' for centres in attempts)})"
+    return points.selectExpr("*", f"inline(transform({constant}, (centres, start) -> {nearest}))")
+
+
+def _seeds(points: DataFrame, groups: int, starts: int) -> list[Centres]:
+    """K-means++: each centre is a coin drawn in proportion to its squared distance, by a hash of its id."""
+    attempts = [[] for _ in range(starts)]
+    rows = points.selectExpr("*", "1D AS distance", f"explode(sequence(0, {starts - 1})) AS attempt")
+    for draw in range(groups):
+        chance = f"(pmod(xxhash64(coin_id, attempt, {draw}), {2**40}) + 0.5D) / {2**40}"
+        drawn = aggregate(rows, ["attempt"], point=f"max_by(point, (-distance / ln({chance}), coin_id))")
+        for attempt, point in drawn.collect():
+            attempts[attempt].append(point)
+        rows = _with_nearest(points, attempts)
+    return attempts
 
 
-def _with_vector(profiles: DataFrame) -> DataFrame:
-    # Single precision drops the last bits of the means, which depend on the order of summation.
-    # Scaling would blow that noise up to unit variance in a feature that is in truth constant.
-    stable = {f"_{name}": f"CAST({name} AS FLOAT) AS _{name}" for name in FEATURES}
-    assembler = VectorAssembler(inputCols=list(stable), outputCol="point")
-    return assembler.transform(profiles.selectExpr("*", *stable.values()))
+def _step(points: DataFrame, attempts: Sequence[Centres]) -> tuple[list[Centres], list[float]]:
+    """Move every centre to the mean of its coins; also each attempt's cost before the move."""
+    means = f"array({listed(f'round(avg(point[{place}]), 9)' for place in range(len(FEATURES)))})"
+    assigned = _with_nearest(points, attempts)
+    clusters = aggregate(assigned, ["attempt", "cluster"], mean=means, cost="float(sum(distance))")
+    moved, costs = [list(centres) for centres in attempts], [0.0] * len(attempts)
+    for attempt, cluster, mean, cost in sorted(clusters.collect()):
+        moved[attempt][cluster] = mean
+        costs[attempt] += cost
+    return moved, costs

@@ -9,7 +9,7 @@ from marketlake.models.staging import RECENCY
 from marketlake.operators.graph import connected_components
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import attach_summary, union_all
-from marketlake.operators.latest import latest_by
+from marketlake.operators.latest import earliest_by, latest_by
 from marketlake.sources.curated import PROVIDER_ASSET, links
 
 # The staging column in which each entity names an asset of its provider.
@@ -58,6 +58,21 @@ def under_internal_ids(closes: DataFrame, mappings: DataFrame, assets: DataFrame
     )
 
 
+def price_panel(closes: DataFrame, mappings: DataFrame) -> DataFrame:
+    """One positive close per internal asset and calendar day, carried forward over the days without one.
+
+    Of several closes on a day the least provider and provider id wins. The calendar bounds what the
+    window sees of an asset.
+    """
+    linked = closes.where("close > 0").join(links(mappings), list(PROVIDER_ASSET))
+    chosen = earliest_by(linked, ["internal_asset_id", "price_date"], PROVIDER_ASSET)
+    until = "coalesce(lead(price_date) OVER (PARTITION BY internal_asset_id ORDER BY price_date) - 1, price_date)"
+    days = chosen.selectExpr("*", f"{until} AS until").selectExpr("*", "explode(sequence(price_date, until)) AS day")
+    return days.selectExpr(
+        "internal_asset_id", "day", "close", *PROVIDER_ASSET, "price_date", "datediff(day, price_date) AS age_days"
+    )
+
+
 def compare_closes(
     aggregator: DataFrame, files: DataFrame, mappings: DataFrame, tolerance_percent: int = 5
 ) -> DataFrame:

@@ -66,14 +66,14 @@ def test_the_forecast_beats_the_training_mean_on_held_out_days(spark, data_dir,
     assert np.abs(predicted - actual).mean() < np.abs(training["mean"] - actual).mean()
 
 
-@pytest.mark.parametrize("training_days", [1, 60])
+@pytest.mark.parametrize("training_days", [1, 9, 60])
 def test_a_prediction_ignores_its_own_and_later_days(spark, tmp_path, training_days):
     def predictions(name: str, last_high: float) -> list[float]:
         random, split = Random(1), at("2024-03-28")
         highs = [100 + random.choice([0, 1, 5]) for _ in range(training_days + 3)] + [last_high]
         days = [("awk", "usd", split + timedelta(n - training_days), high, 100, 100) for n, high in enumerate(highs)]
         forecast = forecast_ranges(local_frame(spark, days, DAYS), split, str(tmp_path / name))
-        assert dicts(forecast.errors)[0]["prediction_count"] == 4
+        assert dicts(forecast.errors)[0]["prediction_count"] == 4 and (tmp_path / name / "metadata").is_dir()
         return [row["predicted_range"] for row in dicts(forecast.predictions.orderBy("observed_at"))]
 
     assert predictions("calm", 101) == predictions("wild", 900)
@@ -84,15 +84,15 @@ def test_peer_groups_are_tight_repeatable_and_take_new_coins(spark, tmp_path):
     centres = [(0.01, 100), (0.01, 900), (0.09, 100), (0.09, 900)]
     coins = [(f"c{n}", random.gauss(x, 0.005), random.gauss(y, 50)) for n, (x, y) in enumerate(centres * 15)]
 
-    def groups(name: str, rows: list[tuple]) -> list[int]:
+    def groups(name: str, rows: list[tuple], partitions: int) -> list[int]:
         path = str(tmp_path / name)
-        peers.learn_peer_groups(local_frame(spark, rows, PROFILES), path)
+        peers.learn_peer_groups(local_frame(spark, rows, PROFILES).repartition(partitions), path)
         placed = peers.place_coins(local_frame(spark, [*coins, ("new", 0.1, 1000.0)], PROFILES), path)
         return [row["cluster"] for row in dicts(placed)]
 
-    labels = groups("first", coins)
+    labels = groups("first", coins, 1)
     assert sorted(labels[:4]) == [0, 1, 2, 3] and labels == labels[:4] * 15 + [labels[3]]
-    assert groups("reversed", coins[::-1]) == labels
+    assert groups("reversed", coins[::-1], 7) == labels
 
 
 def test_every_coin_is_profiled_and_grouped(spark, data_dir, duck):
@@ -105,10 +105,14 @@ def test_every_coin_is_profiled_and_grouped(spark, data_dir, duck):
     clustered = analytics.cluster_coins(spark, data_dir)
 
     assert_same_rows(clustered.drop("cluster"), expected)
-    assert {row["cluster"] for row in dicts(clustered)} == {0, 1, 2, 3}
+    *features, labels = np.array(clustered.drop("coin_id").collect()).T
+    points = np.transpose(features / np.std(features, axis=1, keepdims=True))
+    within = sum(points[labels == label].var(axis=0).sum() * (labels == label).mean() for label in range(4))
+    assert set(labels) == {0, 1, 2, 3} and within <= 0.4 * points.var(axis=0).sum()
 
 
-def test_planted_feed_errors_are_found_and_nothing_else(spark):
+@pytest.mark.parametrize("minutes", [1, 30, 60])
+def test_planted_feed_errors_are_found_at_any_polling_rate(spark, minutes):
     # The quotes are made up, and the errors are planted on purpose.
     random, quotes = Random(3), []
     for _ in range(300):
@@ -119,10 +123,12 @@ def test_planted_feed_errors_are_found_and_nothing_else(spark):
     quotes[100] = {name: price * 2 for name, price in quotes[100].items()}
     quotes[130] |= {"bid": 90, "ask": 111.11}
     quotes[160]["last"] = 0
-    quotes[201] = quotes[202] = quotes[200]
+    quotes[180] = quotes[181] = quotes[179]
+    few = (2, 2.002, 200, 2.001, 2.003)
+    quotes += [{"symbol": "FEW/USD", "bid": bid, "ask": bid * 1.001, "last": bid} for bid in few]
     market, start = {"exchange_id": "xa", "symbol": "AWK/USD"}, at("2024-03-01")
     raw = [
-        raw_row("exchange", "ticker", market | quote, observed_at=start + timedelta(minutes=n), id=str(n))
+        raw_row("exchange", "ticker", market | quote, observed_at=start + n * timedelta(minutes=minutes), id=str(n))
         for n, quote in enumerate([*quotes, {"symbol": "NEW/USD", "bid": 1, "ask": 1.001, "last": 5}])
     ]
 
@@ -134,8 +140,9 @@ def test_planted_feed_errors_are_found_and_nothing_else(spark):
         "100": "quote_jump",
         "130": "wide_spread",
         "160": "not_positive",
-        "202": "frozen",
-        "300": "price_spike",
+        "181": "frozen",
+        "302": "quote_jump",
+        "305": "price_spike",
     }
 
 

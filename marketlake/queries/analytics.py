@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.analytics import anomalies, coins, peers, providers, quotes, stocks
+from marketlake.analytics.correlations import closest_peers
 from marketlake.analytics.forecast import forecast_ranges
-from marketlake.models.staging import COINS
+from marketlake.models.marts import with_spread
+from marketlake.models.staging import COINS, ORDER_BOOKS
 from marketlake.operators.joins import union_all
 from marketlake.queries.workspace import model, table
 from marketlake.session import materialize, work_folder
@@ -37,6 +39,11 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return coins.betas(model(spark, data_dir, "mart_coin_ohlc_daily"))
 
 
+def correlated_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every coin, the five others whose daily dollar returns move most like its own."""
+    return closest_peers(coins.returns_in(model(spark, data_dir, "mart_coin_ohlc_daily"), "usd"))
+
+
 def market_cap_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest coins of each day, with their share of the market."""
     return coins.largest_by_day(model(spark, data_dir, "mart_coin_market_snapshots"))
@@ -69,14 +76,12 @@ def stock_rate_asof(spark: SparkSession, data_dir: str, series_id: str = "BASERA
 def cross_provider_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's daily closes under internal asset ids."""
     data = Dataset(spark, data_dir)
-    closes = union_all(
-        [
-            providers.aggregator_closes(model(spark, data_dir, "mart_coin_ohlc_daily")),
-            providers.stock_closes(model(spark, data_dir, "mart_stock_daily_prices")),
-            providers.file_closes(model(spark, data_dir, "mart_file_ohlcv")),
-        ]
-    )
-    return providers.under_internal_ids(closes, data["asset_mappings"], data["internal_assets"])
+    return providers.under_internal_ids(_all_closes(spark, data_dir), data["asset_mappings"], data["internal_assets"])
+
+
+def asset_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One gap-free daily price series per internal asset, so that stocks and coins share a calendar."""
+    return providers.price_panel(_all_closes(spark, data_dir), table(spark, data_dir, "asset_mappings"))
 
 
 def reconcile_provider_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +111,7 @@ def order_book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_book_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's last price against the mid of the book that stood just before it."""
-    books = model(spark, data_dir, "mart_order_book_snapshots")
+    books = with_spread(ORDER_BOOKS.current(table(spark, data_dir, "raw_records")))
     return quotes.tickers_against_books(model(spark, data_dir, "mart_tickers"), books)
 
 
@@ -157,3 +162,13 @@ def learn_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = Table(spark, work_folder(spark, "quote-profiles"))
     profiles.replace(anomalies.learn_profiles(signals))
     return anomalies.score_quotes(signals, profiles.read())
+
+
+def _all_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_all(
+        [
+            providers.aggregator_closes(model(spark, data_dir, "mart_coin_ohlc_daily")),
+            providers.stock_closes(model(spark, data_dir, "mart_stock_daily_prices")),
+            providers.file_closes(model(spark, data_dir, "mart_file_ohlcv")),
+        ]
+    )

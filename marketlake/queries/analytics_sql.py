@@ -44,6 +44,19 @@ BETAS = f"""
         FROM {_CLOSES_AND_EVES} WHERE vs_currency = 'usd' AND eve_price IS NOT NULL)
     GROUP BY coin_id HAVING count(*) >= 3"""
 
+CLOSEST_PEERS = f"""
+    WITH returns AS (
+        SELECT coin_id, observed_at, price / eve_price - 1 AS own
+        FROM {_CLOSES_AND_EVES} WHERE vs_currency = 'usd' AND eve_price IS NOT NULL)
+    SELECT a.coin_id, b.coin_id AS peer_id,
+           CAST(row_number() OVER (
+               PARTITION BY a.coin_id ORDER BY round(corr(a.own, b.own), 9) DESC, b.coin_id) AS INT) AS peer_rank,
+           count(*) AS common_days, corr(a.own, b.own) AS correlation
+    FROM returns a JOIN returns b ON a.observed_at = b.observed_at AND a.coin_id <> b.coin_id
+    GROUP BY a.coin_id, b.coin_id
+    HAVING count(*) >= 5 AND min(a.own) < max(a.own) AND min(b.own) < max(b.own)
+    QUALIFY peer_rank <= 5"""
+
 LARGEST_COINS = f"""
     SELECT day, coin_id,
            CAST(rank() OVER (PARTITION BY day ORDER BY market_cap_usd DESC) AS INT) AS cap_rank,
@@ -120,6 +133,18 @@ PRICES_BY_INTERNAL_ASSET = f"""
            close
     FROM {_LINKED_CLOSES} c"""
 
+PRICE_PANEL = f"""
+    WITH chosen AS (
+        FROM {_LINKED_CLOSES} WHERE close > 0
+        QUALIFY row_number() OVER (
+            PARTITION BY internal_asset_id, price_date ORDER BY provider_source, provider_asset_id) = 1),
+    calendar AS (
+        SELECT internal_asset_id,
+               CAST(unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY)) AS DATE) AS day
+        FROM chosen GROUP BY 1)
+    SELECT calendar.*, close, provider_source, provider_asset_id, price_date, CAST(day - price_date AS INT) AS age_days
+    FROM calendar ASOF JOIN chosen ON calendar.internal_asset_id = chosen.internal_asset_id AND day >= price_date"""
+
 COMPARED_CLOSES = f"""
     WITH chosen AS (
         SELECT * FROM {_LINKED_CLOSES}

@@ -4,13 +4,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.models.vendor import BARS_MART, EXPORTS, VENDOR_CATALOG
 from marketlake.plans.incremental import MIRROR_KEY, merge_changes, mirror_of
 from marketlake.plans.ingest import import_changes, import_files
-from marketlake.plans.refresh import refresh_files
+from marketlake.plans.refresh import refresh_files, refresh_under_contract
 from marketlake.queries.workspace import lake_with_history, new_lake, table
 from marketlake.session import work_folder
 from marketlake.sources.dataset import Dataset
-from marketlake.sources.files import ECON_SERIES, OHLCV, FileContract, check_files
+from marketlake.sources.files import ECON_SERIES, META, OHLCV, FileContract, check_files
 from marketlake.storage import KeyedTable
 
 _ROW = ("file_id", "row_number")
@@ -20,14 +21,14 @@ _VERDICT = ("is_valid", "array_join(error_types, ',') AS error_types", "status")
 def check_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every delivered file, from its location, name and header alone."""
     checked = check_files(table(spark, data_dir, "csv_files"))
-    return checked.selectExpr("file_id", "contract_id", "verdict", "headers", "identity")
+    return checked.selectExpr("file_id", "contract_id", "verdict", "headers", "identity[0] AS identity")
 
 
 def import_ohlcv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import OHLCV exports, whose name gives the asset; one row per data row with its outcome."""
     return _import(spark, data_dir, OHLCV).selectExpr(
         *_ROW,
-        "identity AS asset_slug",
+        "identity[0] AS asset_slug",
         "source_record_id",
         "observed_at",
         "cells['name'] AS name",
@@ -40,10 +41,10 @@ def import_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import economic series, whose value header gives the series; one row per data row."""
     return _import(spark, data_dir, ECON_SERIES).selectExpr(
         *_ROW,
-        "identity AS series_id",
+        "identity[0] AS series_id",
         "source_record_id",
         "observed_at",
-        "cells[identity] AS value_text",
+        f"IF(identity[0] = '{META}', from_json(cells['{META}'], 'cell STRING').cell, cells[identity[0]]) AS value_text",
         *_VERDICT,
     )
 
@@ -76,6 +77,15 @@ def refresh_series_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def onboard_file_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the OHLCV files as a vendor's exports, a source that exists only as a declaration; its mart."""
+    lake = new_lake(spark, catalog=VENDOR_CATALOG)
+    refresh_under_contract(lake, _deliveries(spark, data_dir, OHLCV), EXPORTS)
+    return lake.read_mart(BARS_MART.name).selectExpr(
+        "source_record_id", "source", "entity", *EXPORTS.identity_fields, "observed_at", "close", "raw_record_id"
+    )
+
+
 def import_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the whole change table; one row per change row, landed or not."""
     ingestion = import_changes(new_lake(spark), table(spark, data_dir, "change_records"))

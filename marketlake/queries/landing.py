@@ -15,6 +15,7 @@ from marketlake.landing.runs import to_events, total_counts
 from marketlake.operators.grouping import aggregate
 from marketlake.plans.ingest import land_records, preview_records
 from marketlake.plans.lake import Lake
+from marketlake.plans.repair import RECORD, repair_store
 from marketlake.quality.store import partition_sizes
 from marketlake.queries.workspace import lake_with_history, new_lake, table
 from marketlake.sources.dataset import Dataset
@@ -107,6 +108,29 @@ def partition_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_sizes(store.records())
 
 
+def repair_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a working copy of the raw store; each kept row with what was set aside for it, and its key."""
+    data = Dataset(spark, data_dir)
+    lake = lake_with_history(data)
+    removed = aggregate(repair_store(lake).quarantined, RECORD, removed="count(*)")
+    keys = lake.raw.keys().join(data["raw_record_keys"].selectExpr("id", "FALSE AS added"), "id", "left")
+    return (
+        lake.raw.records()
+        .join(keys, "id")
+        .join(removed, RECORD, "left")
+        .selectExpr(
+            *RECORD,
+            "extracted_at",
+            "loaded_at",
+            "batch_id",
+            "is_valid",
+            "coalesce(removed, 0) AS removed_count",
+            "first_seen_at",
+            "added IS NULL AS key_added",
+        )
+    )
+
+
 def source_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of every source run."""
     return total_counts(table(spark, data_dir, "entity_runs"), ["run_id", "source"])

@@ -42,3 +42,11 @@ COMPLETION_EVENTS = """
     WHERE failed_count = 0
       AND (source IN ('aggregator', 'equities') AND inserted_count > 0
            OR source = 'csv_import' AND inserted_count - invalid_count > 0)"""
+
+REPAIRED_STORE = f"""
+    SELECT source, entity, id, extracted_at, loaded_at, batch_id, is_valid,
+           count(*) OVER (PARTITION BY source, entity, id) - 1 AS removed_count,
+           coalesce({utc("registry.first_seen_at")}, min(loaded_at) OVER (PARTITION BY id)) AS first_seen_at,
+           registry.first_seen_at IS NULL AS key_added
+    FROM {RAW} LEFT JOIN raw_record_keys registry USING (id)
+    QUALIFY row_number() OVER (PARTITION BY source, entity, id ORDER BY loaded_at) = 1"""

@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.sql import first_label, listed
+from marketlake.models.catalog import CATALOG
 from marketlake.models.marts import COIN_DAY
 from marketlake.models.staging import COIN_CANDLES
 from marketlake.operators.candles import PRICES
 from marketlake.plans.incremental import update_daily_candles
-from marketlake.plans.refresh import rebuild_triggered
+from marketlake.plans.refresh import rebuild_triggered, refresh_sources
 from marketlake.plans.warehouse import mart_sizes
-from marketlake.queries.workspace import model, new_warehouse, table, warehouse_inputs
+from marketlake.quality.lineage import rows_resting_on
+from marketlake.queries.workspace import lake_with_history, model, new_warehouse, table, warehouse_inputs
 from marketlake.session import work_folder
 from marketlake.sources.curated import provider_coverage
 from marketlake.sources.dataset import Dataset
@@ -88,6 +90,11 @@ def mart_file_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, "mart_file_ohlcv")
 
 
+def mart_internal_asset_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated list of platforms, exactly as it is kept."""
+    return _build(spark, data_dir, "mart_internal_asset_platforms")
+
+
 def load_asset_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the curated assets and mappings, and show each asset's provider coverage."""
     names = ["mart_internal_assets", "mart_asset_mappings"]
@@ -100,6 +107,23 @@ def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_sizes(spark, new_warehouse(spark).build(warehouse_inputs(spark, data_dir)).marts)
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily load on top of the stored history; per provider mart, its rows before, after and fresh."""
+    data = Dataset(spark, data_dir)
+    lake = lake_with_history(data)
+    names = [model.name for model in CATALOG.select(["raw_records+"]) if model.is_mart]
+    before = lake.warehouse.publish(warehouse_inputs(spark, data_dir, names))
+    _, build = refresh_sources(lake, data)
+    after = {**before, **build.marts}
+    return (
+        mart_sizes(spark, before)
+        .selectExpr("mart", "row_count AS rows_before")
+        .join(mart_sizes(spark, after), "mart")
+        .join(rows_resting_on(after, lake.raw.record_table.read()), "mart")
+        .selectExpr("mart", "rows_before", "row_count AS rows_after", "fresh_rows", "last_extracted_at")
+    )
+
+
 def rebuild_on_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild only the marts below completed entity runs; one row per mart with its triggers."""
     data = Dataset(spark, data_dir)

@@ -175,6 +175,8 @@ FILE_OHLCV = newest(
     "asset_slug, timestamp_text",
 )
 
+INTERNAL_PLATFORMS = "SELECT internal_asset_platform_id, asset_platform_name FROM internal_asset_platforms"
+
 PROVIDER_COVERAGE = f"""
     SELECT a.*, coalesce(c.link_count, 0) AS link_count, coalesce(c.providers, 0) AS provider_count
     FROM internal_assets a

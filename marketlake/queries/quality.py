@@ -22,6 +22,7 @@ from marketlake.quality.checks import (
     not_null,
     repeated_keys,
 )
+from marketlake.quality.lineage import batch_lineage
 from marketlake.quality.payloads import schema_drift, unreadable_numbers
 from marketlake.queries.workspace import new_lake, new_warehouse, table, warehouse_inputs
 from marketlake.sources.dataset import Dataset
@@ -123,7 +124,7 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
         name: (*grain(*CATALOG[name].grain.columns), *CATALOG[name].checks_of(Rule))
         for name in CORE_MARTS
     }
-    report = new_warehouse(spark).test(Dataset(spark, data_dir), suite)
+    report = new_warehouse(spark).test(warehouse_inputs(spark, data_dir, CORE_MARTS), suite)
     logger.info("the core data tests %s", "pass" if report.passed else "fail")
     return report.results
 
@@ -164,6 +165,11 @@ def recheck_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.recheck(table(spark, data_dir, "raw_records"), SchemaRegistry(PROVIDER_SCHEMAS))
 
 
+def trace_batch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every landed batch: its invalid, superseded and staged rows, and its mart rows."""
+    return batch_lineage(table(spark, data_dir, "raw_records"))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh, how late and how valid the landed data of each entity is."""
     return store.freshness(table(spark, data_dir, "raw_records"))

@@ -1,7 +1,7 @@
 """The data tests and store reports as DuckDB SQL."""
 
 from marketlake.queries import marts_sql
-from marketlake.queries.values_sql import JSON_NUMBERS, NUMBER, RAW, field, stripped
+from marketlake.queries.values_sql import JSON_NUMBERS, NUMBER, RAW, field, newest, stripped
 
 _MODELS = marts_sql.BY_MART | {
     "stage_coin_candles": marts_sql.COIN_CANDLES,
@@ -171,3 +171,31 @@ FRESHNESS = f"""
            epoch((SELECT max(loaded_at) FROM {RAW}) - last_loaded_at) AS stale_seconds
     FROM (SELECT DISTINCT * FROM {RAW})
     GROUP BY 1, 2"""
+
+_PROVIDER_MARTS = [name for name in marts_sql.BY_MART if name not in ("mart_internal_assets", "mart_asset_mappings")]
+_STAGED = [name for name in ("stage_coin_candles", *_PROVIDER_MARTS) if not name.startswith("mart_coin_ohlc")]
+
+
+def _rows_by_batch(models: list[str]) -> str:
+    """The models' rows per batch. Where a model does not name it, the batch is that of the id's last landing."""
+    rows = " UNION ALL BY NAME ".join(
+        f"SELECT COLUMNS('^(raw_record_id|batch_id)$') FROM ({_MODELS[name]})" for name in models
+    )
+    return f"""(
+        SELECT source, entity, coalesce(rows.batch_id, landing.batch_id) AS batch_id, count(*) AS n
+        FROM ({rows}) rows
+        JOIN ({newest(f"SELECT *, id AS raw_record_id FROM {RAW} WHERE is_valid", "id")}) landing USING (raw_record_id)
+        GROUP BY ALL)"""
+
+
+BATCH_LINEAGE = f"""
+    SELECT source, entity, batch_id, row_count, invalid_count,
+           IF(count(staged.n) OVER (PARTITION BY source, entity) = 0, row_count - invalid_count, 0) AS unmodelled_count,
+           coalesce(staged.n, 0) AS staged_count,
+           row_count - invalid_count - unmodelled_count - staged_count AS superseded_count,
+           coalesce(published.n, 0) AS mart_rows
+    FROM (
+        SELECT source, entity, batch_id, count(*) AS row_count, count(*) FILTER (WHERE NOT is_valid) AS invalid_count
+        FROM raw_records GROUP BY ALL)
+    LEFT JOIN {_rows_by_batch(_STAGED)} staged USING (source, entity, batch_id)
+    LEFT JOIN {_rows_by_batch(_PROVIDER_MARTS)} published USING (source, entity, batch_id)"""

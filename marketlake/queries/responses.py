@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.functions.json import child, kind
+from marketlake.functions.json import child, kind, parse
+from marketlake.landing.runs import COUNTS
 from marketlake.models import staging
 from marketlake.models.catalog import build_catalog
 from marketlake.models.marts import COIN_DAY
 from marketlake.models.staging import with_fields
 from marketlake.operators.candles import PRICES
 from marketlake.operators.joins import union_all
-from marketlake.plans.ingest import ingest_exchange, ingest_web
+from marketlake.plans.ingest import ENTITY_RUN, ingest_exchange, ingest_web
 from marketlake.plans.refresh import refresh_web
 from marketlake.queries.workspace import new_lake, table
 from marketlake.sources.curated import MARKET, check_markets, plan_requests
@@ -59,8 +60,8 @@ def list_bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_coin_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the lists of coins and platforms; one row per landed record."""
     landed = _land_web(spark, data_dir, "coins_list", "asset_platforms_list")
-    name = f"IF({kind(child('doc', 'name'))} = 'string', {child('doc', 'name', as_type='STRING')}, NULL)"
-    return landed.selectExpr("*", "parse_json(payload) AS doc").selectExpr(
+    name = f"IF({kind(child(parse('payload'), 'name'))} = 'string', doc.name, NULL)"
+    return with_fields(landed, staging.COINS.fields).selectExpr(
         "response_id",
         "position",
         "entity",
@@ -159,6 +160,12 @@ def ingest_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_entity_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all web responses; the logged counts of each entity run, failed and empty ones included."""
+    ingestion = ingest_web(new_lake(spark), table(spark, data_dir, "api_responses"))
+    return ingestion.entity_runs.selectExpr(*ENTITY_RUN, *COUNTS)
+
+
 def refresh_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """From candle and chart responses, through the raw store and tested marts, to daily OHLCV."""
     lake = new_lake(spark, catalog=build_catalog("DOUBLE"))
@@ -169,10 +176,10 @@ def refresh_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land_web(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
     responses = table(spark, data_dir, "api_responses")
-    return ingest_web(new_lake(spark), responses, entities).landing.inserted
+    return ingest_web(new_lake(spark), responses, entities).landed()
 
 
 def _land_polls(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     polls, universe = data["exchange_responses"], data["market_universe"]
-    return ingest_exchange(new_lake(spark), polls, universe, [entity]).landing.inserted
+    return ingest_exchange(new_lake(spark), polls, universe, [entity]).landed()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.errors import PolicyError
 from marketlake.functions.sql import array_of
+from marketlake.models.catalog import CATALOG
 from marketlake.queries.workspace import new_warehouse, table, warehouse_inputs
 from marketlake.serving.audit import AuditLog, statement_hash
 from marketlake.serving.gate import QueryGate
@@ -113,7 +114,7 @@ def serve_adhoc_sql(
     spark: SparkSession, data_dir: str, statements: Mapping[str, str] = OVERVIEW
 ) -> DataFrame:
     """Run consumers' own statements over all marts; one row per result row, as a JSON object."""
-    gate, _ = _open_gate(spark, data_dir)
+    gate, _ = _open_gate(spark, data_dir, CATALOG.marts)
     answers = []
     for name, sql in statements.items():
         result = gate.execute(sql)
@@ -125,6 +126,19 @@ def serve_adhoc_sql(
     return local_frame(spark, answers, "statement STRING, position INT, row STRING, truncated BOOLEAN")
 
 
+def describe_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every served mart with its type and meaning, as the gate describes it."""
+    gate, _ = _open_gate(spark, data_dir, CATALOG.marts)
+    rows = [
+        (mart["name"], each["name"], position, each["type"], each["nullable"], each["description"], mart["description"])
+        for mart in map(gate.describe, gate.list_marts())
+        for position, each in enumerate(mart["columns"], start=1)
+    ]
+    schema = """mart STRING, column_name STRING, position INT, data_type STRING, is_nullable BOOLEAN,
+        description STRING, mart_description STRING"""
+    return local_frame(spark, rows, schema)
+
+
 def prune_audit_log(
     spark: SparkSession, data_dir: str, now: str | datetime = "2024-04-01T00:00:00Z"
 ) -> DataFrame:
@@ -144,10 +158,8 @@ def approx_frequent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent.withColumnRenamed("uses", "estimated_count")
 
 
-def _open_gate(
-    spark: SparkSession, data_dir: str, marts: Sequence[str] | None = None
-) -> tuple[QueryGate, AuditLog]:
+def _open_gate(spark: SparkSession, data_dir: str, marts: Sequence[str]) -> tuple[QueryGate, AuditLog]:
     warehouse = new_warehouse(spark)
-    built = warehouse.publish(warehouse_inputs(spark, data_dir), marts)
+    built = warehouse.publish(warehouse_inputs(spark, data_dir, marts), marts)
     audit_log = AuditLog(spark, work_folder(spark, "audit"))
     return QueryGate(warehouse, audit_log, built, timeout_seconds=BATCH_TIMEOUT_SECONDS), audit_log

@@ -1,13 +1,18 @@
 """The inputs and scratch lakes that the ready-made jobs work with."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models.catalog import CATALOG
 from marketlake.plans.lake import Lake
-from marketlake.plans.warehouse import Warehouse
+from marketlake.plans.warehouse import Warehouse, by_entity
 from marketlake.session import work_folder
 from marketlake.sources.dataset import Dataset
 
+# The marts about assets and their prices: all but the curated list of platforms.
+ASSET_MARTS = tuple(name for name in CATALOG.marts if name != "mart_internal_asset_platforms")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
@@ -34,7 +39,10 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
-def warehouse_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The input tables that marts are built from."""
+def warehouse_inputs(spark: SparkSession, data_dir: str, marts: Sequence[str] = ASSET_MARTS) -> dict[str, DataFrame]:
+    """The input tables that some marts are built from. The raw records are scanned once for all of them."""
     data = Dataset(spark, data_dir)
-    return {name: data[name] for name in ("raw_records", "internal_assets", "asset_mappings")}
+    inputs = {name: data[name] for mart in marts for name in sorted(CATALOG.ancestors(mart) - CATALOG.keys())}
+    if len(entities := CATALOG.raw_tables(CATALOG.select(marts))) > 1:
+        inputs["raw_records"] = by_entity(inputs["raw_records"], entities)
+    return inputs

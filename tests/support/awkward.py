@@ -56,6 +56,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "entity_runs": maker.with_copies([maker.entity_run() for _ in range(80)]),
         "audit_lines": [{"line_no": maker.number(), "line": maker.audit_line()} for _ in range(300)],
         "internal_assets": maker.with_copies([maker.asset() for _ in range(30)]),
+        "internal_asset_platforms": [
+            {"internal_asset_platform_id": name, "asset_platform_name": name} for name in (None, "", " Awk ", "")
+        ],
         "asset_mappings": maker.with_copies([maker.mapping() for _ in range(90)]),
         "market_universe": maker.with_copies([maker.market() for _ in range(40)]),
     }

@@ -4,7 +4,7 @@ import csv
 import io
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 from urllib.parse import urlparse
@@ -47,6 +47,26 @@ def records_in(response: dict, read: Callable[[dict, object], Iterator[dict]]) -
 
 def land(responses: list[dict], read: Callable[[dict, object], Iterator[dict]]) -> list[dict]:
     """The first record of each id among the entity runs without a bad response."""
+    return first_of_each_id(_extract(responses, read)[0])
+
+
+def run_counts(read: Callable[[dict, object], Iterator[dict]], responses: list[dict]) -> Iterator[dict]:
+    records, failed = _extract(pages_read(responses) if read is snapshots else responses, read)
+    extracted, inserted, invalid = (
+        Counter((each["run_id"], each["entity"]) for each in chosen)
+        for chosen in (records, first_of_each_id(records), [each for each in records if not each["is_valid"]])
+    )
+    for run, response in {(each["run_id"], each["entity"]): each for each in responses}.items():
+        yield response | {
+            "extracted_count": extracted[run],
+            "inserted_count": inserted[run],
+            "skipped_duplicate_count": extracted[run] - inserted[run],
+            "invalid_count": invalid[run],
+            "failed_count": int(run in failed),
+        }
+
+
+def _extract(responses: list[dict], read: Callable[[dict, object], Iterator[dict]]) -> tuple[list[dict], set]:
     records, failed = [], set()
     for _, response in sorted({each["response_id"]: each for each in responses}.items()):
         if (found := records_in(response, read)) is None:
@@ -55,7 +75,7 @@ def land(responses: list[dict], read: Callable[[dict, object], Iterator[dict]])
             record = response | {"position": position, "extracted_at": response["fetched_at"]} | record
             is_valid = not broken_fields(record["source"], record["entity"], record["payload"])
             records.append(record | {"id": record_id(record), "is_valid": is_valid})
-    return first_of_each_id([each for each in records if (each["run_id"], each["entity"]) not in failed])
+    return [each for each in records if (each["run_id"], each["entity"]) not in failed], failed
 
 
 def of_entities(responses: list[dict], source: str, *entities: str) -> list[dict]:

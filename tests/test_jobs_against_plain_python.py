@@ -78,6 +78,21 @@ def test_bad_responses_are_listed(check, rows_of):
     check(responses.list_bad_responses, list(bad.values()), ignore=("fault",))
 
 
+def test_every_entity_run_is_counted(check, rows_of):
+    readers = {
+        "aggregator coins_list asset_platforms_list": plain_sources.listed,
+        "aggregator global global_defi": plain_sources.totals,
+        "aggregator coins_markets": plain_sources.snapshots,
+        "aggregator coins_ohlc": plain_sources.candles,
+        "aggregator coins_market_chart": plain_sources.chart,
+        "equities time_series_daily": plain_sources.stock_bars,
+    }
+    expected = []
+    for names, read in readers.items():
+        expected += plain_sources.run_counts(read, plain_sources.of_entities(rows_of("api_responses"), *names.split()))
+    check(responses.ingest_entity_run_counts, expected)
+
+
 def test_responses_become_daily_ohlcv(check, rows_of):
     check(responses.refresh_market_data, plain_sources.daily_ohlcv(rows_of("api_responses")))
 
@@ -118,6 +133,20 @@ def test_series_files_become_observations(check, rows_of):
     check(imports.refresh_series_from_files, list(current.values()))
 
 
+def test_exports_of_different_dates_stay_side_by_side(check, rows_of):
+    rows, current = plain_sources.file_rows(rows_of("csv_files"), "ohlcv"), {}
+    for row in sorted(rows, key=lambda row: (row["received_at"], row["file_id"], row["row_number"])):
+        if row["is_valid"] and row["status"] == "inserted":
+            identity = {"asset_slug": row["asset_slug"], "file_date": row["input_uri"][-12:-4]}
+            origin = {name: row[name] for name in ("input_uri", "row_number")}
+            origin |= {"contract": "exports", "identity": identity}
+            record = row | identity | {"source": "vendor", "entity": "bars", "close": amount_of(row["close"])}
+            record["source_record_id"] = "|".join([*identity.values(), row["date_text"]])
+            record["payload"] = row["rows"][row["row_number"] - 2] | {"_meta": origin}
+            current[record["source_record_id"]] = record | {"raw_record_id": plain_landing.record_id(record)}
+    check(imports.onboard_file_source, list(current.values()))
+
+
 def test_streamed_files_are_in_the_ledger_once(check, rows_of):
     ledger = []
     for file in rows_of("csv_files"):

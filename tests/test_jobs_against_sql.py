@@ -27,6 +27,7 @@ JOBS = {
     responses.isolate_entity_failures: responses_sql.EXCHANGE_RUNS,
     landing.check_record_envelopes: landing_sql.ENVELOPE_BREACHES,
     landing.partition_raw_store: landing_sql.PARTITION_SIZES,
+    landing.repair_raw_store: landing_sql.REPAIRED_STORE,
     landing.source_run_summary: landing_sql.SOURCE_RUN_TOTALS,
     landing.completion_events: landing_sql.COMPLETION_EVENTS,
     marts.stage_coin_candles: marts_sql.COIN_CANDLES,
@@ -43,6 +44,7 @@ JOBS = {
     marts.mart_stock_daily_prices: marts_sql.STOCK_DAILY_PRICES,
     marts.mart_series_observations: marts_sql.SERIES_OBSERVATIONS,
     marts.mart_file_ohlcv: marts_sql.FILE_OHLCV,
+    marts.mart_internal_asset_platforms: marts_sql.INTERNAL_PLATFORMS,
     marts.load_asset_seeds: marts_sql.PROVIDER_COVERAGE,
     marts.build_all_marts: marts_sql.MART_SIZES,
     marts.rebuild_on_completion: marts_sql.TRIGGERED_MARTS,
@@ -59,16 +61,19 @@ JOBS = {
     quality.payload_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.reconcile_key_registry: quality_sql.REGISTRY_PROBLEMS,
     quality.source_freshness: quality_sql.FRESHNESS,
+    quality.trace_batch_lineage: quality_sql.BATCH_LINEAGE,
     analytics.daily_returns: analytics_sql.DAILY_RETURNS,
     analytics.rolling_price_stats: analytics_sql.ROLLING_STATS,
     analytics.price_ema: analytics_sql.MOVING_AVERAGES,
     analytics.market_beta: analytics_sql.BETAS,
+    analytics.correlated_coins: analytics_sql.CLOSEST_PEERS,
     analytics.market_cap_leaders: analytics_sql.LARGEST_COINS,
     analytics.coin_name_history: analytics_sql.NAME_HISTORY,
     analytics.monthly_stock_bars: analytics_sql.MONTHLY_BARS,
     analytics.stock_prices_as_known: analytics_sql.CLOSES_AS_KNOWN,
     analytics.stock_rate_asof: analytics_sql.RATES_IN_FORCE,
     analytics.cross_provider_prices: analytics_sql.PRICES_BY_INTERNAL_ASSET,
+    analytics.asset_price_panel: analytics_sql.PRICE_PANEL,
     analytics.reconcile_provider_closes: analytics_sql.COMPARED_CLOSES,
     analytics.unmapped_provider_assets: analytics_sql.UNMAPPED_ASSETS,
     analytics.linked_asset_groups: analytics_sql.ASSET_GROUPS,

@@ -5,8 +5,6 @@ is harmless alone, and is reported only where a complementary part stands near i
 scope: a secret beside an identifier or endpoint.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from marketlake.functions.sql import literal, one_of
@@ -15,16 +13,6 @@ from marketlake.llm.spans import Pattern, collect_spans, locate, replace_spans,
 from marketlake.operators.grouping import aggregate
 from marketlake.session import materialize
 
-
-@dataclass(frozen=True)
-class Part:
-    """A kind of match. It is either the secret of a credential or says whose it is or where it works."""
-
-    pattern: Pattern
-    is_secret: bool
-    is_strong: bool
-
-
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){ASSIGNED}([A-Za-z0-9+/_.=-]+)"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
@@ -40,33 +28,41 @@ IDENTIFIER = (
 )
 # A service's address, an API's address, or a setting that names a host.
 ENDPOINT = (
-    r"(?i)(?<![a-z])(?:(?:jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s3a?|s?ftp|ssh|ldaps?|smtp)"
+    r"(?i)(?<![a-z])(?:"
+    r"(?:jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s3a?|s?ftp|ssh|ldaps?|smtp)"
     r"""://[^\s"'<>]+|https?://(?:api[.-]|[\w.-]{1,200}(?::[0-9]|\.amazonaws\.com))[^\s"'<>]*"""
     rf"|(?:host(?:_?name)?|server|endpoint){ASSIGNED}[\w.:/-]+)"
 )
 # Letters and digits in no order: many changes between upper case, lower case and digits.
 LOOKS_RANDOM = "regexp_count(value, '[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])') * 5 >= length(value)"
 
-PARTS = {
-    "assign": Part(Pattern(ASSIGNMENT, "[:=]", f"len(regexp_extract(value, {literal(ASSIGNMENT)}, 2)) >= 6"), True, True),
-    "access": Part(Pattern("AKIA[A-Z0-9]+", check="length(value) >= 20"), False, True),
-    "hex": Part(Pattern("[0-9a-f]{24,}"), True, True),
-    "private_key": Part(Pattern(PRIVATE_KEY), True, True),
-    "service_token": Part(Pattern(SERVICE_TOKEN, "_|xox|AIza|eyJ"), True, True),
-    "url_password": Part(Pattern(r"(?<=://)[^\s:/@]{0,200}:[^\s/@]{3,200}(?=@)", "://"), True, True),
-    "random_key": Part(Pattern(r"[A-Za-z0-9+/_-]{20,}={0,2}", check=LOOKS_RANDOM), True, False),
-    "password": Part(Pattern(rf"""(?i)(?<![a-z])(?:pwd|pass(?:word|wd|phrase)?){ASSIGNED}[^\s"',;]+""", "[:=]"), True, False),
-    "identifier": Part(Pattern(IDENTIFIER, "[:=]|ASIA|AC[0-9a-f]"), False, False),
-    "endpoint": Part(Pattern(ENDPOINT, "[:=]"), False, False),
+# Parts that are reported on sight, and parts that need a partner.
+STRONG = {
+    "assign": Pattern(ASSIGNMENT, "[:=]", f"length(regexp_extract(value, {literal(ASSIGNMENT)}, 2)) >= 6"),
+    "access": Pattern("AKIA[A-Z0-9]+", check="length(value) >= 20"),
+    "hex": Pattern("[0-9a-f]{24,}"),
+    "private_key": Pattern(PRIVATE_KEY),
+    "service_token": Pattern(SERVICE_TOKEN, "_|xox|AIza|eyJ"),
+    "url_password": Pattern(r"(?<=://)[^\s:/@]{0,200}:[^\s/@]{3,200}(?=@)", "://"),
+}
+WEAK = {
+    "random_key": Pattern(r"[A-Za-z0-9+/_-]{20,}={0,2}", check=LOOKS_RANDOM),
+    "password": Pattern(rf"""(?i)(?<![a-z])(?:pwd|pass(?:word|wd|phrase)?){ASSIGNED}[^\s"',;]+""", "[:=]"),
+    "identifier": Pattern(IDENTIFIER, "[:=]|ASIA|AC[0-9a-f]"),
+    "endpoint": Pattern(ENDPOINT, "[:=]"),
 }
+KINDS = (*STRONG, *WEAK)
 BASE_KINDS = ("assign", "access", "hex")
 
+# These say whose a credential is or where it works. Every other part is its secret.
+CONTEXT_KINDS = ("access", "identifier", "endpoint")
+
 # A scope is a paragraph, or a section of a configuration file.
 SCOPE_END = Pattern(r"\n[\x20\t\r]*+\n|\n(?=\[[^\[\]\n]{1,80}\])")
 
 
 def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
-    """Add ``spans`` (kind, start, end, linked) to ``docs`` (text), by start and then in ``PARTS`` order.
+    """Add ``spans`` (kind, start, end, linked) to ``docs`` (text), by start and then in ``KINDS`` order.
 
     Strong parts are always listed, even where they overlap. A weak one is listed if a complementary
     part lies at most ``reach`` characters away in its scope, unless a strong span contains it.
@@ -89,18 +85,16 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
     keys = ["text_key", "kind", "start", "end"]
     strong = parts.where("is_strong").selectExpr(*keys, "FALSE AS linked")
     reported = aggregate(strong.union(_linked(parts, reach).selectExpr(*keys, "TRUE")), keys, linked="any(linked)")
-    return aggregate(reported, ["text_key"], spans=collect_spans(list(PARTS), "linked"))
+    return aggregate(reported, ["text_key"], spans=collect_spans(KINDS, "linked"))
 
 
 def _parts(docs: DataFrame) -> DataFrame:
     """The parts in each distinct text, with the number of their scope."""
-    strong = [kind for kind, part in PARTS.items() if part.is_strong]
-    secret = [kind for kind, part in PARTS.items() if part.is_secret]
-    patterns = {kind: part.pattern for kind, part in PARTS.items()} | {"scope_end": SCOPE_END}
+    secret = [kind for kind in KINDS if kind not in CONTEXT_KINDS]
     so_far = "OVER (PARTITION BY text_key ORDER BY start)"
     return (
-        locate(docs, patterns, anchors=strong + secret)
-        .selectExpr("*", f"{one_of('pattern', strong)} AS is_strong", f"{one_of('pattern', secret)} AS is_secret")
+        locate(docs, STRONG | WEAK | {"scope_end": SCOPE_END}, anchors=sorted({*STRONG, *secret}))
+        .selectExpr("*", f"{one_of('pattern', STRONG)} AS is_strong", f"{one_of('pattern', secret)} AS is_secret")
         .selectExpr(
             "*",
             f"count_if(pattern = 'scope_end') {so_far} AS scope",

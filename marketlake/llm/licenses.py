@@ -81,7 +81,10 @@ TEMPLATES = (
 
 
 def scan_licenses(
-    docs: DataFrame, keys: Sequence[str] = ("doc_id",), templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    templates: Sequence[Template] = TEMPLATES,
+    threshold: float = 0.8,
 ) -> DataFrame:
     """One row per row of ``docs`` (text): its ``keys`` and what it says about its license.
 
@@ -156,7 +159,9 @@ def _prefix_index(spark: SparkSession, templates: Sequence[Template], order: lis
 
 def _containment_join(blocks: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
     """Each block with each template that it contains, met at their rarest common token."""
-    ranks = f"sort_array(transform(tokens, token -> int({len(order)} - array_position({array_of(order[::-1])}, token))))"
+    # The search starts at the most frequent tokens, where it usually ends.
+    rank = f"int({len(order)} - array_position({array_of(order[::-1])}, token))"
+    ranks = f"sort_array(transform(tokens, token -> {rank}))"
     probes = blocks.selectExpr("row_no", "start", f"{once(ranks)} AS ranks").selectExpr(
         "*", "posexplode(ranks) AS (place, rank)"
     )

@@ -63,7 +63,8 @@ def _parsed(batch: pa.Array) -> list[list[Line]]:
 
 def _content(batch: pa.Array) -> dict:
     numbered = (enumerate(lines) for lines in _parsed(batch))
-    return {"lines": [[(n, line.text, line.is_prose) for n, line in page if not line.is_furniture] for page in numbered]}
+    kept = [[(n, line.text, line.is_prose) for n, line in page if not line.is_furniture] for page in numbered]
+    return {"lines": kept}
 
 
 def _outline(batch: pa.Array) -> dict:
@@ -83,7 +84,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
         f"regexp_extract(url, {literal(URL)}, 2) AS path",
     ).where("host <> ''")
     outlined = with_computed(located, _outline, "hashes ARRAY<BIGINT>, weights ARRAY<INT>", "html")
-    outlined = outlined.where("size(hashes) > 0").selectExpr("host", "page_key", "struct(path, hashes, weights) AS page")
+    page = "struct(path, hashes, weights) AS page"
+    outlined = outlined.where("size(hashes) > 0").selectExpr("host", "page_key", page)
     return materialize(outlined.dropDuplicates(["page_key"]), "outlines")
 
 
@@ -94,8 +96,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     nearest page of the ranges beside it, so the cuts leave no trace in the result.
     """
     order = "host, page.path, page_key"
-    ranged = outlines.repartitionByRange("host", "page.path", "page_key").selectExpr("spark_partition_id() AS part", "*")
-    ranged = materialize(ranged, "ranged-outlines")
+    ranged = outlines.repartitionByRange("host", "page.path", "page_key")
+    ranged = materialize(ranged.selectExpr("spark_partition_id() AS part", "*"), "ranged-outlines")
     row = "struct(host, page_key, page)"
     ends = aggregate(ranged, ["part"], low=f"min_by({row}, struct({order}))", high=f"max_by({row}, struct({order}))")
     borrowed = ends.selectExpr("stack(2, part - 1, low, part + 1, high) AS (part, lent)").select("part", "lent.*")

@@ -22,7 +22,9 @@ CONTEXT = 40
 DIGITS = "regexp_replace(value, '[^0-9]+', '')"
 # Luhn's check doubles every second digit from the right, and adds the two digits of a result above 9.
 LUHN = f"""aggregate(
-    transform(split(reverse({DIGITS}), ''), (digit, n) -> int(IF(n % 2 = 0, digit, translate(digit, '123456789', '246813579')))),
+    transform(
+        split(reverse({DIGITS}), ''),
+        (digit, n) -> int(IF(n % 2 = 0, digit, translate(digit, '123456789', '246813579')))),
     0, (sum, digit) -> sum + digit) % 10 = 0"""
 # An IBAN with its first four characters moved to the end, and letters read as 10 to 35, leaves 1 modulo 97.
 MOD_97 = """aggregate(
@@ -60,6 +62,8 @@ SPELLED_EMAIL = (
     rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+(?:{AT}[\w-]++(?:(?:{DOT}|\.)[\w-]++){{1,4}}"
     rf"|\x20at\x20[\w-]++(?:(?:{DOT})[\w-]++){{1,4}})"
 )
+LOCAL_PHONE = r"(?<![\w+])(?:\([0-9]{2,5}\)|\+?[0-9]{1,5})(?:[\x20./-]?[0-9]{2,8}+){1,5}"
+
 GENERATORS = {
     "spelled_email": Generator("email", Pattern(SPELLED_EMAIL, r"(?i)[\[({]at|dot"), "e?-?mail|write|contact|reach"),
     "ipv6": Generator(
@@ -76,7 +80,7 @@ GENERATORS = {
     ),
     "local_phone": Generator(
         "phone",
-        Pattern(r"(?<![\w+])(?:\([0-9]{2,5}\)|\+?[0-9]{1,5})(?:[\x20./-]?[0-9]{2,8}+){1,5}", "[0-9]", _has_digits(7, 15)),
+        Pattern(LOCAL_PHONE, "[0-9]", _has_digits(7, 15)),
         "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono",
         r"value RLIKE '^[(+0]|^[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$'",
     ),
@@ -107,8 +111,10 @@ GENERATORS = {
 KINDS = tuple(dict.fromkeys([*BASE, *(generator.kind for generator in GENERATORS.values())]))
 
 # Words that announce a number of some other sort, and units that follow one.
-OTHER_CUES = """order|invoice|ref|reference|serial|sku|isbn|version|build|ticket|tracking|part|item|batch|model|total|
-    published|updated|released|due|mac|ratio|timestamp""".replace("\n    ", "")
+OTHER_CUES = (
+    "order|invoice|ref|reference|serial|sku|isbn|version|build|ticket|tracking|part|item|batch|model|total"
+    "|published|updated|released|due|mac|ratio|timestamp"
+)
 UNITS = "%|€|usd|eur|km|kg|ms|bytes|units|people|views"
 
 

@@ -52,22 +52,30 @@ def _such_that(maker: Maker, test: Callable[[str], bool], outcome: bool = True)
     return make
 
 
-CARDS = _shaped("N###############", "N### #### #### ####", "N###-####-####-####", "N###.####.####.####", "3### ###### #####")
-IBANS = _shaped("DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "ES######################", "BE## #### #### ####")
+CARDS = _shaped(*(gap.join(["N###", "####", "####", "####"]) for gap in ("", " ", "-", ".")), "3### ###### #####")
+IBANS = _shaped("DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "ES" + "#" * 22, "BE## #### #### ####")
 DATES = _shaped("1#.0N.19##", "0N/1#/19##", "N/N/200#", "19##-0N-1#", "200#-0N-2N")
-PHONES = _shaped("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N## #######", "0N ## ## ## ##", "0N# #### ####", "+N# ######")
+EMAILS = _shaped("* [at] * [dot] com", "*.*(at)*.org", "* at * dot net", "*## {at} *.*.de")
+ADDRESSES = _shaped("2001:~:~:~:~:~:~:~", "2a0#:~::~", "fe80::~:~", "2001:~:~::#")
+STREETS = _shaped("N# & Street", "N## & Avenue", "N & & Road", "N### & Lane", "N# & St")
+TAX_IDS = _shaped("N#NN####N", "N#N N# ###N", "N#N-N#-###N")
+PHONES = _shaped(
+    "(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N## #######", "0N ## ## ## ##", "0N# #### ####", "+N# ######"
+)
 PLAIN_PHONES = _shaped("N#########", "N##-####", "N## ### ###", "0N#########")
-NUMBERS = _shaped(*("#" * size for size in range(7, 15)), "N### ####", "19##-20##", "N## ### ###", "N#.###.###", "N##.##.###.##")
+NUMBERS = _shaped(
+    *("#" * size for size in range(7, 15)), "N### ####", "19##-20##", "N## ### ###", "N#.###.###", "N##.##.###.##"
+)
 
 PHONE_LEADS = ("call", "Call me on", "phone:", "Tel.", "my mobile is", "fax", "Telefon:", "téléphone :", "teléfono")
-OTHER_LEADS = ("order", "Order no.", "invoice #", "ref.", "serial number", "SKU", "tracking code", "ticket", "batch", "total")
+OTHER_LEADS = "order|Order no.|invoice #|ref.|serial number|SKU|tracking code|ticket|batch|total".split("|")
 BARE = ("",)
 
 # Each case is a kind, or None for a look-alike; a maker of values; and the words that may precede them.
 CASES: Sequence[tuple[str | None, Maker, Sequence[str]]] = (
-    ("email", _shaped("* [at] * [dot] com", "*.*(at)*.org", "* at * dot net", "*## {at} *.*.de"), ("write to", "e-mail:", "")),
+    ("email", EMAILS, ("write to", "e-mail:", "")),
     (None, _shaped("look at the dot *", "* at a dot *", "* at one dot *"), BARE),
-    ("ip", _shaped("2001:~:~:~:~:~:~:~", "2a0#:~::~", "fe80::~:~", "2001:~:~::#"), ("client", "IP address", "from", "")),
+    ("ip", ADDRESSES, ("client", "IP address", "from", "")),
     (None, _shaped("1#:N#:N#", "0#:1#:2#", "#:#:#", "a#:#b:##:c#:#d:##"), ("at", "ratio", "MAC", "from", "")),
     ("card", _such_that(CARDS, _passes_luhn), ("card", "Visa", "paid with", "")),
     ("card", CARDS, ("card number:", "credit card", "my Mastercard is", "Kreditkarte", "carte", "tarjeta")),
@@ -81,13 +89,13 @@ CASES: Sequence[tuple[str | None, Maker, Sequence[str]]] = (
     (None, NUMBERS, BARE),
     (None, _shaped("N ### ### people", "N###### bytes", "N#.###.### EUR", "$N######", "ISBN 978-#-###-#####-#"), BARE),
     ("national_id", _shaped("N#N-N#-###N"), ("SSN", "")),
-    ("national_id", _shaped("N#NN####N", "N#N N# ###N", "N#N-N#-###N"), ("SSN:", "social security number", "taxpayer id")),
+    ("national_id", TAX_IDS, ("SSN:", "social security number", "taxpayer id")),
     (None, _shaped("N##-##-####"), OTHER_LEADS),
     ("iban", _such_that(IBANS, _passes_mod_97), ("IBAN", "transfer to", "Konto:", "", "")),
     (None, _such_that(IBANS, _passes_mod_97, False), (*OTHER_LEADS, "", "")),
     ("birth_date", DATES, ("born", "born on", "Date of birth:", "DOB", "geboren am", "date de naissance")),
     (None, DATES, ("published", "updated on", "due", "on", "since", "", "")),
-    ("address", _shaped("N# & Street", "N## & Avenue", "N & & Road", "N### & Lane", "N# & St"), ("lives at", "ship to", "")),
+    ("address", STREETS, ("lives at", "ship to", "")),
     (None, _shaped("19## & &", "N# & & &", "N & &"), ("in", "the", "")),
 )
 
@@ -97,7 +105,8 @@ def example_sentences(count: int, seed: int) -> list[dict]:
     rng, examples = Random(seed), []
     for number in range(count):
         kind, maker, leads = CASES[number % len(CASES)]
-        before = "".join(f"{word} " for word in [*(_word(rng) for _ in range(rng.randrange(8))), rng.choice(leads)] if word)
+        filler = [_word(rng) for _ in range(rng.randrange(8))]
+        before = "".join(f"{word} " for word in [*filler, rng.choice(leads)] if word)
         after = rng.choice(["", "", ".", ",", "!", ")"]) + "".join(f" {_word(rng)}" for _ in range(rng.randrange(6)))
         value = maker(rng)
         spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []

@@ -35,7 +35,7 @@ def corpus_dir(sample_dir, tmp_path_factory) -> str:
     for name in ("pages", "benchmark", "labels"):
         pq.write_table(pq.read_table(sample_dir / f"{name}.parquet"), folder / f"{name}.parquet")
     docs = pq.read_table(sample_dir / "documents.parquet")
-    odd = [{"doc_id": 10_000 + number, "text": text, "n_chars": len(text or "")} for number, text in enumerate(ODD_TEXTS)]
+    odd = [{"doc_id": n, "text": text, "n_chars": len(text or "")} for n, text in enumerate(ODD_TEXTS, 10_000)]
     more = pa.Table.from_pylist([*odd, *docs.slice(0, 1).to_pylist(), {}], docs.schema)
     pq.write_table(pa.concat_tables([docs, more]), folder / "documents.parquet")
     return str(folder)

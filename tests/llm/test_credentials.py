@@ -32,15 +32,17 @@ def test_the_job_reports_the_base_spans(spark, corpus_dir, corpus):
     for doc in corpus("documents"):
         spans = plain_base(doc["text"])
         spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        expected[doc["doc_id"], *(sum(span[0] == kind for span in spans) for kind in BASE), sha256(spelled), spelled] += 1
+        counts = (sum(span[0] == kind for span in spans) for kind in BASE)
+        expected[doc["doc_id"], *counts, sha256(spelled), spelled] += 1
     result = queries.secret_spans(spark, corpus_dir)
     assert bag(result, *result.columns) == expected
 
 
 def test_base_spans_equal_plain_matching_on_random_fragments(frame):
     rng = random.Random(1)
-    parts = ["token", "PassWd", "apikey", "ſecret", ":", "=", " ", '"', "abcdef012345", ACCESS, "AKIA", "😀", "\n\n", "x"]
-    texts = ["".join(rng.choices(parts, k=40)) for _ in range(1500)] + ["token: token: abcdefg", "token=abcdef 😀" * 5000]
+    parts = ["token", "PassWd", "apikey", "ſecret", "abcdef012345", ACCESS, "AKIA", "\n\n", *':= "😀x']
+    texts = ["".join(rng.choices(parts, k=40)) for _ in range(1500)]
+    texts += ["token: token: abcdefg", "token=abcdef 😀" * 5000]
     for row in find_secrets(frame(enumerate(texts))).collect():
         assert [span[:3] for span in row.spans if span.kind in BASE] == plain_base(row.text)
 
@@ -57,7 +59,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(frame):
         f"{KEY}{' ' * 300}user=ann": [("random_key", KEY, True), ("identifier", "user=ann", True)],
         f"{KEY}{' ' * 301}user=ann": [],
         f"see https://api.example/v1?page={KEY}": [],
-        "pwd=x!9 for mysql://db.example/shop": [("password", "pwd=x!9", True), ("endpoint", "mysql://db.example/shop", True)],
+        "pwd=x!9 for mysql://db.example": [("password", "pwd=x!9", True), ("endpoint", "mysql://db.example", True)],
         "login: ann password: hunter22": [("identifier", "login: ann", True), ("assign", "password: hunter22", True)],
         "http://ann:s3cr3t@site.example": [("url_password", "ann:s3cr3t", False)],
         None: [],
@@ -71,7 +73,8 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(frame):
 
 def test_overlapping_spans_become_one_placeholder(frame):
     long = "é😀 " * 2000
-    cases = {f'{long}token = "{"a1" * 15}" {long}{ACCESS}': f'{long}[REDACTED]" {long}[REDACTED]', "plain": "plain", None: None}
+    cases = {f'{long}token = "{"a1" * 15}" {long}{ACCESS}': f'{long}[REDACTED]" {long}[REDACTED]'}
+    cases |= {"plain": "plain", None: None}
     docs = frame([(text, "x", "y") for text in cases], "text STRING, spans STRING, text_key STRING")
     assert bag(redact_secrets(docs), *docs.columns) == Counter((text, "x", "y") for text in cases.values())
 

@@ -52,8 +52,9 @@ def test_the_automaton_agrees_with_plain_search_on_repetitive_words():
 
 
 def test_odd_items_give_one_result_in_any_number_of_shards(frame):
-    items = frame([(2, "One two three four five"), (10, "FOUR, five; six!"), (None, "é"), (3, None), (4, "?")] * 2, ITEMS)
-    docs = frame([(1, "😀 é É: two three four five six seven", 0), (2, None, 0)], "doc_id BIGINT, text STRING, n_hit INT")
+    items = [(2, "One two three four five"), (10, "FOUR, five; six!"), (None, "é"), (3, None), (4, "?")]
+    items = frame(items * 2, ITEMS)
+    docs = frame([(1, "😀 é É: two three four five six seven"), (2, None)]).selectExpr("*", "'own' AS n_hit")
     for shard_bytes in (1000, 16):
         first, second = find_contamination(docs, items, 4, shard_bytes).orderBy("doc_id").collect()
         assert first[2:] == (9, 6, 4, ["10", "2"], [(1, 2), (3, 8)], [(2, 3), (7, 30)])
@@ -67,7 +68,8 @@ def test_spans_are_cut_until_the_text_is_clean(frame):
     items = frame([(1, " ".join(outer)), (2, " ".join(inner))], ITEMS)
     nested = " ".join([lead, *outer[:5], *inner, *outer[5:], "end"])
     clean = [(3, " ".join(outer[:9]), "c"), (4, None, "d"), (4, None, "d")]
-    docs = frame([(1, nested, "a"), (2, " ".join([*inner, "end"]), "b"), *clean], "doc_id BIGINT, text STRING, spans STRING")
+    rows = [(1, nested, "a"), (2, " ".join([*inner, "end"]), "b"), *clean]
+    docs = frame(rows, "doc_id BIGINT, text STRING, spans STRING")
     assert bag(decontaminate(docs, items), *docs.columns) == Counter([(1, f"{lead}  end", "a"), *clean])
 
 

@@ -31,7 +31,8 @@ def test_the_job_is_accurate_on_held_out_documents(spark, corpus_dir, corpus):
 
 
 def test_known_words_count_first_and_others_back_off_to_shorter_grams(frame, model):
-    cases = {"zub": "aa", "ZUBRÜ": "bb", "zubz": "bb", "kalami": "aa", "xxöxx": "bb", "xxkxx": "aa", "«kala»—milo": "aa"}
+    cases = dict.fromkeys(["zub", "kalami", "xxkxx", "«kala»—milo"], "aa")
+    cases |= dict.fromkeys(["ZUBRÜ", "zubz", "xxöxx"], "bb")
     cases |= {None: "und", "": "und", "12 € ́ 😀": "und", "kala " * 50_000 + "zubrü " * 60_000: "bb"}
     docs = frame([(text, "x") for text in cases], "text STRING, score STRING")
     assert dict(identify_languages(docs, model).select("text", "lang_pred").collect()) == cases

@@ -57,7 +57,7 @@ def test_the_job_reports_the_base_spans_and_leaves_plain_prose_alone(spark, corp
 
 def test_base_spans_equal_plain_matching_on_random_fragments(frame, detector):
     rng = random.Random(1)
-    parts = ["a@b.c", "_", "@", ".", "1.", "255", "0256", "00.7", "4111 1111 1111 1111", "+49 (0)", "12345", " ", "-", "😀"]
+    parts = ["a@b.c", "1.", "255", "0256", "00.7", "4111 1111 1111 1111", "+49 (0)", "12345", *"_@. -😀"]
     texts = ["".join(rng.choices(parts, k=30)) for _ in range(1500)] + ["1.2.3.4 é " * 5000]
     for row in find_personal_data(frame(enumerate(texts)), detector).collect():
         assert [span[:3] for span in row.spans if span.is_base] == plain_base(row.text)

@@ -1,8 +1,9 @@
 """The append-only raw store: one table per source and entity, and a registry of landed ids."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from marketlake.landing.envelopes import is_name, opens_object
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
-from marketlake.session import materialize
+from marketlake.session import concurrently, materialize
 from marketlake.sources.dataset import SCHEMAS
 from marketlake.storage import Table
+from marketlake.storage.tables import Publish
 
 ENVELOPE = (
     "id",
@@ -58,12 +60,14 @@ class Landing:
         inserted: those that are new, with all the columns they were offered with.
         registered: the offered ids that the registry already had.
         arrival: the columns that identify an offered record and say which came first.
+        started_at: the instant that the new rows and keys are stamped from.
     """
 
     records: DataFrame
     inserted: DataFrame
     registered: DataFrame
     arrival: Sequence[str]
+    started_at: datetime = field(default_factory=partial(datetime.now, timezone.utc))
 
     def outcomes(self) -> DataFrame:
         """Every offered record with its ``status``: inserted or skipped."""
@@ -128,32 +132,21 @@ class RawStore:
         inserted = earliest_by(records, ["id"], arrival).join(repeats, repeats.columns, "anti")
         return Landing(records, materialize(inserted, "new-records"), found.selectExpr("id"), arrival)
 
-    def land(self, records: DataFrame, arrival: Sequence[str]) -> Landing:
-        """Store the new ones among identified, validated records and register their ids."""
+    def land(self, records: DataFrame, arrival: Sequence[str], *logs: Callable[[Landing], Publish]) -> Landing:
+        """Store the new ones among identified, validated records and register their ids.
+
+        Rows, keys and the drafts of ``logs`` are written side by side, then published in that order.
+        """
         self.recover()
         landing = self.plan(records, arrival)
-        self.write_rows(landing)
-        self._register(self.record_table.last_write(), landing.registered, PERIOD)
+        drafts = (partial(draft, landing) for draft in (self._draft_rows, self._draft_new_keys, *logs))
+        for publish in concurrently(records.sparkSession, drafts):
+            publish()
         return landing
 
     def write_rows(self, landing: Landing) -> None:
-        """The first half of ``land``: publish all new rows at once.
-
-        ``loaded_at`` advances by a microsecond per row in order of arrival. When two versions of a
-        fact were extracted at the same instant, staging thus prefers the one that arrived later.
-        Range partitioning keeps such versions together, and spreads a large table over many tasks
-        without giving every task a file in every partition.
-        """
-        same_fact = ["source", "entity", "extracted_at", "coalesce(source_record_id, id)"]
-        now = f"unix_micros({literal(datetime.now(timezone.utc))})"
-        row_in_task = f"(monotonically_increasing_id() & {2**33 - 1})"
-        rows = (
-            _guarded(landing.inserted, opens_object("payload"))
-            .repartitionByRange(*map(F.expr, same_fact))
-            .sortWithinPartitions(*map(F.expr, [*PARTITIONS, *landing.arrival]))
-            .selectExpr("*", f"timestamp_micros({now} + {row_in_task}) AS loaded_at")
-        )
-        self.record_table.append(rows.selectExpr(*ENVELOPE, "extracted_date"))
+        """The first half of ``land``: publish all new rows at once."""
+        self._draft_rows(landing)()
 
     def recover(self) -> None:
         """Register the ids of rows whose landing stopped before it got that far.
@@ -165,7 +158,8 @@ class RawStore:
             firsts = earliest_by(self.record_table.read(after=registered_through), ["id"], ["loaded_at"])
             is_foreign = self.record_table.notes.get("adopted_in", 0) > registered_through
             known = self._look_up(firsts, everywhere=is_foreign).selectExpr("id")
-            self._register(firsts, known, literal(ANY_PERIOD) if is_foreign else PERIOD)
+            keys = _keys_of(firsts, known, "loaded_at", literal(ANY_PERIOD) if is_foreign else PERIOD)
+            self.key_table.append(keys, records_version=self.record_table.version)
 
     def adopt(self, envelopes: DataFrame) -> None:
         """Take over rows that were landed elsewhere, unchanged and with their repeats.
@@ -175,11 +169,28 @@ class RawStore:
         rows = _guarded(envelopes.selectExpr(*ENVELOPE), is_object(parse_strict("payload")))
         self.record_table.append(rows.hint("rebalance", *PARTITIONS), adopted_in=self.record_table.version + 1)
 
-    def _register(self, rows: DataFrame, known: DataFrame, period: str) -> None:
-        keys = rows.join(known.selectExpr("id", "TRUE AS is_known"), "id", "left").selectExpr(
-            "id", "IF(is_known, NULL, loaded_at) AS first_seen_at", "source", "entity", f"{period} AS period"
+    def _draft_rows(self, landing: Landing) -> Publish:
+        """Write the new rows.
+
+        ``loaded_at`` advances by a microsecond per row in order of arrival. When two versions of a
+        fact were extracted at the same instant, staging thus prefers the one that arrived later.
+        Range partitioning keeps such versions together, and spreads a large table over many tasks
+        without giving every task a file in every partition.
+        """
+        same_fact = ["source", "entity", "extracted_at", "coalesce(source_record_id, id)"]
+        now = f"unix_micros({literal(landing.started_at)})"
+        row_in_task = f"(monotonically_increasing_id() & {2**33 - 1})"
+        rows = (
+            _guarded(landing.inserted, opens_object("payload"))
+            .repartitionByRange(*map(F.expr, same_fact))
+            .sortWithinPartitions(*map(F.expr, [*PARTITIONS, *landing.arrival]))
+            .selectExpr("*", f"timestamp_micros({now} + {row_in_task}) AS loaded_at")
         )
-        self.key_table.append(keys.hint("rebalance", *KEY_PARTITIONS), records_version=self.record_table.version)
+        return self.record_table.draft(rows.selectExpr(*ENVELOPE, "extracted_date"))
+
+    def _draft_new_keys(self, landing: Landing) -> Publish:
+        keys = _keys_of(landing.inserted, landing.registered, literal(landing.started_at), PERIOD)
+        return self.key_table.draft(keys, records_version=self.record_table.version + 1)
 
     def _look_up(self, records: DataFrame, everywhere: bool = False) -> DataFrame:
         """The offered ids that are registered, each with the tables that it is ``stored_in``."""
@@ -225,6 +236,13 @@ def in_table(source: str, entity: str) -> str:
     return f"(source = {literal(source)} AND entity = {literal(entity)})"
 
 
+def _keys_of(rows: DataFrame, known: DataFrame, seen_at: str, period: str) -> DataFrame:
+    keys = rows.join(known.selectExpr("id", "TRUE AS is_known"), "id", "left").selectExpr(
+        "id", f"IF(is_known, NULL, {seen_at}) AS first_seen_at", "source", "entity", f"{period} AS period"
+    )
+    return keys.hint("rebalance", *KEY_PARTITIONS)
+
+
 def _key_folders(periods: Mapping[tuple[str, str], Sequence[str]]) -> list[str]:
     chosen = ("*" if "*" in names else f"{{{','.join(names)}}}" for names in periods.values())
     return [f"{folder}/period={names}" for folder, names in zip(table_folders(list(periods)), chosen, strict=True)]

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +15,13 @@ from marketlake.landing.store import Landing
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.plans.lake import Lake
-from marketlake.session import materialize
+from marketlake.session import concurrently, materialize
 from marketlake.sources import files
 from marketlake.sources.changes import read_changes
 from marketlake.sources.exchange import exchange_feeds
 from marketlake.sources.feeds import Feed
 from marketlake.sources.providers import WEB_FEEDS, choose_feeds
+from marketlake.storage.tables import Publish
 
 ENTITY_RUN = ("run_id", "source", "entity")
 
@@ -107,11 +109,9 @@ def import_files(
         "IF(verdict = 'ok', NULL, verdict) AS fault",
         "headers",
     )
-    return job.land(
-        lake.report("files", verdicts.distinct()),
-        job.stage(records.selectExpr("*", "file_id AS run_id")),
-        arrival=("file_id", "row_number"),
-    )
+    logging = partial(lake.report, "files", verdicts.distinct())
+    staging = partial(job.stage, records.selectExpr("*", "file_id AS run_id"))
+    return job.land(*concurrently(lake.spark, [logging, staging]), arrival=("file_id", "row_number"))
 
 
 def import_changes(lake: Lake, changes: DataFrame, since: str | datetime | None = None) -> Ingestion:
@@ -140,8 +140,9 @@ def land_records(lake: Lake, records: DataFrame, batch_id: str | None = None) ->
     Rejected records are logged with their reasons under ``rejected_records``.
     """
     admission = writer.admit(records, lake.registry, batch_id)
-    lake.report("rejected_records", admission.rejected)
-    return admission.outcomes(lake.raw.land(admission.accepted, writer.ARRIVAL))
+    log = lake.log("rejected_records")
+    landing = lake.raw.land(admission.accepted, writer.ARRIVAL, lambda _: log.draft(admission.rejected))
+    return admission.outcomes(landing)
 
 
 def preview_records(lake: Lake, records: DataFrame) -> DataFrame:
@@ -167,13 +168,13 @@ class _Job:
         self, inspected: DataFrame, staged: DataFrame, arrival: Sequence[str], runs: Sequence[DataFrame] = ()
     ) -> Ingestion:
         """Land staged records and log the counts of each entity run; also of ``runs`` that read nothing."""
-        landing = self.lake.raw.land(staged, arrival)
-        stored = self.lake.raw.record_table.last_write()
+        attempts = union_all([inspected, *runs]).selectExpr(*ENTITY_RUN, self._batch_id, "fault IS NOT NULL AS failed")
         copies = ["inline(sightings)"] if "sightings" in staged.columns else ["run_id", "1L AS copies"]
-        entity_runs = count_entity_runs(
-            union_all([inspected, *runs]).selectExpr(*ENTITY_RUN, self._batch_id, "fault IS NOT NULL AS failed"),
-            staged.selectExpr("source", "entity", "is_valid", *copies).selectExpr("*", self._batch_id),
-            stored,
-            self.started_at,
-        )
-        return Ingestion(inspected, landing, stored, self.lake.report("entity_runs", entity_runs))
+        offered = staged.selectExpr("source", "entity", "is_valid", *copies).selectExpr("*", self._batch_id)
+        log = self.lake.log("entity_runs")
+
+        def counts(landing: Landing) -> Publish:
+            return log.draft(count_entity_runs(attempts, offered, landing.inserted, self.started_at))
+
+        landing = self.lake.raw.land(staged, arrival, counts)
+        return Ingestion(inspected, landing, self.lake.raw.record_table.last_write(), log.last_write())

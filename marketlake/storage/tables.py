@@ -13,7 +13,8 @@ and no file is ever changed or deleted. ``Table.unused_folders`` lists what may
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ WRITES_PER_COMPACTION = 32
 # A rewritten row keeps, in this column, the version that first added it.
 ADDED_IN = "_added_in"
 
+Publish = Callable[[], None]
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows, such as a declaration or a capped result, as a DataFrame of known size."""
@@ -120,7 +123,11 @@ class Table:
         self._publish(rows, [self._write(rows, self.version + 1)], notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows`` to the table.
+        """Add ``rows`` to the table."""
+        self.draft(rows, **notes)()
+
+    def draft(self, rows: DataFrame, **notes) -> Publish:
+        """Write ``rows`` and return the function that adds them to the table.
 
         Earlier writes are merged as the digits of a counter carry, so the number of folders, and
         of times that a row is rewritten, grows only with the logarithm of the number of writes.
@@ -130,7 +137,7 @@ class Table:
             span *= WRITES_PER_COMPACTION
         if span > 1:
             writes = self._rewritten(self.versioned(after=self.version - span), self.version - span)
-        self._publish(rows, [*writes, self._write(rows, self.version + 1)], notes)
+        return partial(self._publish, rows, [*writes, self._write(rows, self.version + 1)], notes)
 
     def rewrite(self, rows: DataFrame, **notes) -> None:
         """Make versioned rows the table's whole content, in few files. None counts as newly added."""

@@ -97,7 +97,7 @@ def test_a_crash_between_rows_and_keys_is_repaired_by_the_next_landing(spark, la
         raise ConnectionError("the job was killed")
 
     batch = records(spark, {}, {"source_record_id": "bwk"})
-    monkeypatch.setattr(lake.raw.key_table, "append", crash)
+    monkeypatch.setattr(lake.raw.key_table, "draft", lambda *args, **notes: crash)
     with pytest.raises(ConnectionError):
         land_records(lake, batch)
 

@@ -174,11 +174,7 @@ def _twin_outcomes(ordered: DataFrame, threshold: Fraction, block_sets: int) ->
         tokens="first(tokens)",
         leaders="first(leaders)",
     )
-    answers = (
-        _tiles(twins, block_sets)
-        .groupBy("leader", "low_block", "high_block")
-        .applyInArrow(answer, f"head {NODE}, root {NODE}, links BIGINT")
-    )
+    answers = _tiles(twins, block_sets).groupBy("tile").applyInArrow(answer, f"head {NODE}, root {NODE}, links BIGINT")
     answers = materialize(answers, "tile-answers")
     components = connected_components(answers.selectExpr("head AS a", "root AS b"))
     twins_link = f"size(tokens) * {threshold.denominator} >= (2 * size - size(tokens)) * {threshold.numerator}"
@@ -192,24 +188,18 @@ def _twin_outcomes(ordered: DataFrame, threshold: Fraction, block_sets: int) ->
 
 
 def _tiles(twins: DataFrame, block_sets: int) -> DataFrame:
-    """Each set once for every tile that it takes part in. A tile is two blocks of one leader's sets."""
+    """Each set once for every tile that it takes part in. A tile is two blocks of one leader's sets.
+
+    The tile is one column, since Spark would leave a grouping that includes the leader where it is.
+    """
     members = twins.selectExpr("*", "explode(array_distinct(leaders)) AS leader")
     load = f"sum(greatest(size, {USUAL_SHINGLES})) / {block_sets * USUAL_SHINGLES}"
     bundles = aggregate(members, ["leader"], members="count(*)", blocks=f"least(ceil({load}), count(*))")
     return (
         members.join(bundles.where("members > 1").hint("rebalance"), "leader")
         .selectExpr("*", "pmod(xxhash64(twin_key), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(
-            "leader",
-            "least(block, other) AS low_block",
-            "greatest(block, other) AS high_block",
-            "block",
-            "head",
-            "weight",
-            "size",
-            "tokens",
-            "leaders",
-        )
+        .selectExpr("*", "concat_ws('/', leader, least(block, other), greatest(block, other)) AS tile")
+        .select("tile", "leader", "block", "other", "head", "weight", "size", "tokens", "leaders")
     )
 
 
@@ -220,7 +210,7 @@ def _answer_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     sets = Sets(rows["size"].to_numpy(), np.unique(tokens, return_inverse=True)[1], bounds)
     leaders, prefix_bounds = flattened(rows["leaders"])
     owned = np.split(leaders == rows["leader"][0].as_py(), prefix_bounds[1:-1])
-    sides = None if rows["low_block"][0] == rows["high_block"][0] else rows["block"].to_numpy()
+    sides = None if rows["block"][0] == rows["other"][0] else rows["block"].to_numpy()
 
     by_head = np.lexsort([field.to_numpy() for field in reversed(rows["head"].flatten())])
     roots, weights = np.argsort(by_head), rows["weight"].to_numpy()

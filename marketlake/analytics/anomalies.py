@@ -50,7 +50,7 @@ def quote_signals(tickers: DataFrame) -> DataFrame:
     quotes = materialize(quotes, "quotes")
     is_placed = "level IS NOT NULL AND observed_at IS NOT NULL"
     answer = "struct(bid, ask, last_price, base_volume)"
-    placed = in_sequence(quotes.where(is_placed), MARKET, "observed_at", "struct(level, observed_at)", answer, 300)
+    placed = in_sequence(quotes.where(is_placed), MARKET, "observed_at", "struct(level, observed_at)", answer)
     middle = "slice(sort_array(neighbours), int((size(neighbours) + 1) / 2), 2 - size(neighbours) % 2)"
     hours = "abs(unix_seconds(observed_at) - unix_seconds(other.observed_at)) / 3600"
     moves = f"transform({middle}, other -> (level - other.level) / sqrt(greatest({hours}, 1)))"

@@ -1,8 +1,8 @@
 """Comparing each row with its predecessor, for series too long for one task.
 
 A window by key alone would sort a key's whole history in one task. These operators first work
-inside slices of time, and then stitch the slices together from one summary row each. What one task
-sees of a key is thus bounded by one slice, or by the calendar.
+inside slices of the ordered rows, and then stitch the slices together from one summary row each.
+Slices hold equally many rows, so a burst within one second is spread as well as a long history.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,6 @@ from marketlake.functions.sql import identifier, listed
 from marketlake.functions.times import period_number
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import attach_summary, join_nulls_equal
-from marketlake.operators.periods import DAY, HOUR
 from marketlake.session import materialize
 
 
@@ -37,15 +36,13 @@ def gaps(rows: DataFrame, keys: Sequence[str], time: str, step_seconds: int) ->
     )
 
 
-def summarize_changes(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, slice_seconds: int = HOUR
-) -> DataFrame:
+def summarize_changes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Per key, how often and how far a value changed from row to row.
 
     ``order`` starts with an instant, and ``last_changed_at`` is that of the last change.
     """
     slice_keys = [*keys, "_slice"]
-    compared = _sliced(rows, order[0], slice_seconds).selectExpr(
+    compared = _sliced(rows, keys, order).selectExpr(
         "*", f"{value} <> lag({value}) {_over(slice_keys, order)} AS _changed"
     )
     slices = aggregate(
@@ -73,13 +70,7 @@ def summarize_changes(
     )
 
 
-def validity_periods(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    attributes: Sequence[str],
-    slice_seconds: int = DAY,
-) -> DataFrame:
+def validity_periods(rows: DataFrame, keys: Sequence[str], time: str, attributes: Sequence[str]) -> DataFrame:
     """One row per unbroken run of equal attributes: a slowly changing dimension of type 2.
 
     ``rows`` has one row per key and instant. Runs are numbered by ``version`` from 1, and each is
@@ -89,7 +80,7 @@ def validity_periods(
     in_slice, by_slice = _over(slice_keys, ["valid_from"]), _over(keys, ["_slice"])
     states = rows.selectExpr(*keys, f"{time} AS valid_from", f"struct({listed(attributes)}) AS _state")
     starts = (
-        _sliced(states, "valid_from", slice_seconds)
+        _sliced(states, keys, ["valid_from"])
         .selectExpr("*", f"_state <=> lag(_state) {in_slice} AS _repeats")
         .where("NOT _repeats")
         .selectExpr("*", f"row_number() {in_slice} AS _place", f"lead(valid_from) {in_slice} AS _end")
@@ -130,13 +121,10 @@ def validity_periods(
     )
 
 
-def in_sequence(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, state: str, slice_seconds: int = HOUR
-) -> DataFrame:
+def in_sequence(rows: DataFrame, keys: Sequence[str], time: str, value: str, state: str) -> DataFrame:
     """Add ``neighbours``, the values of up to two rows on each side, and ``place_in_run`` of equal states.
 
-    ``rows`` has one row per key and instant, and neither time nor value is null. The results do not
-    depend on the slices, however many rows fall into each.
+    ``rows`` has one row per key and instant, and neither time nor value is null.
     """
     slice_keys = [*keys, "_slice"]
     in_slice, by_slice = _over(slice_keys, [time]), _over(keys, ["_slice"])
@@ -149,7 +137,7 @@ def in_sequence(
 
     behind, ahead = "2 PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND 2 FOLLOWING"
     local = (
-        _sliced(rows, time, slice_seconds)
+        _sliced(rows, keys, [time])
         .selectExpr(
             "*",
             f"{value} AS _value",
@@ -191,8 +179,10 @@ def in_sequence(
     )
 
 
-def _sliced(rows: DataFrame, time: str, seconds: int) -> DataFrame:
-    return rows.selectExpr("*", f"{period_number(time, seconds)} AS _slice")
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # Spark reads the rows twice, first for a sample by which it places the cuts.
+    ranged = materialize(rows, "series").repartitionByRange(*keys, *order)
+    return ranged.selectExpr("*", "spark_partition_id() AS _slice")
 
 
 def _over(keys: Sequence[str], order: Sequence[str]) -> str:

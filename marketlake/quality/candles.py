@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from marketlake.models.marts import COIN_DAY, COIN_SERIES, IS_FOUR_HOUR, four_hour_candles
-from marketlake.operators.history import HOUR, gaps, summarize_changes
+from marketlake.operators.history import gaps, summarize_changes
+from marketlake.operators.periods import HOUR
 
 
 def missing_candles(current: DataFrame) -> DataFrame:

@@ -36,6 +36,14 @@ def by_key(rows: list[tuple]) -> dict:
     return {key: [row[1:] for row in group] for key, group in groupby(rows, key=lambda row: row[0])}
 
 
+@pytest.fixture(params=[2, 50])
+def slices(request, settings):
+    """Have series cut into few long slices, or into many of a row or two."""
+    settings(
+        {"spark.sql.shuffle.partitions": str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
+
+
 def test_null_keys_group_together_and_null_sorts_last(spark):
     rows = local_frame(spark, [(None, 1), (None, None), ("a", 2), ("a", 3), ("a", 3)], "k STRING, n INT")
 
@@ -61,7 +69,7 @@ def test_gaps(spark):
     assert_same_rows(gaps(local_frame(spark, rows, EVENTS), ["k"], "t", 5), expected)
 
 
-def test_changes_are_counted_across_slices(spark):
+def test_changes_are_counted_across_slices(spark, slices):
     rows = [row for row in events(2) if row[2] is not None]
     expected = []
     for key, series in by_key(rows).items():
@@ -78,17 +86,17 @@ def test_changes_are_counted_across_slices(spark):
                 "last_changed_at": changed_at[-1],
             }
         )
-    assert_same_rows(summarize_changes(local_frame(spark, rows, EVENTS), ["k"], ["t"], "v", 10), expected)
+    assert_same_rows(summarize_changes(local_frame(spark, rows, EVENTS), ["k"], ["t"], "v"), expected)
 
 
-def test_validity_periods_are_stitched_across_slices(spark):
+def test_validity_periods_are_stitched_across_slices(spark, slices):
     rows, expected = events(3), []
     for key, series in by_key(rows).items():
         starts = [next(run) for _, run in groupby(series, key=lambda entry: entry[1])]
         for version, ((start, value), (end, _)) in enumerate(pairwise([*starts, (None, None)]), start=1):
             period = {"valid_from": start, "valid_to": end, "is_current": end is None}
             expected.append({"k": key, "version": version, "v": value} | period)
-    assert_same_rows(validity_periods(local_frame(spark, rows, EVENTS), ["k"], "t", ["v"], 10), expected)
+    assert_same_rows(validity_periods(local_frame(spark, rows, EVENTS), ["k"], "t", ["v"]), expected)
 
 
 def test_asof_join(spark):
@@ -181,9 +189,8 @@ def test_paths_are_shortest_then_least(spark):
     ]
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 5, 1_000])
-def test_neighbours_and_runs_do_not_depend_on_the_slices(spark, slice_seconds):
-    random = Random(slice_seconds)
+def test_neighbours_and_runs_do_not_depend_on_the_slices(spark, slices):
+    random = Random(9)
     seconds = sorted(random.sample(range(150), 80))
     states = random.choices("ab", [4, 1], k=80)
     rows = local_frame(spark, zip(seconds, states, strict=True), "n INT, state STRING")
@@ -194,7 +201,7 @@ def test_neighbours_and_runs_do_not_depend_on_the_slices(spark, slice_seconds):
         for place, state in enumerate(states)
         for so_far in ["".join(states[: place + 1])]
     ]
-    found = in_sequence(timed, ["k"], "t", "n", "state", slice_seconds).orderBy("n")
+    found = in_sequence(timed, ["k"], "t", "n", "state").orderBy("n")
     assert found.select("neighbours", "place_in_run").collect() == expected
 
 

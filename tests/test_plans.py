@@ -41,7 +41,7 @@ def test_staging_filters_at_the_scan_and_thins_hot_keys_before_its_one_shuffle(p
         (analytics.stock_prices_as_known, 1, 1),
         (analytics.ticker_book_asof, 2, 3),
         (quality.candle_gaps, 1, 3),
-        (quality.candle_revisions, 1, 3),
+        (quality.candle_revisions, 0, 3),
         (quality.reconcile_key_registry, 0, 1),
         (imports.check_import_files, 0, 0),
         (landing.validate_payloads, 0, 0),

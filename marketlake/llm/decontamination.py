@@ -1,10 +1,9 @@
 """Finding and removing the text of test items in training documents.
 
 The items become a suffix automaton that travels with the tasks, and every document streams through
-it once. Documents are never shuffled.
+it once. Documents are shuffled only if the items are too many for one automaton.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -17,9 +16,10 @@ from pyspark.sql import DataFrame
 from marketlake.errors import ConfigurationError
 from marketlake.llm.automaton import UNKNOWN, SuffixAutomaton
 from marketlake.llm.batches import with_computed
-from marketlake.llm.corpus import packed, unpacked
+from marketlake.llm.corpus import TEXT_KEY, attach, packed, unpacked
 from marketlake.llm.spans import replace_spans
 from marketlake.llm.words import ALPHANUMERIC, merged, split_words
+from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.session import materialize
 
@@ -50,13 +50,22 @@ def find_contamination(
     """
     if window < 1:
         raise ConfigurationError("a window needs at least one word")
-    earlier = ()
-    for shard in _shards(items, shard_bytes):
-        if earlier:
-            docs = materialize(docs, "partly-scanned")
-        docs = with_computed(docs, partial(_scan, *_automaton(shard, window)), FINDINGS, "text", *earlier)
-        earlier = ("struct(longest_match, item_ids, word_spans)",)
-    return docs
+
+    def scanned(rows: DataFrame, shard: DataFrame, *earlier: str) -> DataFrame:
+        return with_computed(rows, partial(_scan, *_automaton(shard.toArrow(), window)), FINDINGS, "text", *earlier)
+
+    *others, last = _shards(items, shard_bytes)
+    if not others:
+        return scanned(docs, last)
+    keyed = docs.selectExpr(f"{TEXT_KEY} AS text_key", "text")
+    found = aggregate(
+        union_all(materialize(scanned(keyed, shard).drop("text", "spans"), "shard-findings") for shard in others),
+        ["text_key"],
+        longest_match="max(longest_match)",
+        item_ids="flatten(collect_set(item_ids))",
+        word_spans="flatten(collect_set(word_spans))",
+    )
+    return scanned(attach(docs, TEXT_KEY, found), last, "struct(longest_match, item_ids, word_spans)")
 
 
 def decontaminate(
@@ -79,13 +88,12 @@ def decontaminate(
         docs = unpacked(to_cut, replace_spans("row.text", "spans", "''"))
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
+def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
     """The distinct items in parts of about ``shard_bytes``; at least one part."""
     items = items.selectExpr("string(item_id) AS item_id", "text").distinct()
     total = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0]
     count = ceil((total or 1) / shard_bytes)
-    for shard in range(count):
-        yield items.where(f"pmod(xxhash64(item_id, text), {count}) = {shard}").toArrow()
+    return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {shard}") for shard in range(count)]
 
 
 def _automaton(items: pa.Table, window: int) -> tuple[pa.Array, SuffixAutomaton]:

@@ -8,7 +8,6 @@ Jauhiainen, "HeLI, a Word-Based Backoff Method for Language Identification" (201
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketlake.errors import ConfigurationError
-from marketlake.llm.batches import map_chunks, owners, ranges, with_computed
+from marketlake.llm.batches import bounds_of, map_chunks, owners, ranges, with_computed
 from marketlake.llm.corpus import packed, unpacked
 from marketlake.llm.words import MULTIPLIER, byte_class, code_points, hash_each, split_words
 from marketlake.operators.grouping import aggregate
@@ -35,17 +34,26 @@ UNSEEN_DISCOUNT = 10
 
 @dataclass
 class Level:
-    """The sorted features of one level, with their log frequency in each language."""
+    """The sorted features of one level, each with an entry for every language that has it.
+
+    Feature ``i`` has the entries ``bounds[i]`` up to ``bounds[i + 1]``. An entry's gain is the log of
+    how much more frequent the feature is in that language than an unseen one.
+    """
 
     features: np.ndarray
-    scores: np.ndarray
+    bounds: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
 
-    def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the features are known, and the scores of those."""
+    def mean_gains(self, features: np.ndarray, word: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Per word and language, the mean gain of those of the word's features that any language knows."""
         rows = self.features.searchsorted(features)
         known = rows < len(self.features)
         known[known] = self.features[rows[known]] == features[known]
-        return known, self.scores[rows[known]]
+        rows, word = rows[known], word[known]
+        entries, origin = ranges(self.bounds[rows], self.bounds[rows + 1])
+        sums = np.bincount(word[origin] * shape[1] + self.languages[entries], self.gains[entries], shape[0] * shape[1])
+        return sums.reshape(shape) / np.maximum(np.bincount(word, minlength=shape[0]), 1)[:, None]
 
 
 @dataclass
@@ -72,28 +80,23 @@ class LanguageModel:
         }
 
     def _word_scores(self, words: pa.Array) -> np.ndarray:
-        scores = np.zeros((len(words), len(self.languages)), np.float32)
-        known, scores_of_known = self.levels[WORD_LEVEL].find(hash_each(words).view(np.int64))
-        scores[known] = scores_of_known
-        unseen = np.flatnonzero(~known)
+        hashes, count = hash_each(words).view(np.int64), len(self.languages)
+        scores = self.levels[WORD_LEVEL].mean_gains(hashes, np.arange(len(words)), (len(words), count))
         for width in range(len(self.levels) - 1, 0, -1):
+            unseen = np.flatnonzero(~scores.any(axis=1))
             grams, word = _grams(*_padded_points(words.take(unseen)), width)
-            known, gram_scores = self.levels[width].find(grams)
-            hits = np.bincount(word[known], minlength=len(unseen))
-            for language, column in enumerate(gram_scores.T):
-                scores[unseen, language] = np.bincount(word[known], column, len(unseen)) / np.maximum(hits, 1)
-            unseen = unseen[hits == 0]
+            scores[unseen] = self.levels[width].mean_gains(grams, word, (len(unseen), count))
         return scores
 
 
 def learn_languages(
-    docs: DataFrame, longest_gram: int = 5, min_share: float = 5e-6, max_cells: int = 30_000_000
+    docs: DataFrame, longest_gram: int = 5, min_share: float = 5e-6, max_entries: int = 10_000_000
 ) -> LanguageModel:
     """Count the words and n-grams of all ``docs`` (text, lang) that have both, per language.
 
     A language keeps the features that make up at least ``min_share`` of their level, so it has at
     most ``1 / min_share`` per level whatever the size of the corpus; rarer words back off like
-    unseen ones. A model of more than ``max_cells`` scores is refused before it is collected.
+    unseen ones. A model of more than ``max_entries`` in all is refused before it is collected.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr("string(lang) AS lang", "text")
     words = map_chunks(labelled, _count_words, "lang STRING, word STRING, count BIGINT")
@@ -103,20 +106,18 @@ def learn_languages(
     totals = aggregate(counts, ["lang", "level"], total="sum(count)")
     shares = counts.join(totals.hint("rebalance"), ["lang", "level"]).selectExpr("*", "count / total AS share")
     kept = materialize(shares.where(f"share >= {min_share}").drop("count", "total"), "language-model")
-    cells = kept.selectExpr("count(*) * count(DISTINCT lang)").first()[0]
-    if cells > max_cells:
-        raise ConfigurationError(f"the model may need {cells} scores; raise min_share or max_cells")
+    if (entries := kept.count()) > max_entries:
+        raise ConfigurationError(f"the model has {entries} entries; raise min_share or max_entries")
 
     table = kept.toArrow()
     languages = sorted(table["lang"].unique().to_pylist())
     levels = []
     for level in range(longest_gram + 1):
-        part = table.filter(pc.field("level") == level)
-        features, rows = np.unique(part["feature"].to_numpy(), return_inverse=True)
-        scores = np.full((len(features), len(languages)), log(min_share / UNSEEN_DISCOUNT), np.float32)
-        columns = pc.index_in(part["lang"], pa.array(languages, pa.string())).to_numpy()
-        scores[rows, columns] = np.log(part["share"].to_numpy())
-        levels.append(Level(features, scores))
+        part = table.filter(pc.field("level") == level).sort_by("feature")
+        features, holders = np.unique(part["feature"].to_numpy(), return_counts=True)
+        numbers = pc.index_in(part["lang"], pa.array(languages, pa.string())).to_numpy()
+        gains = np.log(part["share"].to_numpy() * UNSEEN_DISCOUNT / min_share, dtype=np.float32)
+        levels.append(Level(features, bounds_of(holders), numbers, gains))
     return LanguageModel(languages, levels)
 
 

@@ -57,4 +57,4 @@ def test_the_model_is_bounded(frame):
     docs = frame([("common " * 99 + "rare", "aa")], LABELLED)
     assert len(learn_languages(docs, min_share=0.1).levels[0].features) == 1
     with pytest.raises(ConfigurationError):
-        learn_languages(docs, max_cells=3)
+        learn_languages(docs, max_entries=3)

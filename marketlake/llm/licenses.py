@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.errors import ConfigurationError
 from marketlake.functions.sql import array_of, listed, literal, once
-from marketlake.llm.spans import bind
+from marketlake.llm.spans import bind, elements_between
 from marketlake.operators.grouping import aggregate
 from marketlake.session import materialize
 
@@ -128,7 +128,8 @@ def _profiles(docs: DataFrame, keys: Sequence[str], vocabulary: list[str], strid
 
     lowered = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     known = f"transform(words, word -> IF(word IN ({listed(map(literal, vocabulary))}), word, NULL))"
-    block = f"struct(bigint(n) AS start, array_distinct(array_compact(slice(known, n + 1, {2 * stride}))) AS tokens)"
+    tokens = elements_between("known", "n", f"n + {2 * stride - 1}")
+    block = f"struct(bigint(n) AS start, array_compact(array_distinct({tokens})) AS tokens)"
     starts = f"sequence(0, greatest(size(words) - {stride + 1}, 0), {stride})"
     profile = f"""struct(
         bigint(size(words)) AS n_words,

@@ -34,6 +34,11 @@ def bind(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def elements_between(values: str, first: str, last: str) -> str:
+    """The elements of an array from one index to another, null past its end. ``slice`` would copy all of it."""
+    return f"transform(sequence({first}, {last}), index -> get({values}, index))"
+
+
 def locate(
     docs: DataFrame, patterns: Mapping[str, Pattern], context: int = 0, anchors: Collection[str] | None = None
 ) -> DataFrame:
@@ -100,7 +105,7 @@ def replace_spans(text: str, spans: str, replacement: str) -> str:
         array_prepend(sort_array({spans}.end), 0), array_append(sort_array({spans}.start), length({text})),
         (low, high) -> struct(low AS low, high AS high))"""
     gaps = f"filter({edges}, gap -> gap.low <= gap.high)"
-    around = f"slice(pieces, int(gap.low / {PIECE}) + 1, int((gap.high - gap.low) / {PIECE}) + 2)"
+    around = elements_between("pieces", f"int(gap.low / {PIECE})", f"int(gap.high / {PIECE})")
     kept = f"transform({gaps}, gap -> substring(array_join({around}, ''), gap.low % {PIECE} + 1, gap.high - gap.low))"
     return f"IF(size({spans}) > 0, {bind('pieces', pieces, f'array_join({kept}, {replacement})')}, {text})"
 

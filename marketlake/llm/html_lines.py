@@ -53,11 +53,16 @@ class Line(NamedTuple):
 
 
 class Context(NamedTuple):
-    """An open element, with what it and its ancestors say about the text inside."""
+    """An open element, with what it and its ancestors say about the text inside.
+
+    ``furniture`` counts the furniture elements around the text, and ``article`` has the offsets of
+    the outermost two elements that mark an article.
+    """
 
     name: str = ""
-    furniture: bool = False
-    article: bool = False
+    furniture: int = 0
+    article: tuple[int, ...] = ()
+    headline: bool = False
     prose: bool = False
     link: bool = False
 
@@ -65,27 +70,30 @@ class Context(NamedTuple):
 def page_lines(html: str | None) -> list[Line]:
     """The blocks of a page in order, with references decoded and white space made single.
 
-    If the page marks an article, everything outside it counts as furniture. Broken markup is read
-    as browsers read it: stray end tags are ignored and open elements end with their parent.
+    If the page marks articles, everything outside them counts as furniture. If one of them holds a
+    headline, it alone is the article, whatever it is wrapped in. Broken markup is read as browsers
+    read it: stray end tags are ignored and open elements end with their parent.
     """
     blocks = [block for block in map(_block, _pieces_by_block(html or "")) if block]
-    marked = any(context.article and not context.furniture for _, context in blocks)
+    headlines = (context for _, context in blocks if context.headline and context.article)
+    main = min(headlines, key=lambda context: context.furniture, default=Context())
+    marked = main.article or any(context.article and not context.furniture for _, context in blocks)
     lines = []
     for text, context in blocks:
-        is_prose = context.article and context.prose and not context.furniture
-        outside = marked and not context.article
-        lines.append(Line(text, context.furniture or outside or (context.link and not is_prose), is_prose))
+        inside = bool(context.article) and context.article[: len(main.article)] == main.article
+        is_content = context.furniture <= main.furniture and (inside or not marked)
+        is_prose = is_content and inside and context.prose
+        lines.append(Line(text, not is_content or (context.link and not is_prose), is_prose))
     return lines
 
 
 def _block(pieces: list[tuple[str, Context]]) -> tuple[str, Context] | None:
     """A block's text, without furniture that stands inside other text, and its context."""
-    content = [(text, context) for text, context in pieces if not context.furniture]
-    if any(not text.isspace() for text, _ in content):
-        pieces = content
-    visible = [(len(text.strip()), context) for text, context in pieces if text.strip()]
-    if not visible:
+    least = min((context.furniture for text, context in pieces if text.strip()), default=None)
+    if least is None:
         return None
+    pieces = [(text, context) for text, context in pieces if context.furniture <= least]
+    visible = [(len(text.strip()), context) for text, context in pieces if text.strip()]
     linked = sum(size for size, context in visible if context.link) / sum(size for size, _ in visible)
     return " ".join("".join(text for text, _ in pieces).split()), visible[0][1]._replace(link=linked >= MENU_LINK_SHARE)
 
@@ -118,7 +126,7 @@ def _pieces_by_block(html: str) -> Iterator[list[tuple[str, Context]]]:
                 close("p")
             if stack[-1].name in ENDED_BY.get(name, ()):
                 close(stack[-1].name)
-            stack.append(_entered(stack[-1], name, attributes))
+            stack.append(_entered(stack[-1], name, attributes, place))
             is_open[name] += 1
     yield [*pieces, (_decoded(html[place:]), stack[-1])]
 
@@ -128,19 +136,20 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#[0-9]{100,};?", "�", text)) if "&" in text else text
 
 
-def _entered(parent: Context, name: str, attributes: str) -> Context:
+def _entered(parent: Context, name: str, attributes: str, offset: int) -> Context:
     """The context inside an element."""
     values = {key: "".join(value) for key, *value in ATTRIBUTE.findall(attributes.lower())}
     is_main = name == "main" or values.get("role") == "main"
     is_article = is_main or name == "article" or values.get("itemprop") == "articlebody"
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
-    words = set() if is_article or name in ("html", "body") else _label_words(values)
+    words = set() if is_main or name in ("html", "body") else _label_words(values)
     is_header = (name == "header" or "header" in words) and not parent.article
     announced = not FURNITURE_WORDS.isdisjoint(words) and (name in BLOCKS or not parent.prose)
     return Context(
         name,
-        furniture=bool((parent.furniture and not is_main) or name in FURNITURE or hidden or is_header or announced),
-        article=parent.article or is_article,
+        furniture=parent.furniture * (not is_main) + bool(name in FURNITURE or hidden or is_header or announced),
+        article=(*parent.article, offset)[:2] if is_article else parent.article,
+        headline=parent.headline or name == "h1",
         prose=parent.prose or name in PROSE,
         link=parent.link or (name == "a" and "href" in values),
     )

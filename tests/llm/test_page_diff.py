@@ -74,11 +74,14 @@ def test_no_rows_give_no_rows(frame):
         ('<div class="has-sidebar"><p>Body<div class="left-sidebar">Side</div><p hidden>No</div>', ["Body"]),
         ('<p class="ad">Buy<p>Body <button>Like</button> goes <a href=x>on</a>', ["Body goes on"]),
         ("<ul><li><a href=/>Home</a><li>Point</ul><form><p>Sign up</form></b></div>", ["Point"]),
+        ("<main><article><h1>Own</h1></article><article><h2>Teaser</h2></article><p>More</main>", ["Own"]),
+        ("<main><p>Body</p><article class=comment><p>Me too</article></main>", ["Body"]),
+        ("<div id=sidebar-wrap><article><h1>Own</h1><aside>Side</aside><p>Body</article>Rest</div>", ["Own", "Body"]),
         ("<form><main><p>Body</main></form>", ["Body"]),
         ("<div>" * 50_000 + "deep<a " + "<" * 50_000, ["deep"]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_markup_is_read_as_a_browser_shows_it(html, expected):
     assert [line.text for line in page_lines(html) if not line.is_furniture] == expected

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from marketlake.functions.sql import identifier
 
-CHUNK_BYTES = 5 << 20
+# Kernels need working arrays of about twenty times the size of their input.
+CHUNK_BYTES = 3 << 20
 
 # Takes one Arrow array per input column and returns the output columns by name.
 Kernel = Callable[..., dict]

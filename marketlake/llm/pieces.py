@@ -6,6 +6,7 @@ the array is compacted. Words without a pair leave the array.
 """
 
 import heapq
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,8 @@ NO_PAIR = np.iinfo(np.int32).max
 
 # A word takes a round per merge. Longer ones than this get the same merges from a heap instead.
 LONGEST_IN_ROUNDS = 96
+# The working arrays of this many words stay in the processor's cache.
+WORDS_AT_ONCE = 8_192
 
 
 def encode(docs: DataFrame, model: "PieceModel") -> DataFrame:
@@ -110,7 +113,8 @@ class PieceModel:
         edge[offsets] = True
         cuts = np.flatnonzero(edge)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = flattened(self._encode_words(words.dictionary).take(words.indices))
+        groups = (words.dictionary.slice(n, WORDS_AT_ONCE) for n in range(0, len(words.dictionary) + 1, WORDS_AT_ONCE))
+        ids, bounds = flattened(pa.concat_arrays(list(map(self._encode_words, groups))).take(words.indices))
         return as_lists(ids, bounds[np.searchsorted(cuts, offsets)])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -129,7 +133,7 @@ class PieceModel:
         texts = []
         for start, end, (low, high) in zip(starts, ends, inner, strict=True):
             edges = [start, *breaks[low:high], end]
-            texts.append("".join(_text_of(data[a:b]) for a, b in zip(edges, edges[1:], strict=False)))
+            texts.append("".join(_text_of(data[a:b]) for a, b in pairwise(edges)))
         return pa.array(texts, pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:

@@ -45,15 +45,16 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
 
     keyed = pages.selectExpr("page_id", "url", "html", f"{PAGE_KEY} AS page_key")
     paired = _with_neighbours(_outlines(keyed))
-    shared = with_computed(paired, differenced, "shared ARRAY<INT>", "page", "before", "after")
+    shared = with_computed(paired, differenced, "shared ARRAY<BOOLEAN>", "page", "before", "after")
     schema = "lines ARRAY<STRUCT<number: INT, text: STRING, is_prose: BOOLEAN>>"
     content = with_computed(keyed, _content, schema, "html").drop("html")
-    kept = "filter(lines, line -> line.is_prose OR shared IS NULL OR NOT array_contains(shared, line.number))"
-    return attach(content, "page_key", shared.where("size(shared) > 0").select("page_key", "shared")).selectExpr(
+    kept = "filter(lines, line -> line.is_prose OR shared IS NULL OR NOT shared[line.number])"
+    overlaps = materialize(shared.where("array_contains(shared, TRUE)").select("page_key", "shared"), "shared-lines")
+    return attach(content, "page_key", overlaps).selectExpr(
         "page_id",
         "url",
         f"array_join({kept}.text, '\\n') AS text",
-        "bigint(coalesce(array_size(shared), 0)) AS n_shared_lines",
+        "bigint(coalesce(array_size(array_remove(shared, FALSE)), 0)) AS n_shared_lines",
     )
 
 
@@ -110,15 +111,20 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _shared_lines(page: dict, others: Sequence[dict | None], copy_share: float) -> list[int]:
+def _shared_lines(page: dict, others: Sequence[dict | None], copy_share: float) -> np.ndarray:
+    """Which lines of a page align with the nearest of the other pages that is not a copy of it."""
+
     def closeness(other: dict) -> int:
         return len(commonprefix([page["path"], other["path"]]))
 
+    weights = np.array(page["weights"])
+    is_shared = np.zeros(len(weights), bool)
     for other in sorted(filter(None, others), key=closeness, reverse=True):
-        shared = common_subsequence(page["hashes"], other["hashes"])
-        if sum(page["weights"][number] for number in shared) <= copy_share * sum(page["weights"]):
-            return shared
-    return []
+        aligned = common_subsequence(page["hashes"], other["hashes"])
+        if weights[aligned].sum() <= copy_share * weights.sum():
+            is_shared[aligned] = True
+            break
+    return is_shared
 
 
 def common_subsequence(left: Sequence[int], right: Sequence[int]) -> list[int]:

@@ -52,6 +52,7 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, bloc
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 256) -> DataFrame:
     """Keep one whole row of each component of ``link_documents``: that with the least doc_id."""
     surplus = _linked(docs, width, threshold, block_sets).where("node <> component").select("node.*")
+    surplus = materialize(surplus, "near-duplicates")
     rows = packed(docs).selectExpr("row", "bigint(row.doc_id) AS doc_id", "xxhash64(row.text) AS text_hash")
     distinct = earliest_by(rows, surplus.columns, ["doc_id"])
     return unpacked(distinct.join(surplus, surplus.columns, "anti"))

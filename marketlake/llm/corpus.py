@@ -1,6 +1,6 @@
 """Opening the tables of a corpus, and the conventions that all operators share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.session import configure
@@ -15,6 +15,8 @@ SETTINGS = {
 # Equal texts get equal findings, so findings are worked out once under this key.
 TEXT_KEY = "unhex(sha2(coalesce(text, ''), 256))"
 
+_HASH_RANGE = 1 << 52
+
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder, on a session set up for text work."""
@@ -40,6 +42,17 @@ def attach(rows: DataFrame, key: str, findings: DataFrame) -> DataFrame:
     return keyed.join(scattered, label, "left").drop(label)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> list[Row]:
+    """The at most ``size`` rows whose ``key`` hashes lowest, in that order, for fitting a model.
+
+    A top-k alone would bring ``size`` rows from every task, so the rows are first thinned to just
+    over that number in all.
+    """
+    place = F.pmod(F.xxhash64(key), _HASH_RANGE)
+    thinned = rows.where(place < (size + 6 * size**0.5 + 20) / max(rows.count(), 1) * _HASH_RANGE)
+    return thinned.orderBy(place, *rows.columns).limit(size).collect()
+
+
 def packed(docs: DataFrame, *names: str) -> DataFrame:
     """The named columns beside each whole ``row``, whose fields no working column can clash with."""
     return docs.select(*names, F.struct("*").alias("row"))

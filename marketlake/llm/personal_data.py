@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.sql import listed, literal, once, one_of
 from marketlake.llm.boosting import BoostedTrees, fit_boosted_trees, threshold_for
-from marketlake.llm.corpus import TEXT_KEY, attach, packed, unpacked
+from marketlake.llm.corpus import TEXT_KEY, attach, bounded_sample, packed, unpacked
 from marketlake.llm.spans import Pattern, by_pattern, collect_spans, locate, replace_spans, with_spans
 from marketlake.operators.grouping import aggregate
+from marketlake.session import materialize
 
 CONTEXT = 40
 
@@ -159,14 +160,11 @@ def learn_detector(labelled: DataFrame, precision: float = 0.95, max_examples: i
     truth = aggregate(labelled.selectExpr(f"{TEXT_KEY} AS text_key", "spans"), ["text_key"], spans="max(spans)")
     kind = by_pattern({name: literal(generator.kind) for name, generator in GENERATORS.items()})
     right = f"exists(spans, span -> span.kind = {kind} AND span.start = start AND span.end = end) <=> TRUE"
-    sample = (
-        locate(labelled, {name: generator.pattern for name, generator in GENERATORS.items()}, CONTEXT)
-        .join(truth, "text_key")
-        .orderBy("text_key", "pattern", "start")
-        .limit(max_examples)
-        .selectExpr("pattern", f"{right} AS right", "crc32(text_key) % 3 = 0 AS held_out", f"{FEATURE_VECTOR} AS row")
-        .collect()
+    candidates = locate(labelled, {name: generator.pattern for name, generator in GENERATORS.items()}, CONTEXT)
+    examples = candidates.join(truth, "text_key").selectExpr(
+        "text_key", "pattern", f"{right} AS right", "crc32(text_key) % 3 = 0 AS held_out", f"{FEATURE_VECTOR} AS row"
     )
+    sample = bounded_sample(materialize(examples, "span-examples"), "text_key", max_examples)
     rows = np.array([example.row for example in sample]).reshape(-1, len(FEATURES))
     labels, held_out = (np.array([example[name] for example in sample], bool) for name in ("right", "held_out"))
     model = fit_boosted_trees(rows[~held_out], labels[~held_out]).calibrated(rows[held_out], labels[held_out])

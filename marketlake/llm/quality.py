@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.sql import listed, literal, once
+from marketlake.llm.corpus import bounded_sample
 from marketlake.llm.decision_list import DecisionList, learn_decision_list
 from marketlake.llm.spans import bind
 from marketlake.operators.grouping import aggregate
@@ -93,8 +94,8 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame, max_examples:
     """
     votes = aggregate(labels, ["doc_id"], against="avg(int(quality = 0))").where("against <> 0.5")
     examples = statistics.where(f"NOT ({BASE_FAILED})").join(votes.hint("rebalance"), "doc_id")
-    sample = examples.orderBy(F.xxhash64("doc_id"), *FEATURES).limit(max_examples).select("against", *FEATURES)
-    against, *values = np.array(sample.collect(), float).reshape(-1, 1 + len(FEATURES)).T
+    sample = bounded_sample(examples.select("doc_id", "against", *FEATURES), "doc_id", max_examples)
+    against, *values = np.array([example[1:] for example in sample], float).reshape(-1, 1 + len(FEATURES)).T
     return learn_decision_list(dict(zip(FEATURES, values, strict=True)), against > 0.5)
 
 

@@ -2,7 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,7 +69,9 @@ class StreamJob(ABC):
         inherited = session.conf.getAll
         for key, value in (self.spark.conf.getAll | {SHUFFLE_PARTITIONS: str(self.state_partitions)}).items():
             if inherited.get(key) != value:
-                session.conf.set(key, value)
+                # A builder can leave start-up settings on a running session; they cannot be set again.
+                with suppress(AnalysisException):
+                    session.conf.set(key, value)
         return session
 
 

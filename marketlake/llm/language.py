@@ -73,9 +73,11 @@ class LanguageModel:
         # Words are far from independent, so evidence counts by the root of their number.
         odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None])
         best = np.where(n_words > 0, totals.argmax(axis=1), len(self.languages))
+        letters = pc.utf8_length(vocabulary).to_numpy()
+        judged, written = (np.bincount(rows, part[codes], len(texts)) for part in (letters * scores.any(1), letters))
         return {
             "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best),
-            "score": np.where(n_words > 0, 1 / odds.sum(axis=1), 0),
+            "score": judged / np.maximum(written, 1) / odds.sum(axis=1),
             "n_words": n_words,
         }
 
@@ -124,9 +126,12 @@ def learn_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``n_words``, from the whole text alone.
 
+    The score is the best language's share of the odds, times the share of the letters that stand in
+    words of which the model knows anything. So a text in an unknown script scores 0, and a few
+    borrowed words do not carry it, even if the model has only one language.
+
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-    language was learned. Ties go to the first language in sorted order, so a text in an unknown
-    script gets that one with a score of one in the number of languages. Repeated rows get equal
+    language was learned. Ties go to the first language in sorted order. Repeated rows get equal
     results, no rows give no rows, and columns named like the new ones are replaced.
     """
     return with_computed(docs, model.predict, "lang_pred STRING, score DOUBLE, n_words BIGINT", "text")

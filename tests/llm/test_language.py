@@ -39,12 +39,19 @@ def test_known_words_count_first_and_others_back_off_to_shorter_grams(frame, mod
 
 
 def test_unknown_scripts_tie_and_are_rejected(frame, model):
-    assert identify_languages(frame([(1, "совсем другое")]), model).first()[2:4] == ("aa", 0.5)
+    assert identify_languages(frame([(1, "совсем другое")]), model).first()[2:4] == ("aa", 0)
     kept = [("kala milo", "x")] * 2
     docs = frame([*kept, ("совсем другое", "y"), (None, "z")], "text STRING, score STRING")
     assert bag(keep_identified(docs, model), "text", "score") == Counter(kept)
 
 
+def test_a_few_borrowed_words_decide_nothing(frame, model):
+    docs = frame([(1, "совсем другое письмо kala milo"), (2, "kala milo mila kalo да"), (3, "漢字の文章" * 9 + " kala")])
+    alone = learn_languages(frame([("kala kalo mila milo", "aa")], LABELLED))
+    for known in (model, alone):
+        assert bag(keep_identified(docs, known), "doc_id") == {(2,): 1}
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(frame):
     blank = learn_languages(frame([], LABELLED))
     docs = frame([(1, "words"), (2, "123")])

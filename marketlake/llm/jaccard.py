@@ -3,9 +3,11 @@
 1. Documents with too many shingles of their own provably link with nothing and are set aside.
 2. Equal sets become one. So do twins: sets of one size that differ only in shingles that no other
    set has, and therefore have the same answers.
-3. Shingles are ordered rarest first, and each set goes to the index lists of its prefix. Lists
+3. In a large family of near copies, the sets close to its centre provably all link with one
+   another. Such a clique is answered by counting, and its members are never compared.
+4. Shingles are ordered rarest first, and each set goes to the index lists of its prefix. Lists
    with the same first holder travel together, and large bundles are cut into bounded tiles.
-4. Each tile is joined by ``skip_join`` and returns link counts and a spanning forest, never pairs.
+5. Each tile is joined by ``skip_join`` and returns link counts and a spanning forest, never pairs.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -31,6 +33,7 @@ from marketlake.session import materialize
 USUAL_SHINGLES = 2048
 
 NODE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
+NO_CLIQUE = -1
 
 
 def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 256) -> DataFrame:
@@ -136,7 +139,10 @@ def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
 
 
 def _ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that may link, with their shared ``tokens`` rarest first and the ``leaders`` of their prefix."""
+    """The sets that may link, with their shared ``tokens`` rarest first and the ``leaders`` of their prefix.
+
+    A set's ``family`` is the median leader of its tokens, on which near copies agree.
+    """
     holdings = sets.selectExpr("set_no", "explode(shingles) AS token")
     lists = aggregate(holdings, ["token"], holders="count(*)", leader="min(set_no)").where("holders > 1")
     shared = aggregate(
@@ -155,6 +161,7 @@ def _ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
             "size",
             "entries.token AS tokens",
             f"slice(entries.leader, 1, int(size(entries) - {least_overlap} + 1)) AS leaders",
+            "sort_array(entries.leader)[size(entries) DIV 2] AS family",
             "md5(concat(size, to_json(entries.token))) AS twin_key",
         )
     )
@@ -175,8 +182,10 @@ def _twin_outcomes(ordered: DataFrame, threshold: Fraction, block_sets: int) ->
         tokens="first(tokens)",
         leaders="first(leaders)",
     )
+    cliques = materialize(_cliques(ordered, threshold, block_sets), "cliques")
+    twins = twins.join(cliques.select("twin_key", "clique"), "twin_key", "left")
     answers = _tiles(twins, block_sets).groupBy("tile").applyInArrow(answer, f"head {NODE}, root {NODE}, links BIGINT")
-    answers = materialize(answers, "tile-answers")
+    answers = materialize(answers.unionByName(_answer_cliques(cliques)), "answers")
     components = connected_components(answers.selectExpr("head AS a", "root AS b"))
     twins_link = f"size(tokens) * {threshold.denominator} >= (2 * size - size(tokens)) * {threshold.numerator}"
     return (
@@ -188,24 +197,69 @@ def _twin_outcomes(ordered: DataFrame, threshold: Fraction, block_sets: int) ->
     )
 
 
+def _cliques(ordered: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """The classes of twins that belong to a ``clique``, with their head and weight.
+
+    A family's centre C is the tokens that most of its sets have, so it is at most twice their mean
+    size. Sets with a and b of those tokens have at least a + b - |C| in common. A set belongs to
+    the clique if it brings its half of the overlap that any pair needs. Families that fit in one
+    block are left to their tile, which gives the same answers.
+    """
+    families = aggregate(ordered, ["family"], members="count(*)").where(f"members > {block_sets}")
+    holdings = ordered.join(families.hint("rebalance"), "family").selectExpr("*", "explode(tokens) AS token")
+    usual = aggregate(holdings, ["family", "token"], is_usual="2 * count(*) > max(members)").where("is_usual")
+    centres = aggregate(usual, ["family"], centre="collect_list(token)")
+    brought = "2L * size(array_intersect(tokens, centre)) - size(centre)"
+    close = ordered.join(centres.hint("rebalance"), "family").where(
+        f"({brought}) * {threshold.numerator + threshold.denominator} >= 2 * size * {threshold.numerator}"
+    )
+    return aggregate(close, ["twin_key", "family AS clique"], head="min(head)", weight="sum(copies)")
+
+
+def _answer_cliques(cliques: DataFrame) -> DataFrame:
+    """For each member of a clique, the rows of the other members and the least set among them all."""
+    totals = aggregate(cliques, ["clique"], root="min(head)", total="sum(weight)")
+    return cliques.join(totals.hint("rebalance"), "clique").selectExpr("head", "root", "total - weight AS links")
+
+
 def _tiles(twins: DataFrame, block_sets: int) -> DataFrame:
     """Each set once for every tile that it takes part in. A tile is two blocks of one leader's sets.
 
+    The leader's largest clique fills the inner blocks, which meet only the outer blocks of the rest.
     The tile is one column, since Spark would leave a grouping that includes the leader where it is.
     """
+
+    def blocks(members: str, load: str) -> str:
+        return f"least(ceil(({load}) / {block_sets * USUAL_SHINGLES}), {members})"
+
     members = twins.selectExpr("*", "explode(array_distinct(leaders)) AS leader")
-    load = f"sum(greatest(size, {USUAL_SHINGLES})) / {block_sets * USUAL_SHINGLES}"
-    bundles = aggregate(members, ["leader"], members="count(*)", blocks=f"least(ceil({load}), count(*))")
+    bundles = aggregate(
+        aggregate(members, ["leader", "clique"], members="count(*)", load=f"sum(greatest(size, {USUAL_SHINGLES}))"),
+        ["leader"],
+        all_members="sum(members)",
+        all_load="sum(load)",
+        main="max(struct(members, load, clique)) FILTER (WHERE clique IS NOT NULL)",
+    )
+    outer_blocks = blocks("all_members - coalesce(main.members, 0)", "all_load - coalesce(main.load, 0)")
+    bundles = bundles.where("all_members > coalesce(main.members, 1)").selectExpr(
+        "leader",
+        "main.clique AS inner_clique",
+        f"{blocks('main.members', 'main.load')} AS inner_blocks",
+        f"{outer_blocks} AS outer_blocks",
+    )
+    is_inner, spread = "clique = inner_clique", "xxhash64(twin_key)"
+    block = f"IF({is_inner}, outer_blocks + pmod({spread}, inner_blocks), pmod({spread}, outer_blocks))"
+    others = f"sequence(0, outer_blocks + IF({is_inner}, 0, coalesce(inner_blocks, 0)) - 1)"
     return (
-        members.join(bundles.where("members > 1").hint("rebalance"), "leader")
-        .selectExpr("*", "pmod(xxhash64(twin_key), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        members.join(bundles.hint("rebalance"), "leader")
+        .selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
         .selectExpr("*", "concat_ws('/', leader, least(block, other), greatest(block, other)) AS tile")
-        .select("tile", "leader", "block", "other", "head", "weight", "size", "tokens", "leaders")
+        .select("tile", "leader", "block", "other", "clique", "head", "weight", "size", "tokens", "leaders")
     )
 
 
 def _answer_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked set of a tile, the rows that it links to and the least set that it reaches."""
+    """For each linked set of a tile, the rows outside its clique that it links to and the least set reached."""
     rows = tile.sort_by("size").combine_chunks().to_batches()[0]
     tokens, bounds = flattened(rows["tokens"])
     sets = Sets(rows["size"].to_numpy(), np.unique(tokens, return_inverse=True)[1], bounds)
@@ -216,7 +270,10 @@ def _answer_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     by_head = np.lexsort([field.to_numpy() for field in reversed(rows["head"].flatten())])
     roots, weights = np.argsort(by_head), rows["weight"].to_numpy()
     links = np.zeros(len(rows), np.int64)
+    cliques = rows["clique"].fill_null(NO_CLIQUE).to_numpy()
     for number, linked in join_tile(sets, owned, sides, threshold):
+        if cliques[number] != NO_CLIQUE:
+            linked = linked[cliques[linked] != cliques[number]]
         links[number] += weights[linked].sum()
         links[linked] += weights[number]
         joined = np.zeros(len(rows), bool)

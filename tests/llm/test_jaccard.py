@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from marketlake.errors import ConfigurationError
-from marketlake.llm import queries
+from marketlake.llm import jaccard, queries
 from marketlake.llm.batches import bounds_of
 from marketlake.llm.jaccard import drop_near_duplicates, link_documents
 from marketlake.llm.skip_join import Overlaps, Sets, SkipIndex, join_tile
@@ -18,17 +18,17 @@ COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
 def brute_force(rows, width, percent) -> Counter:
     sets = [set(windows(words, min(width, len(words)))) - {()} for words in (spaced_words(text) for _, text in rows)]
-    neighbours = defaultdict(list)
+    neighbours = defaultdict(set)
     for a, b in combinations((n for n, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[n]), 2):
         common = len(sets[a] & sets[b])
         if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
+            neighbours[a].add(b)
+            neighbours[b].add(a)
     expected = Counter()
     for number, (doc_id, _) in enumerate(rows):
-        reached = [number]
-        for member in reached:
-            reached += [other for other in neighbours[member] if other not in reached]
+        reached = {number}
+        while further := set().union(*(neighbours[member] for member in reached)) - reached:
+            reached |= further
         expected[doc_id, len(sets[number]), min(rows[n][0] for n in reached), len(neighbours[number])] += 1
     return expected
 
@@ -69,6 +69,27 @@ def test_twins_link_directly_or_through_a_third_set_or_not_at_all(frame):
     assert bag(link_documents(frame(rows), 1, 0.8), *COLUMNS) == brute_force(rows, 1, 80)
 
 
+def edited_copies(words: list[str], count: int) -> list[str]:
+    """Copies that each lack two words. Other copies lack each of the two as well, so none are twins."""
+    pairs = list(combinations(words, 2))[:count]
+    return [" ".join(word for word in words if word not in pair) for pair in pairs]
+
+
+@pytest.mark.parametrize("strays", [0, 3])
+def test_a_tight_family_takes_linear_work(frame, monkeypatch, strays):
+    words, tiles, cut = fresh_words(random.Random(6), 60), [], jaccard._tiles
+
+    def recorded(*arguments):
+        tiles.append(cut(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(jaccard, "_tiles", recorded)
+    rows = list(enumerate(edited_copies(words, 400) + [" ".join(words[11 + n :]) for n in range(strays)]))
+    assert bag(link_documents(frame(rows), 1, 0.8, block_sets=8), *COLUMNS) == brute_force(rows, 1, 80)
+    # Comparing all blocks with one another would send every set to 50 tiles.
+    assert tiles[0].count() <= (5 * len(rows) if strays else 0)
+
+
 def test_one_whole_row_of_each_group_stays(frame):
     words = fresh_words(random.Random(4), 100)
     text, near = " ".join(words), " ".join(words[1:])

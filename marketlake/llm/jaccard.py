@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.errors import ConfigurationError
 from marketlake.llm.batches import as_lists, bounds_of, flattened, map_chunks, owners, with_computed
@@ -53,11 +54,17 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, bloc
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 256) -> DataFrame:
-    """Keep one whole row of each component of ``link_documents``: that with the least doc_id."""
+    """Keep one whole row of each component of ``link_documents``: that with the least doc_id.
+
+    Of linked texts under one doc_id, that with the least hash stays. Rows with equal doc_id and
+    text, null or not, count as one, and that whose other columns come first as JSON stays. All
+    other rows without words or doc_id stay. Extra columns pass through, and no rows give no rows.
+    """
     surplus = _linked(docs, width, threshold, block_sets).where("node <> component").select("node.*")
     surplus = materialize(surplus, "near-duplicates")
     rows = packed(docs).selectExpr("row", "bigint(row.doc_id) AS doc_id", "xxhash64(row.text) AS text_hash")
-    distinct = earliest_by(rows, surplus.columns, ["doc_id"])
+    rows = rows.withColumn("others", F.to_json(F.col("row").dropFields("text")))
+    distinct = earliest_by(rows, surplus.columns, ["others"])
     return unpacked(distinct.join(surplus, surplus.columns, "anti"))
 
 

@@ -99,6 +99,13 @@ def test_one_whole_row_of_each_group_stays(frame):
     assert bag(drop_near_duplicates(docs), *docs.columns) == Counter(kept)
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order_of_ties(frame):
+    rng = random.Random(7)
+    rows = [(n, f"text{n}", source) for n in [*range(20), None] for source in rng.sample("abcd", 4)]
+    kept = drop_near_duplicates(frame(rows, "doc_id BIGINT, text STRING, source STRING"))
+    assert bag(kept, "source") == {("a",): 21}
+
+
 def test_no_rows_give_no_rows(frame):
     assert link_documents(frame([])).collect() == []
 

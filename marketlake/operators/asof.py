@@ -10,43 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.sql import listed
 from marketlake.functions.times import period_number
+from marketlake.operators.history import fill_forward
 from marketlake.operators.joins import union_all
 from marketlake.session import materialize
 
-# Slices are this many tolerances wide; the last of them is copied into the next slice.
-_TOLERANCES_PER_SLICE = 12
-
 
 def asof_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, tolerance_seconds: int
 ) -> DataFrame:
     """Add ``match``: the latest right row at or before each left row and at most a tolerance older.
 
-    Both sides are sorted together, which takes one shuffle and never multiplies rows. ``right``
-    has one row per key and instant.
+    Both sides are sorted together and cut into slices of equally many rows, so no row is multiplied
+    and even a burst at one instant is spread. ``right`` has one row per key and instant.
     """
-    width = _TOLERANCES_PER_SLICE * max(tolerance_seconds, 1)
-    tolerance = f"INTERVAL {tolerance_seconds} SECONDS"
-    own_slice = period_number(time, width)
-    reached = f"sequence({own_slice}, {period_number(f'{time} + {tolerance}', width)})"
-    candidates = right.dropna(subset=[*keys, time]).selectExpr(
-        *keys, time, "struct(*) AS _candidate", f"explode({reached}) AS _slice"
-    )
-    # Rows without a time match nothing, so any slice will do as long as they do not share one.
-    probes = left.selectExpr("*", f"coalesce({own_slice}, xxhash64(*)) AS _slice")
-    latest = f"""last(_candidate) IGNORE NULLS OVER (
-        PARTITION BY {listed(keys)}, _slice ORDER BY {time}, _candidate IS NULL
-        ROWS UNBOUNDED PRECEDING)"""
+    candidates = right.dropna(subset=[*keys, time]).selectExpr(*keys, time, "struct(*) AS _candidate", "-1L AS _row")
+    probes = left.selectExpr("*", "monotonically_increasing_id() AS _row")
+    is_recent = f"_candidate.{time} + INTERVAL {tolerance_seconds} SECONDS >= {time}"
     return (
-        union_all([probes, candidates])
-        .selectExpr("*", f"{latest} AS _latest")
-        .where("_candidate IS NULL")
-        .selectExpr(
-            "* EXCEPT (_slice, _candidate, _latest)",
-            f"IF(_latest.{time} + {tolerance} >= {time}, _latest, NULL) AS match",
-        )
+        fill_forward(union_all([probes, candidates]), keys, [time, "_row"], "_candidate")
+        .where("_row >= 0")
+        .selectExpr("* EXCEPT (_row, _candidate)", f"IF({is_recent}, _candidate, NULL) AS match")
     )
 
 

@@ -8,6 +8,7 @@ Slices hold equally many rows, so a burst within one second is spread as well as
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.functions.sql import identifier, listed
 from marketlake.functions.times import period_number
@@ -179,6 +180,17 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], time: str, value: str, sta
     )
 
 
+def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """Put in place of each null of a column the latest value before it. ``order`` is unique within a key."""
+    slice_keys = [*keys, "_slice"]
+    latest = f"last({column}) IGNORE NULLS {_over(slice_keys, order)}"
+    local = materialize(_sliced(rows, keys, order).withColumn(column, F.expr(latest)), "filled-slices")
+    ends = aggregate(local, slice_keys, _last=f"max_by({column}, struct({listed(order)}))")
+    carried = ends.selectExpr(*slice_keys, f"lag(_last) IGNORE NULLS {_over(keys, ['_slice'])} AS _carried")
+    filled = attach_summary(local, carried, slice_keys).withColumn(column, F.coalesce(column, "_carried"))
+    return filled.drop("_slice", "_carried")
+
+
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Spark reads the rows twice, first for a sample by which it places the cuts.
     ranged = materialize(rows, "series").repartitionByRange(*keys, *order)

@@ -99,7 +99,7 @@ def test_validity_periods_are_stitched_across_slices(spark, slices):
     assert_same_rows(validity_periods(local_frame(spark, rows, EVENTS), ["k"], "t", ["v"]), expected)
 
 
-def test_asof_join(spark):
+def test_asof_join(spark, slices):
     left, right = [*events(4), ("a", None, 1), ("a", None, 1)], [*events(5), ("a", None, 7)]
     expected = []
     for key, time, _ in left:
@@ -113,6 +113,19 @@ def test_asof_join(spark):
     assert_same_rows(joined.selectExpr("k", "t", "match.t AS found_t", "match.v AS found_v"), expected)
 
 
+def test_asof_join_spreads_a_burst_at_one_instant(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    noon = at("2024-01-01T12:00:00")
+    books = [("a", noon + timedelta(seconds=second), second) for second in (-2, -1, 1)]
+    burst = local_frame(spark, [("a", noon, 0)] * 4000, EVENTS)
+
+    joined = asof_join(burst, local_frame(spark, books, EVENTS), ["k"], "t", 3)
+
+    assert joined.groupBy("match.v").count().collect() == [(-1, 4000)]
+    slice_sizes = spark.read.parquet(*joined.inputFiles()).groupBy("_slice").count()
+    assert slice_sizes.selectExpr("max(count)").first()[0] < 500
+
+
 def test_band_join(spark):
     left, right = [row[:2] for row in events(6)], [row[:2] for row in events(7)]
     expected = [

@@ -5,10 +5,14 @@ from functools import partial
 
 import pytest
 
+from marketlake.operators import history
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import attach_summary
 from marketlake.queries import analytics, imports, landing, marts, quality, responses
 from marketlake.queries.workspace import model
+from marketlake.session import materialize
+
+SHUFFLED_PAYLOAD = r"(?m)^\(\d+\) Exchange\nInput.*\b(raw_payload|payload|body)#"
 
 
 @pytest.fixture
@@ -39,7 +43,7 @@ def test_staging_filters_at_the_scan_and_thins_hot_keys_before_its_one_shuffle(p
         (analytics.price_ema, 1, 3),
         (analytics.monthly_stock_bars, 1, 2),
         (analytics.stock_prices_as_known, 1, 1),
-        (analytics.ticker_book_asof, 2, 3),
+        (analytics.ticker_book_asof, 0, 3),
         (quality.candle_gaps, 1, 3),
         (quality.candle_revisions, 0, 3),
         (quality.reconcile_key_registry, 0, 1),
@@ -52,10 +56,25 @@ def test_payloads_are_parsed_once_in_the_jvm_and_never_shuffled(plan_of, job, pa
     plan = plan_of(job)
 
     assert (plan.count("from_json("), steps(plan, "Exchange")) == (parses, shuffles)
-    assert not re.search(r"^\(\d+\) Exchange\nInput.*\b(raw_payload|payload|body)#", plan, re.MULTILINE)
+    assert not re.search(SHUFFLED_PAYLOAD, plan)
     assert not re.search("EvalPython|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_the_asof_match_parses_each_side_once_before_it_is_sliced(spark, sample_dir, plan_of, monkeypatch):
+    written = []
+
+    def recorded(rows, purpose):
+        written.append(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(history, "materialize", recorded)
+    analytics.ticker_book_asof(spark, sample_dir)
+    plans = [plan_of(lambda *_, rows=rows: rows) for rows in written]
+
+    assert [(plan.count("from_json("), steps(plan, "Exchange")) for plan in plans] == [(2, 2), (0, 2)]
+    assert not re.search(SHUFFLED_PAYLOAD, "".join(plans))
+
+
 @pytest.mark.parametrize("mart", ["mart_order_book_snapshots", "mart_series_observations"])
 def test_marts_that_need_two_parts_of_a_payload_parse_it_once(plan_of, mart):
     assert plan_of(partial(model, name=mart)).count("regexp_replace(payload") == 1

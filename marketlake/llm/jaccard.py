@@ -214,13 +214,14 @@ def _cliques(ordered: DataFrame, threshold: Fraction, block_sets: int) -> DataFr
     """
     families = aggregate(ordered, ["family"], members="count(*)").where(f"members > {block_sets}")
     holdings = ordered.join(families.hint("rebalance"), "family").selectExpr("*", "explode(tokens) AS token")
-    usual = aggregate(holdings, ["family", "token"], is_usual="2 * count(*) > max(members)").where("is_usual")
-    centres = aggregate(usual, ["family"], centre="collect_list(token)")
+    # The key is one column, since Spark would leave a grouping that includes the family in the family's task.
+    counted = aggregate(holdings, ["array(family, token) AS key"], is_usual="2 * count(*) > max(members)")
+    centres = aggregate(counted.where("is_usual"), ["key[0] AS family"], centre="collect_list(key[1])")
     brought = "2L * size(array_intersect(tokens, centre)) - size(centre)"
     close = ordered.join(centres.hint("rebalance"), "family").where(
         f"({brought}) * {threshold.numerator + threshold.denominator} >= 2 * size * {threshold.numerator}"
     )
-    return aggregate(close, ["twin_key", "family AS clique"], head="min(head)", weight="sum(copies)")
+    return aggregate(close, ["twin_key"], clique="max(family)", head="min(head)", weight="sum(copies)")
 
 
 def _answer_cliques(cliques: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Collinear chaining of the seeds that two texts share, and the word alignment of a chain."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise, product
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 # What a chain pays for each word that it skips in either text. A matched word earns 1.
 GAP_COST = 0.2
 
-# An alignment steps over up to this many words of each text, if so many equal words follow.
+# An alignment steps over this many words of each text, or as many as the shortest passage may have edited.
 LONGEST_EDIT = 8
+# Fewer equal words than this may be equal by chance.
 EQUAL_AFTER_EDIT = 3
-EDITS = sorted(product(range(LONGEST_EDIT + 1), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
 
 
 class Match(NamedTuple):
@@ -60,18 +62,6 @@ class PrefixMaximum:
         return best
 
 
-def fragments(seeds: Iterable[tuple[int, int]], seed_words: int, reach: int) -> list[Match]:
-    """Fuse seeds ``(start, source_start)`` that follow within ``reach`` words on one diagonal."""
-    fused, previous = [], None
-    for shift, start in sorted((source_start - start, start) for start, source_start in seeds):
-        if previous and previous[0] == shift and start - previous[1] <= reach:
-            fused[-1][2] += start - previous[1]
-        else:
-            fused.append([start, start + shift, seed_words])
-        previous = shift, start
-    return sorted(map(Match._make, fused))
-
-
 def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     """For matches sorted by start: the best score of a chain that ends in each, and its previous match.
 
@@ -96,7 +86,7 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     return scores, previous
 
 
-def chains(matches: Sequence[Match], min_span: int) -> Iterator[list[Match]]:
+def chains(matches: Sequence[Match], min_span: int = 0) -> Iterator[list[Match]]:
     """Disjoint chains, best first, that span at least ``min_span`` words."""
     scores, previous = chain_scores(matches)
     used = {-1}
@@ -110,8 +100,32 @@ def chains(matches: Sequence[Match], min_span: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align(words: list[int], source: list[int], chain: Iterable[Match]) -> list[Match]:
-    """The runs of equal words along a chain, grown in both directions across small edits."""
+def find_passages(
+    words: list[int], source: list[int], matches: Sequence[Match], min_words: int, min_identity: float
+) -> list[Passage]:
+    """The passages along the chains of matches sorted by start, however short a chain is."""
+
+    def evidence(run: Match) -> int:
+        # A word that occurs just once on each side is as unlikely to be equal by chance as a few frequent ones.
+        own = words[run.start : run.end]
+        return sum(EQUAL_AFTER_EDIT if words.count(word) == source.count(word) == 1 else 1 for word in own)
+
+    found, longest_edit = [], _longest_edit(min_words, min_identity)
+    for chain in chains(matches) if len(matches) > 1 else [matches]:
+        if not any(passage.start <= chain[0].start and chain[-1].end <= passage.end for passage in found):
+            found += passages(align(words, source, chain, longest_edit), min_words, min_identity, evidence)
+    return found
+
+
+def _longest_edit(min_words: int, min_identity: float) -> int:
+    return max(LONGEST_EDIT, round(min_words * (1 - min_identity)))
+
+
+def align(words: list[int], source: list[int], chain: Iterable[Match], longest_edit: int = LONGEST_EDIT) -> list[Match]:
+    """The runs of equal words along a chain, grown in both directions across small edits.
+
+    Where the alignment breaks off and begins again, the short runs on both sides may overlap.
+    """
     backwards, source_backwards = words[::-1], source[::-1]
     size, source_size = len(words), len(source)
     runs, end, source_end = [], 0, 0
@@ -121,15 +135,18 @@ def align(words: list[int], source: list[int], chain: Iterable[Match]) -> list[M
             continue
         start, source_start = start + passed, source_start + passed
         mirrored = (size - start, source_size - source_start), (size - end, source_size - source_end)
-        before = _extend(backwards, source_backwards, *mirrored)
+        before = _extend(backwards, source_backwards, *mirrored, longest_edit)
         runs += [Match(size - run.end, source_size - run.source_end, run.length) for run in reversed(before)]
-        runs += _extend(words, source, (start, source_start), (size, source_size))
-        if runs:
-            end, source_end = runs[-1].end, runs[-1].source_end
+        for run in _extend(words, source, (start, source_start), (size, source_size), longest_edit):
+            runs.append(run)
+            if run.length >= min(EQUAL_AFTER_EDIT, length):
+                end, source_end = run.end, run.source_end
     return runs
 
 
-def _extend(words: list[int], source: list[int], origin: tuple[int, int], stop: tuple[int, int]) -> list[Match]:
+def _extend(
+    words: list[int], source: list[int], origin: tuple[int, int], stop: tuple[int, int], longest_edit: int
+) -> list[Match]:
     (here, there), runs = origin, []
     while True:
         length, room = 0, min(stop[0] - here, stop[1] - there)
@@ -137,29 +154,98 @@ def _extend(words: list[int], source: list[int], origin: tuple[int, int], stop:
             length += 1
         if length:
             runs.append(Match(here, there, length))
-        for skip, source_skip in EDITS:
-            x, y = here + length + skip, there + length + source_skip
-            fits = x + EQUAL_AFTER_EDIT <= stop[0] and y + EQUAL_AFTER_EDIT <= stop[1]
-            if fits and words[x : x + EQUAL_AFTER_EDIT] == source[y : y + EQUAL_AFTER_EDIT]:
-                here, there = x, y
-                break
-        else:
+        path, goes_on = _bridge(words, source, (here + length, there + length), stop, longest_edit)
+        if goes_on:
+            here, there = path.pop()
+        for x, y in path:
+            joined = runs.pop().length if runs and (runs[-1].end, runs[-1].source_end) == (x, y) else 0
+            runs.append(Match(x - joined, y - joined, joined + 1))
+        if not goes_on:
             return runs
 
 
-def passages(runs: list[Match], min_words: int, min_identity: float) -> Iterator[Passage]:
-    """Cut an alignment at its widest gaps until each part is close enough; yield the long parts."""
-    parts = [runs] if runs else []
-    while parts:
-        part = parts.pop()
-        first, last = part[0], part[-1]
-        if last.end - first.start < min_words:
+def _bridge(
+    words: list[int], source: list[int], origin: tuple[int, int], stop: tuple[int, int], longest_edit: int
+) -> tuple[list[tuple[int, int]], bool]:
+    """The most pairs of equal words that lead through an edited stretch, and whether the last begins a long run."""
+    here, there = origin
+    # A point: the equal words so far, minus its distance from the first diagonal, both places, the previous point.
+    best = (0, 0, here - 1, there - 1, None)
+    live, last, goes_on = [best], here - 1, False
+    low, near = there, source[there : min(there + longest_edit + 1, stop[1])]
+    for x in range(here, stop[0]):
+        if x - last > longest_edit + 1:
+            break
+        if words[x] not in near:
             continue
-        gaps = [max(b.start - a.end, b.source_start - a.source_end) for a, b in pairwise(part)]
-        longer = max(last.end - first.start, last.source_end - first.source_start)
-        identity, widest = sum(run.length for run in part) / longer, max(gaps, default=0)
-        if identity >= min_identity and widest <= LONGEST_EDIT:
-            yield Passage(first.start, last.end, first.source_start, last.source_end, identity)
-        else:
-            cuts = [place for place, gap in enumerate(gaps, 1) if gap >= min(widest, LONGEST_EDIT + 1)]
-            parts += [part[a:b] for a, b in pairwise([0, *cuts, len(part)])]
+        live = [point for point in live if x - point[2] <= longest_edit + 1]
+        points = []
+        for y in [y for y, word in enumerate(near, low) if word == words[x]]:
+            if before := [point for point in live if 0 < y - point[3] <= longest_edit + 1]:
+                previous = max(before)
+                # Every passage has a part of under twice the least length, with no more edits than this.
+                if max(x - here, y - there) - previous[0] <= 2 * longest_edit:
+                    points.append((previous[0] + 1, -abs(x - here - y + there), x, y, previous))
+        if not points:
+            continue
+        ahead = words[x : x + EQUAL_AFTER_EDIT]
+        if sure := [point for point in points if source[point[3] : point[3] + EQUAL_AFTER_EDIT] == ahead]:
+            best, goes_on = max(sure), True
+            break
+        live, last, best = live + points, x, max(best, *points)
+        reached = [point[3] for point in live]
+        low = min(reached) + 1
+        near = source[low : min(max(reached) + longest_edit + 2, stop[1])]
+    path = []
+    while best[4]:
+        path.append(best[2:4])
+        best = best[4]
+    return path[::-1], goes_on
+
+
+def passages(
+    runs: list[Match], min_words: int, min_identity: float, evidence: Callable[[Match], int] = lambda run: run.length
+) -> Iterator[Passage]:
+    """Cut an alignment where new text stands between its runs; yield the stretches that are long and close enough.
+
+    A short run at an end is a stray if its gap is wider than its ``evidence``. Strays count only
+    where there is no passage without them.
+    """
+    if sum(run.length for run in runs) / min_words < min_identity:
+        return
+    longest_edit = _longest_edit(min_words, min_identity)
+    gaps = [sorted((b.start - a.end, b.source_start - a.source_end)) for a, b in pairwise(runs)]
+    cuts = [place for place, (narrow, wide) in enumerate(gaps, 1) if narrow < 0 or wide > longest_edit]
+    for low, high in pairwise([0, *cuts, len(runs)]):
+        firm = [number for number in range(low, high) if runs[number].length >= EQUAL_AFTER_EDIT] or [low]
+        first, last = firm[0], firm[-1]
+        while first > low and evidence(runs[first - 1]) >= gaps[first - 1][1]:
+            first -= 1
+        while last + 1 < high and evidence(runs[last + 1]) >= gaps[last][1]:
+            last += 1
+        found, part = _close_stretches(runs[first : last + 1], min_words, min_identity), runs[low:high]
+        if found:
+            yield from _close_stretches([run for run in part if run.end <= found[0].start], min_words, min_identity)
+            yield from found
+            part = [run for run in part if run.start >= found[-1].end]
+        yield from _close_stretches(part, min_words, min_identity)
+
+
+def _close_stretches(runs: list[Match], min_words: int, min_identity: float) -> list[Passage]:
+    """Few passages that cover every stretch of the runs which is long and close enough."""
+    if not runs or runs[-1].end - runs[0].start < min_words:
+        return []
+    starts, source_starts, lengths = np.array(runs).T
+    ends, source_ends, found = starts + lengths, source_starts + lengths, []
+    for number, first in enumerate(runs):
+        sizes = ends[number:] - first.start
+        identities = lengths[number:].cumsum() / np.maximum(sizes, source_ends[number:] - first.source_start)
+        fitting = np.flatnonzero((sizes >= min_words) & (identities >= min_identity))
+        if len(fitting) and (last := runs[number + fitting[-1]]).end > (found[-1].end if found else 0):
+            if len(found) > 1 and first.start <= found[-2].end:
+                found.pop()
+            identity = float(identities[fitting[-1]])
+            found.append(Passage(first.start, last.end, first.source_start, last.source_end, identity))
+            if last is runs[-1]:
+                break
+    return found

@@ -33,19 +33,14 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     ``text`` is the remaining blocks joined by line feeds. ``n_shared_lines`` counts the lines that
     align with the neighbour. Of the two pages beside a page in its host's path order, the one with
     the longer common path is its neighbour, and the earlier one on a tie. A page that has more than
-    ``copy_share`` of its content is a copy rather than a sibling, and is passed over.
+    ``copy_share`` of its content is a copy rather than a sibling, and is passed over, as is a whole
+    run of copies.
 
     A page without URL or neighbour is judged by its markup alone. Null or empty html gives empty
     text, repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
-
-    def differenced(own: pa.Array, before: pa.Array, after: pa.Array) -> dict:
-        rows = zip(own.to_pylist(), before.to_pylist(), after.to_pylist(), strict=True)
-        return {"shared": [_shared_lines(page, others, copy_share) for page, *others in rows]}
-
     keyed = pages.selectExpr("page_id", "url", "html", f"{PAGE_KEY} AS page_key")
-    paired = _with_neighbours(_outlines(keyed))
-    shared = with_computed(paired, differenced, "shared ARRAY<BOOLEAN>", "page", "before", "after")
+    shared = _differences(_outlines(keyed), copy_share)
     schema = "lines ARRAY<STRUCT<number: INT, text: STRING, is_prose: BOOLEAN>>"
     content = with_computed(keyed, _content, schema, "html").drop("html")
     kept = "filter(lines, line -> line.is_prose OR shared IS NULL OR NOT shared[line.number])"
@@ -106,25 +101,69 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     return (
         ranged.selectExpr("*", "TRUE AS is_own")
         .unionByName(borrowed.selectExpr("*", "FALSE AS is_own"))
-        .selectExpr("page_key", "is_own", "page", f"lag(page) {window} AS before", f"lead(page) {window} AS after")
+        .selectExpr("*", f"lag(page) {window} AS before", f"lead(page) {window} AS after")
         .where("is_own")
     )
 
 
-def _shared_lines(page: dict, others: Sequence[dict | None], copy_share: float) -> np.ndarray:
-    """Which lines of a page align with the nearest of the other pages that is not a copy of it."""
-
-    def closeness(other: dict) -> int:
-        return len(commonprefix([page["path"], other["path"]]))
+def _differences(outlines: DataFrame, copy_share: float) -> DataFrame:
+    """Per page_key, the lines ``shared`` with the nearest page that is not a copy, if its host has one.
 
+    On a side where a page has a copy, it looks ever further until it meets another page or the end
+    of its host. A run of copies is represented by its two ends, so its length costs no steps.
+    """
+    sides = "stack(2, -1, before, 1, after) AS (side, other)"
+    paired = _with_neighbours(outlines).selectExpr("part", "host", "page.path", "page_key", "page", sides)
+    beside = _compared(paired.where("other IS NOT NULL"), copy_share)
+    found = beside.where("shared IS NOT NULL").select("page_key", "side", "shared", "closeness")
+
+    numbered, pages = _numbered_by_ends(beside), outlines.drop("host")
+    ends = numbered.where("is_end").selectExpr("host", "number AS wanted", "page_key AS other_key").hint("rebalance")
+    others = pages.selectExpr("page_key AS other_key", "page AS other").hint("rebalance")
+    left, near, far = numbered.selectExpr("host", "page_key", "number", "explode(copy_sides) AS side"), 1, 4
+    while not left.isEmpty():
+        steps = left.selectExpr("*", f"explode(sequence({near}, {far})) AS step")
+        steps = steps.selectExpr("*", "number + IF(side > 0, step, 1 - step) AS wanted").join(ends, ["host", "wanted"])
+        tried = _compared(steps.join(pages, "page_key").join(others, "other_key"), copy_share)
+        first_hit = "min_by(struct(shared, closeness), IF(shared IS NULL, NULL, step))"
+        nearest = aggregate(tried, left.columns, hit=first_hit, furthest="max(step)")
+        found = found.union(nearest.where("hit IS NOT NULL").select("page_key", "side", "hit.*"))
+        left, near, far = nearest.where(f"hit IS NULL AND furthest = {far}").select(left.columns), far + 1, 4 * far
+    return aggregate(found, ["page_key"], shared="max_by(shared, struct(closeness, -side))")
+
+
+def _numbered_by_ends(beside: DataFrame) -> DataFrame:
+    """Each page with the sides on which it has a copy, and the ``number`` of pages up to it that end a run."""
+    copy_sides = "collect_list(IF(shared IS NULL, side, NULL))"
+    pages = aggregate(beside, ["part", "host", "path", "page_key"], copy_sides=copy_sides)
+    pages = pages.selectExpr("*", "size(copy_sides) < 2 AS is_end")
+    counts = aggregate(pages, ["part"], ends="count_if(is_end)")
+    offsets = counts.selectExpr("part", "sum(ends) OVER (ORDER BY part) - ends AS earlier")
+    number = "earlier + count_if(is_end) OVER (PARTITION BY part ORDER BY host, path, page_key) AS number"
+    numbered = pages.join(offsets, "part").selectExpr("host", "page_key", "copy_sides", "is_end", number)
+    return materialize(numbered, "numbered-pages")
+
+
+def _compared(pairs: DataFrame, copy_share: float) -> DataFrame:
+    """The pairs with the ``shared`` lines and the ``closeness`` of paths in place of ``page`` and ``other``."""
+
+    def differenced(own: pa.Array, others: pa.Array) -> dict:
+        rows = list(zip(own.to_pylist(), others.to_pylist(), strict=True))
+        return {
+            "shared": [_shared_lines(page, other, copy_share) for page, other in rows],
+            "closeness": [len(commonprefix([page["path"], other["path"]])) for page, other in rows],
+        }
+
+    compared = with_computed(pairs, differenced, "shared ARRAY<BOOLEAN>, closeness INT", "page", "other")
+    return materialize(compared.drop("page", "other"), "page-differences")
+
+
+def _shared_lines(page: dict, other: dict, copy_share: float) -> np.ndarray | None:
+    """Which lines of a page align with the other page, or None if that is a copy of it."""
     weights = np.array(page["weights"])
     is_shared = np.zeros(len(weights), bool)
-    for other in sorted(filter(None, others), key=closeness, reverse=True):
-        aligned = common_subsequence(page["hashes"], other["hashes"])
-        if weights[aligned].sum() <= copy_share * weights.sum():
-            is_shared[aligned] = True
-            break
-    return is_shared
+    is_shared[common_subsequence(page["hashes"], other["hashes"])] = True
+    return is_shared if weights[is_shared].sum() <= copy_share * weights.sum() else None
 
 
 def common_subsequence(left: Sequence[int], right: Sequence[int]) -> list[int]:

@@ -59,6 +59,25 @@ def test_copies_other_hosts_article_prose_and_odd_rows(frame):
     assert bag(extract_main_text(pages), "page_id", "text") == Counter((case[0], case[3]) for case in cases)
 
 
+def test_every_page_in_a_run_of_copies_loses_the_template(frame, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    story = unmarked_page("news", "The story")
+    rows = [(number, f"http://a.example/news/x?ref={number:02}", story) for number in range(30)]
+    rows += [(30, "http://a.example/news/x?ref=15b", f"<div>!</div>{story}")]
+    rows += [(31, "http://a.example/about", unmarked_page("us", "Who we are"))]
+    rows += [(32, "http://a.example/news/y", unmarked_page("news", "Another story"))]
+    expected = Counter([*((number, "The story", 3) for number in range(30)), (30, "!\nThe story", 3)])
+    result = extract_main_text(frame(rows, PAGES)).where("page_id <= 30")
+    assert bag(result, "page_id", "text", "n_shared_lines") == expected
+
+
+def test_any_number_of_pages_that_contain_a_page_are_passed_over(frame):
+    story = unmarked_page("news", "The story")
+    htmls = [story, *(f"{story}<div>A longer addition, number {n}</div>" for n in range(8)), unmarked_page("news", "B")]
+    rows = [(number, f"http://a.example/{number}", html) for number, html in enumerate(htmls)]
+    assert extract_main_text(frame(rows, PAGES)).where("page_id = 0").first().text == "The story"
+
+
 def test_no_rows_give_no_rows(frame):
     assert extract_main_text(frame([], PAGES)).collect() == []
 

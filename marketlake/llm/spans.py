@@ -44,8 +44,8 @@ def locate(
 ) -> DataFrame:
     """The leftmost non-overlapping matches of each named pattern in each distinct text of ``docs``.
 
-    The columns are text_key, pattern, start, end and value, and ``before`` and ``after`` with up to
-    ``context`` characters, as far as the pattern's neighbouring matches. With ``anchors``, texts
+    The columns are text_key, pattern, start, end and value, and ``before`` and ``after`` with the
+    ``context`` characters beside the match, fewer only at the text's ends. With ``anchors``, texts
     that match none of those patterns are left out. Only matches are shuffled, and those of copies
     only once per task.
 
@@ -54,11 +54,23 @@ def locate(
     """
     hints = list(dict.fromkeys(pattern.hint for pattern in patterns.values()))
 
+    before, after = f"right(gaps[n], {context})", f"left(gaps[n + 1], {context})"
+    if context:
+        # Past a short gap the context goes on through other matches. None is empty, so ``context`` of them fill it.
+        earlier = f"""transform(sequence(greatest(n - {context}, 0), n - 1),
+            k -> right(gaps[k], {context}) || right(found[k], {context}))"""
+        later = f"""transform(sequence(n + 1, least(n + {context}, size(found) - 1)),
+            k -> left(found[k], {context}) || left(gaps[k + 1], {context}))"""
+        before = f"""IF(n = 0 OR length(gaps[n]) >= {context},
+            {before}, right(array_join({earlier}, '') || gaps[n], {context}))"""
+        after = f"""IF(n + 1 = size(found) OR length({after}) = {context},
+            {after}, left(gaps[n + 1] || array_join({later}, ''), {context}))"""
+
     def matches_of(name: str, pattern: Pattern) -> str:
         regex = literal(pattern.regex)
         match = f"""struct(
             {literal(name)} AS pattern, n AS number, value AS value, length(gaps[n]) + length(value) AS advance,
-            right(gaps[n], {context}) AS before, left(gaps[n + 1], {context}) AS after)"""
+            {before} AS before, {after} AS after)"""
         described = bind("gaps", f"split(text, {regex})", f"transform(found, (value, n) -> {match})")
         found = f"IF(hinted[{hints.index(pattern.hint)}], regexp_extract_all(text, {regex}, 0), array())"
         return bind("found", found, f"IF(size(found) > 0, {described}, array())")

@@ -11,6 +11,7 @@ from marketlake.llm import queries
 from marketlake.llm.boosting import fit_boosted_trees, threshold_for
 from marketlake.llm.personal_data import find_personal_data, learn_detector, redact_personal_data
 from marketlake.llm.personal_examples import starter_examples
+from marketlake.llm.spans import Pattern, locate
 from tests.llm.texts import bag, sha256
 
 
@@ -93,6 +94,14 @@ def test_context_decides_between_look_alikes(frame, detector):
     assert bag(redact_personal_data(docs, detector, "#"), "text", "spans") == expected
 
 
+def test_context_reaches_past_neighbouring_matches(frame):
+    texts = ["SSN: 234567234, 345672345", "phone (room 214): 4155550134", "7" * 100, "é😀 1\n" * 30 + "x" * 50 + "2"]
+    rows = locate(frame(enumerate(texts)), {"digit": Pattern("[0-9]", check="value <> '4'")}, context=40)
+    spans = [(text, *match.span()) for text in texts for match in re.finditer("[0-35-9]", text)]
+    expected = Counter((start, text[:start][-40:], text[end : end + 40]) for text, start, end in spans)
+    assert bag(rows, "start", "before", "after") == expected
+
+
 def test_empty_tables(spark, frame):
     untrained = learn_detector(starter_examples(spark, 0))
     spans = find_personal_data(frame([(1, "call 415-555-0134 or a@b.example")]), untrained).first().spans

@@ -1,5 +1,7 @@
 """Opening the tables of a corpus, and the conventions that all operators share."""
 
+import string
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     return configure(spark)
 
 
+def ascii_lower(text: str) -> str:
+    """The text with A-Z, and nothing else, in lower case. ``lower`` does that faster where all is ASCII."""
+    by_letter = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"IF(octet_length({text}) = length({text}), lower({text}), {by_letter})"
+
+
 def attach(rows: DataFrame, key: str, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, whose first column is unique and holds the expression ``key``.
 

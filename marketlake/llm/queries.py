@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.sql import one_of
+from marketlake.functions.text import replace_pattern
 from marketlake.llm import credentials, personal_data, pieces, quality
+from marketlake.llm.byte_tokens import ByteLevelModel
 from marketlake.llm.corpus import open_table
 from marketlake.llm.decontamination import find_contamination
 from marketlake.llm.jaccard import link_documents
@@ -17,9 +19,26 @@ from marketlake.llm.page_diff import extract_main_text
 from marketlake.llm.passages import remove_repeated_passages
 from marketlake.llm.personal_examples import starter_examples
 from marketlake.llm.spans import spell_spans
+from marketlake.llm.spelling import group_variants, words_of
+from marketlake.llm.token_alignment import align_tokenizers
+from marketlake.llm.url_filter import UrlRule, filter_urls
+from marketlake.llm.url_templates import learn_templates
 from marketlake.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
+
+# The crawl's own allow and block list.
+URL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+# Tags, comments, and the elements that hold none of a page's own text.
+_MARKUP = r"(?is)<(head|script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
 
 
 def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
@@ -27,6 +46,11 @@ def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
     return pieces.load_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL)
 
 
+def byte_model(tokenizer_dir: str | None = None) -> ByteLevelModel:
+    """The byte-level vocabulary of the same folder."""
+    return ByteLevelModel(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / BYTE_MODEL)
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without the site's furniture."""
     extracted = extract_main_text(open_table(spark, data_dir, "pages"))
@@ -116,6 +140,29 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, personal_data.BASE, "span.is_base")
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how usual its links are."""
+    docs = open_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = {"groups_sha256": "IF(n_groups = 0, '', sha2(groups, 256))"}
+    return align_tokenizers(docs, byte_model(tokenizer_dir), piece_model(tokenizer_dir), digest).documents.drop("text")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of five letters or more that occurs three times, with its usual form."""
+    return group_variants(words_of(open_table(spark, data_dir, "documents"), min_length=5))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by the crawl's list, else by what pages of its template held.
+
+    A page is labelled unwanted if its text fails the base quality rules, being thin or repetitive.
+    """
+    pages = open_table(spark, data_dir, "pages")
+    texts = pages.selectExpr("url", f"{replace_pattern('html', _MARKUP, ' ')} AS text")
+    labelled = quality.text_statistics(texts, ["url"]).selectExpr("url", f"{quality.BASE_FAILED} AS unwanted")
+    return filter_urls(pages.select("page_id", "url"), learn_templates(labelled), URL_RULES).drop("url")
+
+
 def _span_report(found: DataFrame, base_kinds: Iterable[str], is_base: str) -> DataFrame:
     """Counts and a digest of the base spans, and all spans spelled out."""
     base = f"filter(spans, span -> {is_base})"

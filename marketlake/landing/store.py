@@ -1,6 +1,6 @@
 """The append-only raw store: one table per source and entity, and a registry of landed ids."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.json import is_object, parse_strict
 from marketlake.functions.sql import literal, one_of
 from marketlake.landing.envelopes import is_name, opens_object
+from marketlake.landing.registry import ANY_PERIOD, KEY_PARTITIONS, NO_TABLE, PERIOD, KeyRegistry
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
@@ -38,15 +39,6 @@ PARTITIONS = ("source", "entity", "extracted_date")
 RAW_TABLE = "concat(source, '.raw_', entity)"
 EXTRACTED_DATE = "CAST(extracted_at AS DATE)"
 
-# The registry doubles as an index of the stored rows. The observation time is part of an id, so a
-# repeat is found in the month of its original, and a batch opens only the months that it touches.
-KEY_PARTITIONS = ("source", "entity", "period")
-PERIOD = "coalesce(date_format(observed_at, 'yyyy-MM'), 'undated')"
-# Nothing vouches that rows written elsewhere agree with their ids, so every batch looks at them.
-ANY_PERIOD = "any"
-# The source and entity of a key that has no row.
-NO_TABLE = "-"
-
 # (source, entity) pairs; None stands for all of them.
 Tables = Sequence[tuple[str, str]] | None
 
@@ -93,9 +85,7 @@ class RawStore:
         self.record_table = Table(
             spark, f"{root}/records", schema=SCHEMAS["raw_records"], partition_by=PARTITIONS
         )
-        # first_seen_at is null where a row is indexed whose id was registered before.
-        key_schema = f"{SCHEMAS['raw_record_keys']}, source STRING, entity STRING, period STRING"
-        self.key_table = Table(spark, f"{root}/keys", schema=key_schema, partition_by=KEY_PARTITIONS)
+        self.key_table = KeyRegistry(spark, f"{root}/keys")
         self._base_records = base_records
         self._base_keys = base_keys
 
@@ -115,6 +105,10 @@ class RawStore:
         wanted = " OR ".join(in_table(source, entity) for source, entity in tables or ())
         return own.unionByName(self.base_records.selectExpr(*ENVELOPE).where(wanted or "TRUE"))
 
+    def added(self, after: int, tables: Tables = None) -> DataFrame:
+        """The envelopes landed since ``record_table.last_append`` was ``after``."""
+        return self.record_table.read(self.record_table.appends(after), table_folders(tables)).drop("extracted_date")
+
     def keys(self) -> DataFrame:
         """The registry: ``id`` and ``first_seen_at``."""
         own = self.key_table.read().where("first_seen_at IS NOT NULL").drop(*KEY_PARTITIONS)
@@ -153,13 +147,14 @@ class RawStore:
 
         The registry notes which writes it covers, so this needs nothing but stored state.
         """
-        registered_through = self.key_table.notes.get("records_version", 0)
-        if registered_through < self.record_table.version:
-            firsts = earliest_by(self.record_table.read(after=registered_through), ["id"], ["loaded_at"])
+        registered_through = self.key_table.notes.get("raw_write", 0)
+        if registered_through < self.record_table.last_append:
+            firsts = earliest_by(self.added(registered_through), ["id"], ["loaded_at"])
+            # Nothing vouches that rows written elsewhere agree with their ids, until a repair checks them.
             is_foreign = self.record_table.notes.get("adopted_in", 0) > registered_through
             known = self._look_up(firsts, everywhere=is_foreign).selectExpr("id")
             keys = _keys_of(firsts, known, "loaded_at", literal(ANY_PERIOD) if is_foreign else PERIOD)
-            self.key_table.append(keys, records_version=self.record_table.version)
+            self.key_table.append(keys, raw_write=self.record_table.last_append)
 
     def adopt(self, envelopes: DataFrame) -> None:
         """Take over rows that were landed elsewhere, unchanged and with their repeats.
@@ -167,7 +162,7 @@ class RawStore:
         Their ids are registered by the next ``recover`` or ``land``.
         """
         rows = _guarded(envelopes.selectExpr(*ENVELOPE), is_object(parse_strict("payload")))
-        self.record_table.append(rows.hint("rebalance", *PARTITIONS), adopted_in=self.record_table.version + 1)
+        self.record_table.append(rows.hint("rebalance", *PARTITIONS), adopted_in=self.record_table.next_write)
 
     def _draft_rows(self, landing: Landing) -> Publish:
         """Write the new rows.
@@ -190,7 +185,7 @@ class RawStore:
 
     def _draft_new_keys(self, landing: Landing) -> Publish:
         keys = _keys_of(landing.inserted, landing.registered, literal(landing.started_at), PERIOD)
-        return self.key_table.draft(keys, records_version=self.record_table.version + 1)
+        return self.key_table.draft(keys, raw_write=self.record_table.next_write)
 
     def _look_up(self, records: DataFrame, everywhere: bool = False) -> DataFrame:
         """The offered ids that are registered, each with the tables that it is ``stored_in``."""
@@ -208,17 +203,17 @@ class RawStore:
     def traces_of(self, offered: DataFrame) -> DataFrame:
         """The keys and rows that have any of the distinct ids, which come with their key partitions.
 
-        The batch probes the store, not the reverse. A small batch is broadcast; from a larger one
-        Spark builds a Bloom filter of bounded size for each scan. Either way the ids of unrelated
-        history are not shuffled.
+        The batch probes the store, not the reverse. A small batch is broadcast. A larger one is
+        dealt into the buckets of the consolidated keys, and filters every other scan by a Bloom
+        filter of bounded size. Either way the ids of unrelated history are not shuffled.
         """
         periods = aggregate(offered, ["source", "entity"], periods="collect_set(period)").collect()
-        touched = {(source, entity): [*months, ANY_PERIOD] for source, entity, months in periods}
+        touched = {(*table,): None if "*" in months else [*months, ANY_PERIOD] for *table, months in periods}
         entities = one_of("entity", {entity for _, entity in touched})
         place = "struct(source, entity) AS place"
-        index = self.key_table.read(partitions=_key_folders(touched | {(NO_TABLE, NO_TABLE): [ANY_PERIOD]}))
-        scans = [index.selectExpr("id", place, "TRUE AS is_registered")]
-        if self.base_records is not None:
+        indexes = self.key_table.scans(touched | {(NO_TABLE, NO_TABLE): [ANY_PERIOD]})
+        scans = [index.selectExpr("id", place, "TRUE AS is_registered") for index in indexes]
+        if self.base_records is not None and not self.key_table.notes.get("holds_base"):
             scans.append(self.base_records.where(entities).selectExpr("id", place))
         if self.base_keys is not None:
             scans.append(self.base_keys.selectExpr("id", "TRUE AS is_registered"))
@@ -243,11 +238,6 @@ def _keys_of(rows: DataFrame, known: DataFrame, seen_at: str, period: str) -> Da
     return keys.hint("rebalance", *KEY_PARTITIONS)
 
 
-def _key_folders(periods: Mapping[tuple[str, str], Sequence[str]]) -> list[str]:
-    chosen = ("*" if "*" in names else f"{{{','.join(names)}}}" for names in periods.values())
-    return [f"{folder}/period={names}" for folder, names in zip(table_folders(list(periods)), chosen, strict=True)]
-
-
 def _guarded(rows: DataFrame, payload_is_object: str) -> DataFrame:
     """Add ``extracted_date``, and fail before any file is written if a row may not be stored."""
     storable = f"{is_name('source')} AND {is_name('entity')} AND {payload_is_object}"

@@ -49,23 +49,26 @@ def mart(
     source: str,
     meanings: Mapping[str, str],
     *checks: Check,
-    build: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    build: Callable[[DataFrame], DataFrame] | None = None,
+    **traits: bool,
 ) -> Model:
-    """A mart with one input, the meanings of its own columns, and its tests."""
-    return Model(name, description, (source,), build, checks, columns.EVIDENCE | meanings)
+    """A mart with one input, the meanings of its own columns, and its tests. Without ``build`` it is a copy."""
+    if build is None:
+        build, traits = lambda rows: rows, {"is_local": True, "keeps_input": True}
+    return Model(name, description, (source,), build, checks, columns.EVIDENCE | meanings, **traits)
 
 
 def staging_model(view: staging.Staging, amount_type: str = AMOUNT) -> Model:
     """A staging view as a model."""
-    # Stock bars get restated, and back-tests need to see what was known when.
-    keeps_versions = view is staging.STOCK_PRICES
+    versions = partial(view.versions, amount_type=amount_type)
     return Model(
         view.name,
         f"Typed {view.source}/{view.entity} records.",
         ("raw_records",),
-        partial(view.versions if keeps_versions else view.current, amount_type=amount_type),
+        lambda raw: view.settle(versions(raw)),
         _STAGING_CHECKS.get(view.name, ()),
-        raw_table=(view.source, view.entity),
+        view=view,
+        versions=versions,
     )
 
 
@@ -78,6 +81,7 @@ _ABOVE_STAGING = (
         *grain("coin_id"),
         *not_null("coin_symbol", "coin_name"),
         build=marts.coins,
+        is_local=True,
     ),
     mart(
         "mart_asset_platforms",
@@ -87,6 +91,7 @@ _ABOVE_STAGING = (
         *grain("asset_platform_id"),
         *not_null("asset_platform_name"),
         build=marts.asset_platforms,
+        is_local=True,
     ),
     mart(
         "mart_coin_market_snapshots",
@@ -101,6 +106,7 @@ _ABOVE_STAGING = (
         "Current four-hour candles rolled up to UTC days.",
         (staging.COIN_CANDLES.name,),
         marts.daily_candles,
+        is_local=True,
     ),
     mart(
         "mart_coin_ohlc_daily",
@@ -113,6 +119,7 @@ _ABOVE_STAGING = (
         AcceptedValues("interval", ("daily",)),
         UTC_MIDNIGHT,
         build=marts.coin_ohlc_daily,
+        is_local=True,
     ),
     mart(
         "mart_coin_daily_metrics",
@@ -131,6 +138,8 @@ _ABOVE_STAGING = (
         marts.coin_ohlcv_daily,
         (*grain(*marts.COIN_DAY), *not_null(*PRICES, "volume", "market_cap", "price"), UTC_MIDNIGHT),
         columns.EVIDENCE | columns.DAILY_OHLCV,
+        is_local=True,
+        key=(*marts.COIN_DAY, "metrics_interval"),
     ),
     mart(
         "mart_global_snapshots",
@@ -163,6 +172,8 @@ _ABOVE_STAGING = (
         *grain(*staging.ORDER_BOOKS.grain),
         *not_null("bids", "asks", "raw_record_id"),
         build=marts.order_book_snapshots,
+        is_local=True,
+        keeps_input=True,
     ),
     mart(
         "mart_stock_daily_prices",

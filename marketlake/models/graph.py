@@ -1,13 +1,15 @@
 """Models and their dependencies."""
 
 from collections import Counter
-from collections.abc import Callable, Container, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from marketlake.errors import ConfigurationError
+from marketlake.models.staging import Staging
 from marketlake.quality.checks import Check, Unique
+from marketlake.storage import WHOLE
 
 
 @dataclass(frozen=True)
@@ -16,8 +18,14 @@ class Model:
 
     ``inputs`` name other models or input tables, and ``build`` takes their rows in that order.
     A mart is written as a table; every other model is a view that is computed where it is used.
-    ``columns`` says what its columns mean, and ``raw_table`` is the one source and entity that it
-    takes from the raw records.
+
+    Attributes:
+        columns: what its columns mean.
+        view: the staging view that it is, and ``versions``: how that types raw rows.
+        is_local: whether each row rests only on input rows of its own period, and keeps the
+            columns of the period and of the first input's key. Such a model is updated by period.
+        keeps_input: whether it also has all rows and columns of its one input, which then needs no table.
+        key: the columns that tell its rows apart, where they are not those of its first input.
     """
 
     name: str
@@ -26,7 +34,16 @@ class Model:
     build: Callable[..., DataFrame]
     checks: tuple[Check, ...] = ()
     columns: Mapping[str, str] = field(default_factory=dict)
-    raw_table: tuple[str, str] | None = None
+    view: Staging | None = None
+    versions: Callable[[DataFrame], DataFrame] | None = None
+    is_local: bool = False
+    keeps_input: bool = False
+    key: tuple[str, ...] = ()
+
+    @property
+    def raw_table(self) -> tuple[str, str] | None:
+        """The one source and entity that it takes from the raw records."""
+        return self.view and (self.view.source, self.view.entity)
 
     @property
     def is_mart(self) -> bool:
@@ -77,12 +94,43 @@ class Catalog(dict[str, Model]):
         direct = self[name].inputs if name in self else ()
         return {*direct, *(ancestor for each in direct for ancestor in self.ancestors(each))}
 
+    def with_ancestors(self, models: Iterable[Model]) -> list[Model]:
+        """The models and all that they depend on, in dependency order."""
+        needed = {name for model in models for name in (model.name, *self.ancestors(model.name))}
+        return [model for name, model in self.items() if name in needed]
+
+    def in_waves(self, names: Sequence[str]) -> Iterator[list[str]]:
+        """The named models in groups that can be built side by side, once the earlier groups stand."""
+        while names:
+            ready = [name for name in names if self.ancestors(name).isdisjoint(names)]
+            yield ready
+            names = [name for name in names if name not in ready]
+
     def raw_tables(self, models: Iterable[Model]) -> list[tuple[str, str]] | None:
         """The sources and entities that the models are built from; None if any may be."""
-        needed = {name for model in models for name in (model.name, *self.ancestors(model.name)) if name in self}
-        tables = {self[name].raw_table for name in needed if "raw_records" in self[name].inputs}
+        tables = {model.raw_table for model in self.with_ancestors(models) if "raw_records" in model.inputs}
         return None if None in tables else sorted(tables)
 
+    def period(self, name: str) -> str:
+        """The SQL name of the period that each row of a model belongs to. Periods can be rebuilt apart."""
+        if (model := self.get(name)) is None:
+            return WHOLE
+        periods = {model.view.period} if model.view else set(map(self.period, model.inputs if model.is_local else ()))
+        return periods.pop() if len(periods) == 1 else WHOLE
+
+    def key(self, name: str) -> tuple[str, ...]:
+        """The columns in which no two rows of a model can agree; none if its build allows equal rows."""
+        if (model := self.get(name)) is None:
+            return ()
+        if model.view:
+            return () if model.view.keeps_versions else model.view.grain
+        return model.key or (self.key(model.inputs[0]) if model.is_local else ())
+
+    def holder(self, name: str) -> str:
+        """The table that has a model's rows: for a staging view a mart that keeps them, else its own."""
+        keepers = (mart for mart in self.marts if self[mart].keeps_input and self[mart].inputs == (name,))
+        return next(keepers, name) if name in self and self[name].view else name
+
     def used_twice(self, names: Iterable[str], built: Container[str]) -> list[str]:
         """The models that evaluating the named ones would compute more than once, in dependency order."""
         uses = Counter(names)

@@ -17,7 +17,9 @@ from marketlake.functions.sql import identifier, listed, literal, once, struct_o
 from marketlake.functions.times import iso_date, iso_time
 from marketlake.landing.store import in_table
 from marketlake.operators.latest import latest_by
+from marketlake.operators.periods import day_of, month_of, year_of
 from marketlake.sources.files import META
+from marketlake.storage import WHOLE
 
 # Where a staged row came from.
 LINEAGE = ("extracted_at", "loaded_at", "raw_record_id", "source_record_id", "batch_id")
@@ -128,28 +130,41 @@ def with_fields(records: DataFrame, wanted: Sequence[Field], amount_type: str =
 
 @dataclass(frozen=True)
 class Staging:
-    """The typed view of one source and entity. ``grain`` is what makes two rows versions."""
+    """The typed view of one source and entity.
+
+    Attributes:
+        grain: what makes two rows versions of one fact.
+        period: the partition that a row is stored in. All versions of a fact must share it.
+        keeps_versions: whether the view's model has every version, and not only the newest.
+    """
 
     source: str
     entity: str
     grain: tuple[str, ...]
     fields: tuple[Field, ...]
+    period: str = WHOLE
+    keeps_versions: bool = False
 
     @property
     def name(self) -> str:
         return f"stg_{self.source}__{self.entity}"
 
+    @property
+    def columns(self) -> list[str]:
+        """The view's column names, quoted."""
+        names = [*self.grain, *(field.name for field in self.fields), *LINEAGE, "raw_payload"]
+        return list(map(identifier, dict.fromkeys(names)))
+
     def valid_rows(self, raw: DataFrame) -> DataFrame:
         """The entity's raw rows that passed validation."""
         return raw.where(f"is_valid AND {in_table(self.source, self.entity)}")
 
     def versions(self, raw: DataFrame, amount_type: str = AMOUNT) -> DataFrame:
         """Every valid row, typed; superseded versions and repeated rows included."""
-        names = [*self.grain, *(field.name for field in self.fields), *LINEAGE]
-        columns = {name: identifier(name) for name in names}
-        columns |= {"raw_record_id": "id AS raw_record_id", "raw_payload": "payload AS raw_payload"}
-        typed = with_fields(self.valid_rows(raw), self.fields, amount_type)
-        return typed.selectExpr(*columns.values())
+        valid = self.valid_rows(raw)
+        typed = with_fields(valid, self.fields, amount_type) if self.fields else valid
+        renamed = {"`raw_record_id`": "id AS raw_record_id", "`raw_payload`": "payload AS raw_payload"}
+        return typed.selectExpr(*(renamed.get(name, name) for name in self.columns))
 
     def current(self, raw: DataFrame, amount_type: str = AMOUNT) -> DataFrame:
         """The newest valid version of each value of the grain."""
@@ -159,6 +174,10 @@ class Staging:
         """``current`` for rows that are already typed."""
         return latest_by(versions, self.grain, RECENCY)
 
+    def settle(self, versions: DataFrame) -> DataFrame:
+        """The versions that the view's model keeps. Settling them again with later ones gives the same as all would."""
+        return versions if self.keeps_versions else self.newest(versions)
+
 
 def _text_schema(leaves: Mapping[tuple[str, ...], str]) -> str:
     """The nested struct type that has the given type at the end of every path."""
@@ -210,6 +229,7 @@ COIN_MARKETS = Staging(
         *fields(As.AMOUNT, total_volume_usd="total_volume"),
         *fields(As.AMOUNT, "price_change_percentage_24h", "circulating_supply", "total_supply"),
     ),
+    day_of("observed_at"),
 )
 COIN_CANDLES = Staging(
     "aggregator",
@@ -222,6 +242,7 @@ COIN_CANDLES = Staging(
         *fields(As.BIGINT, "timestamp_ms"),
         *fields(As.AMOUNT, "open", "high", "low", "close"),
     ),
+    month_of("observed_at"),
 )
 COIN_METRICS = Staging(
     "aggregator",
@@ -233,6 +254,7 @@ COIN_METRICS = Staging(
         *fields(As.BIGINT, "timestamp_ms"),
         *fields(As.AMOUNT, "price", "market_cap", "total_volume"),
     ),
+    month_of("observed_at"),
 )
 GLOBAL_TOTALS = Staging(
     "aggregator",
@@ -242,12 +264,14 @@ GLOBAL_TOTALS = Staging(
         *fields(As.INT, "active_cryptocurrencies", "markets"),
         Field("total_market_cap_usd", As.AMOUNT, ("total_market_cap", "usd")),
     ),
+    month_of("extracted_at"),
 )
 DEFI_TOTALS = Staging(
     "aggregator",
     "global_defi",
     ("source_record_id", "extracted_at"),
     fields(As.AMOUNT, "defi_market_cap", "eth_market_cap", "defi_to_eth_ratio"),
+    month_of("extracted_at"),
 )
 TICKERS = Staging(
     "exchange",
@@ -260,6 +284,7 @@ TICKERS = Staging(
         *fields(As.AMOUNT, open_price="open", high_price="high", low_price="low", close_price="close"),
         *fields(As.AMOUNT, "base_volume", "quote_volume", "vwap", "percentage"),
     ),
+    day_of("observed_at"),
 )
 ORDER_BOOKS = Staging(
     "exchange",
@@ -272,6 +297,7 @@ ORDER_BOOKS = Staging(
         FieldWithDefault("nonce", As.TEXT, default=None),
         *fields(As.AMOUNT, "best_bid", "best_ask"),
     ),
+    day_of("observed_at"),
 )
 # Levels are most of a book's payload, so readers that need none use the view above.
 FULL_ORDER_BOOKS = replace(ORDER_BOOKS, fields=(*ORDER_BOOKS.fields, *fields(As.LEVELS, "bids", "asks")))
@@ -286,6 +312,9 @@ STOCK_PRICES = Staging(
         *fields(As.AMOUNT, low_price="3. low", close_price="4. close"),
         *fields(As.BIGINT, volume="5. volume"),
     ),
+    month_of("trading_date"),
+    # Stock bars get restated, and back-tests need to see what was known when.
+    keeps_versions=True,
 )
 SERIES_OBSERVATIONS = Staging(
     "csv_import",
@@ -297,6 +326,7 @@ SERIES_OBSERVATIONS = Staging(
         *fields(As.DATE, "observation_date"),
         IndirectField("value", As.AMOUNT, ("_meta", "identity", "series_id")),
     ),
+    year_of("observation_date"),
 )
 FILE_OHLCV = Staging(
     "csv_import",
@@ -310,4 +340,5 @@ FILE_OHLCV = Staging(
         *fields(As.AMOUNT, "open", "high", "low", "close", "volume"),
         *fields(As.AMOUNT, market_cap="marketCap", circulating_supply="circulatingSupply"),
     ),
+    month_of("observed_at"),
 )

@@ -47,3 +47,27 @@ def periods_near(instant: str, seconds: int, margin_seconds: int) -> str:
     """A generator of the numbers of the periods within a margin of an instant."""
     first, last = (period_number(f"{instant} {sign} INTERVAL {margin_seconds} SECONDS", seconds) for sign in "-+")
     return f"explode(sequence({first}, {last}))"
+
+
+def day_of(instant: str) -> str:
+    """The name of the partition that holds an instant's day."""
+    return _named(instant, "yyyy-MM-dd")
+
+
+def month_of(instant: str) -> str:
+    """The name of the partition that holds an instant's month."""
+    return _named(instant, "yyyy-MM")
+
+
+def year_of(instant: str) -> str:
+    """The name of the partition that holds an instant's year."""
+    return _named(instant, "yyyy")
+
+
+def partitions_of(rows: DataFrame, partition: str) -> list[str]:
+    """The names of the partitions that some rows fall into."""
+    return sorted(name for (name,) in rows.selectExpr(partition).distinct().collect())
+
+
+def _named(instant: str, layout: str) -> str:
+    return f"coalesce(date_format({instant}, '{layout}'), 'undated')"

@@ -10,17 +10,21 @@ from marketlake.functions.times import iso_time, parse_instant, utc_text
 from marketlake.models.marts import CANDLE_DAY, COIN_DAY, COIN_SERIES, daily_candles
 from marketlake.models.staging import COIN_CANDLES
 from marketlake.operators.latest import latest_by
-from marketlake.operators.periods import DAY, periods_of
+from marketlake.operators.periods import DAY, day_of, partitions_of, periods_of
+from marketlake.plans.upserts import exchange, upsert
 from marketlake.session import materialize
 from marketlake.sources.changes import read_changes
-from marketlake.storage import KeyedTable
+from marketlake.storage import PartitionedTable
 
+CANDLE_PARTITION = day_of("observed_at")
+
+MIRROR_PARTITION = "concat(source, '.', entity)"
 MIRROR_KEY = ("source", "entity", "source_record_id")
 MIRROR_COLUMNS = (*MIRROR_KEY, "updated_at", "is_deleted", "payload")
 
 
 def update_daily_candles(
-    table: KeyedTable, raw: DataFrame, loaded_before: str | datetime | None = None
+    table: PartitionedTable, raw: DataFrame, loaded_before: str | datetime | None = None
 ) -> None:
     """Bring daily OHLC up to date with the raw rows loaded before an instant, or with all of them.
 
@@ -49,7 +53,7 @@ def touched_days(candles: DataFrame) -> DataFrame:
     return candles.selectExpr(*COIN_SERIES, f"{CANDLE_DAY} AS observed_at").dropna().distinct()
 
 
-def merge_daily_candles(table: KeyedTable, versions: DataFrame, touched: DataFrame, **notes) -> None:
+def merge_daily_candles(table: PartitionedTable, versions: DataFrame, touched: DataFrame, **notes) -> None:
     """Recompute the touched coin days from all versions of their candles.
 
     Adjusting the stored row would not do: a revision can lower a high, or hide a day's only candle,
@@ -58,7 +62,7 @@ def merge_daily_candles(table: KeyedTable, versions: DataFrame, touched: DataFra
     wanted = touched.withColumnRenamed("observed_at", "day")
     relevant = versions.selectExpr("*", f"{CANDLE_DAY} AS day").join(wanted, wanted.columns, "semi")
     days = daily_candles(COIN_CANDLES.newest(relevant.drop("day")))
-    table.merge(touched.join(days, list(COIN_DAY), "left"), "candle_count IS NULL", **notes)
+    exchange(table, touched, days, COIN_DAY, partitions_of(touched, table.partition), **notes)
 
 
 def mirror_of(raw: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def mirror_of(raw: DataFrame) -> DataFrame:
     return latest.selectExpr(*MIRROR_COLUMNS)
 
 
-def merge_changes(mirror: KeyedTable, changes: DataFrame) -> None:
+def merge_changes(mirror: PartitionedTable, changes: DataFrame) -> None:
     """Upsert the importable change rows that are new, or strictly newer than the mirror's version.
 
     A soft delete is an update: the row stays, flagged.
@@ -90,4 +94,4 @@ def merge_changes(mirror: KeyedTable, changes: DataFrame) -> None:
     newer = incoming.join(stored, list(MIRROR_KEY), "left").where(
         "stored_at IS NULL OR updated_at > stored_at"
     )
-    mirror.merge(newer.selectExpr(*MIRROR_COLUMNS))
+    upsert(mirror, newer.selectExpr(*MIRROR_COLUMNS), MIRROR_KEY)

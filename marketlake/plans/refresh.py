@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from marketlake.errors import ConfigurationError
 from marketlake.functions.sql import array_of, listed, literal
 from marketlake.landing.runs import COMPLETION_GATES, Route, completed_runs, routed_events
-from marketlake.landing.store import table_folders
 from marketlake.models.catalog import STAGING
 from marketlake.models.graph import Catalog
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.plans.ingest import Ingestion, import_files, ingest_exchange, ingest_web
 from marketlake.plans.lake import Lake
+from marketlake.plans.update import update_marts
 from marketlake.plans.warehouse import Build, Warehouse
 from marketlake.session import materialize
 from marketlake.sources.files import CONTRACTS, FileContract
@@ -77,29 +77,27 @@ def refresh_sources(
 
 
 def rebuild_landed(lake: Lake, routes: Sequence[Route] = ROUTES) -> Build:
-    """Rebuild the marts of the routes that have gained valid rows, then announce their completed runs.
+    """Update the marts of the routes that have gained valid rows, then announce their completed runs.
 
-    What to rebuild is read from the raw store, and what to announce from the log of entity runs,
+    What to update is read from the raw store, and what to announce from the log of entity runs,
     with its true counts. Both are marked as done together with the events, once the marts stand.
     A rerun after a stop therefore finishes the marts, even though it inserts nothing itself.
     """
-    rows, events = lake.raw.record_table, lake.log("completion_events")
-    runs, marks = lake.log("entity_runs"), events.notes.get("marks", {})
-    by_mark = defaultdict(list)
+    runs, events = lake.log("entity_runs"), lake.log("completion_events")
+    marks, by_mark = events.notes.get("marks", {}), defaultdict(list)
     for route in routes:
         by_mark[tuple(marks.get(route.name, (0, 0)))].append(route)
     new_rows = union_all(
-        rows.read(after=rows_seen, partitions=table_folders([(route.source, route.entity) for route in group]))
+        lake.raw.added(rows_seen, [(route.source, route.entity) for route in group])
         for (rows_seen, _), group in by_mark.items()
     )
     # At most one row per route.
     grown = set(new_rows.where("is_valid").select("source", "entity").distinct().collect())
     selectors = [route.selector for route in routes if (route.source, route.entity) in grown]
-    catalog = lake.warehouse.catalog
-    raw = lake.raw.records(catalog.raw_tables(catalog.select(selectors)))
-    build = lake.warehouse.build({"raw_records": raw}, selectors)
-    completed = (routed_events(runs.read(after=runs_seen), group) for (_, runs_seen), group in by_mark.items())
-    events.append(union_all(completed), marks=marks | {route.name: (rows.version, runs.version) for route in routes})
+    build = update_marts(lake.warehouse, lake.raw, selectors)
+    completed = (routed_events(runs.read(runs.appends(runs_seen)), group) for (_, runs_seen), group in by_mark.items())
+    mark = lake.raw.record_table.last_append, runs.last_append
+    events.append(union_all(completed), marks=marks | {route.name: mark for route in routes})
     return build
 
 

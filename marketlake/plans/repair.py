@@ -1,16 +1,19 @@
-"""Repairing a raw store, so that every record is stored once and registered."""
+"""Upkeep of a raw store: consolidating its registry, and storing and registering every record once."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketlake.landing.store import ANY_PERIOD, ENVELOPE, EXTRACTED_DATE, KEY_PARTITIONS, NO_TABLE, RawStore
+from marketlake.landing.identity import canonicalize, record_id
+from marketlake.landing.registry import ANY_PERIOD, NO_TABLE, PERIOD
+from marketlake.landing.store import ENVELOPE, EXTRACTED_DATE, PARTITIONS, RawStore
+from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.plans.lake import Lake
 from marketlake.session import materialize
-from marketlake.storage import Table
-from marketlake.storage.tables import ADDED_IN
+from marketlake.sources.dataset import SCHEMAS
+from marketlake.storage import Table, empty_frame
 
 RECORD = ["source", "entity", "id"]
 
@@ -23,31 +26,44 @@ class Repair:
     keys_without_rows: DataFrame
 
 
+def consolidate_keys(store: RawStore) -> None:
+    """Rewrite the registry bucketed by id, taking in the ids of any history from elsewhere.
+
+    What counts as a repeat stays the same, but landings no longer scan that history.
+    """
+    store.recover()
+    registry = store.key_table
+    entries = registry.read()
+    if not registry.notes.get("holds_base"):
+        base = {"raw_records": store.base_records, "raw_record_keys": store.base_keys}
+        rows, keys = (empty_frame(registry.spark, SCHEMAS[name]) if base[name] is None else base[name] for name in base)
+        entries = entries.unionByName(_entries(rows, keys).where("is_registered").drop("is_registered"))
+    registry.replace(entries, holds_base=True)
+
+
 def repair_store(lake: Lake) -> Repair:
     """Keep each record's first landing, set its other rows aside, and register the ids that lack a key.
 
     The kept rows are rewritten into few files, history from elsewhere included, and do not count as
-    newly landed. Each table changes at once and notes how far the repair has come, so a stopped
-    repair can be run again. A second one changes nothing.
+    newly landed. The registry is consolidated. Each table changes at once, the rows last, so a
+    stopped repair can be run again. A second one changes nothing.
     """
-    store = lake.raw
+    store, records = lake.raw, lake.raw.record_table
     store.recover()
-    if store.record_table.notes.get("repaired_in") != store.record_table.version:
-        rows = materialize(_all_rows(store).selectExpr("*", "monotonically_increasing_id() AS row_no"), "raw-rows")
-        kept = materialize(earliest_by(rows, RECORD, ["loaded_at", ADDED_IN, "batch_id"]), "kept-rows")
-        repair_no = store.record_table.notes.get("repairs", 0) + 1
+    if records.notes.get("repaired_through") != records.last_append:
+        rows = materialize(store.records().selectExpr("*", "monotonically_increasing_id() AS row_no"), "raw-rows")
+        kept = materialize(earliest_by(rows, RECORD, ["loaded_at", "batch_id"]), "kept-rows")
+        repair_no = records.notes.get("repairs", 0) + 1
         _quarantine(lake, repair_no).replace(rows.join(kept, "row_no", "anti").selectExpr(*ENVELOPE))
-        if not store.key_table.notes.get("holds_base"):
-            store.key_table.append(_keys_from_elsewhere(store, kept), holds_base=True)
+        store.key_table.replace(_entries(kept, store.keys()), holds_base=True)
         lake.report("keys_without_rows", store.keys().join(kept, "id", "anti"))
-        store.record_table.rewrite(
-            kept.selectExpr(*ENVELOPE, f"{EXTRACTED_DATE} AS extracted_date", ADDED_IN),
+        records.replace(
+            kept.selectExpr(*ENVELOPE, f"{EXTRACTED_DATE} AS extracted_date").hint("rebalance", *PARTITIONS),
             holds_base=True,
             repairs=repair_no,
-            repaired_in=store.record_table.version + 1,
+            repaired_through=records.last_append,
         )
-        store.recover()
-    set_aside = (_quarantine(lake, number + 1).read() for number in range(store.record_table.notes["repairs"]))
+    set_aside = (_quarantine(lake, number + 1).read() for number in range(records.notes["repairs"]))
     return Repair(union_all(set_aside), lake.log("keys_without_rows").last_write())
 
 
@@ -56,28 +72,25 @@ def _quarantine(lake: Lake, repair_no: int) -> Table:
     return Table(lake.spark, f"{lake.root}/raw/quarantine/{repair_no}")
 
 
-def _all_rows(store: RawStore) -> DataFrame:
-    parts = [store.record_table.versioned().selectExpr(*ENVELOPE, ADDED_IN)]
-    if store.base_records is not None:
-        parts.append(store.base_records.selectExpr(*ENVELOPE, f"0 AS {ADDED_IN}"))
-    return union_all(parts)
-
+def _entries(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A registry row for each place where an id is stored, and for each key without one.
 
-def _keys_from_elsewhere(store: RawStore, kept: DataFrame) -> DataFrame:
-    """Registry rows for the history that the store takes over: its keys, the missing ones, and where each is stored."""
-    first = "row_number() OVER (PARTITION BY id ORDER BY loaded_at, source, entity) = 1 AS is_first"
-    places = kept.where(f"{ADDED_IN} = 0").selectExpr(*RECORD, "loaded_at", first)
-    own = store.key_table.read().where("first_seen_at IS NOT NULL")
-    base = own.limit(0) if store.base_keys is None else store.base_keys
+    A row is filed under its month only if its id checks out. An id that ``is_registered`` keeps its
+    first_seen_at, and any other takes its first loading.
+    """
+    period = f"IF(id = {record_id()}, {PERIOD}, '{ANY_PERIOD}') AS period"
+    first = "row_number() OVER (PARTITION BY id ORDER BY loaded_at, source, entity, period) = 1 AS is_first"
+    placed = canonicalize(rows).selectExpr(*RECORD, period, "loaded_at").repartition("id")
     return (
-        places.join(own.selectExpr("id", "TRUE AS is_known"), "id", "left")
-        .join(base.select("id", "first_seen_at"), "id", "full")
+        aggregate(placed, [*RECORD, "period"], loaded_at="min(loaded_at)")
+        .selectExpr("*", first)
+        .join(keys.select("id", "first_seen_at"), "id", "full")
         .selectExpr(
             "id",
-            "IF(is_known OR NOT is_first, NULL, coalesce(first_seen_at, loaded_at)) AS first_seen_at",
+            "first_seen_at IS NOT NULL AS is_registered",
+            "IF(NOT is_first, NULL, coalesce(first_seen_at, loaded_at)) AS first_seen_at",
             f"coalesce(source, '{NO_TABLE}') AS source",
             f"coalesce(entity, '{NO_TABLE}') AS entity",
-            f"'{ANY_PERIOD}' AS period",
+            f"coalesce(period, '{ANY_PERIOD}') AS period",
         )
-        .hint("rebalance", *KEY_PARTITIONS)
     )

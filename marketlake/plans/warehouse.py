@@ -14,7 +14,7 @@ from marketlake.models.graph import Catalog, Model
 from marketlake.operators.joins import union_all
 from marketlake.quality.checks import Check, run_checks
 from marketlake.session import concurrently, materialize
-from marketlake.storage import Table, empty_frame
+from marketlake.storage import WHOLE, PartitionedTable, Table, empty_frame
 
 logger = logging.getLogger(__name__)
 
@@ -51,8 +51,9 @@ class Warehouse:
         self.root = root
         self.catalog = catalog
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+    def table(self, name: str, partition: str = WHOLE) -> PartitionedTable:
+        """A model's table. ``partition`` matters only for writing it."""
+        return PartitionedTable(self.spark, f"{self.root}/{name}", partition)
 
     def build(self, inputs: Inputs, selectors: Sequence[str] | None = None) -> Build:
         """``publish`` the selected marts, then test the selected models.
@@ -73,12 +74,10 @@ class Warehouse:
         computes any other input afresh.
         """
         written: dict[str, DataFrame] = {}
-        waiting = [model.name for model in self._select(inputs, selectors) if model.is_mart]
-        while waiting:
-            ready = [name for name in waiting if self.catalog.ancestors(name).isdisjoint(waiting)]
+        names = [model.name for model in self._select(inputs, selectors) if model.is_mart]
+        for ready in self.catalog.in_waves(names):
             jobs = [partial(self._replace, name, ChainMap(written, inputs)) for name in ready]
             written.update(zip(ready, concurrently(self.spark, jobs), strict=True))
-            waiting = [name for name in waiting if name not in written]
         return written
 
     def test(self, tables: Inputs, suite: Mapping[str, Sequence[Check]]) -> CheckReport:
@@ -91,7 +90,7 @@ class Warehouse:
         ]
         if not outcomes:
             return CheckReport(empty_frame(self.spark, TEST_RESULTS), [])
-        history = self.table("test_results")
+        history = Table(self.spark, f"{self.root}/test_results")
         history.append(union_all(outcomes).selectExpr("*", "current_timestamp() AS tested_at"))
         results = history.last_write().drop("tested_at")
         # At most one row per declared test.
@@ -113,7 +112,8 @@ class Warehouse:
 
     def _replace(self, name: str, tables: Inputs) -> DataFrame:
         table = self.table(name)
-        table.replace(self.catalog.evaluate(name, tables))
+        # Nothing says which writes of a raw store the inputs reflect.
+        table.replace(self.catalog.evaluate(name, tables), raw_write=None)
         return table.read()
 
 

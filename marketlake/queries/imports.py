@@ -5,14 +5,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models.vendor import BARS_MART, EXPORTS, VENDOR_CATALOG
-from marketlake.plans.incremental import MIRROR_KEY, merge_changes, mirror_of
+from marketlake.plans.incremental import MIRROR_KEY, MIRROR_PARTITION, merge_changes, mirror_of
 from marketlake.plans.ingest import import_changes, import_files
 from marketlake.plans.refresh import refresh_files, refresh_under_contract
 from marketlake.queries.workspace import lake_with_history, new_lake, table
 from marketlake.session import work_folder
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.files import ECON_SERIES, META, OHLCV, FileContract, check_files
-from marketlake.storage import KeyedTable
+from marketlake.storage import PartitionedTable
 
 _ROW = ("file_id", "row_number")
 _VERDICT = ("is_valid", "array_join(error_types, ',') AS error_types", "status")
@@ -119,7 +119,7 @@ def import_changes_since(
 def merge_change_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the change table into a mirror of earlier imports, and say what became of each key."""
     data = Dataset(spark, data_dir)
-    mirror = KeyedTable(spark, work_folder(spark, "mirror"), MIRROR_KEY)
+    mirror = PartitionedTable(spark, work_folder(spark, "mirror"), MIRROR_PARTITION)
     mirror.replace(mirror_of(data["raw_records"]))
     before = mirror.read().selectExpr(*MIRROR_KEY, "updated_at AS was")
     merge_changes(mirror, data["change_records"])

@@ -5,19 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.sql import first_label, listed
-from marketlake.models.catalog import CATALOG
 from marketlake.models.marts import COIN_DAY
 from marketlake.models.staging import COIN_CANDLES
 from marketlake.operators.candles import PRICES
-from marketlake.plans.incremental import update_daily_candles
+from marketlake.plans.incremental import CANDLE_PARTITION, update_daily_candles
 from marketlake.plans.refresh import rebuild_triggered, refresh_sources
+from marketlake.plans.repair import consolidate_keys
+from marketlake.plans.update import update_marts
 from marketlake.plans.warehouse import mart_sizes
 from marketlake.quality.lineage import rows_resting_on
 from marketlake.queries.workspace import lake_with_history, model, new_warehouse, table, warehouse_inputs
 from marketlake.session import work_folder
 from marketlake.sources.curated import provider_coverage
 from marketlake.sources.dataset import Dataset
-from marketlake.storage import KeyedTable
+from marketlake.storage import PartitionedTable
 
 
 def stage_coin_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +109,15 @@ def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily load on top of the stored history; per provider mart, its rows before, after and fresh."""
+    """The daily load on top of the stored history; per provider mart, its rows before, after and fresh.
+
+    The history is first indexed and its marts are written, as in a lake that is in use. The load
+    itself then reads only the keys and periods that its rows touch.
+    """
     data = Dataset(spark, data_dir)
     lake = lake_with_history(data)
-    names = [model.name for model in CATALOG.select(["raw_records+"]) if model.is_mart]
-    before = lake.warehouse.publish(warehouse_inputs(spark, data_dir, names))
+    consolidate_keys(lake.raw)
+    before = update_marts(lake.warehouse, lake.raw, ["raw_records+"], tested=False).marts
     _, build = refresh_sources(lake, data)
     after = {**before, **build.marts}
     return (
@@ -136,7 +141,7 @@ def merge_daily_ohlc(
 ) -> DataFrame:
     """Build daily OHLC from the earlier loads, merge the later ones in, and say what changed."""
     raw = table(spark, data_dir, "raw_records")
-    days = KeyedTable(spark, work_folder(spark, "daily-ohlc"), COIN_DAY)
+    days = PartitionedTable(spark, work_folder(spark, "daily-ohlc"), CANDLE_PARTITION)
     values = (*PRICES, "raw_record_id")
     update_daily_candles(days, raw, first_build_before)
     before = days.read().selectExpr(*COIN_DAY, f"struct({listed(values)}) AS was")

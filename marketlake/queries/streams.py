@@ -1,57 +1,55 @@
-"""Jobs that replay an input table through a streaming job, with restarts, and return its result."""
+"""Jobs that stream the files of an input table, and return what their tables then hold.
+
+Each handles the files that are there and stops. Called again with the same ``lake_root``, it
+resumes from its saved progress and handles only the files that have been added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.landing.store import in_table
 from marketlake.models.marts import COIN_DAY
-from marketlake.models.staging import COIN_CANDLES, ORDER_BOOKS, TICKERS, Staging
 from marketlake.operators.candles import PRICES
-from marketlake.queries.workspace import table
+from marketlake.plans.lake import Lake
 from marketlake.session import work_folder
-from marketlake.streaming.job import StreamJob, replay
+from marketlake.streaming.job import StreamJob
 from marketlake.streaming.landing import FileImports, RecordLanding
 from marketlake.streaming.rollups import DailyCandles, LatestQuotes, TickerBookPairs, TickerCandles
 
+FILES_PER_BATCH = 4_096
+
 
-def stream_land_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land extracted records continuously; the final raw store, with each record once."""
-    records = table(spark, data_dir, "extracted_records")
-    job = replay(records, RecordLanding, work_folder(spark, "lake"), ["write_id"])
-    return job.lake.raw.records().selectExpr(
-        "id", "source", "entity", "source_record_id", "observed_at", "extracted_at", "is_valid"
-    )
+def stream_land_records(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land extracted records continuously; the raw store, with each record once."""
+    stored = _caught_up(RecordLanding, spark, data_dir, lake_root).lake.raw.records()
+    return stored.select("id", "source", "entity", "source_record_id", "observed_at", "extracted_at", "is_valid")
 
 
-def stream_file_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_imports(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Import files as they are delivered; the ledger, with each file once."""
-    deliveries = table(spark, data_dir, "csv_files")
-    return replay(deliveries, FileImports, work_folder(spark, "lake"), ["file_id"]).ledger.read()
+    return _caught_up(FileImports, spark, data_dir, lake_root).ledger.read()
 
 
-def stream_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_ohlc(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Daily OHLC, maintained as candles and their late corrections arrive."""
-    days = _replay_raw(spark, data_dir, DailyCandles, COIN_CANDLES).days.read()
-    return days.selectExpr(*COIN_DAY, "candle_count", *PRICES)
+    return _caught_up(DailyCandles, spark, data_dir, lake_root).days.read().select(*COIN_DAY, "candle_count", *PRICES)
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The board of each market's newest quote."""
-    return _replay_raw(spark, data_dir, LatestQuotes, TICKERS).board.read()
+    return _caught_up(LatestQuotes, spark, data_dir, lake_root).board.read()
 
 
-def stream_ticker_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticker_candles(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Four-hour candles per market from the stream of traded prices."""
-    return _replay_raw(spark, data_dir, TickerCandles, TICKERS).candles.read()
+    return _caught_up(TickerCandles, spark, data_dir, lake_root).candles.read()
 
 
-def stream_ticker_book_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticker_book_pairs(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Tickers paired with the order books of their market that lie within ten seconds."""
-    return _replay_raw(spark, data_dir, TickerBookPairs, TICKERS, ORDER_BOOKS).pairs.read()
+    return _caught_up(TickerBookPairs, spark, data_dir, lake_root).pairs.read()
 
 
-def _replay_raw[Job: StreamJob](
-    spark: SparkSession, data_dir: str, job: type[Job], *views: Staging
-) -> Job:
-    wanted = " OR ".join(in_table(view.source, view.entity) for view in views)
-    raw = table(spark, data_dir, "raw_records").where(wanted)
-    return replay(raw, job, work_folder(spark, "lake"), ["id", "loaded_at"])
+def _caught_up[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str, lake_root: str | None) -> Job:
+    job = kind(Lake(spark, lake_root or work_folder(spark, "lake")))
+    # As a glob, the path may name a single file as well as a folder.
+    job.drain(f"{str(data_dir).rstrip('/')}/{{{job.input_table}}}.parquet", FILES_PER_BATCH)
+    return job

@@ -1,5 +1,6 @@
-"""Parquet tables whose writes become visible whole or not at all."""
+"""Partitioned Parquet whose writes become visible whole or not at all."""
 
-from marketlake.storage.tables import KeyedTable, Table, empty_frame, local_frame
+from marketlake.storage.frames import empty_frame, local_frame
+from marketlake.storage.tables import WHOLE, PartitionedTable, Table
 
-__all__ = ["KeyedTable", "Table", "empty_frame", "local_frame"]
+__all__ = ["WHOLE", "PartitionedTable", "Table", "empty_frame", "local_frame"]

@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,8 +19,19 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a Hadoop glob pattern, in order."""
-        found = self._files.globStatus(self._resolve(pattern))
-        return [found[index].getPath().toString() for index in range(len(found or ()))]
+        if not (found := self._files.globStatus(self._resolve(pattern))):
+            return []
+        # Joined in the JVM, so that the calls into it do not grow with the listing.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+    def qualified(self, path: str) -> str:
+        """A path on this folder's file system, absolute and with its scheme."""
+        return self._files.makeQualified(self._to_path(path)).toString()
+
+    def make(self, name: str) -> None:
+        """Create an empty folder."""
+        self._files.mkdirs(self._resolve(name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))

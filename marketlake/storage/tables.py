@@ -1,60 +1,43 @@
 """Write, then publish.
 
-Every write goes to a new folder of plain Parquet files. Only when it is complete does a small
-numbered version file name the folders that now make up the table::
+A table is plain Parquet with a folder per write. A write counts once a marker file stands in it::
 
-    <table>/data/write=00000002-1f3a.../source=exchange/.../part-00000.parquet
-    <table>/versions/00000002.json
+    <table>/write=7/source=exchange/.../part-00000.parquet
+    <table>/write=7/_APPENDED
 
-A job that stops therefore leaves the table as it was, readers keep the version that they opened,
-and no file is ever changed or deleted. ``Table.unused_folders`` lists what may be cleaned up.
+A job that stops therefore leaves the table as it was. No file is ever changed or deleted.
 """
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from urllib.parse import quote, unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlake.errors import ConcurrentWriteError, ConfigurationError
 from marketlake.functions.sql import identifier
-from marketlake.operators.joins import join_nulls_equal
-from marketlake.operators.latest import latest_by
 from marketlake.storage.folders import Folder
+from marketlake.storage.frames import empty_frame
 
-# After this many writes they are merged into one, and likewise after as many of those.
-WRITES_PER_COMPACTION = 32
+# The markers of a write that adds to the earlier ones, and of one that takes their place.
+APPENDED, REPLACED = "_APPENDED", "_REPLACED"
 
-# A rewritten row keeps, in this column, the version that first added it.
-ADDED_IN = "_added_in"
+# The partitioning of a table that is always written as a whole.
+WHOLE = "'all'"
 
 Publish = Callable[[], None]
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A few rows, such as a declaration or a capped result, as a DataFrame of known size."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """No rows. The optimizer removes joins and unions with it."""
-    return local_frame(spark, [], schema).limit(0)
+Save = Callable[[DataFrame, str], None]
 
 
 class Table:
-    """A handle on one table, at the version that was current when it was opened or last written.
+    """A handle on one table, as it was when the handle was opened or last wrote.
 
     Attributes:
-        version: the number of published writes, 0 if the table does not exist yet.
-        notes: facts published together with the data, such as a load mark. They are kept from
-            version to version until a write sets them again.
+        notes: facts published with the data, such as a load mark. They stay until a write sets them again.
+        next_write: the number that this handle's next write will have.
     """
 
     def __init__(
@@ -65,149 +48,114 @@ class Table:
         schema: str | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        compacts: bool = True,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._schema: str | StructType | None = schema
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._compacts = compacts
-        self._writes: list[str] = []
-        self.version = 0
+        self.path = self._folder.path
+        self.schema: str | StructType | None = schema
         self.notes: dict = {}
-        if newest := self._newest_version():
-            self._adopt(json.loads(self._folder.read_text(_version_file(newest))))
-
-    @property
-    def path(self) -> str:
-        return self._folder.path
+        self.next_write = max(map(_number_of, self._folder.glob("write=*")), default=0) + 1
+        found = (marker.rpartition("/") for marker in self._folder.glob(f"write=*/{{{APPENDED},{REPLACED}}}"))
+        self._markers = dict(sorted((_number_of(folder), marker) for folder, _, marker in found))
+        if self._markers:
+            newest = max(self._markers)
+            self._adopt(json.loads(self._folder.read_text(f"write={newest}/{self._markers[newest]}")))
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return bool(self._markers)
 
-    def folders(
-        self, *, after: int = -1, until: int | None = None, partitions: Sequence[str] | None = None
-    ) -> list[str]:
-        """The folders that hold the table, or what the versions in ``(after, until]`` added.
+    @property
+    def last_append(self) -> int:
+        """The number of the last write that added rows, else 0. Readers keep it to ask what is new."""
+        return max(self.appends(), default=0)
 
-        ``partitions`` narrows them to those matching glob patterns like ``source=exchange/*``.
-        """
-        last = self.version if until is None else until
-        writes = [name for name in self._writes if after < _version_of(name) <= last]
+    @property
+    def last_replacement(self) -> int:
+        return max((number for number, marker in self._markers.items() if marker == REPLACED), default=0)
+
+    def appends(self, after: int = 0) -> list[int]:
+        """The writes since a given one that added rows, whether or not they were rewritten later."""
+        return [number for number, marker in self._markers.items() if marker == APPENDED and number > after]
+
+    def folders(self, writes: Sequence[int] | None = None, partitions: Sequence[str] | None = None) -> list[str]:
+        """The folders of the table or of some writes, narrowed by glob patterns like ``source=exchange/*``."""
+        if writes is None:
+            first = self.last_replacement
+            writes = [number for number in self._markers if number >= first]
         if not writes or partitions is None:
-            return [f"{self.path}/data/write={name}" for name in writes]
-        chosen = "data/write={" + ",".join(writes) + "}"
+            return [f"{self.path}/write={number}" for number in writes]
+        chosen = f"write={{{','.join(map(str, writes))}}}"
         return [path for each in partitions for path in self._folder.glob(f"{chosen}/{each}")]
 
-    def read(self, *, after: int = -1, **choice) -> DataFrame:
-        """The table's rows, or those that the arguments of ``folders`` choose."""
-        rows = self.versioned(after=after, **choice)
-        return (rows if after < 0 else rows.where(f"{ADDED_IN} > {after}")).drop(ADDED_IN)
+    def read(self, writes: Sequence[int] | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those in the ``folders`` that the arguments choose."""
+        return self.load(self.folders(writes, partitions))
 
-    def versioned(self, **choice) -> DataFrame:
-        """All rows in the chosen ``folders``, each with the version that it was ``ADDED_IN``."""
-        if self._schema is None:
+    def last_write(self) -> DataFrame:
+        """The rows of the newest write alone."""
+        return self.read(list(self._markers)[-1:])
+
+    def load(self, folders: Sequence[str]) -> DataFrame:
+        if self.schema is None:
             raise ConfigurationError(f"nothing has been written to {self.path}")
-        folders = self.folders(**choice)
         if not folders:
-            return empty_frame(self.spark, self._schema).selectExpr("*", f"0 AS {ADDED_IN}")
-        stored = StructType([*self._schema]).add(ADDED_IN, "integer").add("write", "string")
-        rows = self.spark.read.load(folders, self._format, stored, basePath=f"{self.path}/data")
-        added_in = f"coalesce({ADDED_IN}, int(substring_index(write, '-', 1))) AS {ADDED_IN}"
-        return rows.selectExpr(*map(identifier, self._schema.names), added_in)
-
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._publish(rows, [self._write(rows, self.version + 1)], notes)
+            return empty_frame(self.spark, self.schema)
+        rows = self.spark.read.load(list(folders), self._format, self.schema, basePath=self.path)
+        return rows.selectExpr(*map(identifier, self.schema.names))
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows`` to the table."""
         self.draft(rows, **notes)()
 
-    def draft(self, rows: DataFrame, **notes) -> Publish:
-        """Write ``rows`` and return the function that adds them to the table.
-
-        Earlier writes are merged as the digits of a counter carry, so the number of folders, and
-        of times that a row is rewritten, grows only with the logarithm of the number of writes.
-        """
-        writes, span = self._writes, 1
-        while self._compacts and self.version and self.version % (span * WRITES_PER_COMPACTION) == 0:
-            span *= WRITES_PER_COMPACTION
-        if span > 1:
-            writes = self._rewritten(self.versioned(after=self.version - span), self.version - span)
-        return partial(self._publish, rows, [*writes, self._write(rows, self.version + 1)], notes)
-
-    def rewrite(self, rows: DataFrame, **notes) -> None:
-        """Make versioned rows the table's whole content, in few files. None counts as newly added."""
-        self._publish(rows.drop(ADDED_IN), self._rewritten(rows, -1), notes)
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Make ``rows`` the table's whole content. They do not count as added."""
+        self.draft(rows, REPLACED, **notes)()
 
     def compact(self) -> None:
-        """Merge all writes into one. The rows stay the same."""
-        self.rewrite(self.versioned())
+        """Rewrite the table's rows into few files."""
+        self.replace(self.read().hint("rebalance", *self._partition_by))
 
-    def last_write(self) -> DataFrame:
-        """The rows of the newest write alone."""
-        return self.read(after=self.version - 1)
+    def draft(self, rows: DataFrame, marker: str = APPENDED, save: Save | None = None, **notes) -> Publish:
+        """Write ``rows`` where no reader looks, by ``save`` if given, and return the step that publishes them."""
+        draft = f"draft-{uuid.uuid4().hex}"
+        (save or self.save)(rows, f"{self.path}/{draft}")
+        return partial(self._publish, draft, marker, rows.schema.toNullable(), notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced and abandoned writes, to delete once no reader has them open."""
-        found = {path.rpartition("write=")[2]: path for path in self._folder.glob("data/write=*")}
-        unused = found.keys() - set(self._writes)
-        return [found[name] for name in sorted(unused) if _version_of(name) <= self.version]
-
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one without listing them."""
-        beyond = 1
-        while self._folder.exists(_version_file(beyond)):
-            beyond *= 2
-        doubtful = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(doubtful, True, key=lambda n: not self._folder.exists(_version_file(n)))
-
-    def _rewritten(self, rows: DataFrame, after: int) -> list[str]:
-        """The writes up to a version, and one new write with ``rows`` in place of the later ones."""
-        older = [name for name in self._writes if _version_of(name) <= after]
-        return [*older, self._write(rows.hint("rebalance", *self._partition_by), self.version)]
-
-    def _write(self, rows: DataFrame, version: int) -> str:
-        name = f"{version:08d}-{uuid.uuid4().hex}"
-        folder = f"{self.path}/data/write={name}"
+    def save(self, rows: DataFrame, folder: str) -> None:
         rows.write.save(folder, self._format, partitionBy=self._partition_by or None)
-        return name
-
-    def _publish(self, rows: DataFrame, writes: list[str], notes: dict) -> None:
-        version = self.version + 1
-        description = {
-            "version": version,
-            "schema": rows.schema.toNullable().jsonValue(),
-            "writes": writes,
-            "notes": {**self.notes, **notes},
-        }
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced writes, to delete once every reader has got past them."""
+        first = self.last_replacement
+        return [path for path in self._folder.glob("write=*") if _number_of(path) < first]
+
+    def _publish(self, draft: str, marker: str, schema: StructType, notes: dict) -> None:
         try:
-            self._folder.publish_text(_version_file(version), json.dumps(description))
+            self._folder.move(draft, f"write={self.next_write}")
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} has changed; run the job again") from error
-        self._adopt(description)
+        facts = json.dumps({"schema": schema.jsonValue(), "notes": self.notes | notes})
+        self._folder.publish_text(f"write={self.next_write}/{marker}", facts)
+        self._markers[self.next_write] = marker
+        self.next_write += 1
+        self._adopt(json.loads(facts))
 
-    def _adopt(self, description: dict) -> None:
-        self.version = description["version"]
-        self.notes = description["notes"]
-        self._writes = description["writes"]
-        self._schema = StructType.fromJson(description["schema"])
+    def _adopt(self, facts: dict) -> None:
+        self.schema, self.notes = StructType.fromJson(facts["schema"]), facts["notes"]
 
 
-class KeyedTable:
-    """A table with one row per key that takes upserts and deletes.
+class PartitionedTable:
+    """A table whose partitions are overwritten one by one: of each, the newest folder is read.
 
-    Changes are appended and applied when the table is read, so a merge costs as much as it changes
-    and never rewrites other rows. After ``max_pending`` merges they are folded into a new base.
+    ``partition`` is a SQL expression for the name of a row's partition, which is never null or empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 16):
-        self.keys = list(keys)
-        self._table = Table(spark, path, compacts=False)
-        self._max_pending = max_pending
+    def __init__(self, spark: SparkSession, path: str, partition: str = WHOLE):
+        self.partition = partition
+        self._table = Table(spark, path, partition_by=["part"])
 
     @property
     def exists(self) -> bool:
@@ -217,33 +165,44 @@ class KeyedTable:
     def notes(self) -> dict:
         return self._table.notes
 
-    def read(self) -> DataFrame:
-        base_version = self.notes.get("base_version", 0)
-        rows = self._table.read(until=base_version)
-        if self._table.version > base_version:
-            changes = self._table.read(after=base_version)
-            untouched = join_nulls_equal(rows, changes.selectExpr(*self.keys), self.keys, "anti")
-            rows = untouched.unionByName(latest_by(changes, self.keys, ["_version"]))
-        return rows.where("NOT _deleted").drop("_version", "_deleted")
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of the named partitions."""
+        found = sorted(self._table.folders(partitions=["part=*"]), key=lambda path: _number_of(path.rpartition("/")[0]))
+        newest = {_name_of(path): path for path in found}
+        chosen = [path for name, path in newest.items() if partitions is None or name in partitions]
+        return self._table.load(chosen).drop("part")
+
+    def last_write(self) -> DataFrame:
+        """The rows of the partitions that were written last."""
+        return self._table.last_write().drop("part")
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the table's whole content."""
-        base_version = self._table.version + 1
-        self._table.replace(self._stamp(rows, "FALSE"), base_version=base_version, **notes)
+        self._table.replace(self._laid_out(rows), **notes)
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
+        """Make ``rows`` the content of the named partitions, all at once. Some may be left empty."""
 
-    def merge(self, changes: DataFrame, delete_if: str = "FALSE", **notes) -> None:
-        """Upsert ``changes``, one row per key; those that meet ``delete_if`` delete their key."""
-        self._table.append(self._stamp(changes, delete_if), **notes)
-        if self._table.version - self.notes.get("base_version", 0) >= self._max_pending:
-            self.replace(self.read())
+        def save(laid_out: DataFrame, path: str) -> None:
+            self._table.save(laid_out, path)
+            folder = Folder(self._table.spark, path)
+            for name in set(partitions) - set(map(_name_of, folder.glob("part=*"))):
+                folder.make(f"part={quote(name, safe='')}")
+
+        self._table.draft(self._laid_out(rows), save=save, **notes)()
+
+    def compact(self) -> None:
+        """Rewrite the table's rows into one write."""
+        self.replace(self.read())
 
-    def _stamp(self, rows: DataFrame, deleted: str) -> DataFrame:
-        return rows.selectExpr("*", f"{self._table.version + 1} AS _version", f"{deleted} AS _deleted")
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        named = rows.selectExpr("*", f"{self.partition} AS part")
+        return named if self.partition == WHOLE else named.hint("rebalance", "part")
 
 
-def _version_file(version: int) -> str:
-    return f"versions/{version:08d}.json"
+def _name_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
 
 
-def _version_of(write: str) -> int:
-    return int(write.partition("-")[0])
+def _number_of(folder: str) -> int:
+    return int(_name_of(folder))

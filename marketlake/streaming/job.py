@@ -1,20 +1,19 @@
-"""What all streaming jobs share: reading an inbox, saving progress, and replaying a table."""
+"""What all streaming jobs share: reading an inbox, saving progress, and writing each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField
 
-from marketlake.functions.sql import listed
-from marketlake.operators.periods import DAY, Periods
+from marketlake.operators.periods import DAY, Periods, periods_of
 from marketlake.plans.lake import Lake
 from marketlake.session import SHUFFLE_PARTITIONS
 from marketlake.sources.dataset import SCHEMAS
-from marketlake.storage import Table
-from marketlake.storage.folders import Folder
+from marketlake.storage import PartitionedTable, Table
 
 
 class StreamJob(ABC):
@@ -61,6 +60,13 @@ class StreamJob(ABC):
         """Handle everything that has arrived so far, and stop."""
         self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
 
+    def compact(self) -> None:
+        """Rewrite the job's tables, which gain a folder with every batch. The job must not be running."""
+        held = (each.table if isinstance(each, History) else each for each in vars(self).values())
+        for table in held:
+            if isinstance(table, Table | PartitionedTable) and table.exists:
+                table.compact()
+
     def _stream_session(self) -> SparkSession:
         """The lake's session, or a copy of it if the job needs a setting that other jobs must not see."""
         if self.state_partitions is None:
@@ -75,61 +81,56 @@ class StreamJob(ABC):
         return session
 
 
-def replay[Job: StreamJob](
-    rows: DataFrame,
-    new_job: Callable[[Lake], Job],
-    root: str,
-    split_by: Sequence[str],
-    deliveries: int = 3,
-) -> Job:
-    """Backfill a streaming job's tables from existing rows, in a lake at ``root``.
+def with_event_time(rows: DataFrame, column: str, watermarked: StructField) -> DataFrame:
+    """Let a watermark that one column has set govern another, by handing on that column's metadata.
 
-    The rows arrive in several deliveries, scattered by a hash of ``split_by`` and thus out of
-    order. The job is stopped after each and started anew from what it has saved.
+    The stream's clock and the instant at which a row's state expires can then be different things.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, f"{root}/replay")
-    scattered = rows.selectExpr("*", f"pmod(xxhash64({listed(split_by)}), {deliveries}) AS delivery")
-    scattered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
-    names = [path.rpartition("/")[2] for path in folder.glob("waiting/delivery=*")]
-    if not names:
-        # Without any rows, one empty batch still has to create the job's tables.
-        names = ["delivery=0"]
-        rows.limit(0).write.parquet(f"{folder.path}/waiting/{names[0]}")
-    for name in names:
-        folder.move(f"waiting/{name}", f"inbox/{name}")
-        job = new_job(Lake(spark, root))
-        job.drain(f"{folder.path}/inbox")
-    return job
-
-
-def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
+    return rows.withMetadata(column, watermarked.metadata)
+
+
+def is_written(table: Table | PartitionedTable, batch_no: int) -> bool:
+    """Whether an earlier attempt at a batch has already published its part of a table."""
+    return table.notes.get("batch_no", -1) >= batch_no
+
+
+def append_once(table: Table, rows: DataFrame, batch_no: int, **notes) -> None:
     """Append a batch's rows, unless an earlier attempt at the same batch already has."""
-    if table.notes.get("batch_no", -1) < batch_no:
-        table.append(rows, batch_no=batch_no)
+    if not is_written(table, batch_no):
+        table.append(rows, batch_no=batch_no, **notes)
 
 
 class History:
     """All the rows that a job has seen, laid out so that single days are cheap to read.
 
     A folder holds a span of days, which keeps the files of a batch with scattered late rows few.
-    Inside a file the rows are sorted by ``observed_at``, so a scan skips most of the other days.
+    Inside a file the rows are sorted by ``time``, so a scan skips most of the other days.
     """
 
     DAYS_PER_FOLDER = 32
 
-    def __init__(self, job: StreamJob, name: str):
-        self._table = Table(job.spark, f"{job.root}/{name}", partition_by=["span"])
+    def __init__(self, job: StreamJob, name: str, time: str = "observed_at"):
+        self.table = Table(job.spark, f"{job.root}/{name}", partition_by=["span"])
+        self._time = time
 
     def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch once, and return it as stored."""
-        span = f"floor(unix_date(CAST(observed_at AS DATE)) / {self.DAYS_PER_FOLDER}) AS span"
+        span = f"floor(unix_date(CAST({self._time} AS DATE)) / {self.DAYS_PER_FOLDER}) AS span"
         laid_out = rows.selectExpr("*", f"{batch_no}L AS batch_no", span).hint("rebalance", "span")
-        append_once(self._table, laid_out.sortWithinPartitions("span", "observed_at"), batch_no)
-        return self._table.last_write().drop("span")
-
-    def read(self, periods: Periods) -> DataFrame:
-        """The rows of all batches that were observed in periods of at most a day."""
+        append_once(self.table, laid_out.sortWithinPartitions("span", self._time), batch_no)
+        return self.table.read([self.table.last_append]).drop("span")
+
+    def add_unseen(self, rows: DataFrame, keys: Sequence[str], batch_no: int) -> DataFrame:
+        """``add`` one row for each key that no earlier batch had. Rows with one key share their time."""
+        unseen = rows.dropDuplicates(list(keys))
+        if self.table.exists:
+            unseen = unseen.join(self.read(periods_of(rows, DAY, self._time)), list(keys), "anti")
+        return self.add(unseen.select(rows.columns), batch_no)
+
+    def read(self, periods: Periods | None = None) -> DataFrame:
+        """The rows of all batches, or those within periods of at most a day."""
+        if periods is None:
+            return self.table.read().drop("span")
         spans = sorted({number * periods.seconds // (DAY * self.DAYS_PER_FOLDER) for number in periods.numbers})
         folders = [f"span={{{','.join(map(str, spans))}}}"] if spans else []
-        return self._table.read(partitions=folders).where(periods.contain("observed_at")).drop("span")
+        return self.table.read(partitions=folders).where(periods.contain(self._time)).drop("span")

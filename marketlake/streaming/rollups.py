@@ -10,12 +10,13 @@ from marketlake.operators.asof import band_join
 from marketlake.operators.candles import PRICES, roll_up
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
-from marketlake.operators.periods import DAY, HOUR, periods_near, periods_of
-from marketlake.plans.incremental import merge_daily_candles, touched_days
+from marketlake.operators.periods import DAY, HOUR, day_of, partitions_of, periods_near, periods_of
+from marketlake.plans.incremental import CANDLE_PARTITION, merge_daily_candles, touched_days
 from marketlake.plans.lake import Lake
+from marketlake.plans.upserts import exchange, upsert
 from marketlake.session import materialize
 from marketlake.sources.curated import MARKET
-from marketlake.storage import KeyedTable, Table
+from marketlake.storage import PartitionedTable, Table
 from marketlake.streaming.job import History, StreamJob, append_once
 
 _POLL = (*MARKET, "observed_at")
@@ -29,7 +30,7 @@ class DailyCandles(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.days = KeyedTable(self.spark, f"{self.root}/days", COIN_DAY)
+        self.days = PartitionedTable(self.spark, f"{self.root}/days", CANDLE_PARTITION)
         self._versions = History(self, "versions")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ class TickerCandles(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.candles = KeyedTable(self.spark, f"{self.root}/candles", [*MARKET, "period_start"])
+        self.candles = PartitionedTable(self.spark, f"{self.root}/candles", day_of("period_start"))
         self._ticks = History(self, "ticks")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ class TickerCandles(StreamJob):
         return TICKERS.versions(stream).selectExpr(*_POLL, "last_price", period).dropna()
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        keys = self.candles.keys
+        keys = [*MARKET, "period_start"]
         arrived = self._ticks.add(batch.distinct(), batch_no)
         touched = arrived.selectExpr(*keys).distinct()
         ticks = self._ticks.read(periods_of(arrived, self.PERIOD_SECONDS)).join(touched, keys, "semi")
@@ -69,7 +70,7 @@ class TickerCandles(StreamJob):
             ["last_price"] * 4,
             tick_count="count(*)",
         )
-        self.candles.merge(candles)
+        exchange(self.candles, touched, candles, keys, partitions_of(arrived, self.candles.partition))
 
 
 class LatestQuotes(StreamJob):
@@ -86,7 +87,7 @@ class LatestQuotes(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.board = KeyedTable(self.spark, f"{self.root}/board", MARKET)
+        self.board = PartitionedTable(self.spark, f"{self.root}/board")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         quote = "struct(observed_at, bid, ask, last_price, raw_record_id)"
@@ -95,7 +96,7 @@ class LatestQuotes(StreamJob):
         return aggregate(tickers, MARKET, quote=newest).selectExpr(*MARKET, "quote.*")
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        self.board.merge(batch)
+        upsert(self.board, batch, MARKET)
 
 
 class TickerBookPairs(StreamJob):

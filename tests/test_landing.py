@@ -6,11 +6,13 @@ import pytest
 from marketlake.errors import ConfigurationError
 from marketlake.landing import rules, writer
 from marketlake.landing.envelopes import check_envelopes
+from marketlake.landing.registry import PERIOD
 from marketlake.landing.rules import PayloadSchema, SchemaRegistry
-from marketlake.landing.store import ENVELOPE, PERIOD
+from marketlake.landing.store import ENVELOPE
 from marketlake.models.staging import COINS
 from marketlake.plans.ingest import land_records
 from marketlake.plans.lake import Lake
+from marketlake.plans.repair import consolidate_keys
 from marketlake.quality.store import recheck, registry_problems
 from marketlake.session import materialize
 from marketlake.sources.dataset import Dataset
@@ -72,7 +74,8 @@ def test_landing_writes_routed_envelopes_once(spark, lake):
     ]
 
 
-def test_only_an_id_that_is_both_registered_and_stored_is_a_repeat(spark, tmp_path):
+@pytest.mark.parametrize("consolidated", [False, True])
+def test_only_an_id_that_is_both_registered_and_stored_is_a_repeat(spark, tmp_path, consolidated):
     names = ["both", "key_only", "row_only", "other_table"]
     usual = {"source": "aggregator", "entity": "coins_list", "payload": COIN}
     offered = {name: {"source_record_id": name, "observed_at": at("2024-04-01")} for name in names}
@@ -86,6 +89,8 @@ def test_only_an_id_that_is_both_registered_and_stored_is_a_repeat(spark, tmp_pa
         base_records=frame(spark, "raw_records", stored),
         base_keys=frame(spark, "raw_record_keys", keys),
     )
+    if consolidated:
+        consolidate_keys(lake.raw)
 
     outcomes = land_records(lake, records(spark, *offered.values()))
     assert statuses(outcomes) == ["skipped", "inserted", "inserted", "inserted"]

@@ -14,7 +14,7 @@ from tests.test_landing import COIN, records, statuses
 PLATFORM = {"source": "aggregator", "entity": "asset_platforms_list", "payload": COIN, "source_record_id": "awk"}
 
 
-@pytest.mark.parametrize("stopped_at", [None, ("key_table", "append"), ("record_table", "rewrite")])
+@pytest.mark.parametrize("stopped_at", [None, ("key_table", "replace"), ("record_table", "replace")])
 def test_a_repair_ends_the_same_however_it_is_stopped(spark, tmp_path, monkeypatch, stopped_at):
     first = raw_row(**PLATFORM, id=record_id(PLATFORM))
     again, keyless = first | {"loaded_at": at("2024-03-20"), "batch_id": "later"}, raw_row("desk", "notes", {})

@@ -3,8 +3,10 @@ from types import SimpleNamespace
 import pytest
 
 from marketlake.errors import ConcurrentWriteError, ConfigurationError
+from marketlake.plans.upserts import exchange, upsert
 from marketlake.session import work_folder
-from marketlake.storage import KeyedTable, Table, local_frame
+from marketlake.storage import WHOLE, PartitionedTable, Table, local_frame
+from marketlake.storage.folders import Folder
 from tests.support.frames import assert_same_rows, column
 
 
@@ -27,19 +29,28 @@ def test_appends_and_replacements_are_seen_by_later_readers_only(spark, tmp_path
     assert len(table.unused_folders()) == 2
 
 
-def test_compaction_bounds_the_folders_and_leaves_every_row_its_age(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("marketlake.storage.tables.WRITES_PER_COMPACTION", 3)
+def test_compaction_leaves_one_folder_and_does_not_change_what_is_new(spark, tmp_path):
     for number in range(1, 12):
         table = Table(spark, tmp_path)
         table.append(spark.range(number, number + 1))
-        assert column(table.last_write(), "id") == [number] and len(table.folders()) <= 5
-    assert sorted(column(table.read(after=7), "id")) == [8, 9, 10, 11]
+    assert column(table.last_write(), "id") == [11]
+    assert sorted(column(table.read(table.appends(after=7)), "id")) == [8, 9, 10, 11]
 
     table.compact()
-    assert (ids(table), len(table.folders())) == (list(range(1, 12)), 1)
-    assert sorted(column(table.read(after=9), "id")) == [10, 11] and table.last_write().isEmpty()
+    assert (ids(table), len(table.folders()), table.last_append) == (list(range(1, 12)), 1, 11)
+    assert sorted(column(table.read(table.appends(after=9)), "id")) == [10, 11]
     table.append(spark.range(12, 13))
-    assert ids(table) == list(range(1, 13))
+    assert ids(Table(spark, tmp_path)) == list(range(1, 13))
+
+
+def test_a_write_that_stops_just_before_its_marker_is_never_read(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(Folder, "publish_text", None)
+        Table(spark, tmp_path).append(spark.range(5))
+
+    assert not Table(spark, tmp_path).exists
+    Table(spark, tmp_path).append(spark.range(7, 8))
+    assert ids(Table(spark, tmp_path)) == [7]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -71,19 +82,25 @@ def test_partition_values_that_look_like_numbers_stay_text(spark, tmp_path):
     assert table.read(partitions=["name=absent"]).isEmpty()
 
 
-@pytest.mark.parametrize("max_pending", [2, 16])
-def test_upserts_and_deletes(spark, tmp_path, max_pending):
+@pytest.mark.parametrize("partition", [WHOLE, "concat_ws('', 'key: 100% /=', k)"])
+def test_upserts_and_deletes(spark, tmp_path, partition):
     def rows(*pairs):
         return local_frame(spark, pairs, "k STRING, v INT")
 
-    table = KeyedTable(spark, tmp_path, ["k"], max_pending)
+    def delete(key: str):
+        exchange(table, rows((key, 0)), rows(), ["k"], column(rows((key, 0)), partition))
+
+    table = PartitionedTable(spark, tmp_path, partition)
     table.replace(rows(("a", 1), ("b", 1), ("c", 1), (None, 1)))
-    table.merge(rows(("a", 2), ("b", None), (None, 2), ("d", 2)), delete_if="v IS NULL")
-    table.merge(rows(("d", None)), delete_if="v IS NULL")
-    table.merge(rows(("b", 4)))
+    upsert(table, rows(("a", 2), (None, 2), ("d", 2)), ["k"])
+    delete("b")
+    delete("d")
+    upsert(table, rows(("b", 4)), ["k"])
 
-    reopened = KeyedTable(spark, tmp_path, ["k"])
-    assert_same_rows(reopened.read(), rows(("a", 2), ("b", 4), ("c", 1), (None, 2)))
+    expected = rows(("a", 2), ("b", 4), ("c", 1), (None, 2))
+    assert_same_rows(PartitionedTable(spark, tmp_path).read(), expected)
+    table.compact()
+    assert_same_rows(table.last_write(), expected)
 
 
 def test_work_folders_are_new_and_below_the_checkpoint_folder(spark):

@@ -59,13 +59,12 @@ def test_an_older_quote_never_replaces_a_newer_one(deliver):
     assert sorted(column(job.board.read(), "bid")) == [2, 7]
 
 
-def test_a_pair_across_midnight_is_written_once_however_its_sides_arrive(deliver, monkeypatch):
-    monkeypatch.setattr("marketlake.storage.tables.WRITES_PER_COMPACTION", 2)
+def test_a_pair_across_midnight_is_written_once_however_its_sides_arrive(deliver):
     ticker = poll("ticker", "2024-03-01T23:59:55")
     books = [poll("order_book", "2024-03-02T00:00:05"), poll("order_book", "2024-03-02T00:00:05.000001")]
 
     assert deliver(TickerBookPairs, [ticker]).pairs.read().isEmpty()
-    deliver(TickerBookPairs, books, crash=True)
+    deliver(TickerBookPairs, books, crash=True).compact()
     job = deliver(TickerBookPairs, [ticker, *books])
     assert column(job.pairs.read(), "lag_micros") == [-10_000_000]
 

@@ -9,9 +9,14 @@ import pytest
 from marketlake.errors import ConfigurationError
 from marketlake.models.catalog import CATALOG
 from marketlake.models.graph import Catalog
-from marketlake.models.marts import COIN_DAY
 from marketlake.models.vendor import EXPORTS, VENDOR_CATALOG
-from marketlake.plans.incremental import MIRROR_KEY, merge_changes, mirror_of, update_daily_candles
+from marketlake.plans.incremental import (
+    CANDLE_PARTITION,
+    MIRROR_PARTITION,
+    merge_changes,
+    mirror_of,
+    update_daily_candles,
+)
 from marketlake.plans.ingest import import_files, ingest_web
 from marketlake.plans.lake import Lake
 from marketlake.plans.refresh import (
@@ -25,7 +30,7 @@ from marketlake.quality.checks import AcceptedValues, Rule, Unique, not_null, ru
 from marketlake.queries.quality import dq_warehouse_tests
 from marketlake.queries.quality_sql import CORE_TEST_RESULTS
 from marketlake.sources.dataset import Dataset
-from marketlake.storage import KeyedTable, local_frame
+from marketlake.storage import PartitionedTable, local_frame
 from tests.support.frames import assert_same_rows, at, column, dicts, frame, raw_row
 
 
@@ -183,7 +188,7 @@ def test_a_merge_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_path)
         candle("2024-03-04T00:00", 8, loaded="2024-03-20"),
     ]
     raw = frame(spark, "raw_records", early + late)
-    days = KeyedTable(spark, tmp_path, COIN_DAY)
+    days = PartitionedTable(spark, tmp_path, CANDLE_PARTITION)
     update_daily_candles(days, raw, "2024-03-20")
     first_files = set(days.read().inputFiles())
     update_daily_candles(days, raw)
@@ -191,9 +196,9 @@ def test_a_merge_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_path)
     highs = days.read().selectExpr("day(observed_at)", "high")
     assert dict(map(tuple, highs.collect())) == {1: 5, 2: 6, 4: 8}
     rewritten = spark.read.parquet(*set(days.read().inputFiles()) - first_files)
-    assert sorted(column(rewritten, "day(observed_at)")) == [2, 3, 4]
+    assert sorted(column(rewritten, "day(observed_at)")) == [2, 4]
 
-    restarted = KeyedTable(spark, tmp_path, COIN_DAY)
+    restarted = PartitionedTable(spark, tmp_path, CANDLE_PARTITION)
     update_daily_candles(restarted, raw)
     assert set(restarted.read().inputFiles()) == set(days.read().inputFiles())
 
@@ -203,7 +208,7 @@ def test_repeating_a_merge_of_changes_keeps_every_stored_version(spark, tmp_path
         row = {"id": "a", "project_id": "desk", "entity": "notes", "updated_at": "2024-03-01"}
         return frame(spark, "change_records", [row | {"payload_json": payload}])
 
-    mirror = KeyedTable(spark, tmp_path, MIRROR_KEY)
+    mirror = PartitionedTable(spark, tmp_path, MIRROR_PARTITION)
     mirror.replace(mirror_of(frame(spark, "raw_records", [])))
     merge_changes(mirror, changes('"first"'))
     merge_changes(mirror, changes('"same instant"'))

@@ -1,5 +1,7 @@
-"""Continuous versions of landing and of the rollups, on Structured Streaming.
+"""Continuous jobs, on Structured Streaming.
 
-Corrections and repeats can arrive any time later, so none of the jobs sets a watermark. State that
-would grow without one is kept in tables, of which a batch reads only the days that it touches.
+Landing, the rollups and the sessions accept a correction or a repeat however late it comes, so they
+set no watermark and keep their history in tables, of which a batch reads only the days that it
+touches. The health figures and the alerts follow the stream's own clock: a watermark closes their
+hours and fires their timers, and Spark evicts their state.
 """

@@ -1,5 +1,5 @@
 import os
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from marketlake.plans.lake import Lake
 from marketlake.session import configure
+from tests.support import streams
 from tests.support.awkward import awkward_tables
 
 # The tests run many tiny jobs, which never repay an optimizing compiler or a parallel collector.
@@ -91,3 +92,9 @@ def settings(spark):
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """A function that hands rows to a streaming job whose lake and inbox last for one test."""
+    return partial(streams.deliver, spark, tmp_path)

@@ -1,38 +1,8 @@
 """Streaming jobs keep their tables right after every batch, and survive a crash inside one."""
 
-import pytest
-from pyspark.errors import StreamingQueryException
-
-from marketlake.plans.lake import Lake
 from marketlake.streaming.landing import FileImports, RecordLanding
 from marketlake.streaming.rollups import DailyCandles, LatestQuotes, TickerBookPairs, TickerCandles
-from tests.support.frames import at, column, frame, raw_row
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Put rows into the inbox and let a newly started job handle them.
-
-    With ``crash``, a first attempt dies after it has written its tables but before Spark has saved
-    its progress, so that the batch is handled twice.
-    """
-
-    def run(job_type, rows: list[dict], crash: bool = False):
-        class Crashing(job_type):
-            def handle(self, batch, batch_no):
-                super().handle(batch, batch_no)
-                raise ConnectionError("the job was killed")
-
-        inbox = str(tmp_path / "inbox")
-        frame(spark, job_type.input_table, rows).coalesce(1).write.mode("append").parquet(inbox)
-        if crash:
-            with pytest.raises(StreamingQueryException, match="killed"):
-                Crashing(Lake(spark, tmp_path / "lake")).drain(inbox)
-        job = job_type(Lake(spark, tmp_path / "lake"))
-        job.drain(inbox)
-        return job
-
-    return run
+from tests.support.frames import at, column, raw_row
 
 
 def poll(entity: str, observed: str, **payload) -> dict:

@@ -1,13 +1,16 @@
-"""How much the session has read."""
+"""How much work the tasks of a local session have done so far."""
 
 from pyspark.sql import SparkSession
 
 
 def rows_scanned(spark: SparkSession) -> int:
-    """The rows that all tasks of a local session have read from files so far."""
-    (executor,) = _listed(spark, spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor"))
-    return executor.metricRegistry().counter("recordsRead").getCount()
+    return _counter(spark, "recordsRead")
 
 
-def _listed(spark: SparkSession, sequence) -> list:
-    return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
+def rows_shuffled(spark: SparkSession) -> int:
+    return _counter(spark, "shuffleRecordsWritten")
+
+
+def _counter(spark: SparkSession, name: str) -> int:
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter(name).getCount()

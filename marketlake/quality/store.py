@@ -7,6 +7,7 @@ from marketlake.landing.rules import SchemaRegistry
 from marketlake.landing.store import EXTRACTED_DATE, RAW_TABLE
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
+from marketlake.operators.subtotals import subtotals
 
 # 2^14 registers: at most 8 KB per sketch, for a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -104,3 +105,13 @@ def recheck(raw: DataFrame, registry: SchemaRegistry) -> DataFrame:
         now_invalid_count="count_if(was_valid AND NOT is_valid)",
         now_valid_count="count_if(is_valid AND NOT was_valid)",
     )
+
+
+def volumes(raw: DataFrame) -> DataFrame:
+    """Rows, invalid rows, payload bytes, distinct records and distinct batches, with all their ``subtotals``."""
+    return subtotals(
+        raw.selectExpr("*", "trunc(date(observed_at), 'MONTH') AS observed_month"),
+        ["source", "entity", "observed_month"],
+        sums={"row_count": "1", "invalid_count": "int(NOT is_valid)", "payload_bytes": "octet_length(payload)"},
+        distinct={"record_count": "id", "batch_count": "batch_id"},
+    )

@@ -31,6 +31,8 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A batch of ids too large to broadcast still filters a store's scan, by a Bloom filter of at most 8 MB.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    # Up to this many top rows of a group, as in a sample, are chosen in every map task before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     # The JVM never compiles a longer method, and wide staging projections can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marketlake.functions.numbers import difference, ratio, relative_change, with_headroom
-from marketlake.functions.sql import array_of
+from marketlake.functions.sql import array_of, identifier
 from marketlake.models.staging import RECENCY
 from marketlake.operators.asof import asof_join
+from marketlake.operators.drawdown import worst_falls
 from marketlake.operators.graph import products_along_shortest_paths
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.latest import latest_by
+from marketlake.operators.pivot import spread
 from marketlake.session import materialize
 from marketlake.sources.curated import MARKET
 
@@ -88,10 +90,10 @@ def best_quotes_by_minute(tickers: DataFrame) -> DataFrame:
 
 def spread_quantiles(tickers: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Quantiles of each market's spread in basis points, within 0.1% of the true rank."""
-    spread = f"1e4 * {ratio(difference('ask', 'bid'), _MID)}"
+    quoted = f"1e4 * {ratio(difference('ask', 'bid'), _MID)}"
     shares = array_of(percent / 100 for percent in percents)
     markets = aggregate(
-        tickers.where(_IS_QUOTED).selectExpr(*MARKET, f"{spread} AS spread"),
+        tickers.where(_IS_QUOTED).selectExpr(*MARKET, f"{quoted} AS spread"),
         MARKET,
         quote_count="count(*)",
         found=f"percentile_approx(spread, {shares}, 1000)",
@@ -115,3 +117,34 @@ def conversion_rates(tickers: DataFrame, target: str = "USD") -> DataFrame:
     return assets.join(products_along_shortest_paths(rates, target), "node", "left").selectExpr(
         "node AS asset", "hops", "via AS via_asset", "product AS price"
     )
+
+
+def market_falls(tickers: DataFrame) -> DataFrame:
+    """Each market's worst fall of its bid from peak to trough, and when the bid was back at the peak."""
+    bids = tickers.where("bid > 0").dropna(subset=[*MARKET, "observed_at"])
+    return worst_falls(bids, MARKET, "observed_at", "bid").selectExpr(
+        *MARKET,
+        "point_count AS quote_count",
+        "max_drawdown",
+        "peak.at AS peak_at",
+        "peak.price AS peak_bid",
+        "trough.at AS trough_at",
+        "trough.price AS trough_bid",
+        "recovered_at",
+    )
+
+
+def price_sheet(tickers: DataFrame, exchanges: Sequence[str]) -> DataFrame:
+    """Each symbol's last price of every hour, in a column per named exchange and as text for all others."""
+    hour = ("symbol", "hour_start")
+    priced = tickers.dropna(subset=[*MARKET, "observed_at", "last_price"])
+    closing = aggregate(
+        priced, [*MARKET, "date_trunc('HOUR', observed_at) AS hour_start"], price="max_by(last_price, observed_at)"
+    )
+    spelled = "transform(others, other -> concat(other.name, '=', try_cast(other.value AS STRING)))"
+    return spread(closing, hour, "exchange_id", "price", exchanges).selectExpr(
+        *hour,
+        *map(identifier, exchanges),
+        f"nullif(array_join({spelled}, '|'), '') AS other_prices",
+        "value_count AS exchange_count",
+    )

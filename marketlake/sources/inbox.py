@@ -18,12 +18,14 @@ from marketlake.functions.sql import array_of, literal
 from marketlake.operators.grouping import aggregate
 from marketlake.session import materialize
 from marketlake.sources.files import BYTE_ORDER_MARK, FileContract
+from marketlake.storage import local_frame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_PER_CHUNK = 20_000
 
 _CHUNK = ["path", "block", "chunk"]
+_URI = "regexp_replace(path, '^[^:/]+:(//[^/]*)?', '')"
 _FILE = "PARTITION BY path"
 _IN_ORDER = f"{_FILE} ORDER BY block, chunk"
 
@@ -34,10 +36,12 @@ _LEAD_INS = ("", "x", '"')
 def scan_folder(spark: SparkSession, path: str, contract: FileContract) -> DataFrame:
     """Read a file, a folder or a glob on any storage as deliveries of one contract.
 
-    A file with bytes that its encoding lacks is delivered without content, and so refused alone.
+    Every listed file is delivered. One with bytes that its encoding lacks has no content and an
+    empty one has empty content, so each is refused alone and with a reason.
     ``input_uri`` is the path without scheme and host, so that record ids survive a move.
     """
-    chunks = materialize(_byte_chunks(spark, path), "file-bytes")
+    lines = spark.read.text(str(path), lineSep="\n")
+    chunks = materialize(_byte_chunks(lines), "file-bytes")
     chunks = materialize(_with_readings(_decoded(chunks, contract), contract.delimiter), "file-texts")
     both_parts = """stack(2,
         piece - int(opens_piece), 1, left(text, carried_over),
@@ -53,18 +57,24 @@ def scan_folder(spark: SparkSession, path: str, contract: FileContract) -> DataF
     )
     header = delimited.first_line("text", contract.delimiter)
     headers = pieces.where("part = 1").selectExpr("path", f"{header} AS header")
-    return pieces.join(headers.hint("rebalance"), "path").selectExpr(
+    filled = pieces.join(headers.hint("rebalance"), "path").selectExpr(
+        "path", "received_at", r"IF(part = 1, text, concat(header, '\r\n', text)) AS content", "rows_before"
+    )
+    # A file without a line gives no row. Only Spark's listing, which the driver holds anyway, knows of it.
+    listed = local_frame(spark, zip(lines.inputFiles()), "path STRING").withColumn("uri", F.expr(_URI))
+    empty = listed.join(chunks.selectExpr(f"{_URI} AS uri").distinct(), "uri", "anti").selectExpr(
+        "path", "current_timestamp() AS received_at", "'' AS content", "0L AS rows_before"
+    )
+    return filled.unionByName(empty).selectExpr(
         "xxhash64(path) AS file_id",
         f"{literal(contract.name)} AS contract_id",
-        "regexp_replace(path, '^[^:/]+:(//[^/]*)?', '') AS input_uri",
-        "received_at",
-        r"IF(part = 1, text, concat(header, '\r\n', text)) AS content",
-        "rows_before",
+        f"{_URI} AS input_uri",
+        "* EXCEPT (path)",
     )
 
 
-def _byte_chunks(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(str(path), lineSep="\n").selectExpr(
+def _byte_chunks(lines: DataFrame) -> DataFrame:
+    lines = lines.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_size AS file_size",
         "_metadata.file_modification_time AS received_at",

@@ -199,6 +199,17 @@ def test_the_block_size_changes_no_row_and_no_verdict(spark, tmp_path, settings,
     assert_same_rows(*(files.file_records(each).select("payload") for each in (scanned, expected)))
 
 
+@pytest.mark.parametrize("others", [{}, {"full.csv": "observation_date,X\n2024-01-01,1", "mark.csv": "\ufeff"}])
+def test_every_file_in_a_folder_gets_a_verdict_even_without_a_byte(spark, lake, tmp_path, others):
+    folder, contents = tmp_path / "in box", {"empty 100%.csv": ""} | others
+    folder.mkdir()
+    for name, text in contents.items():
+        (folder / name).write_text(text)
+
+    verdicts = import_files(lake, scan_folder(spark, folder, files.ECON_SERIES)).inspected.orderBy("input_uri")
+    assert column(verdicts, "fault") == ["missing_headers", None, "missing_headers"][: len(contents)]
+
+
 def test_a_column_named_like_the_metadata_keeps_its_cells(spark, lake, tmp_path):
     deliveries = frame(spark, "csv_files", [series_file(1, "observation_date,_meta\n2024-01-01,5\n")])
     deliveries.write.parquet(str(tmp_path / "csv_files.parquet"))

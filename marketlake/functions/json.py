@@ -5,7 +5,7 @@ delivers values with every digit as it was written. The ``write_*`` helpers asse
 (see ``canonical``) from typed columns, so payloads built by Spark never pass through Python.
 """
 
-from marketlake.functions.sql import listed, literal
+from marketlake.functions.sql import bind, listed, literal
 from marketlake.functions.text import replace_pattern
 
 # Repeated groups are possessive, so that the matcher's stack does not grow with the document.
@@ -19,8 +19,8 @@ _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _STRING_START = rf'\G([^"]*+"{_CHARACTER}{{0,10000}}+){_CHARACTER}*+"'
 _DIGITS_START = rf'\G((?:[^"0-9]++|{_STRING}|[0-9]{{1,300}}+(?![0-9]))*+[0-9]{{300}})[0-9]++'
 
-# A pattern cannot count brackets, so it spells out this many levels of a container.
-_LEVELS_AS_WRITTEN = 12
+# A string, with its colon if it is a key; a bracket; or a stretch without either.
+_TOKEN = rf'{_STRING}(?:\s*+:\s*+)?|[\[\]{{}}]|[^"\[\]{{}}]++'
 
 # Characters that JSON escapes with a backslash and one letter.
 _SHORT_ESCAPES = {'"': '"', "\\": "\\", "\b": "b", "\f": "f", "\n": "n", "\r": "r", "\t": "t"}
@@ -96,37 +96,50 @@ def read_by_schema(document: str, schema: str) -> str:
 
 
 def restore_container(text: str, document: str, *keys: str) -> str:
-    """A value from ``read_as_text``; if it is an array or an object, its text as the document has it.
-
-    Under a key written with escapes, or beside a value nested more than a dozen levels deep, a
-    container comes back in the parser's spelling instead.
-    """
+    """A value from ``read_as_text``; if it is an array or an object, its text as the document has it."""
     written = document
     for key in keys:
-        written = f"regexp_extract({written}, {literal(_last_member(key))})"
-    container = f"regexp_substr({written}, {literal(r'(?s)^[\[{].*')})"
-    parsed = child(f"try_parse_json({document})", *keys, as_type="STRING")
-    return f"IF(substring({text}, 1, 1) IN ('[', '{{'), coalesce({container}, {parsed}, {text}), {text})"
-
+        written = _container_under(key, written)
+    return f"IF(substring({text}, 1, 1) IN ('[', '{{'), coalesce({written}, {text}), {text})"
 
-def _last_member(key: str) -> str:
-    """A pattern for a valid object, whose group is the value of the key's last occurrence."""
-    value = _STRING
-    for _ in range(_LEVELS_AS_WRITTEN):
-        value = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{value})*+[\]}}]'
-    return rf'^\s*\{{(?:"\Q{key}\E"\s*:\s*({value})|[^"\[\]{{}}]++|{value})*+\}}'
 
+def _container_under(key: str, document: str) -> str:
+    """The text of the array or object under the last occurrence of a key in a valid object, else null.
 
-def write_string(text: str, ascii_only: bool = False) -> str:
-    """Text as a JSON string, or ``null``. Hexadecimal escapes are in lower case."""
-    special = literal(r'[^ -~]|["\\]' if ascii_only else r'[\x00-\x1f"\\]')
-    short = listed(
-        f"chr({ord(char)}), " + literal("\\" + letter) for char, letter in _SHORT_ESCAPES.items()
-    )
+    One pass over the tokens counts the depth, and notes where the key's value opens and closes.
+    """
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    is_key = f"""startswith(token, '"') AND get(json_object_keys('{{' || token || '0}}'), 0) = {literal(key)}"""
+    step = f"""struct(
+        scan.place + 1 AS place,
+        scan.depth + int({opens}) - int({closes}) AS depth,
+        IF(scan.depth = 1 AND {is_key}, scan.place + 1, scan.first) AS first,
+        IF(scan.depth = 2 AND {closes} AND scan.last < scan.first, scan.place, scan.last) AS last)"""
+    value = "array_join(slice(tokens, scan.first, scan.last - scan.first + 1), '')"
+    scanned = f"""aggregate(
+        tokens, struct(1 AS place, 0 AS depth, 0 AS first, 0 AS last), (scan, token) -> {step},
+        scan -> IF(get(tokens, scan.first - 1) IN ('[', '{{'), {value}, NULL))"""
+    return bind("tokens", f"regexp_extract_all({document}, {literal(_TOKEN)}, 0)", scanned)
+
+
+def write_string(text: str) -> str:
+    """Text as a JSON string, or ``null``."""
+    return write_plain_string(_escaped(text, r'[\x00-\x1f"\\]'))
+
+
+def escape_non_ascii(document: str) -> str:
+    """Canonical JSON with every character but printable ASCII written as an escape."""
+    return _escaped(document, "[^ -~]")
+
+
+def _escaped(text: str, characters: str) -> str:
+    """Text with a class of characters escaped. Hexadecimal escapes are in lower case."""
+    special = literal(characters)
+    short = listed(f"chr({ord(char)}), " + literal("\\" + letter) for char, letter in _SHORT_ESCAPES.items())
     by_code = replace_pattern("hex(encode(ch, 'UTF-16BE'))", "....", r"\\u$0")
     escape = f"coalesce(map({short})[ch], translate({by_code}, 'ABCDEF', 'abcdef'))"
     escaped = f"array_join(transform(split({text}, ''), ch -> IF(ch RLIKE {special}, {escape}, ch)), '')"
-    return write_plain_string(f"IF({text} RLIKE {special}, {escaped}, {text})")
+    return f"IF({text} RLIKE {special}, {escaped}, {text})"
 
 
 def write_plain_string(text: str) -> str:

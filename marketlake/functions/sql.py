@@ -53,6 +53,11 @@ def first_label(conditions: dict[str, str], otherwise: str | None = None) -> str
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def bind(name: str, value: str, body: str) -> str:
+    """An expression in which ``name`` stands for a value that is computed once, even if lambdas use it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def once(expression: str) -> str:
     """Evaluate a costly expression once per row, however often its result is used.
 

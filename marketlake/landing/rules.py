@@ -29,6 +29,7 @@ class FieldType:
     error_type: str
     message: str
     accepts: Callable[[str], str]
+    accepts_null: bool = False
 
 
 def _text(value: str) -> str:
@@ -57,6 +58,7 @@ def _is_clean_row_metadata(value: str) -> str:
     return f"{is_object(value)} AND " + one_of(errors, ["null", "[]", "{}", '""'])
 
 
+PRESENT = FieldType("any_type", "may be anything", lambda value: "TRUE", accepts_null=True)
 TEXT = FieldType("string_type", "must be a string", _is_string)
 NUMBER = FieldType("float_parsing", "must be a number", lambda value: is_number(_text(value)))
 INTEGER = FieldType("int_parsing", "must be a whole number", _is_integer)
@@ -160,13 +162,14 @@ class SchemaRegistry:
                         "type": field_type.error_type,
                         "message": field_type.message,
                         "optional": path in schema.optional,
+                        "nullable": path in schema.optional or field_type.accepts_null,
                     }
                     for path, field_type in {**schema.required, **schema.optional}.items()
                 ],
             }
             for schema in self._schemas.values()
         }
-        rule = "STRUCT<path: STRING, type: STRING, message: STRING, optional: BOOLEAN>"
+        rule = "STRUCT<path: STRING, type: STRING, message: STRING, optional: BOOLEAN, nullable: BOOLEAN>"
         layout = f"MAP<STRING, STRUCT<name: STRING, version: STRING, rules: ARRAY<{rule}>>>"
         return f"from_json({literal(json.dumps(described))}, '{layout}')"
 
@@ -180,8 +183,8 @@ class SchemaRegistry:
             f"WHEN {rule}.type = {literal(name)} THEN {field_type.accepts(value)}"
             for name, field_type in types.items()
         )
-        unset = f"{value} IS NULL OR is_variant_null({value})"
-        return f"coalesce(CASE WHEN {unset} THEN {rule}.optional {tests} END, FALSE)"
+        unset = f"WHEN {value} IS NULL THEN {rule}.optional WHEN is_variant_null({value}) THEN {rule}.nullable"
+        return f"coalesce(CASE {unset} {tests} END, FALSE)"
 
 
 def _each(field_type: FieldType, *names: str) -> dict[str, FieldType]:

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from marketlake.errors import ConfigurationError
 from marketlake.functions.sql import array_of, listed, literal
-from marketlake.landing.runs import COMPLETION_GATES, Route, completed_runs, routed_events
-from marketlake.models.catalog import STAGING
+from marketlake.landing.runs import COMPLETION_GATES, WEB_GATE, Route, completed_runs, routed_events
+from marketlake.models.catalog import STAGING, staging_model
 from marketlake.models.graph import Catalog
+from marketlake.models.staging import Staging
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
-from marketlake.plans.ingest import Ingestion, import_files, ingest_exchange, ingest_web
+from marketlake.operators.periods import month_of
+from marketlake.plans.ingest import Ingestion, import_files, ingest_exchange, ingest_feeds, ingest_web
 from marketlake.plans.lake import Lake
 from marketlake.plans.update import update_marts
 from marketlake.plans.warehouse import Build, Warehouse
 from marketlake.session import materialize
+from marketlake.sources.declared import declare_feed, payload_schema
 from marketlake.sources.files import CONTRACTS, FileContract
 from marketlake.sources.providers import WEB_FEEDS
 
@@ -37,6 +40,25 @@ def refresh_web(lake: Lake, responses: DataFrame, entities: Iterable[str] | None
     return Refresh(ingest_web(lake, responses, entities), rebuild_landed(lake))
 
 
+def refresh_declared(lake: Lake, responses: DataFrame, declaration: Mapping) -> Refresh:
+    """Land responses as those of a feed that is given as data, write its staging model and announce its runs.
+
+    ``responses`` has response_id, run_id, fetched_at, body and the feed's parameters, and may have
+    http_status. The staging model holds every valid record's ids, times, batch and payload, unless
+    the lake's catalog has a fuller one. A faulty declaration is refused before anything is written.
+    """
+    feed = declare_feed(declaration)
+    if lake.registry.get(feed.source, feed.entity) is None:
+        lake.registry.register(payload_schema(feed))
+    view = Staging(feed.source, feed.entity, ("observed_at",), (), month_of("extracted_at"), keeps_versions=True)
+    if view.name not in lake.warehouse.catalog:
+        lake.warehouse.catalog = Catalog([*lake.warehouse.catalog.values(), staging_model(view)])
+    labels = {"source": feed.source, "entity": feed.entity}
+    labels |= {} if "http_status" in responses.columns else {"http_status": 200}
+    ingestion = ingest_feeds(lake, responses.withColumns({name: F.lit(labels[name]) for name in labels}), [feed])
+    return Refresh(ingestion, rebuild_landed(lake, [Route(feed.source, feed.entity, WEB_GATE)]))
+
+
 def refresh_files(
     lake: Lake, deliveries: DataFrame, contracts: Sequence[FileContract] = CONTRACTS
 ) -> Refresh:

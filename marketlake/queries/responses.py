@@ -11,7 +11,7 @@ from marketlake.models.staging import with_fields
 from marketlake.operators.candles import PRICES
 from marketlake.operators.joins import union_all
 from marketlake.plans.ingest import ENTITY_RUN, ingest_exchange, ingest_web
-from marketlake.plans.refresh import refresh_web
+from marketlake.plans.refresh import refresh_declared, refresh_web
 from marketlake.queries.workspace import new_lake, table
 from marketlake.sources.curated import MARKET, check_markets, plan_requests
 from marketlake.sources.dataset import Dataset
@@ -22,6 +22,15 @@ from marketlake.sources.providers import WEB_FEEDS
 _COIN_REQUEST = ("source_record_id", "coin_id", "vs_currency", "days", "`interval`")
 _POLL = ("response_id", "source_record_id", *MARKET, "observed_at")
 
+# A source that exists only as this declaration: a venue that answers with one quote at a time.
+VENUE_QUOTES = {
+    "source": "venue",
+    "entity": "quote",
+    "shape": "object",
+    "parameters": ["exchange_id", "symbol"],
+    "id_fields": ["exchange_id", "symbol", "timestamp"],
+}
+
 
 def check_market_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every row of the hand-kept market list, with its typed book depth."""
@@ -174,6 +183,15 @@ def refresh_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.selectExpr(*COIN_DAY, *PRICES, "volume", "market_cap", "price")
 
 
+def onboard_web_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, stage and announce all ticker responses as a declared venue's quotes; one row per landed record."""
+    tickers = table(spark, data_dir, "exchange_responses").where("entity = 'ticker'")
+    landed = refresh_declared(new_lake(spark), tickers, VENUE_QUOTES).ingestion.landed()
+    return landed.selectExpr(
+        "id AS raw_record_id", "response_id", "source", "entity", "source_record_id", "extracted_at", "is_valid"
+    )
+
+
 def _land_web(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
     responses = table(spark, data_dir, "api_responses")
     return ingest_web(new_lake(spark), responses, entities).landed()

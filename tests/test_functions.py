@@ -140,6 +140,17 @@ def test_values_are_read_as_written(expect):
     expect(json_sql.restore_container(json_sql.read_as_text("x", "a STRING") + ".a", "x", "a"), results)
 
 
+@pytest.mark.parametrize("depth", [1, 12, 13, 900])
+def test_a_container_keeps_its_spelling_at_any_depth_and_under_any_key(expect, depth):
+    deep = "[ " * depth + '1.0, "]"' + "]" * depth
+    results = {
+        f'{{"z": {deep}, "a" : [1.0, 1e2]}}': "[1.0, 1e2]",
+        f'{{"a": [], "\\u0061": {deep}, "z": {{"a": [2.0]}}}}': deep,
+        f'{{"a": {deep}, "a": "[1.0]"}}': "[1.0]",
+    }
+    expect(json_sql.restore_container(json_sql.read_as_text("x", "a STRING") + ".a", "x", "a"), results)
+
+
 def test_very_long_documents_do_not_exhaust_the_pattern_matcher(expect):
     document = json.dumps({"s": '\\"' * 200_000, "t": ["x"] * 200_000, "a": 1.25})
     expect(json_sql.read_as_text("x", "a STRING") + ".a", {document: "1.25"})
@@ -151,7 +162,8 @@ def test_very_long_documents_do_not_exhaust_the_pattern_matcher(expect):
 def test_strings_are_escaped_like_the_standard_library(expect, ascii_only):
     values = [*ODD_TEXTS, "".join(map(chr, range(300))), "a\n", "\u2028", None]
     results = {value: json.dumps(value, ensure_ascii=ascii_only) for value in values}
-    expect(json_sql.write_string("x", ascii_only), results)
+    written = json_sql.write_string("x")
+    expect(json_sql.escape_non_ascii(written) if ascii_only else written, results)
 
 
 def test_doubles_are_spelled_like_the_standard_library(expect):

@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.errors import AnalysisException
@@ -16,16 +17,34 @@ from marketlake.errors import MarketLakeError
 from marketlake.landing.runs import Route
 from marketlake.landing.writer import summarize_writes
 from marketlake.plans import ingest
+from marketlake.plans.change_feed import list_changes, publish_changes
 from marketlake.plans.lake import Lake
-from marketlake.plans.refresh import ROUTES, SOURCES, file_routes, rebuild_landed, refresh_sources
-from marketlake.plans.repair import repair_store
+from marketlake.plans.refresh import ROUTES, SOURCES, file_routes, rebuild_landed, refresh_declared, refresh_sources
+from marketlake.plans.repair import consolidate_keys, repair_store
 from marketlake.plans.warehouse import Build
+from marketlake.quality.audit import draw_sample
 from marketlake.serving.audit import AuditLog
 from marketlake.serving.gate import TIMEOUT_SECONDS, QueryGate
 from marketlake.sources import files
 from marketlake.sources.curated import CURATED_LISTS, check_markets, read_curated_list
 from marketlake.sources.dataset import SCHEMAS, Dataset
 from marketlake.sources.inbox import scan_folder
+from marketlake.streaming import alerts, health, landing, rollups, sessions
+
+STREAMS = {
+    job.name: job
+    for job in (
+        landing.RecordLanding,
+        landing.FileImports,
+        rollups.DailyCandles,
+        rollups.TickerCandles,
+        rollups.LatestQuotes,
+        rollups.TickerBookPairs,
+        health.FeedHealth,
+        alerts.SilenceAlerts,
+        sessions.PollSessions,
+    )
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -60,7 +79,12 @@ def _parser() -> argparse.ArgumentParser:
     changes = command("import-changes", _import_changes, "table")
     command("land", _land, "records")
     refresh = command("refresh", _refresh, "tables")
+    command("ingest-feed", _ingest_feed, "declaration", "responses")
+    stream = command("stream", _stream)
     command("repair", _repair)
+    command("consolidate-keys", _consolidate_keys)
+    feed = command("publish-changes", _publish_changes, "old_mark", "new_mark")
+    sample = command("sample", _sample)
     build = command("build", _build)
     curated = command("load-list", _load_list)
     query = command("query", _query, "sql")
@@ -76,6 +100,14 @@ def _parser() -> argparse.ArgumentParser:
     deliveries.add_argument("--end", type=date.fromisoformat, help="last UTC date to backfill")
     changes.add_argument("--since", help="only rows updated after this ISO time")
     refresh.add_argument("--source", action="append", dest="sources", choices=SOURCES, help="default: all")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    stream.add_argument("--compact", action="store_true", help="first rewrite the job's tables into few files")
+    feed.add_argument("--mart", action="append", dest="marts", help="default: all")
+    sample.add_argument("--size", type=int, default=100, help="records per feed")
+    sample.add_argument("--seed", default="audit")
     build.add_argument("selectors", nargs="*", default=["raw_records+"], help="MODEL or MODEL+")
     curated.add_argument("name", choices=CURATED_LISTS)
     curated.add_argument("path")
@@ -128,6 +160,44 @@ def _refresh(lake: Lake, args: argparse.Namespace) -> bool:
     return all([*(_show_ingestion(lake, ingestion) for ingestion in ingestions), _show_build(build)])
 
 
+def _ingest_feed(lake: Lake, args: argparse.Namespace) -> bool:
+    """Land and stage a Parquet table of responses under a feed that a JSON file declares."""
+    declaration = json.loads(Path(args.declaration).read_text(encoding="utf-8"))
+    return _show_ingestion(lake, refresh_declared(lake, lake.spark.read.parquet(args.responses), declaration).ingestion)
+
+
+def _stream(lake: Lake, args: argparse.Namespace) -> bool:
+    """Let a streaming job handle the Parquet files that are new in an inbox."""
+    job = STREAMS[args.job](lake)
+    if args.compact:
+        job.compact()
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    query = job.start(args.inbox, args.files_per_batch, **trigger)
+    query.awaitTermination()
+    _show({"job": job.name, "tables": job.root, "last_batch": query.lastProgress and query.lastProgress.batchId})
+    return True
+
+
+def _consolidate_keys(lake: Lake, args: argparse.Namespace) -> bool:
+    """Rewrite the key registry into sorted buckets."""
+    consolidate_keys(lake.raw)
+    _show({"buckets": lake.raw.key_table.notes["buckets"]})
+    return True
+
+
+def _publish_changes(lake: Lake, args: argparse.Namespace) -> bool:
+    """Write the rows that were added, removed and changed in the marts between two load marks."""
+    published = publish_changes(lake.warehouse, lake.raw.records(), args.old_mark, args.new_mark, args.marts)
+    _show_rows(list_changes(published).groupBy("mart", "change").count().orderBy("mart", "change"))
+    return True
+
+
+def _sample(lake: Lake, args: argparse.Namespace) -> bool:
+    """Write an audit sample of every feed, and print the totals that it estimates."""
+    _show_rows(draw_sample(lake.raw.records(), f"{lake.root}/audit_sample", args.size, args.seed).estimates)
+    return True
+
+
 def _repair(lake: Lake, args: argparse.Namespace) -> bool:
     """Compact the raw store, set repeated rows aside and register missing ids."""
     repair = repair_store(lake)

@@ -1,13 +1,16 @@
 """Analyses of coins, stocks, providers and quotes, computed straight from the raw store."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.analytics import anomalies, coins, peers, providers, quotes, stocks
 from marketlake.analytics.correlations import closest_peers
+from marketlake.analytics.fills import fill_orders
 from marketlake.analytics.forecast import forecast_ranges
+from marketlake.analytics.index import backtest_index
 from marketlake.models.marts import with_spread
 from marketlake.models.staging import COINS, ORDER_BOOKS
 from marketlake.operators.joins import union_all
@@ -18,6 +21,9 @@ from marketlake.storage import Table
 
 logger = logging.getLogger(__name__)
 
+# The exchanges that have a column of their own on the price sheet.
+SHEET_EXCHANGES = ("brevanto", "nuvrix", "oskelo", "quillmart", "tarnovex")
+
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's daily return, neighbouring closes and drawdown."""
@@ -49,6 +55,13 @@ def market_cap_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return coins.largest_by_day(model(spark, data_dir, "mart_coin_market_snapshots"))
 
 
+def backtest_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily level and turnover of a cap-weighted index of all coins. Each week's holdings are written."""
+    backtest = backtest_index(model(spark, data_dir, "mart_coin_daily_metrics"))
+    Table(spark, work_folder(spark, "index-holdings")).replace(backtest.holdings)
+    return backtest.days
+
+
 def coin_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols and names that each coin has had, with their validity periods."""
     return coins.name_history(COINS.versions(table(spark, data_dir, "raw_records")))
@@ -109,6 +122,21 @@ def order_book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.depth_near_mid(model(spark, data_dir, "mart_order_book_snapshots"))
 
 
+def order_book_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What market orders worth 100, 1,000 and 10,000 would get from every order book, and at what price."""
+    return fill_orders(model(spark, data_dir, "mart_order_book_snapshots"))
+
+
+def worst_market_falls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's worst fall from peak to trough over its whole history, and when it recovered."""
+    return quotes.market_falls(model(spark, data_dir, "mart_tickers"))
+
+
+def exchange_price_sheet(spark: SparkSession, data_dir: str, exchanges: Sequence[str] = SHEET_EXCHANGES) -> DataFrame:
+    """Each symbol's hourly prices on all exchanges, side by side."""
+    return quotes.price_sheet(model(spark, data_dir, "mart_tickers"), exchanges)
+
+
 def ticker_book_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's last price against the mid of the book that stood just before it."""
     books = with_spread(ORDER_BOOKS.current(table(spark, data_dir, "raw_records")))

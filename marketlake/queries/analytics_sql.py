@@ -259,3 +259,81 @@ DOLLAR_PRICES = f"""
         SELECT base_asset, hops + 1, asset, rate * usd_price
         FROM priced JOIN routes ON quote_asset = asset)
     SELECT * FROM assets LEFT JOIN priced USING (asset)"""
+
+ORDER_FILLS = f"""
+    WITH sides AS (
+        SELECT exchange_id, symbol, observed_at, mid_price, side, row_number() OVER () AS side_no,
+               IF(side = 'buy', payload -> '$.asks[*]', payload -> '$.bids[*]') AS levels
+        FROM ({marts_sql.CURRENT_ORDER_BOOKS}), (VALUES ('buy'), ('sell')) orders(side)),
+    ladder AS (
+        SELECT *, IF(price > 0 AND size > 0, price * size, NULL) AS worth,
+               coalesce(sum(worth) OVER (PARTITION BY side_no ORDER BY IF(side = 'buy', price, -price), size
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ahead
+        FROM (
+            SELECT *, {amount("(level ->> '$[0]')")}::DOUBLE AS price, {amount("(level ->> '$[1]')")}::DOUBLE AS size
+            FROM (SELECT *, unnest(list_append(levels, NULL)) AS level FROM sides)))
+    SELECT exchange_id, symbol, observed_at, side, order_value, coalesce(sum(taken), 0) AS filled_value,
+           coalesce(sum(taken / price), 0) AS filled_amount, filled_value / nullif(filled_amount, 0) AS average_price,
+           IF(mid_price > 0, average_price / mid_price::DOUBLE, NULL) AS mid_ratio
+    FROM (
+        SELECT *, IF(worth > 0, least(worth, greatest(order_value - ahead, 0)), NULL) AS taken
+        FROM ladder, (VALUES (100), (1000), (10000)) sizes(order_value))
+    GROUP BY 1, 2, 3, 4, 5, mid_price"""
+
+_PLACED_TICKERS = f"""(
+    FROM ({marts_sql.TICKERS}) WHERE exchange_id IS NOT NULL AND symbol IS NOT NULL AND observed_at IS NOT NULL)"""
+
+MARKET_FALLS = f"""
+    WITH quotes AS (
+        SELECT exchange_id, symbol, observed_at, bid, count(*) OVER (PARTITION BY exchange_id, symbol) AS quote_count,
+               max(bid) OVER (PARTITION BY exchange_id, symbol ORDER BY observed_at) AS top,
+               (top - bid)::DOUBLE / top::DOUBLE AS fall
+        FROM {_PLACED_TICKERS} WHERE bid > 0),
+    troughs AS (
+        FROM quotes QUALIFY row_number() OVER (PARTITION BY exchange_id, symbol ORDER BY fall DESC, observed_at) = 1)
+    SELECT exchange_id, symbol, t.quote_count, t.fall AS max_drawdown,
+           min(q.observed_at) FILTER (t.fall > 0 AND q.bid = t.top) AS peak_at, IF(t.fall > 0, t.top, NULL) AS peak_bid,
+           IF(t.fall > 0, t.observed_at, NULL) AS trough_at, IF(t.fall > 0, t.bid, NULL) AS trough_bid,
+           min(q.observed_at) FILTER (t.fall > 0 AND q.bid >= t.top AND q.observed_at > t.observed_at) AS recovered_at
+    FROM troughs t JOIN quotes q USING (exchange_id, symbol) GROUP BY ALL"""
+
+_SHEET_EXCHANGES = ("brevanto", "nuvrix", "oskelo", "quillmart", "tarnovex")
+
+PRICE_SHEET = f"""
+    SELECT symbol, hour_start,
+           {", ".join(f"max(price) FILTER (exchange_id = '{name}') AS {name}" for name in _SHEET_EXCHANGES)},
+           string_agg(exchange_id || '=' || price, '|' ORDER BY exchange_id)
+               FILTER (exchange_id NOT IN {_SHEET_EXCHANGES}) AS other_prices,
+           count(*) AS exchange_count
+    FROM (
+        SELECT symbol, exchange_id, date_trunc('hour', observed_at) AS hour_start,
+               arg_max(last_price, observed_at) AS price
+        FROM {_PLACED_TICKERS} WHERE last_price IS NOT NULL GROUP BY ALL)
+    GROUP BY 1, 2"""
+
+INDEX_LEVELS = f"""
+    WITH points AS (
+        SELECT observed_at::DATE AS day, coin_id, price::DOUBLE AS price,
+               market_cap::DOUBLE / sum(market_cap::DOUBLE) OVER (PARTITION BY observed_at) AS share,
+               day = min(day) OVER (PARTITION BY date_trunc('week', observed_at)) AS is_rebalance
+        FROM ({marts_sql.COIN_DAILY_METRICS})
+        WHERE vs_currency = 'usd' AND "interval" = 'daily' AND observed_at = observed_at::DATE
+          AND coin_id IS NOT NULL AND price > 0 AND market_cap > 0),
+    days AS (
+        SELECT *, max(IF(is_rebalance, day, NULL)) OVER (ORDER BY day ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+                      AS bought_on
+        FROM (SELECT day, is_rebalance, count(*) AS coins FROM points GROUP BY ALL)),
+    valued AS (
+        SELECT d.day, b.coin_id, any_value(b.share / b.price) * arg_max(p.price, p.day) AS worth,
+               coalesce(max(p.share) FILTER (p.day = d.day), 0) AS new_share
+        FROM days d JOIN points b ON b.day = d.bought_on
+        JOIN points p ON p.coin_id = b.coin_id AND p.day BETWEEN b.day AND d.day GROUP BY 1, 2),
+    steps AS (
+        SELECT day, growth, sum(least(worth / growth, new_share)) AS kept
+        FROM (SELECT *, sum(worth) OVER (PARTITION BY day) AS growth FROM valued) GROUP BY 1, 2)
+    SELECT day,
+           100 * coalesce(product(IF(is_rebalance, growth, 1)) OVER (ORDER BY day), 1) * IF(is_rebalance, 1, growth)
+               AS index_level,
+           is_rebalance, last(IF(is_rebalance, coins, NULL) IGNORE NULLS) OVER (ORDER BY day) AS coin_count,
+           IF(is_rebalance, kept, NULL) AS kept_share
+    FROM days LEFT JOIN steps USING (day)"""

@@ -1,5 +1,6 @@
 """Jobs that build marts. Each writes its tables, runs their data tests and reads them back."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from marketlake.functions.sql import first_label, listed
 from marketlake.models.marts import COIN_DAY
 from marketlake.models.staging import COIN_CANDLES
 from marketlake.operators.candles import PRICES
+from marketlake.plans.change_feed import list_changes, publish_changes
 from marketlake.plans.incremental import CANDLE_PARTITION, update_daily_candles
 from marketlake.plans.refresh import rebuild_triggered, refresh_sources
 from marketlake.plans.repair import consolidate_keys
@@ -151,6 +153,18 @@ def merge_daily_ohlc(
     return merged.selectExpr(*COIN_DAY, *values, f"{first_label(changes, 'updated')} AS change")
 
 
+def publish_mart_changes(
+    spark: SparkSession,
+    data_dir: str,
+    old_mark: str | datetime = "2024-03-29T00:00:00Z",
+    new_mark: str | datetime = "2024-04-02T00:00:00Z",
+    marts: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write the provider marts' change sets between two load marks; one row per row added, removed or changed."""
+    raw = warehouse_inputs(spark, data_dir)["raw_records"]
+    return list_changes(publish_changes(new_warehouse(spark), raw, old_mark, new_mark, marts))
+
+
 def _build(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     build = new_warehouse(spark).build(Dataset(spark, data_dir), [name])
     return build.marts[name].drop("raw_payload")

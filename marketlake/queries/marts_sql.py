@@ -241,3 +241,39 @@ MERGED_DAILY_OHLC = f"""
                 ELSE 'unchanged' END AS change
     FROM ({DAILY_CANDLES}) n
     LEFT JOIN ({_rolled_up(newest(_EARLY_CANDLES, _COIN_DAY))}) o USING ({_COIN_DAY})"""
+
+# Each provider mart with the columns that its rows are matched on. Stock bars have none: copies are numbered.
+_MATCHED_MARTS = {
+    "mart_coins": (COINS, "coin_id"),
+    "mart_asset_platforms": (ASSET_PLATFORMS, "asset_platform_id"),
+    "mart_coin_market_snapshots": (COIN_MARKET_SNAPSHOTS, "coin_id, observed_at"),
+    "mart_coin_ohlc_daily": (COIN_OHLC_DAILY, _COIN_DAY),
+    "mart_coin_daily_metrics": (COIN_DAILY_METRICS, f'{_COIN_DAY}, "interval"'),
+    "mart_coin_ohlcv_daily": (COIN_OHLCV_DAILY, f"{_COIN_DAY}, metrics_interval"),
+    "mart_global_snapshots": (GLOBAL_SNAPSHOTS, "source_record_id, extracted_at"),
+    "mart_defi_snapshots": (DEFI_SNAPSHOTS, "source_record_id, extracted_at"),
+    "mart_tickers": (TICKERS, "exchange_id, symbol, observed_at"),
+    "mart_order_book_snapshots": (ORDER_BOOK_SNAPSHOTS, "exchange_id, symbol, observed_at"),
+    "mart_stock_daily_prices": (STOCK_DAILY_PRICES, "mart, row_number() OVER (PARTITION BY mart)"),
+    "mart_series_observations": (SERIES_OBSERVATIONS, "series_id, date_text"),
+    "mart_file_ohlcv": (FILE_OHLCV, "asset_slug, timestamp_text"),
+}
+
+
+def _state(rows: str, key: str, mark: str) -> str:
+    known = rows.replace("FROM raw_records", f"FROM raw_records WHERE loaded_at < TIMESTAMPTZ '{mark} 00:00:00+00'")
+    return f"(SELECT json_array({key}) AS match, to_json(mart) AS cells, raw_record_id FROM ({known}) mart)"
+
+
+MART_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS mart,
+           CASE WHEN o.cells IS NULL THEN 'added' WHEN n.cells IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           o.raw_record_id AS old_record_id, n.raw_record_id AS new_record_id,
+           IF(change = 'changed', array_to_string(list_sort(
+               [name FOR name IN json_keys(n.cells) IF (o.cells -> name) IS DISTINCT FROM (n.cells -> name)]), '|'),
+              NULL) AS changed_columns
+    FROM {_state(rows, key, "2024-03-29")} o FULL JOIN {_state(rows, key, "2024-04-02")} n USING (match)
+    WHERE o.cells IS DISTINCT FROM n.cells"""
+    for name, (rows, key) in _MATCHED_MARTS.items()
+)

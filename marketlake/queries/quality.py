@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.functions.sql import literal
 from marketlake.landing.rules import PROVIDER_SCHEMAS, SchemaRegistry
 from marketlake.models.catalog import CATALOG
-from marketlake.models.marts import COIN_DAY
+from marketlake.models.marts import COIN_DAY, COIN_SERIES
 from marketlake.models.staging import COIN_CANDLES
 from marketlake.operators.candles import PRICES
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.quality import store
+from marketlake.quality.audit import FEED, draw_sample
 from marketlake.quality.candles import missing_candles, restated_candles
 from marketlake.quality.checks import (
     AcceptedValues,
@@ -24,7 +25,9 @@ from marketlake.quality.checks import (
 )
 from marketlake.quality.lineage import batch_lineage
 from marketlake.quality.payloads import schema_drift, unreadable_numbers
+from marketlake.quality.runs import AGGREGATOR_SCHEDULE, GAP, check_schedule, explain_gaps, runs_of
 from marketlake.queries.workspace import new_lake, new_warehouse, table, warehouse_inputs
+from marketlake.session import work_folder
 from marketlake.sources.dataset import Dataset
 
 logger = logging.getLogger(__name__)
@@ -144,6 +147,17 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_candles(COIN_CANDLES.current(table(spark, data_dir, "raw_records")))
 
 
+def runs_during_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candle gap with the provider's runs during it, to tell an outage from a hole in the provider's data."""
+    gaps = candle_gaps(spark, data_dir).select(*COIN_SERIES, *GAP)
+    return explain_gaps(gaps, runs_of(table(spark, data_dir, "entity_runs"), COIN_CANDLES.source))
+
+
+def check_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hourly and daily capture of the aggregator that was due, and whether it was missed, failed or late."""
+    return check_schedule(runs_of(table(spark, data_dir, "entity_runs"), "aggregator"), AGGREGATOR_SCHEDULE)
+
+
 def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles that the provider restated, how often and by how much."""
     return restated_candles(COIN_CANDLES.versions(table(spark, data_dir, "raw_records")))
@@ -181,6 +195,19 @@ def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.distinct_keys(new_lake(spark).report("key_sketches", sketches))
 
 
+def landing_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw store's rows, bytes, records and batches by source, entity and month, with every subtotal."""
+    return store.volumes(table(spark, data_dir, "raw_records"))
+
+
+def draw_audit_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: str = "audit") -> DataFrame:
+    """Write a repeatable sample of every feed and the totals estimated from it; one row per sampled record."""
+    folder = work_folder(spark, "audit-sample")
+    sample = draw_sample(table(spark, data_dir, "raw_records"), folder, size, seed)
+    logger.info("the sampled records and each feed's estimates are in %s", folder)
+    return sample.records.select(*FEED, "id", "sample_rank", "is_valid", "weight", "represents")
+
+
 def _label(name: str) -> str:
     return f"{literal(name)} AS model"
 

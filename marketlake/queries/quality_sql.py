@@ -1,7 +1,7 @@
 """The data tests and store reports as DuckDB SQL."""
 
 from marketlake.queries import marts_sql
-from marketlake.queries.values_sql import JSON_NUMBERS, NUMBER, RAW, field, newest, stripped
+from marketlake.queries.values_sql import JSON_NUMBERS, NUMBER, RAW, field, newest, stripped, utc
 
 _MODELS = marts_sql.BY_MART | {
     "stage_coin_candles": marts_sql.COIN_CANDLES,
@@ -199,3 +199,60 @@ BATCH_LINEAGE = f"""
         FROM raw_records GROUP BY ALL)
     LEFT JOIN {_rows_by_batch(_STAGED)} staged USING (source, entity, batch_id)
     LEFT JOIN {_rows_by_batch(_PROVIDER_MARTS)} published USING (source, entity, batch_id)"""
+
+_AGGREGATOR_RUNS = f"""(
+    SELECT DISTINCT batch_id, entity, failed_count > 0 AS failed,
+           {utc("started_at")} AS started_at, {utc("ended_at")} AS ended_at
+    FROM entity_runs WHERE source = 'aggregator')"""
+
+RUNS_IN_GAPS = f"""
+    SELECT coin_id, vs_currency, gap_after, gap_before, count(batch_id) AS run_count,
+           count(*) FILTER (failed) AS failed_runs,
+           coalesce(sum(shared) FILTER (batch_id IS NOT NULL), 0) / 1e6 AS overlap_seconds,
+           first(batch_id ORDER BY shared DESC, batch_id) FILTER (failed) AS failed_batch_id
+    FROM (
+        SELECT *, epoch_us(least(gap_before, greatest(started_at, ended_at)))
+                  - epoch_us(greatest(gap_after, started_at)) AS shared
+        FROM ({CANDLE_GAPS})
+        LEFT JOIN {_AGGREGATOR_RUNS} ON started_at < gap_before AND greatest(started_at, ended_at) > gap_after)
+    GROUP BY 1, 2, 3, 4"""
+
+DUE_CAPTURES = f"""
+    WITH runs AS {_AGGREGATOR_RUNS},
+    span AS (SELECT min(started_at) AS first_start, max(started_at) AS last_start FROM runs),
+    due AS (
+        SELECT entity, to_hours(hours) AS step, first_start,
+               unnest(generate_series(first_start::DATE + to_minutes(minutes), last_start, step)) AS due_at
+        FROM span, (VALUES ('coins_list', 24, 0), ('asset_platforms_list', 24, 15), ('coins_ohlc', 24, 180),
+                           ('coins_market_chart', 24, 195), ('coins_markets', 24, 210),
+                           ('global', 1, 0), ('global_defi', 1, 15)) schedule(entity, hours, minutes)),
+    judged AS (
+        SELECT due.entity, due_at, count(batch_id) AS run_count, count(*) FILTER (failed) AS failed_runs,
+               CASE run_count WHEN 0 THEN 'missed' WHEN failed_runs THEN 'failed' ELSE 'ok' END AS status,
+               (epoch_us(min(ended_at) FILTER (NOT failed)) - epoch_us(due_at)) / 1e6 AS delay_seconds
+        FROM due LEFT JOIN runs ON runs.entity = due.entity AND started_at >= due_at AND started_at < due_at + step
+        WHERE due_at >= first_start GROUP BY 1, 2)
+    SELECT * EXCLUDE (oks),
+           count(*) FILTER (status <> 'ok') OVER (PARTITION BY entity, oks ORDER BY due_at) AS bad_streak
+    FROM (SELECT *, count(*) FILTER (status = 'ok') OVER (PARTITION BY entity ORDER BY due_at) AS oks FROM judged)"""
+
+STORE_SUBTOTALS = f"""
+    SELECT grouping(source, entity, observed_month)::INT AS total_level, source, entity, observed_month,
+           count(*) AS row_count, count(*) FILTER (NOT is_valid) AS invalid_count,
+           sum(strlen(payload))::BIGINT AS payload_bytes,
+           count(DISTINCT id) AS record_count, count(DISTINCT batch_id) AS batch_count
+    FROM (SELECT *, date_trunc('month', observed_at)::DATE AS observed_month FROM {RAW})
+    GROUP BY CUBE (source, entity, observed_month) HAVING count(*) > 0"""
+
+AUDIT_SAMPLE = """
+    WITH records AS (
+        SELECT source, entity, id, arg_min(is_valid, loaded_at) AS is_valid,
+               arg_min(strlen(payload), loaded_at) AS weight,
+               weight / ((('0x' || left(sha256('audit|' || id), 13))::BIGINT + 1) / pow(16, 13)) AS priority
+        FROM raw_records GROUP BY 1, 2, 3)
+    SELECT source, entity, id, (row_number() OVER ranked)::INT AS sample_rank, is_valid, weight,
+           greatest(1, coalesce(nth_value(priority, 101) OVER ranked, 0) / weight) AS represents
+    FROM records
+    WINDOW ranked AS (PARTITION BY source, entity ORDER BY priority DESC, id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    QUALIFY sample_rank <= 100"""

@@ -10,9 +10,12 @@ from marketlake.models.marts import COIN_DAY
 from marketlake.operators.candles import PRICES
 from marketlake.plans.lake import Lake
 from marketlake.session import work_folder
+from marketlake.streaming.alerts import SilenceAlerts
+from marketlake.streaming.health import FeedHealth
 from marketlake.streaming.job import StreamJob
 from marketlake.streaming.landing import FileImports, RecordLanding
 from marketlake.streaming.rollups import DailyCandles, LatestQuotes, TickerBookPairs, TickerCandles
+from marketlake.streaming.sessions import PollSessions
 
 FILES_PER_BATCH = 4_096
 
@@ -48,6 +51,21 @@ def stream_ticker_book_pairs(spark: SparkSession, data_dir: str, lake_root: str
     return _caught_up(TickerBookPairs, spark, data_dir, lake_root).pairs.read()
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Each feed's hourly landings, on time and late. The files must have been written in load order."""
+    return _caught_up(FeedHealth, spark, data_dir, lake_root).report()
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """An alert for every hour's silence of a market, and its recovery. The files must be in load order too."""
+    return _caught_up(SilenceAlerts, spark, data_dir, lake_root).events.read()
+
+
+def stream_poll_sessions(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The bursts in which each market was polled, with how many fetches failed."""
+    return _caught_up(PollSessions, spark, data_dir, lake_root).sessions.read()
+
+
 def _caught_up[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str, lake_root: str | None) -> Job:
     job = kind(Lake(spark, lake_root or work_folder(spark, "lake")))
     # As a glob, the path may name a single file as well as a folder.

@@ -1,6 +1,7 @@
-"""What the streaming rollups must hold in the end, as DuckDB SQL over all of their input."""
+"""What the streaming jobs must hold in the end, as DuckDB SQL over all of their input."""
 
 from marketlake.queries import marts_sql
+from marketlake.queries.values_sql import RAW, utc
 
 _IS_PLACED = "exchange_id IS NOT NULL AND symbol IS NOT NULL AND observed_at IS NOT NULL"
 
@@ -30,3 +31,38 @@ TICKER_BOOK_PAIRS = f"""
     FROM ({marts_sql.TICKER_VERSIONS}) t
     JOIN ({marts_sql.ORDER_BOOK_VERSIONS}) b USING (exchange_id, symbol)
     WHERE abs(lag_micros) <= 10000000"""
+
+FEED_HOURS = f"""
+    SELECT source, entity, hour_start, count(*) FILTER (on_time) AS on_time_count,
+           count(*) FILTER (on_time AND NOT is_valid) AS invalid_count,
+           max(epoch_us(loaded_at) - epoch_us(extracted_at)) FILTER (on_time) / 1e6 AS max_delay_seconds,
+           count(*) FILTER (NOT on_time) AS late_count
+    FROM (
+        SELECT DISTINCT source, entity, id, is_valid, extracted_at, loaded_at,
+               date_trunc('hour', extracted_at) AS hour_start, loaded_at < hour_start + INTERVAL 2 HOUR AS on_time
+        FROM {RAW})
+    GROUP BY 1, 2, 3"""
+
+SILENCE_EVENTS = f"""
+    WITH silences AS (
+        SELECT exchange_id, symbol, loaded_at AS last_heard_at, loaded_at + INTERVAL 1 HOUR AS deadline,
+               lead(loaded_at) OVER (PARTITION BY exchange_id, symbol ORDER BY loaded_at) AS heard_again
+        FROM (SELECT DISTINCT exchange_id, symbol, loaded_at FROM ({marts_sql.TICKER_VERSIONS}))
+        WHERE exchange_id IS NOT NULL AND symbol IS NOT NULL
+        QUALIFY coalesce(heard_again, (SELECT max(loaded_at) FROM {RAW})) > deadline)
+    SELECT exchange_id, symbol, last_heard_at, 'alert' AS event, deadline AS event_at FROM silences
+    UNION ALL
+    SELECT exchange_id, symbol, last_heard_at, 'recovery', heard_again FROM silences WHERE heard_again IS NOT NULL"""
+
+POLL_SESSIONS = f"""
+    WITH polls AS (SELECT DISTINCT * REPLACE ({utc("fetched_at")} AS fetched_at) FROM exchange_responses),
+    marked AS (
+        SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY exchange_id, symbol ORDER BY fetched_at)
+                      + INTERVAL 2 MINUTE AS opens
+        FROM polls)
+    SELECT exchange_id, symbol, min(fetched_at) AS session_start, max(fetched_at) AS session_end,
+           count(*) AS poll_count, count(*) FILTER (entity = 'order_book') AS book_count,
+           count(*) - count(body) AS failed_count
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY exchange_id, symbol ORDER BY fetched_at) AS number
+          FROM marked)
+    GROUP BY exchange_id, symbol, number"""

@@ -4,6 +4,7 @@ import pytest
 
 from marketlake.cli import main
 from marketlake.plans.lake import Lake
+from tests.support.frames import at, frame
 
 
 @pytest.fixture
@@ -62,3 +63,27 @@ def test_a_curated_list_is_published_even_if_its_tests_fail(run, lake, tmp_path)
     assert (status, build["failed"]) == (1, [["mart_internal_asset_platforms", "unique_grain"]])
     assert ("awk", 'Awk, the "chain"') in map(tuple, lake.read_mart("mart_internal_asset_platforms").collect())
     assert run("load-list", "asset_mappings", path)[0] == 2
+
+
+def test_streamed_files_can_be_followed_sampled_and_indexed(run, spark, tmp_path):
+    for number in (1, 2):
+        file = {"file_id": number, "contract_id": "econ_series", "input_uri": "a.csv", "received_at": at("2024-04-01")}
+        delivery = frame(spark, "csv_files", [file | {"content": f"observation_date,X\n2024-01-0{number},1"}])
+        delivery.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+
+    status, (progress,) = run("stream", "file_imports", tmp_path / "inbox", "--files-per-batch", 1)
+    assert (status, progress["last_batch"]) == (0, 1)
+    assert run("consolidate-keys") == (0, [{"buckets": 2}])
+    assert run("sample", "--size", 5)[1][0]["records"] == 2
+    changes = run("publish-changes", "2000-01-01", "2999-01-01", "--mart", "mart_series_observations")
+    assert changes == (0, [{"mart": "mart_series_observations", "change": "added", "count": 2}])
+
+
+def test_a_feed_is_declared_in_a_json_file(run, spark, tmp_path):
+    declaration = {"source": "desk", "entity": "notes", "shape": "list", "id_fields": ["id"]}
+    (tmp_path / "feed.json").write_text(json.dumps(declaration))
+    response = {"response_id": 1, "run_id": 1, "fetched_at": at("2024-04-01"), "http_status": 200}
+    frame(spark, "api_responses", [response | {"body": '[{"id": 1}, {}]'}]).write.parquet(str(tmp_path / "in"))
+
+    status, (totals,) = run("ingest-feed", tmp_path / "feed.json", tmp_path / "in")
+    assert (status, totals["inserted_count"], totals["invalid_count"]) == (0, 2, 1)

@@ -93,6 +93,19 @@ def test_every_entity_run_is_counted(check, rows_of):
     check(responses.ingest_entity_run_counts, expected)
 
 
+def test_a_declared_feed_lands_each_object_once(check, rows_of):
+    polls = [poll for poll in rows_of("exchange_responses") if poll["entity"] == "ticker"]
+    failed, records = {poll["run_id"] for poll in polls if not isinstance(parse(poll["body"]), dict)}, []
+    for poll in sorted((poll for poll in polls if poll["run_id"] not in failed), key=lambda poll: poll["response_id"]):
+        payload = parse(poll["body"]) | {name: poll[name] for name in ("exchange_id", "symbol")}
+        values = [payload["exchange_id"], payload["symbol"], payload.get("timestamp")]
+        record = poll | {"source": "venue", "entity": "quote", "payload": payload, "extracted_at": poll["fetched_at"]}
+        record |= {"source_record_id": None if None in values else sha256(dump(values))}
+        ids = dict.fromkeys(["id", "raw_record_id"], plain_landing.record_id(record))
+        records.append(record | ids | {"is_valid": "timestamp" in payload})
+    check(responses.onboard_web_feed, plain_landing.first_of_each_id(records))
+
+
 def test_responses_become_daily_ohlcv(check, rows_of):
     check(responses.refresh_market_data, plain_sources.daily_ohlcv(rows_of("api_responses")))
 

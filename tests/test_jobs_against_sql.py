@@ -49,6 +49,7 @@ JOBS = {
     marts.build_all_marts: marts_sql.MART_SIZES,
     marts.rebuild_on_completion: marts_sql.TRIGGERED_MARTS,
     marts.merge_daily_ohlc: marts_sql.MERGED_DAILY_OHLC,
+    marts.publish_mart_changes: marts_sql.MART_CHANGES,
     quality.dq_not_null: quality_sql.NULL_VALUES,
     quality.dq_unique_seed_keys: quality_sql.REPEATED_SEED_KEYS,
     quality.dq_unique_grain: quality_sql.REPEATED_GRAINS,
@@ -62,6 +63,10 @@ JOBS = {
     quality.reconcile_key_registry: quality_sql.REGISTRY_PROBLEMS,
     quality.source_freshness: quality_sql.FRESHNESS,
     quality.trace_batch_lineage: quality_sql.BATCH_LINEAGE,
+    quality.runs_during_gaps: quality_sql.RUNS_IN_GAPS,
+    quality.check_run_schedule: quality_sql.DUE_CAPTURES,
+    quality.landing_subtotals: quality_sql.STORE_SUBTOTALS,
+    quality.draw_audit_sample: quality_sql.AUDIT_SAMPLE,
     analytics.daily_returns: analytics_sql.DAILY_RETURNS,
     analytics.rolling_price_stats: analytics_sql.ROLLING_STATS,
     analytics.price_ema: analytics_sql.MOVING_AVERAGES,
@@ -81,6 +86,10 @@ JOBS = {
     analytics.ticker_book_asof: analytics_sql.TICKERS_AGAINST_BOOKS,
     analytics.cross_exchange_spreads: analytics_sql.BEST_QUOTES,
     analytics.usd_conversion_rates: analytics_sql.DOLLAR_PRICES,
+    analytics.backtest_market_index: analytics_sql.INDEX_LEVELS,
+    analytics.order_book_fills: analytics_sql.ORDER_FILLS,
+    analytics.worst_market_falls: analytics_sql.MARKET_FALLS,
+    analytics.exchange_price_sheet: analytics_sql.PRICE_SHEET,
     serving.prune_audit_log: serving_sql.RETAINED_LINES,
     serving.audit_usage_daily: serving_sql.DAILY_USAGE,
     serving.approx_frequent_queries: serving_sql.FREQUENT_STATEMENTS,
@@ -88,6 +97,9 @@ JOBS = {
     streams.stream_latest_quotes: streams_sql.LATEST_QUOTES,
     streams.stream_ticker_candles: streams_sql.TICKER_CANDLES,
     streams.stream_ticker_book_pairs: streams_sql.TICKER_BOOK_PAIRS,
+    streams.stream_feed_health: streams_sql.FEED_HOURS,
+    streams.stream_silence_alerts: streams_sql.SILENCE_EVENTS,
+    streams.stream_poll_sessions: streams_sql.POLL_SESSIONS,
 }
 
 

@@ -61,7 +61,8 @@ def test_a_fixed_batch_reads_no_more_when_history_is_ten_times_as_long(spark, tm
 
 def test_a_stopped_update_is_finished_and_doubles_no_version(spark, lake, monkeypatch):
     def bar(close: str) -> dict:
-        return raw_row("equities", "time_series_daily", {"symbol": "A", "trading_date": "2024-03-01", "4. close": close})
+        payload = {"symbol": "A", "trading_date": "2024-03-01", "4. close": close}
+        return raw_row("equities", "time_series_daily", payload)
 
     selectors = ["mart_stock_daily_prices", "mart_coin_ohlc_daily"]
     lake.raw.adopt(frame(spark, "raw_records", [bar("1"), candle("2024-01-01T04:00", 5), candle("2024-03-01", 6)]))

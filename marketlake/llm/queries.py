@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.functions.sql import one_of
+from marketlake.functions.sql import literal, one_of
 from marketlake.functions.text import replace_pattern
 from marketlake.llm import credentials, personal_data, pieces, quality
 from marketlake.llm.byte_tokens import ByteLevelModel
@@ -39,6 +39,7 @@ URL_RULES = (
 
 # Tags, comments, and the elements that hold none of a page's own text.
 _MARKUP = r"(?is)<(head|script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
+_TWENTY_WORDS = r"\A(?:\s*+\S++){20}"
 
 
 def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
@@ -155,11 +156,11 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by the crawl's list, else by what pages of its template held.
 
-    A page is labelled unwanted if its text fails the base quality rules, being thin or repetitive.
+    A page is labelled unwanted if it is thin: without markup and furniture, it has under twenty words.
     """
     pages = open_table(spark, data_dir, "pages")
-    texts = pages.selectExpr("url", f"{replace_pattern('html', _MARKUP, ' ')} AS text")
-    labelled = quality.text_statistics(texts, ["url"]).selectExpr("url", f"{quality.BASE_FAILED} AS unwanted")
+    has_substance = f"{replace_pattern('html', _MARKUP, ' ')} RLIKE {literal(_TWENTY_WORDS)}"
+    labelled = pages.selectExpr("url", f"({has_substance}) IS NOT TRUE AS unwanted")
     return filter_urls(pages.select("page_id", "url"), learn_templates(labelled), URL_RULES).drop("url")
 
 

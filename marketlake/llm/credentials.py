@@ -15,7 +15,12 @@ from marketlake.session import materialize
 
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){ASSIGNED}([A-Za-z0-9+/_.=-]+)"
-PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+# An armoured key up to its END line. One that is cut off ends with its headers and its base64.
+PRIVATE_KEY = (
+    r"----[- ]BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?[- ]----(?:"
+    r"(?:[^-]++|-(?!---[- ](?:BEGIN|END) ))*+----[- ]END [A-Z0-9 ]*+-*+"
+    r"|(?:\s*+[A-Za-z-]++: [^\n]*+)*+[A-Za-z0-9+/=\s\\]*+)"
+)
 # Published token formats of common services, and JSON web tokens.
 SERVICE_TOKEN = (
     r"\b(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[rs]k_live_[A-Za-z0-9]{16,}|AIza[\w-]{35}"
@@ -30,7 +35,7 @@ IDENTIFIER = (
 ENDPOINT = (
     r"(?i)(?<![a-z])(?:"
     r"(?:jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s3a?|s?ftp|ssh|ldaps?|smtp)"
-    r"""://[^\s"'<>]+|https?://(?:api[.-]|[\w.-]{1,200}(?::[0-9]|\.amazonaws\.com))[^\s"'<>]*"""
+    r"""://[^\s"'<>]+|https?://(?:api[.-]|[\w.-]+(?::[0-9]|\.amazonaws\.com))[^\s"'<>]*"""
     rf"|(?:host(?:_?name)?|server|endpoint){ASSIGNED}[\w.:/-]+)"
 )
 # Letters and digits in no order: many changes between upper case, lower case and digits.
@@ -43,7 +48,7 @@ STRONG = {
     "hex": Pattern("[0-9a-f]{24,}"),
     "private_key": Pattern(PRIVATE_KEY),
     "service_token": Pattern(SERVICE_TOKEN, "_|xox|AIza|eyJ"),
-    "url_password": Pattern(r"(?<=://)[^\s:/@]{0,200}:[^\s/@]{3,200}(?=@)", "://"),
+    "url_password": Pattern(r"(?<=://)[^\s:/@]*+:[^\s/@]{3,}+(?=@)", "://"),
 }
 WEAK = {
     "random_key": Pattern(r"[A-Za-z0-9+/_-]{20,}={0,2}", check=LOOKS_RANDOM),
@@ -58,7 +63,7 @@ BASE_KINDS = ("assign", "access", "hex")
 CONTEXT_KINDS = ("access", "identifier", "endpoint")
 
 # A scope is a paragraph, or a section of a configuration file.
-SCOPE_END = Pattern(r"\n[\x20\t\r]*+\n|\n(?=\[[^\[\]\n]{1,80}\])")
+SCOPE_END = Pattern(r"\n[\x20\t\r]*+\n|\n(?=\[[^\[\]\n]++\])")
 
 
 def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
@@ -69,7 +74,8 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     ``linked`` says whether there is such a part.
 
     Null and empty texts have no spans, equal texts get equal spans, and no rows give no rows. A
-    column of the same name is replaced.
+    column of the same name is replaced. Texts and secrets of any length are matched whole, in time
+    and memory proportional to the text.
     """
     return with_spans(docs, _findings(docs, reach))
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from marketlake.llm import queries
 from marketlake.llm.credentials import find_secrets, redact_secrets
 from tests.llm.texts import bag, sha256
@@ -71,6 +73,45 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(frame):
         assert [(kind, text[start:end], linked) for kind, start, end, linked in spans] == cases[text]
 
 
+def test_links_equal_a_comparison_of_all_parts(frame):
+    secret = {"random_key": KEY, "password": "pwd=x!9", "assign": "token=abcdefgh"}
+    context = {"access": ACCESS, "identifier": "user=ann", "endpoint": "redis://db.example"}
+    rng, expected = random.Random(2), {}
+    for _ in range(400):
+        text, scope, parts = "", 0, []
+        for kind, value in rng.choices(list((secret | context).items()), k=rng.randrange(12)):
+            text += (gap := rng.choice([" ", " é😀 ", " " * 39, " " * 40, " " * 41, " " * 130, "\n\n", "\n[part] "]))
+            scope += gap.startswith("\n")
+            parts.append((kind, len(text), len(text + value), scope))
+            text += value
+        expected[text] = []
+        for kind, start, end, scope in parts:
+            partners = (other for other in parts if other[3] == scope and (other[0] in secret) != (kind in secret))
+            linked = any(max(start - high, low - end) <= 40 for _, low, high, _ in partners)
+            expected[text] += [(kind, start, end, linked)] if linked or kind in BASE else []
+    assert dict(find_secrets(frame(enumerate(expected)), reach=40).select("text", "spans").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "label, headers",
+    [
+        ("RSA PRIVATE KEY", ""),
+        ("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"),
+        ("PGP PRIVATE KEY BLOCK", "Version: Made-up (v1.0)\n\n"),
+    ],
+)
+def test_no_body_of_a_private_key_survives(frame, label, headers):
+    opened = f"-----BEGIN {label}-----\n{headers}" + "TWFkZSB1cA/+\n" * 20_000 + "=abcd\n"
+    closed = f"{opened}-----END {label}-----"
+    cases = {f"a {closed} b {closed} c": "a # b # c", f"{opened}. Then": "#. Then", closed.replace("\n", "\\n"): "#"}
+    assert bag(redact_secrets(frame(enumerate(cases)), placeholder="#"), "text") == Counter(zip(cases.values()))
+
+
+def test_a_password_in_a_url_may_have_any_length(frame):
+    urls = [f"http://{'u' * size}:{'P' * size}@site.example" for size in (3, 200, 201, 100_000)]
+    assert bag(redact_secrets(frame(enumerate(urls))), "text") == {("http://[REDACTED]@site.example",): 4}
+
+
 def test_overlapping_spans_become_one_placeholder(frame):
     long = "é😀 " * 2000
     cases = {f'{long}token = "{"a1" * 15}" {long}{ACCESS}': f'{long}[REDACTED]" {long}[REDACTED]'}

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
 from marketlake.errors import ConfigurationError
-from marketlake.llm.batches import as_lists, bounds_of, flattened, with_computed
+from marketlake.llm.batches import as_lists, bounds_of, flattened, ranges, with_computed
 from marketlake.llm.words import binary_array, code_points, utf8_bytes
 
 SPACE_MARK = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 
-# A word takes a round per merge. Longer ones than this get the same merges from a heap instead.
+# A word takes a round per merge, so a longer one is first cut wherever no piece can span the cut.
+# A stretch that is still longer, such as one letter said over and over, gets the same merges from a heap.
 LONGEST_IN_ROUNDS = 96
 # The working arrays of this many words stay in the processor's cache.
 WORDS_AT_ONCE = 8_192
@@ -32,7 +33,8 @@ def encode(docs: DataFrame, model: "PieceModel") -> DataFrame:
     """Add ``token_ids``: the ids that the sentencepiece library gives ``text``, without begin or end.
 
     Null and empty texts have no ids. Every row is encoded alone and whole, so repeated rows get
-    equal results and no rows give no rows. A column of the same name is replaced.
+    equal results and no rows give no rows. A long text needs about twenty times its size in memory.
+    A column of the same name is replaced.
     """
     return with_computed(docs, lambda texts: {"token_ids": model.encode(texts)}, "token_ids ARRAY<INT>", "text")
 
@@ -79,6 +81,7 @@ class PieceModel:
 
         characters = {ord(text): number for text, number in ids.items() if len(text) == 1}
         self.characters, self.character_ids = np.array(sorted(characters.items())).T
+        self.neighbours = np.unique([ids[left] << 32 | ids[right] for text in ids for left, right in pairwise(text)])
 
         # Pieces of equal score have equal rank, and the leftmost pair among them wins.
         ranks = np.unique([-score for _, score, _ in pieces], return_inverse=True)[1]
@@ -140,18 +143,29 @@ class PieceModel:
         points, bounds = code_points(words)
         symbol_of = self.size + np.arange(max(points.max(initial=0), self.characters[-1]) + 1, dtype=np.int32)
         symbol_of[self.characters] = self.character_ids
-        symbols, lengths = symbol_of[points], np.diff(bounds)
+        symbols = symbol_of[points]
+        cuts = self._cuts(symbols, bounds)
+        lengths = np.diff(cuts)
 
         # Each finished symbol is written at the place of its first character.
         result = np.full(len(symbols), -1, np.int32)
         short = lengths <= LONGEST_IN_ROUNDS
         places = np.flatnonzero(np.repeat(short, lengths))
         self._merge_in_rounds(symbols[places], places, lengths[short], result)
-        for start, end in zip(bounds[:-1][~short], bounds[1:][~short], strict=True):
+        for start, end in zip(cuts[:-1][~short], cuts[1:][~short], strict=True):
             result[start:end] = self._merge_by_heap(symbols[start:end])
         finished = result >= 0
         return self._with_byte_fallback(result[finished], bounds_of(finished)[bounds])
 
+    def _cuts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bounds of the words, and in long ones the places between characters that no piece has side by side."""
+        long = np.diff(bounds) > LONGEST_IN_ROUNDS
+        if not long.any():
+            return bounds
+        places, _ = ranges(bounds[:-1][long] + 1, bounds[1:][long])
+        can_join = np.isin(np.int64(symbols[places - 1]) << 32 | symbols[places], self.neighbours)
+        return np.union1d(bounds, places[~can_join])
+
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Each pair's row in the pair tables. The last row stands for no pair."""
         keys = np.int64(left) << 32 | right

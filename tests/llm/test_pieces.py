@@ -46,6 +46,12 @@ def test_random_mixtures_of_pieces_encode_as_in_the_library(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_text_without_spaces_is_merged_in_rounds(model, library, monkeypatch):
+    texts = ["漢字だけの文章には空白がありません。" * 2_000, "https://example.org/a-long/path?x=12345&" * 500]
+    monkeypatch.setattr(model, "_merge_by_heap", None)
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_any_ids_decode_as_in_the_library(model, library):
     rng = random.Random(2)
     pool = [0, 1, 2, 259, 264, 28705, *(3 + byte for byte in b" a\xc3\xa9\xe2\x96\x81\xf0\x9f\xed\xa0\x80\xff")]

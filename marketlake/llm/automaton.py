@@ -14,6 +14,7 @@ class SuffixAutomaton:
     """
 
     def __init__(self, items: Sequence[tuple[str | None, Sequence[int]]], window: int):
+        self.window = window
         self.moves: list[dict[int, int]] = [{}]
         self.links, self.lengths = [-1], [0]
         for _, words in items:

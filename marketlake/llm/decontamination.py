@@ -1,7 +1,11 @@
 """Finding and removing the text of test items in training documents.
 
 The items become a suffix automaton that travels with the tasks, and every document streams through
-it once. Documents are shuffled only if the items are too many for one automaton.
+it once, without a shuffle.
+
+Items too many for that are dealt into shards, whose automata are built in the tasks. A document
+goes only to the shards with which it shares the hash of a window, so the corpus is read three times
+whatever the size of the benchmark, and no item passes through the driver.
 """
 
 from functools import partial
@@ -12,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketlake.errors import ConfigurationError
 from marketlake.llm.automaton import UNKNOWN, SuffixAutomaton
-from marketlake.llm.batches import with_computed
+from marketlake.llm.batches import map_chunks, owners, with_computed
 from marketlake.llm.corpus import TEXT_KEY, attach, packed, unpacked
 from marketlake.llm.spans import replace_spans
-from marketlake.llm.words import ALPHANUMERIC, merged, split_words
+from marketlake.llm.words import ALPHANUMERIC, MULTIPLIER, merged, split_words
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.session import materialize
@@ -29,6 +35,12 @@ FINDINGS = f"""
 
 # The automaton of this much item text takes about 150 MB.
 SHARD_BYTES = 1 << 20
+# A shard's automaton is built once for about this much text to scan.
+SCAN_BYTES = 32 << 20
+# A Bloom filter of 2^20 words of 64 bits keeps most windows of the corpus out of the join.
+FILTER_BITS = 20
+
+_SHARD_FINDINGS = f"text_key BINARY, longest_match BIGINT, item_ids ARRAY<STRING>, word_spans {SPANS}"
 
 
 def find_contamination(
@@ -38,11 +50,11 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A word
     is hit if it lies in a match of at least ``window`` words, or in one that covers a whole item.
-    The new columns are n_words, n_hit, ``longest_match`` in words, the sorted ``item_ids`` behind
-    the hits, and the hit ``word_spans`` and ``spans`` of code points.
+    The new columns are n_words, n_hit, the words in the ``longest_match`` of that kind, the sorted
+    ``item_ids`` behind the hits, and the hit ``word_spans`` and ``spans`` of code points.
 
-    Items beyond ``shard_bytes`` are dealt into several automata, each with a pass of its own and
-    with the same result.
+    Items beyond ``shard_bytes`` are dealt into several automata, with the same result. A text of any
+    length is scanned whole, in time and memory proportional to it.
 
     Null has no words. Items without words match nothing, repeated items count once, and an item
     without id hits but is not listed. Every row is judged alone, so repeated rows get equal results
@@ -51,21 +63,15 @@ def find_contamination(
     if window < 1:
         raise ConfigurationError("a window needs at least one word")
 
-    def scanned(rows: DataFrame, shard: DataFrame, *earlier: str) -> DataFrame:
-        return with_computed(rows, partial(_scan, *_automaton(shard.toArrow(), window)), FINDINGS, "text", *earlier)
-
-    *others, last = _shards(items, shard_bytes)
-    if not others:
-        return scanned(docs, last)
-    keyed = docs.selectExpr(f"{TEXT_KEY} AS text_key", "text")
-    found = aggregate(
-        union_all(materialize(scanned(keyed, shard).drop("text", "spans"), "shard-findings") for shard in others),
-        ["text_key"],
-        longest_match="max(longest_match)",
-        item_ids="flatten(collect_set(item_ids))",
-        word_spans="flatten(collect_set(word_spans))",
-    )
-    return scanned(attach(docs, TEXT_KEY, found), last, "struct(longest_match, item_ids, word_spans)")
+    items = items.selectExpr("string(item_id) AS item_id", "text").distinct()
+    shards = ceil((items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0] or 1) / shard_bytes)
+    if shards == 1:
+        return with_computed(docs, partial(_scan, *_automaton(items.toArrow(), window)), FINDINGS, "text")
+    items = materialize(items.selectExpr("*", f"pmod(xxhash64(item_id, text), {shards}) AS shard"), "sharded-items")
+    found = _scan_in_shards(_routed(docs.selectExpr(f"{TEXT_KEY} AS text_key", "text"), items, window), items, window)
+    no_items = _automaton(items.limit(0).toArrow(), window)
+    earlier = "struct(longest_match, item_ids, word_spans)"
+    return with_computed(attach(docs, TEXT_KEY, found), partial(_scan, *no_items), FINDINGS, "text", earlier)
 
 
 def decontaminate(
@@ -88,12 +94,69 @@ def decontaminate(
         docs = unpacked(to_cut, replace_spans("row.text", "spans", "''"))
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """The distinct items in parts of about ``shard_bytes``; at least one part."""
-    items = items.selectExpr("string(item_id) AS item_id", "text").distinct()
-    total = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0]
-    count = ceil((total or 1) / shard_bytes)
-    return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {shard}") for shard in range(count)]
+def _routed(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each distinct text once for every shard that has the hash of one of its windows."""
+
+    def item_windows(batch: pa.Array, shards: pa.Array) -> dict:
+        words = split_words(batch, ALPHANUMERIC)
+        item = owners(words.bounds)
+        size = np.minimum(np.diff(words.bounds), window)[item]
+        hashes = np.zeros(len(item), np.int64)
+        for each in np.unique(size):
+            hashes[size == each] = words.shingles(each)[size == each]
+        whole = words.remaining() >= size
+        slot, bits = _filter_cells(hashes[whole])
+        return dict(hash=hashes[whole], size=size[whole], shard=shards.take(item[whole]), slot=slot, bits=bits)
+
+    def likely_windows(keys: pa.Array, batch: pa.Array) -> dict:
+        words = split_words(batch, ALPHANUMERIC)
+        hashes = np.concatenate([np.zeros(0, np.int64), *map(words.shingles, sizes)])
+        slot, bits = _filter_cells(hashes)
+        passed = np.flatnonzero(bloom[slot] & bits == bits)
+        return {"text_key": keys.take(np.tile(owners(words.bounds), len(sizes))[passed]), "hash": hashes[passed]}
+
+    schema = "hash BIGINT, size BIGINT, shard BIGINT, slot BIGINT, bits BIGINT"
+    windows = materialize(map_chunks(items.select("text", "shard"), item_windows, schema), "item-windows")
+    sizes = [size for (size,) in windows.select("size").distinct().collect()]
+    filled, bloom = aggregate(windows, ["slot"], bits="bit_or(bits)").toArrow(), np.zeros(1 << FILTER_BITS, np.int64)
+    bloom[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    probes = map_chunks(texts, likely_windows, "text_key BINARY, hash BIGINT").distinct()
+    routes = probes.join(windows.select("hash", "shard").distinct(), "hash").select("text_key", "shard").distinct()
+    routes = materialize(routes, "routes")
+    suspects = texts.join(routes, "text_key", "semi").dropDuplicates(["text_key"])
+    return materialize(suspects, "suspect-texts").join(routes, "text_key")
+
+
+def _filter_cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, its word of the Bloom filter and its three bits there."""
+    mixed, one = hashes.view(np.uint64) * MULTIPLIER, np.uint64(1)
+    bits = one << (mixed >> 26 & 63) | one << (mixed >> 32 & 63) | one << (mixed >> 38 & 63)
+    return (mixed >> 64 - FILTER_BITS).view(np.int64), bits.view(np.int64)
+
+
+def _scan_in_shards(routed: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """What each text has of its shards. A shard that many texts go to is scanned in many parts."""
+    target = to_arrow_schema(StructType.fromDDL(_SHARD_FINDINGS))
+
+    def scan(texts: pa.Table, shard: pa.Table) -> pa.Table:
+        automaton, parts = _automaton(shard, window), []
+        for batch in texts.to_batches(max_chunksize=256):
+            found = _scan(*automaton, batch["text"]) | {"text_key": batch["text_key"]}
+            parts.append(pa.RecordBatch.from_pydict(found, target))
+        return pa.Table.from_batches(parts, target)
+
+    loads = aggregate(routed, ["shard"], parts=f"sum(octet_length(text)) DIV {SCAN_BYTES} + 1").hint("rebalance")
+    part = "array(shard, pmod(xxhash64(text_key), parts)) AS part"
+    texts = routed.join(loads, "shard").selectExpr(part, "text_key", "text")
+    copies = items.join(loads, "shard").selectExpr("*", "explode(sequence(0, parts - 1)) AS number")
+    copies = copies.selectExpr("array(shard, number) AS part", "item_id", "text")
+    return aggregate(
+        texts.groupBy("part").cogroup(copies.groupBy("part")).applyInArrow(scan, _SHARD_FINDINGS),
+        ["text_key"],
+        longest_match="max(longest_match)",
+        item_ids="flatten(collect_list(item_ids))",
+        word_spans="flatten(collect_list(word_spans))",
+    )
 
 
 def _automaton(items: pa.Table, window: int) -> tuple[pa.Array, SuffixAutomaton]:
@@ -108,8 +171,9 @@ def _scan(vocabulary: pa.Array, automaton: SuffixAutomaton, texts: pa.Array, ear
     found = {name: [] for name in ("n_hit", "longest_match", "item_ids", "word_spans", "spans")}
     for row, (first, last) in enumerate(pairwise(words.bounds)):
         longest, spans, item_ids = automaton.scan(stream[first:last].tolist())
-        if earlier is not None:
-            before = earlier[row].as_py()
+        if longest < automaton.window:
+            longest = max((end - start for start, end in spans), default=0)
+        if earlier is not None and (before := earlier[row].as_py())["word_spans"]:
             longest = max(longest, before["longest_match"])
             spans += [(span["start"], span["end"]) for span in before["word_spans"]]
             item_ids.update(before["item_ids"])

@@ -5,6 +5,7 @@ from marketlake.llm import queries
 from marketlake.llm.automaton import UNKNOWN, SuffixAutomaton
 from marketlake.llm.decontamination import decontaminate, find_contamination
 from tests.llm.texts import alphanumeric_words, bag, fresh_words, sha256, windows
+from tests.support.scans import rows_scanned
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -61,6 +62,20 @@ def test_odd_items_give_one_result_in_any_number_of_shards(frame):
         assert second[2:] == (0, 0, 0, [], [], [])
 
 
+def test_many_shards_give_the_same_findings_in_as_many_passes_as_few(spark, corpus_dir, monkeypatch):
+    monkeypatch.setattr("marketlake.llm.decontamination.SCAN_BYTES", 5_000)
+    docs, items = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+
+    def findings(shard_bytes: int) -> tuple[list, int]:
+        before = rows_scanned(spark)
+        found = sorted(find_contamination(docs, items, 10, shard_bytes).drop("text").collect(), key=repr)
+        return found, rows_scanned(spark) - before
+
+    (whole, _), (in_few, few_rows), (in_many, many_rows) = map(findings, (10**9, 2_000, 200))
+    assert whole == in_few == in_many and any(row.n_hit for row in whole)
+    assert many_rows < few_rows + docs.count() / 2
+
+
 def test_spans_are_cut_until_the_text_is_clean(frame):
     rng = random.Random(2)
     outer, inner, filler = (fresh_words(rng, size) for size in (10, 12, 300))

@@ -6,7 +6,7 @@ Jauhiainen, "HeLI, a Word-Based Backoff Method for Language Identification" (201
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from marketlake.errors import ConfigurationError
 from marketlake.llm.batches import bounds_of, map_chunks, owners, ranges, with_computed
-from marketlake.llm.corpus import packed, unpacked
+from marketlake.llm.corpus import TEXT_KEY, attach, packed, unpacked
 from marketlake.llm.words import MULTIPLIER, byte_class, code_points, hash_each, split_words
 from marketlake.operators.grouping import aggregate
 from marketlake.session import materialize
@@ -28,16 +28,13 @@ MAYBE_LETTER = byte_class(rb"[A-Za-z\x80-\xFF]")
 COUNTS = "lang STRING, level INT, feature BIGINT, count BIGINT"
 WORD_LEVEL = 0
 
-# A feature that a language lacks is taken to be this much rarer than the rarest that it could keep.
-UNSEEN_DISCOUNT = 10
-
 
 @dataclass
 class Level:
     """The sorted features of one level, each with an entry for every language that has it.
 
     Feature ``i`` has the entries ``bounds[i]`` up to ``bounds[i + 1]``. An entry's gain is the log of
-    how much more frequent the feature is in that language than an unseen one.
+    how much more frequent the feature is in that language than an unseen one, and is positive.
     """
 
     features: np.ndarray
@@ -45,6 +42,14 @@ class Level:
     languages: np.ndarray
     gains: np.ndarray
 
+    @classmethod
+    def of(cls, entries: pa.Table, languages: list[str]) -> "Level":
+        """The level that has the given distinct entries of feature, lang and gain."""
+        entries = entries.sort_by("feature")
+        features, holders = np.unique(entries["feature"].to_numpy(), return_counts=True)
+        numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
+        return cls(features, bounds_of(holders), numbers, entries["gain"].to_numpy())
+
     def mean_gains(self, features: np.ndarray, word: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """Per word and language, the mean gain of those of the word's features that any language knows."""
         rows = self.features.searchsorted(features)
@@ -58,17 +63,18 @@ class Level:
 
 @dataclass
 class LanguageModel:
-    """The learned languages in sorted order, and their tables by level."""
+    """The learned languages in sorted order, their tables by level, and the ``rare_words`` that those leave out."""
 
     languages: list[str]
     levels: list[Level]
+    rare_words: DataFrame | None = None
 
-    def predict(self, texts: pa.Array) -> dict:
+    def predict(self, texts: pa.Array, rare: pa.ListArray | None = None) -> dict:
         vocabulary, codes, rows = _letter_words(texts)
         n_words = np.bincount(rows, minlength=len(texts))
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "n_words": n_words}
-        scores = self._word_scores(vocabulary)
+        scores = self._word_scores(vocabulary, rare)
         totals = np.column_stack([np.bincount(rows, column[codes], len(texts)) for column in scores.T])
         # Words are far from independent, so evidence counts by the root of their number.
         odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None])
@@ -81,9 +87,13 @@ class LanguageModel:
             "n_words": n_words,
         }
 
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
+    def _word_scores(self, words: pa.Array, rare: pa.ListArray | None) -> np.ndarray:
         hashes, count = hash_each(words).view(np.int64), len(self.languages)
-        scores = self.levels[WORD_LEVEL].mean_gains(hashes, np.arange(len(words)), (len(words), count))
+        known = [self.levels[WORD_LEVEL]]
+        if rare is not None:
+            entries = pa.Table.from_struct_array(rare.flatten())
+            known.append(Level.of(entries.group_by(entries.column_names).aggregate([]), self.languages))
+        scores = sum(level.mean_gains(hashes, np.arange(len(words)), (len(words), count)) for level in known)
         for width in range(len(self.levels) - 1, 0, -1):
             unseen = np.flatnonzero(~scores.any(axis=1))
             grams, word = _grams(*_padded_points(words.take(unseen)), width)
@@ -92,14 +102,22 @@ class LanguageModel:
 
 
 def learn_languages(
-    docs: DataFrame, longest_gram: int = 5, min_share: float = 5e-6, max_entries: int = 10_000_000
+    docs: DataFrame,
+    longest_gram: int = 5,
+    min_share: float = 5e-6,
+    max_entries: int = 10_000_000,
+    unseen_share: float = 5e-7,
 ) -> LanguageModel:
     """Count the words and n-grams of all ``docs`` (text, lang) that have both, per language.
 
-    A language keeps the features that make up at least ``min_share`` of their level, so it has at
-    most ``1 / min_share`` per level whatever the size of the corpus; rarer words back off like
-    unseen ones. A model of more than ``max_entries`` in all is refused before it is collected.
+    Every frequency is raised by ``unseen_share``, which is thus that of a feature a language lacks.
+    The tables that travel with the tasks have the features that make up at least ``min_share`` of
+    their level, so at most ``1 / min_share`` per language and level whatever the size of the corpus.
+    More than ``max_entries`` in all are refused before they are collected. All rarer words stay in
+    a table on shared storage, which ``identify_languages`` can join.
     """
+    if unseen_share <= 0:
+        raise ConfigurationError("unseen_share must be positive")
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr("string(lang) AS lang", "text")
     words = map_chunks(labelled, _count_words, "lang STRING, word STRING, count BIGINT")
     words = aggregate(words, ["lang", "word"], count="sum(count)")
@@ -107,34 +125,41 @@ def learn_languages(
     counts = materialize(aggregate(features, ["lang", "level", "feature"], count="sum(count)"), "language-counts")
     totals = aggregate(counts, ["lang", "level"], total="sum(count)")
     shares = counts.join(totals.hint("rebalance"), ["lang", "level"]).selectExpr("*", "count / total AS share")
-    kept = materialize(shares.where(f"share >= {min_share}").drop("count", "total"), "language-model")
+    gains = shares.selectExpr("level", "feature", "lang", f"float(log1p(share / {unseen_share})) AS gain", "share")
+    kept = materialize(gains.where(f"share >= {min_share}").drop("share"), "language-model")
     if (entries := kept.count()) > max_entries:
         raise ConfigurationError(f"the model has {entries} entries; raise min_share or max_entries")
 
     table = kept.toArrow()
-    languages = sorted(table["lang"].unique().to_pylist())
-    levels = []
-    for level in range(longest_gram + 1):
-        part = table.filter(pc.field("level") == level).sort_by("feature")
-        features, holders = np.unique(part["feature"].to_numpy(), return_counts=True)
-        numbers = pc.index_in(part["lang"], pa.array(languages, pa.string())).to_numpy()
-        gains = np.log(part["share"].to_numpy() * UNSEEN_DISCOUNT / min_share, dtype=np.float32)
-        levels.append(Level(features, bounds_of(holders), numbers, gains))
-    return LanguageModel(languages, levels)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    languages = sorted(lang for (lang,) in counts.select("lang").distinct().collect())
+    levels = [Level.of(table.filter(pc.field("level") == level), languages) for level in range(longest_gram + 1)]
+    rare_words = gains.where(f"level = {WORD_LEVEL} AND share < {min_share}").select("feature", "lang", "gain")
+    return LanguageModel(languages, levels, rare_words)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, whole_vocabulary: bool = False) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``n_words``, from the whole text alone.
 
+    Words too rare for the model's tables back off to their n-grams like unseen ones. With
+    ``whole_vocabulary`` they are looked up by a join instead, which shuffles each text's distinct words.
+
     The score is the best language's share of the odds, times the share of the letters that stand in
     words of which the model knows anything. So a text in an unknown script scores 0, and a few
     borrowed words do not carry it, even if the model has only one language.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
     language was learned. Ties go to the first language in sorted order. Repeated rows get equal
-    results, no rows give no rows, and columns named like the new ones are replaced.
+    results, no rows give no rows, and columns named like the new ones are replaced. A long text is
+    read whole, in about twenty times its size.
     """
-    return with_computed(docs, model.predict, "lang_pred STRING, score DOUBLE, n_words BIGINT", "text")
+    predict, schema = replace(model, rare_words=None).predict, "lang_pred STRING, score DOUBLE, n_words BIGINT"
+    if not whole_vocabulary:
+        return with_computed(docs, predict, schema, "text")
+    words = map_chunks(docs.selectExpr(TEXT_KEY, "text"), _distinct_words, "text_key BINARY, feature BIGINT").distinct()
+    # The entries stand in the column of the score until that replaces them.
+    entries = "collect_list(struct(feature, lang, gain))"
+    found = aggregate(words.join(model.rare_words, "feature"), ["text_key"], score=entries)
+    return with_computed(attach(docs, TEXT_KEY, found), predict, schema, "text", "score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -158,6 +183,12 @@ def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return parts.flatten().filter(is_word), codes, owners(rough.bounds)[origin]
 
 
+def _distinct_words(keys: pa.Array, texts: pa.Array) -> dict:
+    vocabulary, codes, rows = _letter_words(texts)
+    cells = np.unique(rows << 32 | codes)
+    return {"text_key": keys.take(cells >> 32), "feature": hash_each(vocabulary).view(np.int64)[cells & 0xFFFFFFFF]}
+
+
 def _padded_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code_points(pc.binary_join_element_wise(" ", words, " ", ""))
 

@@ -1,5 +1,7 @@
+import math
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -30,6 +32,48 @@ def test_the_job_is_accurate_on_held_out_documents(spark, corpus_dir, corpus):
     assert sum(judged) >= 0.98 * len(judged) > 250
 
 
+def features_of(word: str, level: int) -> list[str]:
+    padded = word if level == 1 else f" {word} "
+    return [padded[n : n + level] for n in range(len(padded) - level + 1)] if level else [word]
+
+
+def plain_totals(text: str, shares: dict[int, dict[str, dict[str, float]]]) -> Counter:
+    """Per language, the log frequencies of each word's longest known features, relative to an unseen one."""
+    totals = Counter()
+    for word in text.split():
+        for level in (0, 3, 2, 1):
+            if known := [shares[level][feature] for feature in features_of(word, level) if feature in shares[level]]:
+                for by_language in known:
+                    totals.update({lang: math.log1p(share / 5e-7) / len(known) for lang, share in by_language.items()})
+                break
+    return totals
+
+
+@pytest.mark.parametrize("min_share, whole_vocabulary", [(0, False), (0.01, False), (0.01, True)])
+def test_scores_equal_a_plain_backoff(frame, min_share, whole_vocabulary):
+    rng, letters = random.Random(1), {"aa": "aabcde", "bb": "abbcdé", "cc": "abccde"}
+
+    def text_in(lang: str) -> str:
+        return " ".join("".join(rng.choices(letters[lang], k=rng.randint(1, 6))) for _ in range(rng.randint(1, 9)))
+
+    labelled = [(text_in(lang), lang) for lang in [*letters] * 60]
+    shares = defaultdict(lambda: defaultdict(dict))
+    for lang in letters:
+        words = " ".join(text for text, label in labelled if label == lang).split()
+        for level in range(4):
+            counts = Counter(feature for word in words for feature in features_of(word, level))
+            for feature, count in counts.items():
+                if count / counts.total() >= min_share or (whole_vocabulary and not level):
+                    shares[level][feature][lang] = count / counts.total()
+
+    learned = learn_languages(frame(labelled, LABELLED), longest_gram=3, min_share=min_share)
+    docs = frame(enumerate(text_in(lang) for lang in [*letters] * 100))
+    for row in identify_languages(docs, learned, whole_vocabulary).collect():
+        totals = plain_totals(row.text, shares)
+        odds = [math.exp((totals[lang] - max(totals.values())) / len(row.text.split()) ** 0.5) for lang in letters]
+        assert (totals[row.lang_pred], row.score) == pytest.approx((max(totals.values()), 1 / sum(odds)), rel=1e-4)
+
+
 def test_known_words_count_first_and_others_back_off_to_shorter_grams(frame, model):
     cases = dict.fromkeys(["zub", "kalami", "xxkxx", "«kala»—milo"], "aa")
     cases |= dict.fromkeys(["ZUBRÜ", "zubz", "xxöxx"], "bb")

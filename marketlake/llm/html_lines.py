@@ -4,7 +4,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
+from zlib import crc32
 
 # Element names by the part that they play in HTML.
 BLOCKS = frozenset(
@@ -30,6 +32,13 @@ FURNITURE_WORDS = frozenset(
 )
 # A class that begins so describes the layout around an element, as "has-sidebar" does.
 LAYOUT_WORDS = frozenset("category has no tag with without".split())
+# Words that only say where furniture is or what holds it, as in "left-sidebar" or "comment-list".
+NEUTRAL_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container inline item left links list main page
+    posts reader right section site slot text top unit user wrap wrapper""".split()
+)
+# A page's columns and bars also lend their names to the element that wraps everything beside them.
+FRAME_WORDS = frozenset("footer header menu nav navbar navigation sidebar".split())
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>? |
@@ -45,48 +54,113 @@ MENU_LINK_SHARE = 0.8
 
 
 class Line(NamedTuple):
-    """A block of text. The markup may show it to be furniture, or prose of the article, or neither."""
+    """A block of text, with a hash of its element path as its ``slot``.
+
+    The markup may show it to be furniture, or prose of the article, or neither. A line is peripheral
+    if there is at least a hint that it is no part of the article.
+    """
 
     text: str
+    slot: int
     is_furniture: bool
+    is_peripheral: bool
     is_prose: bool
 
 
 class Context(NamedTuple):
     """An open element, with what it and its ancestors say about the text inside.
 
-    ``furniture`` counts the furniture elements around the text, and ``article`` has the offsets of
-    the outermost two elements that mark an article.
+    ``furniture`` counts the furniture elements around the text. If a label made the innermost one
+    so, ``labelled`` has its offset and whether the label names a frame. ``article`` has the offsets
+    of the outermost two elements that mark an article. Text is ``suspect`` under a label that only
+    has a word of furniture among others.
     """
 
     name: str = ""
+    slot: int = 0
+    depth: int = 0
     furniture: int = 0
+    labelled: tuple[int, bool] | None = None
+    suspect: bool = False
     article: tuple[int, ...] = ()
     headline: bool = False
     prose: bool = False
     link: bool = False
 
 
+class Block(NamedTuple):
+    """``joined_at`` is the depth of the innermost element that holds this block and the one before."""
+
+    text: str
+    context: Context
+    joined_at: int
+
+
 def page_lines(html: str | None) -> list[Line]:
     """The blocks of a page in order, with references decoded and white space made single.
 
-    If the page marks articles, everything outside them counts as furniture. If one of them holds a
-    headline, it alone is the article, whatever it is wrapped in. Broken markup is read as browsers
-    read it: stray end tags are ignored and open elements end with their parent.
+    If a marked article holds a headline, it alone is the article, whatever it is wrapped in, and all
+    else is furniture. Marked articles without one count if they hold half of the page's text. Else
+    the article is probably the element that joins the headline to its text, and what lies
+    outside that is peripheral. Broken markup is read as browsers read it: stray end tags are
+    ignored and open elements end with their parent.
     """
-    blocks = [block for block in map(_block, _pieces_by_block(html or "")) if block]
-    headlines = (context for _, context in blocks if context.headline and context.article)
+    blocks = list(_blocks(html or ""))
+    headlines = (block.context for block in blocks if block.context.headline and block.context.article)
     main = min(headlines, key=lambda context: context.furniture, default=Context())
-    marked = main.article or any(context.article and not context.furniture for _, context in blocks)
-    lines = []
-    for text, context in blocks:
+    wrappers = set() if main.article else _wrappers(blocks)
+    is_plain = [block.context.furniture <= main.furniture or block.context.labelled in wrappers for block in blocks]
+    sizes = Counter()
+    for block in compress(blocks, is_plain):
+        sizes[bool(block.context.article)] += len(block.text)
+    marked = main.article or sizes[True] >= max(sizes[False], 1)
+    story, lines = range(len(blocks)) if marked else _around_headline(blocks, is_plain), []
+    for number, (text, context, _) in enumerate(blocks):
         inside = bool(context.article) and context.article[: len(main.article)] == main.article
-        is_content = context.furniture <= main.furniture and (inside or not marked)
-        is_prose = is_content and inside and context.prose
-        lines.append(Line(text, not is_content or (context.link and not is_prose), is_prose))
+        is_content = is_plain[number] and (inside or not marked)
+        in_article = inside if marked else number in story and len(story) < len(blocks)
+        is_prose = is_content and in_article and context.prose and not context.suspect
+        is_furniture = not is_content or (context.link and not is_prose)
+        is_peripheral = is_furniture or context.suspect or number not in story
+        lines.append(Line(text, context.slot, is_furniture, is_peripheral, is_prose))
     return lines
 
 
+def _wrappers(blocks: list[Block]) -> set[tuple[int, bool]]:
+    """The labelled elements that are no furniture after all: a frame with most of the text, or any with all of it."""
+    sizes = Counter()
+    for text, context, _ in blocks:
+        if not context.link and (context.labelled or not context.furniture):
+            sizes[context.labelled] += len(text)
+    total = sizes.total()
+    return {label for label, size in sizes.items() if label and (size == total or (label[1] and 2 * size > total))}
+
+
+def _around_headline(blocks: list[Block], is_plain: list[bool]) -> range:
+    """The blocks of the innermost element that holds the first headline and the longest block from there on."""
+    plain = list(compress(range(len(blocks)), is_plain))
+    first = next((number for number in plain if blocks[number].context.headline), len(blocks))
+    later = [number for number in plain if number > first]
+    last = max(later, key=lambda number: (blocks[number].context.prose, len(blocks[number].text)), default=None)
+    if last is None:
+        return range(len(blocks))
+    depth = min(block.joined_at for block in blocks[first + 1 : last + 1])
+    while first and blocks[first].joined_at >= depth:
+        first -= 1
+    while last + 1 < len(blocks) and blocks[last + 1].joined_at >= depth:
+        last += 1
+    return range(first, last + 1)
+
+
+def _blocks(html: str) -> Iterator[Block]:
+    joined_at = 0
+    for pieces, least_depth in _pieces_by_block(html):
+        joined_at = min(joined_at, least_depth)
+        if block := _block(pieces):
+            yield Block(*block, joined_at)
+            joined_at = block[1].depth
+
+
 def _block(pieces: list[tuple[str, Context]]) -> tuple[str, Context] | None:
     """A block's text, without furniture that stands inside other text, and its context."""
     least = min((context.furniture for text, context in pieces if text.strip()), default=None)
@@ -98,12 +172,15 @@ def _block(pieces: list[tuple[str, Context]]) -> tuple[str, Context] | None:
     return " ".join("".join(text for text, _ in pieces).split()), visible[0][1]._replace(link=linked >= MENU_LINK_SHARE)
 
 
-def _pieces_by_block(html: str) -> Iterator[list[tuple[str, Context]]]:
-    stack, is_open, pieces, place = [Context()], Counter(), [], 0
+def _pieces_by_block(html: str) -> Iterator[tuple[list[tuple[str, Context]], int]]:
+    """Each block's pieces of text, and the least depth that was open since the block before."""
+    stack, is_open, pieces, place, least_depth = [Context()], Counter(), [], 0, 0
 
     def close(name: str) -> None:
+        nonlocal least_depth
         while is_open[name]:
             closed = stack.pop().name
+            least_depth = min(least_depth, stack[-1].depth)
             is_open[closed] -= 1
             if closed == name:
                 return
@@ -115,8 +192,8 @@ def _pieces_by_block(html: str) -> Iterator[list[tuple[str, Context]]]:
         closing, name, attributes = tag.groups("")
         name = name.lower()
         if name in BLOCKS and pieces:
-            yield pieces
-            pieces = []
+            yield pieces, least_depth
+            pieces, least_depth = [], stack[-1].depth
         if closing:
             close(name)
         elif name in RAW_TEXT:
@@ -128,12 +205,12 @@ def _pieces_by_block(html: str) -> Iterator[list[tuple[str, Context]]]:
                 close(stack[-1].name)
             stack.append(_entered(stack[-1], name, attributes, place))
             is_open[name] += 1
-    yield [*pieces, (_decoded(html[place:]), stack[-1])]
+    yield [*pieces, (_decoded(html[place:]), stack[-1])], least_depth
 
 
 def _decoded(text: str) -> str:
-    # A reference with thousands of digits is out of range, and too long for Python to convert.
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", text)) if "&" in text else text
+    # Python refuses to convert thousands of digits. Past any leading zeros, eight are out of range already.
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
 
 
 def _entered(parent: Context, name: str, attributes: str, offset: int) -> Context:
@@ -142,12 +219,18 @@ def _entered(parent: Context, name: str, attributes: str, offset: int) -> Contex
     is_main = name == "main" or values.get("role") == "main"
     is_article = is_main or name == "article" or values.get("itemprop") == "articlebody"
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
-    words = set() if is_main or name in ("html", "body") else _label_words(values)
-    is_header = (name == "header" or "header" in words) and not parent.article
-    announced = not FURNITURE_WORDS.isdisjoint(words) and (name in BLOCKS or not parent.prose)
+    sure, mixed = (set(), set()) if is_main or name in ("html", "body") else _furniture_labels(values)
+    if parent.article:
+        sure.discard("header")
+    is_furniture = name in FURNITURE or hidden or (name == "header" and not parent.article)
+    announced = bool(sure) and (name in BLOCKS or not parent.prose)
     return Context(
         name,
-        furniture=parent.furniture * (not is_main) + bool(name in FURNITURE or hidden or is_header or announced),
+        slot=crc32(" ".join([name, *sorted(sure | mixed)]).encode(), parent.slot) if name in BLOCKS else parent.slot,
+        depth=parent.depth + 1,
+        furniture=parent.furniture * (not is_main) + bool(is_furniture or announced),
+        labelled=None if is_furniture or is_main else (offset, sure <= FRAME_WORDS) if announced else parent.labelled,
+        suspect=not is_article and (parent.suspect or (bool(mixed) and name in BLOCKS)),
         article=(*parent.article, offset)[:2] if is_article else parent.article,
         headline=parent.headline or name == "h1",
         prose=parent.prose or name in PROSE,
@@ -155,7 +238,15 @@ def _entered(parent: Context, name: str, attributes: str, offset: int) -> Contex
     )
 
 
-def _label_words(values: dict[str, str]) -> set[str]:
-    labels = (label for key in ("class", "id", "role") if key in values for label in values[key].split())
-    split = (re.split(r"[^a-z]+", label) for label in labels)
-    return {word for words in split if words[0] not in LAYOUT_WORDS for word in words}
+def _furniture_labels(values: dict[str, str]) -> tuple[set[str], set[str]]:
+    """The words of furniture in labels that say nothing else, and in classes that do. Other ids are mere anchors."""
+    sure, mixed = set(), set()
+    for key in values.keys() & {"class", "id", "role"}:
+        for words in (re.findall("[a-z]+", label) for label in values[key].split()):
+            found = {word for word in words if word in FURNITURE_WORDS or word == "header"}
+            if found and words[0] not in LAYOUT_WORDS:
+                if NEUTRAL_WORDS.issuperset(set(words) - found):
+                    sure |= found
+                elif key == "class":
+                    mixed |= found - FRAME_WORDS
+    return sure, mixed

@@ -1,12 +1,15 @@
 """The main text of web pages, found by differencing each page against its nearest URL.
 
 Pages that are close in a site's URL tree share their template and little else. So the lines of a
-page are aligned with those of its neighbour, and what both have is deleted. Markup settles the two
-cases that a difference cannot: furniture that changes from page to page, such as adverts and
-reader comments, goes although it is not shared, and paragraphs of a marked article stay although
-they are.
+page are aligned with those of its neighbour, and what both have is deleted. Lines of the article
+align by their text. Those around it align by their *slot*, their path of elements, so that a menu
+or an advert is found although its words change from page to page.
+
+Markup settles what a difference cannot. Furniture that only one of the pages has, such as reader
+comments, goes although it is not shared, and paragraphs of the article stay although they are.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from os.path import commonprefix
 
@@ -24,6 +27,9 @@ from marketlake.session import materialize
 
 # Groups: the host without user and port, and the path with its query.
 URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^#]*)"
+# A line is a paragraph if it has this many words or ends a sentence.
+PARAGRAPH_WORDS = 10
+SENTENCE_ENDS = tuple(".!?…。")
 PAGE_KEY = "unhex(md5(concat(md5(coalesce(url, '')), coalesce(html, ''))))"
 
 
@@ -34,10 +40,12 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     align with the neighbour. Of the two pages beside a page in its host's path order, the one with
     the longer common path is its neighbour, and the earlier one on a tie. A page that has more than
     ``copy_share`` of its content is a copy rather than a sibling, and is passed over, as is a whole
-    run of copies.
+    run of copies. Where shared paragraphs outweigh the page's own in one slot, the two pages are
+    versions of one story, and those paragraphs do not count as shared.
 
     A page without URL or neighbour is judged by its markup alone. Null or empty html gives empty
     text, repeated rows get equal results, other columns are ignored, and no rows give no rows.
+    A page of any length is read whole; only lines that both pages have cost quadratic time.
     """
     keyed = pages.selectExpr("page_id", "url", "html", f"{PAGE_KEY} AS page_key")
     shared = _differences(_outlines(keyed), copy_share)
@@ -64,10 +72,19 @@ def _content(batch: pa.Array) -> dict:
 
 
 def _outline(batch: pa.Array) -> dict:
+    """Per line, what it aligns by (a slot is negative), its length if it is content, and its slot if a paragraph."""
+
+    def key(line: Line) -> int:
+        return -1 - line.slot if line.is_peripheral else xxhash.xxh3_64_intdigest(line.text.encode()) >> 1
+
+    def is_paragraph(line: Line) -> bool:
+        return line.text.endswith(SENTENCE_ENDS) or line.text.count(" ") + 1 >= PARAGRAPH_WORDS
+
     pages = _parsed(batch)
     return {
-        "hashes": [[xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines] for lines in pages],
-        "weights": [[0 if line.is_furniture else len(line.text) for line in lines] for lines in pages],
+        "hashes": [list(map(key, lines)) for lines in pages],
+        "weights": [[0 if line.is_peripheral else len(line.text) for line in lines] for lines in pages],
+        "slots": [[x.slot if is_paragraph(x) and not x.is_peripheral else None for x in lines] for lines in pages],
     }
 
 
@@ -79,8 +96,9 @@ def _outlines(pages: DataFrame) -> DataFrame:
         f"lower(regexp_extract(url, {literal(URL)}, 1)) AS host",
         f"regexp_extract(url, {literal(URL)}, 2) AS path",
     ).where("host <> ''")
-    outlined = with_computed(located, _outline, "hashes ARRAY<BIGINT>, weights ARRAY<INT>", "html")
-    page = "struct(path, hashes, weights) AS page"
+    schema = "hashes ARRAY<BIGINT>, weights ARRAY<INT>, slots ARRAY<BIGINT>"
+    outlined = with_computed(located, _outline, schema, "html")
+    page = "struct(path, hashes, weights, slots) AS page"
     outlined = outlined.where("size(hashes) > 0").selectExpr("host", "page_key", page)
     return materialize(outlined.dropDuplicates(["page_key"]), "outlines")
 
@@ -160,10 +178,26 @@ def _compared(pairs: DataFrame, copy_share: float) -> DataFrame:
 
 def _shared_lines(page: dict, other: dict, copy_share: float) -> np.ndarray | None:
     """Which lines of a page align with the other page, or None if that is a copy of it."""
-    weights = np.array(page["weights"])
-    is_shared = np.zeros(len(weights), bool)
-    is_shared[common_subsequence(page["hashes"], other["hashes"])] = True
-    return is_shared if weights[is_shared].sum() <= copy_share * weights.sum() else None
+    (units, unit_of), weights = _units(page["hashes"]), np.array(page["weights"])
+    is_aligned = np.zeros(len(units), bool)
+    is_aligned[common_subsequence(units, _units(other["hashes"])[0])] = True
+    is_shared = is_aligned[unit_of]
+    if weights[is_shared].sum() > copy_share * weights.sum():
+        return None
+    sizes = Counter()
+    for slot, shared, weight in zip(page["slots"], is_shared.tolist(), page["weights"], strict=True):
+        sizes[slot, shared] += weight
+    return is_shared & [slot is None or not 0 < sizes[slot, False] < sizes[slot, True] for slot in page["slots"]]
+
+
+def _units(hashes: list[int]) -> tuple[list[int], list[int]]:
+    """The lines with each run in one slot as a single unit, as menus differ in length, and each line's unit."""
+    units, unit_of = [], []
+    for value in hashes:
+        if value >= 0 or units[-1:] != [value]:
+            units.append(value)
+        unit_of.append(len(units) - 1)
+    return units, unit_of
 
 
 def common_subsequence(left: Sequence[int], right: Sequence[int]) -> list[int]:

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from html import unescape
+from os.path import commonprefix
 
 import pytest
 
@@ -18,15 +19,64 @@ def unmarked_page(section: str, story: str) -> str:
     return f"<div>Welcome to {section}</div><div>Home</div><div>{story}</div><div>More in {section}</div>"
 
 
+def article_of(html: str) -> str:
+    blocks = re.split(r"</?(?:h1|p|br)>", re.search(r"(?s)<article>(.*)</article>", html)[1])
+    return "\n".join(filter(None, (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks)))
+
+
 def test_the_job_returns_each_sample_article(spark, corpus_dir, corpus):
-    expected = Counter()
-    for page in corpus("pages"):
-        blocks = re.split(r"</?(?:h1|p|br)>", re.search(r"(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(filter(None, (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks)))
-        expected[page["page_id"], page["url"], text, len(text)] += 1
+    texts = [(page["page_id"], page["url"], article_of(page["html"])) for page in corpus("pages")]
+    expected = Counter((*row, len(row[-1])) for row in texts)
     assert bag(queries.page_main_text(spark, corpus_dir), "page_id", "url", "text", "n_chars") == expected
 
 
+def test_differencing_alone_finds_the_sample_articles_when_no_markup_names_anything(frame, corpus):
+    def anonymous(html: str) -> str:
+        return re.sub(r"<(/?)(?:nav|article|footer|div|a)\b[^>]*>", r"<\1div>", html)
+
+    hosts = Counter(page["url"].split("/")[2] for page in corpus("pages"))
+    pages = [page for page in corpus("pages") if hosts[page["url"].split("/")[2]] > 1]
+    rows = frame([(page["page_id"], page["url"], anonymous(page["html"])) for page in pages], PAGES)
+    expected = Counter((page["page_id"], article_of(page["html"])) for page in pages)
+
+    assert bag(extract_main_text(rows), "page_id", "text") == expected
+    unpaired = rows.selectExpr("page_id", "string(NULL) AS url", "html")
+    assert not bag(extract_main_text(unpaired), "page_id", "text") & expected
+
+
+def test_pairing_and_deletion_equal_a_search_through_each_host(frame):
+    rng, sites = random.Random(2), {}
+    for number in range(300):
+        template = [f"line {n}" for n in range(8) if rng.random() < 0.6]
+        path = "/" + "".join(rng.choices("abc", k=5))
+        sites.setdefault(f"h{number % 5}.example", {})[path] = [*template[:3], f"own story {number}", *template[3:]]
+
+    rows, expected = [], Counter()
+    for host, pages in sites.items():
+        for path, lines in pages.items():
+            beside = max((x for x in pages if x < path), default=""), min((x for x in pages if x > path), default="")
+            # Of two that are equally close, max takes the earlier.
+            nearest = pages[max(beside, key=lambda other: len(commonprefix([path, other])))]
+            rows.append((0, f"http://{host}{path}", "".join(f"<div>{line}</div>" for line in lines)))
+            expected[rows[-1][1], "\n".join(line for line in lines if line not in nearest)] += 1
+    assert bag(extract_main_text(frame(rows, PAGES)), "url", "text") == expected
+
+
+def test_labels_teasers_and_versions_cost_no_article_its_text(frame):
+    told = [f"Paragraph {number} of the story." for number in range(6)]
+    paper = '<article><h1>{}</h1><section id="related-work"><p>Earlier</section><h2 id="social-impact">Impact</h2>'
+    teasers = '<div class="related-stories"><p>{}</div></article>'
+    cases = [
+        ("papers", paper.format("Alpha") + teasers.format("See Beta"), "Alpha\nEarlier\nImpact"),
+        ("papers", paper.format("Beta") + teasers.format("See Alpha"), "Beta\nEarlier\nImpact"),
+        ("framed", '<nav>Home</nav><div class="page sidebar-left"><p>The story<div class="ad">Buy</div>', "The story"),
+        ("teased", "<div><p>The whole story</div><article><p>Teaser</p></article>", "The whole story\nTeaser"),
+        *(("news", "<div>Our site</div><p>" + "<p>".join(x), "\n".join(x)) for x in (told[:5], told[1:])),
+    ]
+    pages = frame([(n, f"http://{host}.example/{n}", html) for n, (host, html, _) in enumerate(cases)], PAGES)
+    assert [row.text for row in extract_main_text(pages).orderBy("page_id").collect()] == [x for *_, x in cases]
+
+
 def test_the_template_of_the_nearest_path_is_deleted_across_range_cuts(frame, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [
@@ -99,8 +149,9 @@ def test_no_rows_give_no_rows(frame):
         ("<form><main><p>Body</main></form>", ["Body"]),
         ("<div>" * 50_000 + "deep<a " + "<" * 50_000, ["deep"]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
+        ("&#" + "0" * 5_000 + "65;&#0066", ["AB"]),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_markup_is_read_as_a_browser_shows_it(html, expected):
     assert [line.text for line in page_lines(html) if not line.is_furniture] == expected

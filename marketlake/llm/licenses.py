@@ -1,30 +1,33 @@
 """License notices found by an exact set-containment join, in Spark SQL alone.
 
-Texts are cut into overlapping blocks of words, so that a notice lies whole in some block however
-its lines are wrapped. Tokens are ordered by how many blocks of the corpus have them. The join then
+A token is a pair of neighbouring words, so wording counts and not just vocabulary. Texts are cut
+into overlapping blocks that suit each template's length, so that a notice lies whole in some block
+however its lines are wrapped. Tokens are ordered by how many documents have them. The join then
 uses the prefix, length and positional filters of Xiao, Wang, Lin and Yu, "Efficient Similarity
 Joins for Near Duplicate Detection" (2008), none of which loses a match.
 """
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.errors import ConfigurationError
-from marketlake.functions.sql import array_of, listed, literal, once
+from marketlake.functions.sql import array_of, listed, literal, once, one_of
 from marketlake.llm.spans import bind, elements_between
 from marketlake.operators.grouping import aggregate
 from marketlake.session import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The templates are broadcast, and counts are collected for their words.
+# The templates are broadcast, and counts are collected for their tokens.
 MAX_TEMPLATE_WORDS = 20_000
+SHORTEST_STRIDE = 8
 
 # Phrases that give a label wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -32,51 +35,64 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 @dataclass(frozen=True)
 class Template:
-    """The wording of a notice. Notices differ in few words, so the words of ``name`` must all be there."""
+    """The wording of a notice, in at least two words."""
 
     label: str
-    name: str
     text: str
 
+    @property
+    def tokens(self) -> set[str]:
+        return set(map(" ".join, pairwise(_words(self.text))))
+
+    @property
+    def stride(self) -> int:
+        """Its blocks begin every so many words, a power of two that covers it, and are twice as long."""
+        return max(1 << (len(_words(self.text)) - 1).bit_length(), SHORTEST_STRIDE)
+
+    def needed(self, threshold: float) -> int:
+        return ceil(round(threshold * len(self.tokens), 9))
+
+
+# The conditions that Creative Commons licenses combine, by their short names.
+_CC_TERMS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 
 # The customary notices of common licenses, and the opening words of those that are quoted whole.
 TEMPLATES = (
-    Template("mit", "MIT", "Released under the MIT License"),
+    Template("mit", "under the MIT License"),
+    Template("mit", "under the terms of the MIT License"),
     Template(
         "mit",
-        "hereby charge",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-        " associated documentation files, to deal in the Software without restriction",
+        ' associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    Template("apache", "Apache", "Licensed under the Apache License, Version 2.0"),
-    Template("bsd", "BSD", "Distributed under the BSD License"),
+    Template("apache", "under the Apache License"),
+    Template("bsd", "under the BSD License"),
+    Template("bsd", "Redistribution and use in source and binary forms"),
     Template(
         "bsd",
-        "redistribution binary",
         "Redistribution and use in source and binary forms, with or without modification, are permitted"
         " provided that the following conditions are met",
     ),
     Template(
         "isc",
-        "hereby fee",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted",
     ),
-    Template("mpl", "Mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("epl", "Eclipse", "made available under the terms of the Eclipse Public License"),
-    Template("gpl", "GNU General", "under the terms of the GNU General Public License"),
-    Template("gpl", "GPL", "Licensed under the GNU GPL"),
-    Template("lgpl", "Lesser", "under the terms of the GNU Lesser General Public License"),
-    Template("agpl", "Affero", "under the terms of the GNU Affero General Public License"),
-    Template("gfdl", "GNU Documentation", "under the terms of the GNU Free Documentation License"),
-    Template("cc-by", "Commons Attribution", "licensed under a Creative Commons Attribution License"),
-    Template("cc-by-sa", "CC SA", "Licensed under CC BY-SA"),
-    Template("cc-by-sa", "ShareAlike", "Creative Commons Attribution-ShareAlike License"),
-    Template("cc-by-nc", "CC NC", "Licensed under CC BY-NC"),
-    Template("cc-by-nc", "NonCommercial", "Creative Commons Attribution-NonCommercial License"),
-    Template("cc-by-nd", "NoDerivatives", "Creative Commons Attribution-NoDerivatives License"),
-    Template("cc0", "CC0", "CC0 1.0 Universal Public Domain Dedication"),
-    Template("unlicense", "unencumbered", "This is free and unencumbered software released into the public domain"),
+    Template("mpl", "subject to the terms of the Mozilla Public License"),
+    Template("epl", "under the terms of the Eclipse Public License"),
+    Template("gpl", "under the terms of the GNU General Public License"),
+    Template("gpl", "under the GNU General Public License"),
+    Template("gpl", "under the GNU GPL"),
+    Template("lgpl", "under the terms of the GNU Lesser General Public License"),
+    Template("lgpl", "under the GNU Lesser General Public License"),
+    Template("agpl", "under the terms of the GNU Affero General Public License"),
+    Template("agpl", "under the GNU Affero General Public License"),
+    Template("gfdl", "under the terms of the GNU Free Documentation License"),
+    *(Template(f"cc-{name}", f"under CC {name}") for name in _CC_LICENSES),
+    *(Template(f"cc-{x}", " ".join(["Creative Commons", *map(_CC_TERMS.get, x.split("-"))])) for x in _CC_LICENSES),
+    Template("cc0", "CC0 1.0 Universal"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
 
@@ -90,23 +106,24 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
     ``phrases`` lists every place (start, label) of ``PHRASES``. ``notices`` lists every block
-    (start, label, containment) that has a template's name and a share of ``threshold`` of its
-    distinct words. Blocks are twice as long as the longest template and overlap by half.
+    (start, label, containment, is_best) that has a share of ``threshold`` of a template's tokens.
+    A notice is not the best if one in an overlapping block matches all its tokens and either more
+    or a greater share, as Attribution-NonCommercial does for plain Attribution.
 
-    Null has no words and both lists empty. Repeated rows get equal results, other columns are
-    ignored, and no rows give no rows.
+    Null has no words and both lists empty. A text of any length is read whole, in time proportional
+    to it. Repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
-    wordings = [_words(template.text) for template in templates]
-    if not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS or not 0 < threshold <= 1:
-        raise ConfigurationError(f"templates need 1 to {MAX_TEMPLATE_WORDS} words, and a threshold up to 1")
-    if any(not set(_words(template.name)) <= set(words) for template, words in zip(templates, wordings, strict=True)):
-        raise ConfigurationError("a template's name must be words of its text")
-    vocabulary = sorted({word for words in wordings for word in words})
-    profiles = materialize(_profiles(docs, keys, vocabulary, max(map(len, wordings))), "license-blocks")
-    blocks = profiles.selectExpr("row_no", "inline(blocks)")
-    order = _rarest_first(blocks, vocabulary)
-    matches = _containment_join(blocks, _prefix_index(docs.sparkSession, templates, order, threshold), order)
-    found = aggregate(matches, ["row_no"], notices="sort_array(collect_set(struct(start, label, containment)))")
+    sizes = [len(_words(template.text)) for template in templates]
+    if min(sizes, default=0) < 2 or sum(sizes) > MAX_TEMPLATE_WORDS or not 0 < threshold <= 1:
+        raise ConfigurationError(f"templates need 2 to {MAX_TEMPLATE_WORDS} words, and a threshold up to 1")
+    vocabulary = sorted({token for template in templates for token in template.tokens})
+    fewest = {x.stride: x.needed(threshold) for x in sorted(templates, key=lambda x: -x.needed(threshold))}
+    profiles = materialize(_profiles(docs, keys, vocabulary, fewest), "license-blocks")
+    order = _rarest_first(profiles, vocabulary)
+    index = _prefix_index(docs.sparkSession, templates, order, threshold)
+    matches = materialize(_containment_join(profiles.selectExpr("row_no", "inline(blocks)"), index, order), "notices")
+    notices = "sort_array(collect_set(struct(start, label, containment, is_best)))"
+    found = aggregate(_ranked(matches, 2 * max(fewest)), ["row_no"], notices=notices)
     return profiles.join(found, "row_no", "left").selectExpr(
         "keys.*", "n_words", "phrases", "coalesce(notices, array()) AS notices"
     )
@@ -116,8 +133,8 @@ def _words(text: str) -> list[str]:
     return re.findall(WORD, text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
 
 
-def _profiles(docs: DataFrame, keys: Sequence[str], vocabulary: list[str], stride: int) -> DataFrame:
-    """Per row, its phrases and its blocks. A block keeps only the tokens that some template has."""
+def _profiles(docs: DataFrame, keys: Sequence[str], vocabulary: list[str], fewest: Mapping[int, int]) -> DataFrame:
+    """Per row, its phrases, its tokens that any template has, and per stride its blocks with ``fewest`` or more."""
 
     def places(phrase: str, label: str) -> str:
         tokens = phrase.split()
@@ -126,24 +143,33 @@ def _profiles(docs: DataFrame, keys: Sequence[str], vocabulary: list[str], strid
         found = f"transform({starts}, n -> struct(bigint(n) AS start, {literal(label)} AS label))"
         return f"IF(array_contains(words, {literal(max(tokens, key=len))}), {found}, array())"
 
+    def blocks(stride: int, needed: int) -> str:
+        around = f"transform(hits, n -> array(n - n % {stride} - {stride}, n - n % {stride}))"
+        starts = f"filter(array_distinct(flatten({around})), n -> n = 0 OR n > 0 AND n + {stride} < size(words))"
+        inside = f"array_compact(array_distinct({elements_between('known', 'n', f'n + {2 * stride - 2}')}))"
+        each = f"transform({starts}, n -> struct(bigint(n) AS start, {stride} AS stride, {inside} AS tokens))"
+        return f"IF(size(found) >= {needed}, filter({each}, block -> size(block.tokens) >= {needed}), array())"
+
     lowered = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    known = f"transform(words, word -> IF(word IN ({listed(map(literal, vocabulary))}), word, NULL))"
-    tokens = elements_between("known", "n", f"n + {2 * stride - 1}")
-    block = f"struct(bigint(n) AS start, array_compact(array_distinct({tokens})) AS tokens)"
-    starts = f"sequence(0, greatest(size(words) - {stride + 1}, 0), {stride})"
+    pair, openers = "concat(word, ' ', get(words, n + 1))", sorted({token.split(" ")[0] for token in vocabulary})
+    is_known = f"{one_of('word', openers)} AND {one_of(pair, vocabulary)}"
     profile = f"""struct(
         bigint(size(words)) AS n_words,
         sort_array(concat({listed(map(places, PHRASES, PHRASES.values()))})) AS phrases,
-        {bind("known", known, f"transform({starts}, n -> {block})")} AS blocks)"""
+        found AS tokens,
+        concat({listed(map(blocks, fewest, fewest.values()))}) AS blocks)"""
+    profile = bind("found", "array_distinct(transform(hits, n -> known[n]))", profile)
+    profile = bind("hits", "filter(sequence(0, size(known)), n -> get(known, n) IS NOT NULL)", profile)
+    profile = bind("known", f"transform(words, (word, n) -> IF({is_known}, {pair}, NULL))", profile)
     profiled = once(bind("words", f"regexp_extract_all({lowered}, {literal(WORD)}, 0)", profile))
     return docs.selectExpr(f"struct({listed(keys)}) AS keys", f"{profiled} AS profile").selectExpr(
         "keys", "profile.*", "monotonically_increasing_id() AS row_no"
     )
 
 
-def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The vocabulary in the order of how many blocks of the corpus have each token."""
-    counts = dict(blocks.selectExpr("explode(tokens) AS token").groupBy("token").count().collect())
+def _rarest_first(profiles: DataFrame, vocabulary: list[str]) -> list[str]:
+    """The vocabulary in the order of how many documents have each token."""
+    counts = dict(profiles.selectExpr("explode(tokens) AS token").groupBy("token").count().collect())
     return sorted(vocabulary, key=lambda token: counts.get(token, 0))
 
 
@@ -151,10 +177,9 @@ def _prefix_index(spark: SparkSession, templates: Sequence[Template], order: lis
     """One row for each token of each template's prefix: a block that has none of them has too few."""
     rank, entries = {token: place for place, token in enumerate(order)}, []
     for template in templates:
-        wording, name = (sorted({rank[word] for word in _words(text)}) for text in (template.text, template.name))
-        needed = ceil(round(threshold * len(wording), 9))
-        entries.append(f"({literal(template.label)}, {array_of(name)}, {array_of(wording)}, {needed})")
-    listing = spark.sql(f"VALUES {listed(entries)} AS templates(label, name, wording, needed)")
+        wording = array_of(sorted(rank[token] for token in template.tokens))
+        entries.append(f"({literal(template.label)}, {template.stride}, {wording}, {template.needed(threshold)})")
+    listing = spark.sql(f"VALUES {listed(entries)} AS templates(label, stride, wording, needed)")
     return listing.selectExpr("*", "posexplode(slice(wording, 1, size(wording) - needed + 1)) AS (wording_place, rank)")
 
 
@@ -163,15 +188,26 @@ def _containment_join(blocks: DataFrame, index: DataFrame, order: list[str]) ->
     # The search starts at the most frequent tokens, where it usually ends.
     rank = f"int({len(order)} - array_position({array_of(order[::-1])}, token))"
     ranks = f"sort_array(transform(tokens, token -> {rank}))"
-    probes = blocks.selectExpr("row_no", "start", f"{once(ranks)} AS ranks").selectExpr(
+    probes = blocks.selectExpr("row_no", "start", "stride", f"{once(ranks)} AS ranks").selectExpr(
         "*", "posexplode(ranks) AS (place, rank)"
     )
     long_enough = "size(ranks) >= needed"
     enough_left = "least(size(ranks) - place, size(wording) - wording_place) >= needed"
     return (
-        probes.join(F.broadcast(index), "rank")
+        probes.join(F.broadcast(index), ["rank", "stride"])
         .where(f"{long_enough} AND {enough_left}")
         .selectExpr("*", f"{once('array_intersect(wording, ranks)')} AS common")
-        .where("common[0] = rank AND size(common) >= needed AND size(array_except(name, common)) = 0")
-        .selectExpr("row_no", "start", "label", "size(common) / size(wording) AS containment")
+        .where("common[0] = rank AND size(common) >= needed")
+        .selectExpr("row_no", "start", "stride", "label", "common", "size(common) / size(wording) AS containment")
     )
+
+
+def _ranked(matches: DataFrame, longest_block: int) -> DataFrame:
+    """Add ``is_best``. Overlapping blocks begin in the same or in neighbouring cells of the longest block's size."""
+    cell = f"start DIV {longest_block}"
+    rivals = matches.selectExpr("row_no", "struct(*) AS rival", f"explode(sequence({cell} - 1, {cell} + 1)) AS cell")
+    is_beaten = """rival.start < start + 2 * stride AND start < rival.start + 2 * rival.stride
+        AND size(array_except(common, rival.common)) = 0
+        AND (size(rival.common) > size(common) OR rival.containment > containment)"""
+    compared = matches.selectExpr("*", f"{cell} AS cell").join(rivals, ["row_no", "cell"])
+    return aggregate(compared, matches.columns, is_best=f"NOT any({is_beaten})")

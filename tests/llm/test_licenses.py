@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -10,15 +11,20 @@ from tests.llm.texts import alphanumeric_words, bag
 
 
 def brute_force(text: str | None, templates, threshold: float) -> list[tuple]:
-    words, found = alphanumeric_words(text), set()
-    wordings = [(each.label, set(alphanumeric_words(each.name)), alphanumeric_words(each.text)) for each in templates]
-    stride = max(len(wording) for *_, wording in wordings)
-    for start in range(0, max(len(words) - stride, 1), stride):
-        block = set(words[start : start + 2 * stride])
-        for label, name, wording in wordings:
-            if name <= block and (share := len(block & set(wording)) / len(set(wording))) >= threshold:
-                found.add((start, label, share))
-    return sorted(found)
+    words, found = alphanumeric_words(text), []
+    everywhere = set(pairwise(words))
+    for template in templates:
+        wording, stride = set(pairwise(alphanumeric_words(template.text))), template.stride
+        for start in range(0, max(len(words) - stride, 1), stride) if everywhere & wording else ():
+            common = set(pairwise(words[start : start + 2 * stride])) & wording
+            if (share := len(common) / len(wording)) >= threshold:
+                found.append((start, start + 2 * stride, common, share, template.label))
+
+    def is_best(start: int, end: int, common: set, share: float, _) -> bool:
+        rivals = ((other, its_share) for low, high, other, its_share, _ in found if low < end and start < high)
+        return not any(common < other or (common == other and share < its_share) for other, its_share in rivals)
+
+    return sorted({(match[0], match[4], match[3], is_best(*match)) for match in found})
 
 
 def test_the_job_equals_plain_search(spark, corpus_dir, corpus):
@@ -32,7 +38,7 @@ def test_the_job_equals_plain_search(spark, corpus_dir, corpus):
             if phrase.startswith(word) and words[start : start + phrase.count(" ") + 1] == phrase.split()
         ]
         starts, base = [start for start, _ in places], {label for _, label in places}
-        labels = base | {label for _, label, _ in brute_force(doc["text"], TEMPLATES, 0.8)}
+        labels = base | {label for _, label, _, is_best in brute_force(doc["text"], TEMPLATES, 0.8) if is_best}
         span = min(starts, default=None), max(starts, default=None)
         expected[doc["doc_id"], len(words), len(places), *span, ",".join(sorted(base)), ",".join(sorted(labels))] += 1
     result = queries.license_labels(spark, corpus_dir)
@@ -42,12 +48,51 @@ def test_the_job_equals_plain_search(spark, corpus_dir, corpus):
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_block(frame, threshold):
-    rng, vocabulary = random.Random(1), [f"w{number}" for number in range(30)]
-    wordings = [rng.sample(vocabulary, size) for size in (1, 3, 5, 5, 8, 10, 10)]
-    templates = [Template(f"t{number}", "", " ".join(words)) for number, words in enumerate(wordings)]
-    texts = [" ".join(rng.choices(vocabulary, range(1, 31), k=rng.randrange(80))) for _ in range(300)]
-    for row in scan_licenses(frame(enumerate(texts)), ["text"], templates, threshold).collect():
+    rng, vocabulary = random.Random(1), [f"w{number}" for number in range(4)]
+    wordings = [rng.choices(vocabulary, k=size) for size in (2, 3, 5, 5, 8, 10, 10, 17)]
+    templates = [Template(f"t{number}", " ".join(words)) for number, words in enumerate(wordings)]
+    texts = [" ".join(rng.choices(vocabulary, range(1, 5), k=rng.randrange(120))) for _ in range(300)]
+    rows = scan_licenses(frame(enumerate(texts)), ["text"], templates, threshold).collect()
+    for row in rows:
         assert list(map(tuple, row.notices)) == brute_force(row.text, templates, threshold)
+    assert len({notice.label for row in rows for notice in row.notices}) == len(templates)
+
+
+# Sentences that were written and labelled by hand.
+LABELLED = {
+    "MIT researchers released the results under embargo on Monday.": "",
+    "The Apache were living under the laws of the territory, and had no license.": "",
+    "Under the terms of the deal, the general public may apply for a license.": "",
+    "She made the eclipse available to the public under the terms of her grant.": "",
+    "The House of Commons praised the creative attribution of the painting.": "",
+    "BSD sockets are distributed with the system, under the hood.": "",
+    "Permission is granted to any person to park here free of charge.": "",
+    "He was driving under the influence, without a license.": "",
+    "Use of this site is subject to the terms of the agreement.": "",
+    "Released under the terms of the Acme Public License.": "",
+    "The gnu rested under the tree.": "",
+    "This is free software and it is released into the wild.": "",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+    "Text is available under the Creative Commons Attribution-ShareAlike License.": "cc-by-sa",
+    "Shared under a Creative Commons Attribution-NonCommercial-NoDerivatives licence": "cc-by-nc-nd",
+    "Distributed under the terms of the Creative Commons Attribution License.": "cc-by",
+    "Photo used under CC BY-NC-SA 2.0": "cc-by-nc-sa",
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "Permission is granted, free of charge, to any person obtaining a copy of this software and associated"
+    " documentation files, to deal in the Software without restriction": "mit",
+    "This project is licensed under the MIT license.": "mit",
+    'Licensed under the Apache License, Version 2.0 (the "License");': "apache",
+    "You can redistribute it under the terms of the GNU Lesser General Public License.": "lgpl",
+    "This program is licensed under the GNU Affero General Public License, version 3.": "agpl",
+    "You may modify it under the terms of the GNU General Public License as published.": "gpl",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+    "Use it under the MIT license or, if you prefer, under the Apache License.": "apache mit",
+}
+
+
+def test_hand_labelled_sentences_get_exactly_their_labels(frame):
+    rows = scan_licenses(frame(enumerate(LABELLED)), ["text"]).collect()
+    assert {row.text: " ".join(sorted({x.label for x in row.notices if x.is_best})) for row in rows} == LABELLED
 
 
 def test_wrapped_reworded_and_misleading_notices(frame):
@@ -70,4 +115,4 @@ def test_no_rows_give_no_rows(frame):
 
 def test_templates_too_large_to_broadcast_are_refused(frame):
     with pytest.raises(ConfigurationError):
-        scan_licenses(frame([]), templates=[Template("huge", "word", "word " * 30_000)])
+        scan_licenses(frame([]), templates=[Template("huge", "word " * 30_000)])

@@ -119,7 +119,7 @@ OTHER_CUES = (
 UNITS = "%|€|usd|eur|km|kg|ms|bytes|units|people|views"
 
 
-def _distance_to(cues: str) -> str:
+def distance_to(cues: str) -> str:
     """How many characters lie between the last cue and the span; more than the context if there is none."""
     tail = literal(rf"(?isu)^.*(?<!\p{{L}})(?:{cues})(?!\p{{L}})(.*)")
     return f"coalesce(length(get(regexp_extract_all(before, {tail}, 1), 0)), {CONTEXT + 1})"
@@ -132,8 +132,8 @@ FEATURES = (
     f"length({DIGITS})",
     f"size(array_distinct(split({DIGITS}, '')))",
     *(f"regexp_count(value, '[{separator}]')" for separator in " ./:(-"),
-    by_pattern({name: _distance_to(generator.cues) for name, generator in GENERATORS.items()}),
-    _distance_to(OTHER_CUES),
+    by_pattern({name: distance_to(generator.cues) for name, generator in GENERATORS.items()}),
+    distance_to(OTHER_CUES),
     f"after RLIKE {literal(rf'(?iu)^ ?(?:{UNITS})(?!\p{{L}})')}",
     f"before RLIKE {literal(r'(?:[\p{L}#$_/=]|[0-9][ .,-]?|\p{L}-)\z')}",
     f"after RLIKE {literal(r'^(?:[\p{L}_/]|[ .,-]?[0-9])')}",
@@ -181,13 +181,18 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     Base spans all stay, with probability 1. A selected candidate is listed unless another listed
     span contains it; of two with the same extent the more probable one stays, and on a tie that of
     the first generator by name. Null and empty texts have no spans, equal texts get equal spans,
-    and no rows give no rows. A column of the same name is replaced.
+    and no rows give no rows. A column of the same name is replaced. A text of any length is matched
+    whole, in time and memory proportional to it.
     """
     return with_spans(docs, _findings(docs, detector))
 
 
 def redact_personal_data(docs: DataFrame, detector: Detector, placeholder: str = "[REDACTED]") -> DataFrame:
-    """All rows of ``docs``, with the placeholder in place of what ``find_personal_data`` lists."""
+    """All rows of ``docs``, with the placeholder in place of what ``find_personal_data`` lists.
+
+    Null stays null, repeated rows all stay, no rows give no rows, and other columns are unchanged
+    whatever their names.
+    """
     rows = attach(packed(docs, "text"), TEXT_KEY, _findings(docs, detector))
     return unpacked(rows, replace_spans("row.text", "spans", literal(placeholder)))
 

@@ -1,7 +1,8 @@
-"""Labelled sentences to start a personal-data detector from, for teams without annotations of their own.
+"""Labelled examples for a personal-data detector, for teams without annotations of their own.
 
-Every value is made up at random. Each kind is shown in its usual forms and contexts, and so are the
-harmless numbers that look like it.
+``corpus_examples`` takes them from the corpus itself. ``starter_examples`` adds the kinds and cue
+words that strict patterns cannot find there. Its values are made up at random, and show each kind
+in its usual forms and contexts beside the harmless numbers that look like it.
 """
 
 import json
@@ -12,6 +13,12 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.sql import listed, one_of
+from marketlake.functions.text import replace_pattern
+from marketlake.llm.personal_data import BASE, CONTEXT, DIGITS, GENERATORS, distance_to
+from marketlake.llm.spans import by_pattern, locate
+from marketlake.session import materialize
+
 SCHEMA = "ARRAY<STRUCT<text: STRING, spans: ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>>>"
 
 Maker = Callable[[Random], str]
@@ -118,3 +125,45 @@ def starter_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
     """``example_sentences`` as a table (text, spans) for ``learn_detector``."""
     listing = F.from_json(F.lit(json.dumps(example_sentences(count, seed))), SCHEMA)
     return spark.range(1, numPartitions=1).select(F.inline(listing))
+
+
+# Other ways to write the ``value`` that a strict pattern has matched.
+REWRITES = {
+    "email": [
+        "replace(replace(value, '@', ' [at] '), '.com', ' [dot] com')",
+        "replace(value, '@', '(at)')",
+        "concat(substring_index(value, '@', 1), ' at ', replace(substring_index(value, '@', -1), '.', ' dot '))",
+    ],
+    "ip": ["concat('2001:db8::', array_join(transform(split(value, '[.]'), part -> lower(hex(int(part)))), ':'))"],
+    "card": [replace_pattern(DIGITS, "(....)(?=.)", "$1.")],
+    "phone": [
+        replace_pattern(f"right({DIGITS}, 10)", "(...)(...)(....)", layout)
+        for layout in ("($1) $2-$3", "$1-$2-$3", "$1.$2.$3", "0$1 $2$3")
+    ],
+}
+
+
+def corpus_examples(docs: DataFrame, per_class: int = 2_000) -> DataFrame:
+    """Excerpts of ``docs`` as a table (text, spans) for ``learn_detector``, at most ``per_class`` of each class.
+
+    What a strict pattern finds is rewritten into another format and left in its real context. A
+    loose candidate that touches no such match, is not well-formed and follows no cue is shown as
+    harmless. All texts are searched, and the examples are chosen by a hash.
+    """
+    patterns = BASE | {name: generator.pattern for name, generator in GENERATORS.items()}
+    is_base, by_start = one_of("pattern", BASE), "PARTITION BY text_key ORDER BY start"
+    touches_base = f"""max(IF({is_base}, end, 0)) OVER ({by_start}) > start
+        OR min(IF({is_base}, start, NULL)) OVER ({by_start} DESC) < end"""
+    is_likely = by_pattern(
+        {name: f"({each.well_formed}) OR {distance_to(each.cues)} <= {CONTEXT}" for name, each in GENERATORS.items()}
+    )
+    draw = "xxhash64(text_key, start, pattern)"
+    rewritten = by_pattern({kind: f"array({listed(x)})[int(pmod(draw, {len(x)}))]" for kind, x in REWRITES.items()})
+    found = locate(docs, patterns, CONTEXT).selectExpr("*", f"({touches_base}) IS TRUE AS touches", f"{draw} AS draw")
+    found = materialize(found.where(f"{is_base} OR NOT (touches OR {is_likely})"), "span-contexts")
+
+    span = "array(struct(pattern AS kind, length(before) AS start, length(before || shown) AS end))"
+    positives, negatives = (found.where(x).orderBy("draw").limit(per_class) for x in (is_base, f"NOT {is_base}"))
+    shown = positives.union(negatives).selectExpr("*", f"coalesce({rewritten}, value) AS shown")
+    examples = shown.selectExpr("concat(before, shown, after) AS text", f"IF({is_base}, {span}, array()) AS spans")
+    return materialize(examples, "span-excerpts")

@@ -17,7 +17,7 @@ from marketlake.llm.language import identify_languages, learn_languages
 from marketlake.llm.licenses import scan_licenses
 from marketlake.llm.page_diff import extract_main_text
 from marketlake.llm.passages import remove_repeated_passages
-from marketlake.llm.personal_examples import starter_examples
+from marketlake.llm.personal_examples import corpus_examples, starter_examples
 from marketlake.llm.spans import spell_spans
 from marketlake.llm.spelling import group_variants, words_of
 from marketlake.llm.token_alignment import align_tokenizers
@@ -124,7 +124,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_min(phrases.start) AS first_word",
         "array_max(phrases.start) AS last_word",
         f"{joined('phrases.label')} AS base_labels",
-        f"{joined('concat(phrases.label, notices.label)')} AS labels",
+        f"{joined('concat(phrases.label, filter(notices, notice -> notice.is_best).label)')} AS labels",
         "IF(size(phrases) > 0, 1D, coalesce(array_max(notices.containment), 0D)) AS score",
     )
 
@@ -135,9 +135,10 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its personal data. The corpus labels no spans, so the detector learns from the starter set."""
+    """Per document, its personal data. The detector learns from the corpus's own contexts and the starter set."""
     docs = open_table(spark, data_dir, "documents")
-    found = personal_data.find_personal_data(docs, personal_data.learn_detector(starter_examples(spark)))
+    detector = personal_data.learn_detector(corpus_examples(docs).union(starter_examples(spark)))
+    found = personal_data.find_personal_data(docs, detector)
     return _span_report(found, personal_data.BASE, "span.is_base")
 
 

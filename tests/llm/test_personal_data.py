@@ -6,11 +6,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from marketlake.llm import queries
 from marketlake.llm.boosting import fit_boosted_trees, threshold_for
-from marketlake.llm.personal_data import find_personal_data, learn_detector, redact_personal_data
-from marketlake.llm.personal_examples import starter_examples
+from marketlake.llm.personal_data import (
+    FEATURE_VECTOR,
+    GENERATORS,
+    find_personal_data,
+    learn_detector,
+    redact_personal_data,
+)
+from marketlake.llm.personal_examples import corpus_examples, example_sentences, starter_examples
 from marketlake.llm.spans import Pattern, locate
 from tests.llm.texts import bag, sha256
 
@@ -40,8 +47,13 @@ def plain_base(text: str | None) -> list[tuple[str, int, int]]:
 
 
 @pytest.fixture(scope="module")
-def detector(spark):
-    return learn_detector(starter_examples(spark))
+def excerpts(spark, corpus_dir):
+    return corpus_examples(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+
+
+@pytest.fixture(scope="module")
+def detector(spark, excerpts):
+    return learn_detector(excerpts.union(starter_examples(spark)))
 
 
 def test_the_job_reports_the_base_spans_and_leaves_plain_prose_alone(spark, corpus_dir, corpus):
@@ -75,6 +87,82 @@ def test_the_detector_is_accurate_on_sentences_it_never_saw(spark, detector):
     assert outcomes["found"] > 0.95 * outcomes["true"] and outcomes["false"] < 0.03 * outcomes["true"]
 
 
+def test_examples_from_the_corpus_keep_their_context_and_change_their_format(excerpts, corpus):
+    everything, rows = "\0".join(doc["text"] or "" for doc in corpus("documents")), excerpts.collect()
+    assert {span.kind for row in rows for span in row.spans} == set(BASE)
+    for text, spans in rows:
+        _, start, end = spans[0] if spans else (None, 0, 0)
+        assert text[:start] in everything and text[end:] in everything
+        assert set(map(tuple, spans)).isdisjoint(plain_base(text))
+
+
+# Sentences that were written by hand, apart from all training examples. Brackets mark the personal data.
+WRITTEN = """
+    Questions go to «email:m.okafor (at) riverside-clinic.org», who replies within a day.
+    My inbox is «email:lena99 at postbox dot net» these days.
+    Press enquiries: «email:office [at] tinyband [dot] fm»
+    Stare at the dot until it fades.
+    The intruder connected from «ip:2a02:8108:1140:945:2c1a:77ff:fe01:9b3e» at night.
+    Logs show «ip:2607:f8b0:4005::200e» twice.
+    The split was 1:02:33 and the ratio 3:2:1.
+    She read out her Visa, «card:4111.1111.1111.1111», over the counter.
+    Parcel 7712 4450 9981 2034 left the depot.
+    Ring the surgery on «phone:020 7946 0958» before noon.
+    You can text Maria at «phone:(312) 555-0187» if you are late.
+    Erreichbar unter «phone:030 901820» oder per Post.
+    His cell is «phone:6465550123».
+    The city had 1 204 331 people in 1990-2000.
+    See invoice 2024-118-7731 for the rest.
+    The form lists his social security no. as «national_id:219-09-9999».
+    Applicant «national_id:457-55-5462» was approved.
+    Replacement part 310-22-8841 fits both models.
+    Rent is paid into «iban:GB82 WEST 1234 5698 7654 32» monthly.
+    Virement sur «iban:FR1420041010050500013M02606», merci.
+    Voucher XM24 AB12 CD34 EF56 expires soon.
+    Patient: J. Doe, DOB «birth_date:07/14/1962», no allergies.
+    Her birthday, «birth_date:1991-11-02», fell on a Saturday.
+    The treaty was signed on 28.06.1919 in a hall of mirrors.
+    They moved to «address:48 Alder Grove Road» last spring.
+    Leave it with the porter at «address:221 Baker Street».
+    In 2019 Manchester United finished sixth.
+""".split("\n")
+
+
+def test_precision_and_recall_on_sentences_written_by_hand(frame, detector):
+    marked, truth = {re.sub(r"«\w+:|»", "", line): line for line in WRITTEN}, set()
+    for text, line in marked.items():
+        truth |= {(kind, text, value) for kind, value in re.findall(r"«(\w+):(.*?)»", line)}
+    rows = find_personal_data(frame(enumerate(marked)), detector).collect()
+    found = {(span.kind, row.text, row.text[span.start : span.end]) for row in rows for span in row.spans}
+
+    assert len(found & truth) >= 0.9 * max(len(found), len(truth)), found ^ truth
+    assert {kind for kind, *_ in found & truth} == {kind for kind, *_ in truth}
+
+
+def test_selection_equals_scoring_every_candidate_in_python(frame, detector):
+    sentences = [example["text"] for example in example_sentences(600, seed=3)]
+    texts = [" ".join(sentences[start::100]) for start in range(100)]
+    candidates = [
+        (text, name, *match.span(), match[0], text[: match.start()][-40:], text[match.end() :][:40])
+        for text in texts
+        for name, generator in GENERATORS.items()
+        for match in regex.finditer(generator.pattern.regex, text)
+        if name != "local_phone" or 7 <= len(digits(match[0])) <= 15
+    ]
+    schema = "text STRING, pattern STRING, start INT, end INT, value STRING, before STRING, after STRING"
+    rows = frame(candidates, schema).selectExpr("*", f"{FEATURE_VECTOR} AS features").collect()
+    ranked = {text: [(start, -end, -2, kind, kind) for kind, start, end in plain_base(text)] for text in texts}
+    for row, chance in zip(rows, detector.model.probability(np.array([row.features for row in rows])), strict=True):
+        assert row.features[9:12] == [len(row.value), len(digits(row.value)), len(set(digits(row.value))) or 1]
+        if chance > detector.thresholds[row.pattern] + 1e-12:
+            ranked[row.text].append((row.start, -row.end, -chance, row.pattern, GENERATORS[row.pattern].kind))
+
+    for row in find_personal_data(frame(enumerate(texts)), detector).collect():
+        spans = sorted(ranked[row.text])
+        kept = [x for n, x in enumerate(spans) if x[3] in BASE or not any(other[1] <= x[1] for other in spans[:n])]
+        assert {span[:3] for span in row.spans} == {(kind, start, -end) for start, end, _, _, kind in kept}
+
+
 def test_context_decides_between_look_alikes(frame, detector):
     cases = {
         "Please call 415-555-0134 after six.": "Please call # after six.",

@@ -47,7 +47,8 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, bloc
 
     A row without words or without doc_id links with nothing. Repeated rows are copies of one
     another, and rows that share a doc_id are each linked by their own text. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. A text of any length is compared whole, as one row with
+    about thirty bytes per shingle.
     """
     linked = _linked(docs, width, threshold, block_sets)
     return linked.selectExpr("node.doc_id", "n_shingles", "component.doc_id AS component_id", "n_links")

@@ -49,7 +49,8 @@ def text_statistics(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataF
     Words are split at ASCII white space. ``word_chars`` counts their code points, ``n_dup_lines``
     the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in windows of
     eight that occur more than once. Null is empty, with all counts and ratios 0. Repeated rows get
-    equal results, other columns are ignored, and no rows give no rows.
+    equal results, other columns are ignored, and no rows give no rows. A text of any length is
+    counted whole, in about a hundred bytes per word.
     """
     words = f"regexp_extract_all(text, {literal(WORD)}, 0)"
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
@@ -100,7 +101,11 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame, max_examples:
 
 
 def judge_quality(statistics: DataFrame, rules: DecisionList) -> DataFrame:
-    """Add ``base_failed``, the learned rule that a row is otherwise ``rejected_by``, and ``kept``."""
+    """Add ``base_failed``, the learned rule that a row is otherwise ``rejected_by``, and ``kept``.
+
+    Every row is judged alone, so repeated rows agree and no rows give no rows. A null statistic meets
+    no condition of a rule. Columns named like the new ones are replaced.
+    """
     return (
         statistics.withColumn("base_failed", F.expr(BASE_FAILED))
         .withColumn("rejected_by", F.expr(f"IF(base_failed, NULL, {rules.rejecting_rule()})"))

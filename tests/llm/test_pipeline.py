@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 
@@ -7,7 +8,7 @@ from marketlake.llm import pieces, queries
 from marketlake.session import materialize
 from tests.llm import test_decontamination, test_jaccard
 from tests.llm.test_credentials import plain_base
-from tests.llm.texts import alphanumeric_words
+from tests.llm.texts import alphanumeric_words, bag
 
 # Names that the operators use for their own working columns.
 CLASHING = ("row", "spans", "score", "n_words", "text_key", "component_id", "a.b")
@@ -65,6 +66,15 @@ def test_the_whole_run_ends_in_tokens_of_the_cleaned_texts(spark, corpus_dir, st
     assert dict(result.select("doc_id", "decoded").collect()) == cleaned
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_a_later_stage_passes_odd_rows_on(spark, frame, corpus_dir, name, stage):
+    rows = [(1, None, "own"), (2, "", "own"), (None, " ", None), (3, "some words", "own")]
+    docs = frame(rows, "doc_id BIGINT, text STRING, n_tokens STRING")
+    if name == "tokenization":
+        rows = [(*row[:2], count) for row, count in zip(rows, (0, 0, 1, 2), strict=True)]
+    assert bag(stage(spark, docs, corpus_dir), *docs.columns) == Counter(rows)
+
+
 def test_no_rows_give_no_rows(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:

@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
 All but the last return the columns that they were given, extra ones included. Null and empty texts
 go in the first stage and repeated rows in the second; a later stage that is given such rows passes
-them on. No rows give no rows.
+them on. No rows give no rows. Every stage reads a text of any length whole, in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``."""
+    """Add each document's ``token_ids`` and ``n_tokens``, in place of any given ones. Null has no tokens."""
     prepare(spark)
     return pieces.encode(docs, piece_model()).withColumn("n_tokens", F.expr("bigint(size(token_ids))"))
 

@@ -48,18 +48,26 @@ def _best_in_tile(tile: pa.RecordBatch, peers: int, min_days: int) -> pa.Table:
     values = np.full((len(tile), len(calendar)), np.nan)
     values[tile["points"].value_parent_indices().to_numpy(), columns] = returns
 
-    common, correlation = _correlations(values)
-    block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
-    qualifies = (other[:, None] == block) & (common >= min_days) & np.isfinite(correlation)
-    np.fill_diagonal(qualifies, False)
-    rounded = np.where(qualifies, correlation.round(9), -np.inf)
+    block = tile["block"].to_numpy()
+    left, right = np.flatnonzero(block <= tile["other"].to_numpy()), np.flatnonzero(block >= tile["other"].to_numpy())
+    common, correlation = _correlations(values, left, right)
+    correlation[(common < min_days) | (left[:, None] == right)] = np.nan
+    sides = [(left, right, common, correlation), (right, left, common.T, correlation.T)]
+    is_one_block = tile["block"][0] == tile["other"][0]
+    return pa.concat_tables(_best(tile["coin_id"], *side, peers) for side in sides[is_one_block:])
+
+
+def _best(
+    ids: pa.Array, coins: np.ndarray, others: np.ndarray, common: np.ndarray, correlation: np.ndarray, peers: int
+) -> pa.Table:
+    rounded = np.nan_to_num(correlation.round(9), nan=-np.inf)
     best = np.argsort(-rounded, axis=1, kind="stable")[:, :peers]
-    coin, place = np.nonzero(np.take_along_axis(qualifies, best, axis=1))
+    coin, place = np.nonzero(np.take_along_axis(np.isfinite(correlation), best, axis=1))
     peer = best[coin, place]
     return pa.table(
         {
-            "coin_id": tile["coin_id"].take(coin),
-            "peer_id": tile["coin_id"].take(peer),
+            "coin_id": ids.take(coins[coin]),
+            "peer_id": ids.take(others[peer]),
             "common_days": common[coin, peer].astype(np.int64),
             "correlation": correlation[coin, peer],
             "rounded": rounded[coin, peer],
@@ -67,20 +75,21 @@ def _best_in_tile(tile: pa.RecordBatch, peers: int, min_days: int) -> pa.Table:
     )
 
 
-def _correlations(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all pairs of rows, their common columns and their correlation there; NaN if either is constant."""
+def _correlations(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each left and right row, their common columns and their correlation there; NaN if either is constant."""
     present = np.isfinite(values).astype(float)
-    common = present @ present.T
 
-    def scatter(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sums = matrix @ present.T
-        return sums, common * (matrix**2 @ present.T) - sums**2
+    def products(of_left: np.ndarray, of_right: np.ndarray) -> np.ndarray:
+        return of_left[left] @ of_right[right].T
 
+    def scatter(matrix: np.ndarray) -> np.ndarray:
+        own = common * products(matrix**2, present) - products(matrix, present) ** 2
+        return own * (common * products(present, matrix**2) - products(present, matrix) ** 2)
+
+    common = products(present, present)
     # Whole-number ranks make the test for a constant exact, where rounding would blur it in the returns.
     ranks = np.array([np.unique(row, return_inverse=True)[1] for row in values.round(14)]) * present
-    varies = scatter(ranks)[1] > 0
     centred = np.nan_to_num(values - np.nanmedian(values, axis=1, keepdims=True))
-    sums, squares = scatter(centred)
+    covariation = common * products(centred, centred) - products(centred, present) * products(present, centred)
     with np.errstate(divide="ignore", invalid="ignore"):
-        correlation = (common * (centred @ centred.T) - sums * sums.T) / np.sqrt(squares * squares.T)
-    return common, np.where(varies & varies.T, np.clip((correlation + correlation.T) / 2, -1, 1), np.nan)
+        return common, np.where(scatter(ranks) > 0, np.clip(covariation / np.sqrt(scatter(centred)), -1, 1), np.nan)

@@ -1,5 +1,6 @@
 """Analyses of a few rows, against values worked out by hand."""
 
+import json
 import math
 from datetime import date, timedelta
 from decimal import Decimal
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from marketlake.analytics.correlations import closest_peers
-from marketlake.queries import analytics
+from marketlake.queries import analytics, marts, quality
 from marketlake.storage import local_frame
 from tests.support.frames import assert_same_rows, at, frame, raw_row
 
@@ -134,3 +135,39 @@ def test_peers_are_the_same_in_any_number_of_blocks(spark):
     assert whole.where("'flat' IN (coin_id, peer_id)").isEmpty()
     tied = whole.where("coin_id = 'twin2'").orderBy("peer_rank").collect()
     assert [row.peer_id for row in tied] == ["twin0", "twin1", "twin3", "twin4", "twin5"]
+
+
+def test_peers_are_ranked_by_the_correlation_of_their_common_days(spark):
+    series = {"a": [1, 2, 3, 4, 5], "b": [2, 1, 4, 3, 5, 99], "c": [5, 4, 3, 2, 1], "short": [1, 2, 3, 4]}
+    rows = [(coin, day, float(value)) for coin, values in series.items() for day, value in enumerate(values)]
+    peers = closest_peers(local_frame(spark, rows, "coin_id STRING, day INT, own DOUBLE"))
+    expected = [("a", "b", 1, 5, 0.8), ("a", "c", 2, 5, -1.0), ("b", "a", 1, 5, 0.8), ("b", "c", 2, 5, -0.8)]
+    expected += [("c", "b", 1, 5, -0.8), ("c", "a", 2, 5, -1.0)]
+    assert_same_rows(peers, [dict(zip(peers.columns, row, strict=True)) for row in expected])
+
+
+def test_every_row_of_a_batch_is_invalid_unmodelled_superseded_or_staged(check):
+    first = closes("a", {0: 1, 0.5: 2, 1: 3}) + [closes("a", {2: 4})[0] | {"is_valid": False}]
+    second = [row | {"batch_id": "second", "extracted_at": at("2024-03-11")} for row in closes("a", {1: 5})]
+    notes = [raw_row("desk", "notes", {}, batch_id="notes")]
+    names = "batch_id row_count invalid_count unmodelled_count superseded_count staged_count mart_rows"
+    expected = [("batch", 4, 1, 0, 1, 2, 1), ("second", 2, 0, 0, 1, 1, 1), ("notes", 1, 0, 1, 0, 0, 0)]
+    check(quality.trace_batch_lineage, first + second * 2 + notes, names, expected)
+
+
+def test_a_daily_load_counts_a_renamed_and_a_new_coin_as_fresh(spark, tmp_path):
+    coins = [{"id": name, "symbol": name, "name": name} for name in "abc"]
+    answer = {"response_id": 1, "run_id": 1, "source": "aggregator", "entity": "coins_list", "http_status": 200}
+    market = dict.fromkeys(["exchange_id", "symbol", "base_asset", "quote_asset", "order_book_limit"], "1")
+    body = json.dumps([coins[0] | {"name": "renamed"}, coins[2]])
+    tables = dict.fromkeys(["raw_record_keys", "exchange_responses", "csv_files"], []) | {
+        "raw_records": [raw_row("aggregator", "coins_list", coin) for coin in coins[:2]] + closes("a", {0: 1}),
+        "api_responses": [answer | {"fetched_at": at("2024-04-01"), "body": body}],
+        "market_universe": [market | {"is_active": "true"}],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    counts = {row.mart: row[1:4] for row in marts.refresh_warehouse(spark, tmp_path).collect()}
+    assert (counts.pop("mart_coins"), counts.pop("mart_coin_ohlc_daily")) == ((2, 3, 2), (1, 1, 0))
+    assert list(counts.values()) == [(0, 0, 0)] * 11

@@ -5,9 +5,9 @@ unreadable or out of range becomes null instead of failing the build; ``quality.
 such values.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from enum import Enum, auto
+from enum import Enum
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,7 @@ from marketlake.functions.times import iso_date, iso_time
 from marketlake.landing.store import in_table
 from marketlake.operators.latest import latest_by
 from marketlake.operators.periods import day_of, month_of, year_of
+from marketlake.session import materialize
 from marketlake.sources.files import META
 from marketlake.storage import WHOLE
 
@@ -29,16 +30,16 @@ RECENCY = ("extracted_at", "loaded_at", "raw_record_id")
 
 
 class As(Enum):
-    """How the text of a payload field is read."""
+    """The type that the text of a payload field is read as."""
 
-    TEXT = auto()
-    INT = auto()
-    BIGINT = auto()
-    AMOUNT = auto()
-    TIME = auto()
-    DATE = auto()
-    # An array of (price, amount). A level keeps its place even if it is unreadable.
-    LEVELS = auto()
+    TEXT = "STRING"
+    INT = "INT"
+    BIGINT = "BIGINT"
+    AMOUNT = AMOUNT
+    TIME = "TIMESTAMP"
+    DATE = "DATE"
+    # A level keeps its place even if it is unreadable.
+    LEVELS = f"ARRAY<STRUCT<price: {AMOUNT}, amount: {AMOUNT}>>"
 
 
 @dataclass(frozen=True)
@@ -179,6 +180,34 @@ class Staging:
         return versions if self.keeps_versions else self.newest(versions)
 
 
+def narrow_views(raw: DataFrame, views: Sequence[Staging], wanted: Collection[str]) -> dict[str, DataFrame]:
+    """Several views' models by name, from one scan and one parse that write only the ``wanted`` typed fields.
+
+    Fields of a view's grain are always read. Its other fields and the payload are null.
+    """
+    read = {view: [field for field in view.fields if field.name in (*wanted, *view.grain)] for view in views}
+    leaves = {path: leaf for chosen in read.values() for field in chosen for path, leaf in field.leaves.items()}
+    is_in = {view: in_table(view.source, view.entity) for view in views}
+    typed = (
+        f"IF({is_in[view]}, {field.typed(AMOUNT)}, NULL) AS {view.name}_{field.name}"
+        for view in views
+        for field in read[view]
+    )
+    envelope = ("source", "entity", "observed_at", *LINEAGE)
+    parsed = raw.where(f"is_valid AND ({' OR '.join(is_in.values())})").selectExpr(
+        "*", "id AS raw_record_id", f"{once(read_as_text('payload', _text_schema(leaves)))} AS doc"
+    )
+    stored = materialize(parsed.selectExpr(*envelope, *typed), "typed-records", partition_by=["source", "entity"])
+
+    def model(view: Staging) -> DataFrame:
+        values = {field.name: f"CAST(NULL AS {field.read_as.value})" for field in view.fields}
+        values |= {field.name: f"{view.name}_{field.name}" for field in read[view]} | {"raw_payload": "string(NULL)"}
+        named = {identifier(name): f"{value} AS {identifier(name)}" for name, value in values.items()}
+        return view.settle(stored.where(is_in[view]).selectExpr(*(named.get(name, name) for name in view.columns)))
+
+    return {view.name: model(view) for view in views}
+
+
 def _text_schema(leaves: Mapping[tuple[str, ...], str]) -> str:
     """The nested struct type that has the given type at the end of every path."""
     members = (f"{identifier(key)}: {schema}" for key, schema in _member_schemas(leaves).items())

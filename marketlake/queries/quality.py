@@ -8,7 +8,7 @@ from marketlake.functions.sql import literal
 from marketlake.landing.rules import PROVIDER_SCHEMAS, SchemaRegistry
 from marketlake.models.catalog import CATALOG
 from marketlake.models.marts import COIN_DAY, COIN_SERIES
-from marketlake.models.staging import COIN_CANDLES
+from marketlake.models.staging import COIN_CANDLES, narrow_views
 from marketlake.operators.candles import PRICES
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
@@ -51,6 +51,8 @@ CORE_MARTS = (
     "mart_file_ohlcv",
     "mart_series_observations",
 )
+# Beyond their views' grains, the fields that those marts are filtered by and tested on.
+_CORE_FIELDS = ("days", "interval", "current_price_usd", "observed_at", "observation_date")
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,9 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
         name: (*grain(*CATALOG[name].grain.columns), *CATALOG[name].checks_of(Rule))
         for name in CORE_MARTS
     }
-    report = new_warehouse(spark).test(warehouse_inputs(spark, data_dir, CORE_MARTS), suite)
+    views = [model.view for model in CATALOG.with_ancestors(CATALOG.select(CORE_MARTS)) if model.view]
+    staged = narrow_views(table(spark, data_dir, "raw_records"), views, _CORE_FIELDS)
+    report = new_warehouse(spark).test(staged, suite)
     logger.info("the core data tests %s", "pass" if report.passed else "fail")
     return report.results
 

@@ -43,9 +43,8 @@ class PointFeed(WebFeed):
     def _as_records(self, points: DataFrame, values: Sequence[str], *key: str) -> DataFrame:
         """Pulls overlap almost wholly, so repeats go while they are still numbers, before any JSON is made."""
         content = [*self.parameters, "timestamp_ms", *values]
-        by_run = aggregate(
-            points, [*content, "run_id"], copies="count(*)", arrival="min((response_id, position, run_id, fetched_at))"
-        )
+        arrival = "min((response_id, position, run_id, fetched_at))"
+        by_run = aggregate(points.repartition(*content), [*content, "run_id"], copies="count(*)", arrival=arrival)
         distinct = aggregate(by_run, content, arrival="min(arrival)", sightings="collect_list((run_id, copies))")
         payload = {
             "coin_id": write_string("coin_id"),

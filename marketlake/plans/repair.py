@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from marketlake.functions.sql import literal, struct_of
 from marketlake.landing.identity import canonicalize, record_id
 from marketlake.landing.registry import ANY_PERIOD, NO_TABLE, PERIOD
 from marketlake.landing.store import ENVELOPE, EXTRACTED_DATE, PARTITIONS, RawStore
@@ -75,12 +76,16 @@ def _quarantine(lake: Lake, repair_no: int) -> Table:
 def _entries(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A registry row for each place where an id is stored, and for each key without one.
 
-    A row is filed under its month only if its id checks out. An id that ``is_registered`` keeps its
+    A row is filed under its month only if its id checks out. Else the id may belong to a record of
+    any table, so it is also filed where every batch looks. An id that ``is_registered`` keeps its
     first_seen_at, and any other takes its first loading.
     """
-    period = f"IF(id = {record_id()}, {PERIOD}, '{ANY_PERIOD}') AS period"
+    sound = struct_of(source="source", entity="entity", period=PERIOD)
+    stored = struct_of(source="source", entity="entity", period=literal(ANY_PERIOD))
+    anywhere = struct_of(source=literal(NO_TABLE), entity=literal(NO_TABLE), period=literal(ANY_PERIOD))
+    places = f"inline(IF(id = {record_id()}, array({sound}), array({stored}, {anywhere})))"
     first = "row_number() OVER (PARTITION BY id ORDER BY loaded_at, source, entity, period) = 1 AS is_first"
-    placed = canonicalize(rows).selectExpr(*RECORD, period, "loaded_at").repartition("id")
+    placed = canonicalize(rows).selectExpr("id", "loaded_at", places).repartition("id")
     return (
         aggregate(placed, [*RECORD, "period"], loaded_at="min(loaded_at)")
         .selectExpr("*", first)

@@ -66,7 +66,7 @@ def test_a_repair_files_a_key_under_its_month_only_if_the_id_checks_out(spark, l
     lake.raw.adopt(frame(spark, "raw_records", rows))
     repair_store(lake)
 
-    assert sorted(column(lake.raw.key_table.read(), "period")) == ["2020-01", "2020-02", "any"]
+    assert sorted(column(lake.raw.key_table.read(), "period")) == ["2020-01", "2020-02", "any", "any"]
     assert statuses(land_records(lake, records(spark, *offered))) == ["skipped"] * 3
 
 

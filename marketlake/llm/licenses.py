@@ -209,5 +209,5 @@ def _ranked(matches: DataFrame, longest_block: int) -> DataFrame:
     is_beaten = """rival.start < start + 2 * stride AND start < rival.start + 2 * rival.stride
         AND size(array_except(common, rival.common)) = 0
         AND (size(rival.common) > size(common) OR rival.containment > containment)"""
-    compared = matches.selectExpr("*", f"{cell} AS cell").join(rivals, ["row_no", "cell"])
+    compared = matches.selectExpr("*", f"{cell} AS cell").join(rivals.hint("merge"), ["row_no", "cell"])
     return aggregate(compared, matches.columns, is_best=f"NOT any({is_beaten})")

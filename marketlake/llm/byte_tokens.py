@@ -19,23 +19,26 @@ _BYTE_OF = {0x100 + number: byte for number, byte in enumerate(sorted(set(range(
 WORDS_PER_CALL = 512
 
 
+def load_model(path: str | Path) -> "ByteLevelModel":
+    """Read a tokenizer file. Its special tokens, truncation and padding are left out."""
+    described = json.loads(Path(path).read_text(encoding="utf-8"))
+    splitter = described["pre_tokenizer"] or {}
+    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if described["normalizer"] or not splits_words or splitter["add_prefix_space"]:
+        raise ConfigurationError(f"{path} is not a byte-level tokenizer that leaves its input as it is")
+    plain = described | {"added_tokens": [], "truncation": None, "padding": None}
+    return ByteLevelModel(Tokenizer.from_str(json.dumps(plain)))
+
+
 class ByteLevelModel:
-    """A tokenizer file with each token's bytes as ``surfaces``. It travels with the tasks.
+    """A tokenizer with each token's bytes as ``surfaces``. It travels with the tasks.
 
     No token reaches across a space that has a printing character beside it, so texts are cut there
     and the library encodes each distinct word of a batch once.
     """
 
-    def __init__(self, path: str | Path):
-        text = Path(path).read_text(encoding="utf-8")
-        described = json.loads(text)
-        splitter = described["pre_tokenizer"] or {}
-        splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if described["normalizer"] or not splits_words or splitter["add_prefix_space"]:
-            raise ConfigurationError(f"{path} is not a byte-level tokenizer that leaves its input as it is")
-        self._tokenizer = Tokenizer.from_str(json.dumps(described | {"added_tokens": []}))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         entries = {number: entry for entry, number in self._tokenizer.get_vocab().items()}
         surfaces = [entries.get(n, "").translate(_BYTE_OF).encode("latin-1") for n in range(max(entries) + 1)]
         self.surfaces = pa.array(surfaces, pa.large_binary())

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.sql import literal, one_of
 from marketlake.functions.text import replace_pattern
-from marketlake.llm import credentials, personal_data, pieces, quality
-from marketlake.llm.byte_tokens import ByteLevelModel
+from marketlake.llm import byte_tokens, credentials, personal_data, pieces, quality
 from marketlake.llm.corpus import open_table
 from marketlake.llm.decontamination import find_contamination
 from marketlake.llm.jaccard import link_documents
@@ -47,9 +46,9 @@ def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
     return pieces.load_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL)
 
 
-def byte_model(tokenizer_dir: str | None = None) -> ByteLevelModel:
+def byte_model(tokenizer_dir: str | None = None) -> byte_tokens.ByteLevelModel:
     """The byte-level vocabulary of the same folder."""
-    return ByteLevelModel(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / BYTE_MODEL)
+    return byte_tokens.load_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / BYTE_MODEL)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from functools import cache
 from itertools import accumulate
@@ -10,11 +12,11 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from marketlake.errors import ConfigurationError
-from marketlake.llm import queries
-from marketlake.llm.byte_tokens import ByteLevelModel
+from marketlake.llm import byte_tokens, queries
 from marketlake.llm.token_alignment import GROUP_IDS, align_tokenizers
 from tests.llm.texts import ODD_TEXTS, bag, sha256
 
@@ -118,6 +120,11 @@ def test_broken_bytes_have_no_tokens_and_no_rows_give_no_rows(spark, frame, mode
     assert align_tokenizers(frame([]), *models).documents.isEmpty()
 
 
+def test_the_tokenizers_load_in_a_process_without_this_package(models, tmp_path):
+    load = "import pickle, sys; sys.modules['marketlake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(models), cwd=tmp_path, check=True)
+
+
 def test_a_tokenizer_that_changes_its_input_is_refused():
     with pytest.raises(ConfigurationError, match="byte-level"):
-        ByteLevelModel(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
+        byte_tokens.load_model(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")

@@ -5,7 +5,9 @@ delivers values with every digit as it was written. The ``write_*`` helpers asse
 (see ``canonical``) from typed columns, so payloads built by Spark never pass through Python.
 """
 
-from marketlake.functions.sql import bind, listed, literal
+from collections.abc import Iterable, Sequence
+
+from marketlake.functions.sql import array_of, bind, listed, literal
 from marketlake.functions.text import replace_pattern
 
 # Repeated groups are possessive, so that the matcher's stack does not grow with the document.
@@ -97,10 +99,18 @@ def read_by_schema(document: str, schema: str) -> str:
 
 def restore_container(text: str, document: str, *keys: str) -> str:
     """A value from ``read_as_text``; if it is an array or an object, its text as the document has it."""
-    written = document
-    for key in keys:
-        written = _container_under(key, written)
-    return f"IF(substring({text}, 1, 1) IN ('[', '{{'), coalesce({written}, {text}), {text})"
+    return f"coalesce({containers_as_written(document, [keys], [text])}[0], {text})"
+
+
+def containers_as_written(document: str, paths: Iterable[Sequence[str]], texts: Iterable[str]) -> str:
+    """For each path of keys, the array or object there as the document spells it, else null.
+
+    ``texts`` are those values from ``read_as_text``. Unless one looks like a container, the
+    document is not scanned and the whole result is null.
+    """
+    suspected = " OR ".join(f"left({text}, 1) IN ('[', '{{')" for text in texts)
+    descent = f"aggregate(keys, {document}, (parent, key) -> {_container_under('key', 'parent')})"
+    return f"IF({suspected}, transform(array({listed(map(array_of, paths))}), keys -> {descent}), NULL)"
 
 
 def _container_under(key: str, document: str) -> str:
@@ -109,7 +119,7 @@ def _container_under(key: str, document: str) -> str:
     One pass over the tokens counts the depth, and notes where the key's value opens and closes.
     """
     opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
-    is_key = f"""startswith(token, '"') AND get(json_object_keys('{{' || token || '0}}'), 0) = {literal(key)}"""
+    is_key = f"""startswith(token, '"') AND get(json_object_keys('{{' || token || '0}}'), 0) = {key}"""
     step = f"""struct(
         scan.place + 1 AS place,
         scan.depth + int({opens}) - int({closes}) AS depth,

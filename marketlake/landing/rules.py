@@ -118,6 +118,10 @@ class SchemaRegistry:
     def get(self, source: str, entity: str) -> PayloadSchema | None:
         return self._schemas.get((source, entity))
 
+    def only(self, tables: Iterable[tuple[str, str]]) -> "SchemaRegistry":
+        """The schemas of some sources and entities, which make for a smaller plan."""
+        return SchemaRegistry(self._schemas[table] for table in dict.fromkeys(tables) if table in self._schemas)
+
     def validate(self, records: DataFrame) -> DataFrame:
         """Add ``schema_name``, ``schema_version``, ``validation_errors`` and ``is_valid``.
 

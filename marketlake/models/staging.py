@@ -5,15 +5,15 @@ unreadable or out of range becomes null instead of failing the build; ``quality.
 such values.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.json import read_as_text, read_by_schema, restore_container
+from marketlake.functions.json import containers_as_written, read_as_text, read_by_schema
 from marketlake.functions.numbers import AMOUNT, to_number, to_whole
-from marketlake.functions.sql import identifier, listed, literal, once, struct_of
+from marketlake.functions.sql import array_of, identifier, listed, literal, once, struct_of
 from marketlake.functions.times import iso_date, iso_time
 from marketlake.landing.store import in_table
 from marketlake.operators.latest import latest_by
@@ -67,7 +67,7 @@ class Field:
     def typed(self, amount_type: str) -> str:
         match self.read_as:
             case As.TEXT:
-                return restore_container(self.text, "payload", *self.path)
+                return f"coalesce(containers[{literal(self.text)}], {self.text})"
             case As.INT | As.BIGINT:
                 return to_whole(self.text, self.read_as.name)
             case As.AMOUNT:
@@ -124,9 +124,17 @@ def with_fields(records: DataFrame, wanted: Sequence[Field], amount_type: str =
         parsed = records.selectExpr(*kept, f"{entries} AS entries").selectExpr("*", f"{_from_entries(leaves)} AS doc")
     else:
         parsed = records.selectExpr(*kept, f"{once(read_as_text('payload', _text_schema(leaves)))} AS doc")
-    return parsed.selectExpr(
-        "*", *(f"{value} AS {identifier(name)}" for name, value in typed.items())
-    )
+    named = (f"{value} AS {identifier(name)}" for name, value in typed.items())
+    return _with_containers(parsed, wanted).selectExpr("*", *named).drop("containers")
+
+
+def _with_containers(parsed: DataFrame, wanted: Iterable[Field]) -> DataFrame:
+    """Add ``containers``: the spelling of any array or object that stands where text is wanted."""
+    paths = {field.text: field.path for field in wanted if field.read_as is As.TEXT}
+    if not paths:
+        return parsed
+    written = f"map_from_arrays({array_of(paths)}, {containers_as_written('payload', paths.values(), paths)})"
+    return parsed.selectExpr("*", f"{once(written)} AS containers")
 
 
 @dataclass(frozen=True)
@@ -186,7 +194,8 @@ def narrow_views(raw: DataFrame, views: Sequence[Staging], wanted: Collection[st
     Fields of a view's grain are always read. Its other fields and the payload are null.
     """
     read = {view: [field for field in view.fields if field.name in (*wanted, *view.grain)] for view in views}
-    leaves = {path: leaf for chosen in read.values() for field in chosen for path, leaf in field.leaves.items()}
+    chosen = [field for view in views for field in read[view]]
+    leaves = {path: leaf for field in chosen for path, leaf in field.leaves.items()}
     is_in = {view: in_table(view.source, view.entity) for view in views}
     typed = (
         f"IF({is_in[view]}, {field.typed(AMOUNT)}, NULL) AS {view.name}_{field.name}"
@@ -197,7 +206,8 @@ def narrow_views(raw: DataFrame, views: Sequence[Staging], wanted: Collection[st
     parsed = raw.where(f"is_valid AND ({' OR '.join(is_in.values())})").selectExpr(
         "*", "id AS raw_record_id", f"{once(read_as_text('payload', _text_schema(leaves)))} AS doc"
     )
-    stored = materialize(parsed.selectExpr(*envelope, *typed), "typed-records", partition_by=["source", "entity"])
+    narrow = _with_containers(parsed, chosen).selectExpr(*envelope, *typed)
+    stored = materialize(narrow, "typed-records", partition_by=["source", "entity"])
 
     def model(view: Staging) -> DataFrame:
         values = {field.name: f"CAST(NULL AS {field.read_as.value})" for field in view.fields}

@@ -11,7 +11,7 @@ from marketlake.functions.sql import literal
 from marketlake.landing import writer
 from marketlake.landing.batches import new_batch_ids
 from marketlake.landing.runs import count_entity_runs, total_counts
-from marketlake.landing.store import Landing
+from marketlake.landing.store import Landing, Tables
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.plans.lake import Lake
@@ -81,7 +81,7 @@ def ingest_feeds(lake: Lake, responses: DataFrame, feeds: Sequence[Feed]) -> Ing
         chosen = feed.select(responses).join(usable, "response_id", "semi")
         return feed.records(earliest_by(chosen, ["response_id"], ["fetched_at"]))
 
-    records = job.stage(union_all(map(records_of, feeds)))
+    records = job.stage(union_all(map(records_of, feeds)), [(feed.source, feed.entity) for feed in feeds])
     return job.land(inspected, records, ("response_id", "position"), [feed.runs(responses) for feed in feeds])
 
 
@@ -110,7 +110,8 @@ def import_files(
         "headers",
     )
     logging = partial(lake.report, "files", verdicts.distinct())
-    staging = partial(job.stage, records.selectExpr("*", "file_id AS run_id"))
+    tables = [(contract.route.source, contract.route.entity) for contract in contracts]
+    staging = partial(job.stage, records.selectExpr("*", "file_id AS run_id"), tables)
     return job.land(*concurrently(lake.spark, [logging, staging]), arrival=("file_id", "row_number"))
 
 
@@ -159,9 +160,9 @@ class _Job:
         self.started_at = datetime.now(timezone.utc)
         self._batch_id = f"{new_batch_ids(*ENTITY_RUN)} AS batch_id"
 
-    def stage(self, records: DataFrame) -> DataFrame:
-        """Validate and identify the records, once, and put each into its entity run's batch."""
-        identified = writer.identify(records, self.lake.registry)
+    def stage(self, records: DataFrame, tables: Tables = None) -> DataFrame:
+        """Validate and identify the records of some tables, once, and put each into its entity run's batch."""
+        identified = writer.identify(records, self.lake.registry.only(tables) if tables else self.lake.registry)
         return materialize(identified.selectExpr("*", self._batch_id), "records")
 
     def land(

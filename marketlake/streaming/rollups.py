@@ -51,7 +51,8 @@ class TickerCandles(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.candles = PartitionedTable(self.spark, f"{self.root}/candles", day_of("period_start"))
+        week = day_of("date_trunc('WEEK', period_start)")
+        self.candles = PartitionedTable(self.spark, f"{self.root}/candles", week)
         self._ticks = History(self, "ticks")
 
     def transform(self, stream: DataFrame) -> DataFrame:

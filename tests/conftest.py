@@ -14,7 +14,11 @@ from tests.support import streams
 from tests.support.awkward import awkward_tables
 
 # The tests run many tiny jobs, which never repay an optimizing compiler or a parallel collector.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC"
+# Hadoop starts a process for each local file that it creates, so that is made cheap and rare.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC -Xms2g"
+    " -Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +30,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -144,7 +144,7 @@ REWRITES = {
 
 
 def corpus_examples(docs: DataFrame, per_class: int = 2_000) -> DataFrame:
-    """Excerpts of ``docs`` as a table (text, spans) for ``learn_detector``, at most ``per_class`` of each class.
+    """Excerpts of ``docs`` as a table (text, spans) for ``learn_detector``, up to about ``per_class`` of each class.
 
     What a strict pattern finds is rewritten into another format and left in its real context. A
     loose candidate that touches no such match, is not well-formed and follows no cue is shown as
@@ -163,7 +163,8 @@ def corpus_examples(docs: DataFrame, per_class: int = 2_000) -> DataFrame:
     found = materialize(found.where(f"{is_base} OR NOT (touches OR {is_likely})"), "span-contexts")
 
     span = "array(struct(pattern AS kind, length(before) AS start, length(before || shown) AS end))"
-    positives, negatives = (found.where(x).orderBy("draw").limit(per_class) for x in (is_base, f"NOT {is_base}"))
-    shown = positives.union(negatives).selectExpr("*", f"coalesce({rewritten}, value) AS shown")
+    sizes = found.selectExpr(f"count_if({is_base})", f"count_if(NOT {is_base})").first()
+    chosen = f"pmod(xxhash64(draw), IF({is_base}, {max(sizes[0], 1)}L, {max(sizes[1], 1)}L)) < {per_class}"
+    shown = found.where(chosen).selectExpr("*", f"coalesce({rewritten}, value) AS shown")
     examples = shown.selectExpr("concat(before, shown, after) AS text", f"IF({is_base}, {span}, array()) AS spans")
     return materialize(examples, "span-excerpts")

@@ -97,6 +97,11 @@ class RawStore:
     def base_keys(self) -> DataFrame | None:
         return None if self.key_table.notes.get("holds_base") else self._base_keys
 
+    @property
+    def repairs(self) -> int:
+        """How often the rows have been repaired, which is the only way for one to leave the store."""
+        return self.record_table.notes.get("repairs", 0)
+
     def records(self, tables: Tables = None) -> DataFrame:
         """The stored envelopes. Naming ``tables`` avoids listing and reading the others."""
         own = self.record_table.read(partitions=table_folders(tables)).drop("extracted_date")

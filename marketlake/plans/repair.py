@@ -12,6 +12,7 @@ from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.plans.lake import Lake
+from marketlake.plans.update import update_marts, updated_tables
 from marketlake.session import materialize
 from marketlake.sources.dataset import SCHEMAS
 from marketlake.storage import Table, empty_frame
@@ -46,15 +47,16 @@ def repair_store(lake: Lake) -> Repair:
     """Keep each record's first landing, set its other rows aside, and register the ids that lack a key.
 
     The kept rows are rewritten into few files, history from elsewhere included, and do not count as
-    newly landed. The registry is consolidated. Each table changes at once, the rows last, so a
-    stopped repair can be run again. A second one changes nothing.
+    newly landed. The registry is consolidated before the rows change, and the marts that loads keep
+    up to date are rebuilt after. Each table changes at once, so a stopped repair can be run again. A
+    second one changes nothing.
     """
     store, records = lake.raw, lake.raw.record_table
     store.recover()
     if records.notes.get("repaired_through") != records.last_append:
         rows = materialize(store.records().selectExpr("*", "monotonically_increasing_id() AS row_no"), "raw-rows")
         kept = materialize(earliest_by(rows, RECORD, ["loaded_at", "batch_id"]), "kept-rows")
-        repair_no = records.notes.get("repairs", 0) + 1
+        repair_no = store.repairs + 1
         _quarantine(lake, repair_no).replace(rows.join(kept, "row_no", "anti").selectExpr(*ENVELOPE))
         store.key_table.replace(_entries(kept, store.keys()), holds_base=True)
         lake.report("keys_without_rows", store.keys().join(kept, "id", "anti"))
@@ -64,7 +66,8 @@ def repair_store(lake: Lake) -> Repair:
             repairs=repair_no,
             repaired_through=records.last_append,
         )
-    set_aside = (_quarantine(lake, number + 1).read() for number in range(records.notes["repairs"]))
+    update_marts(lake.warehouse, store, updated_tables(lake.warehouse), tested=False)
+    set_aside = (_quarantine(lake, number + 1).read() for number in range(store.repairs))
     return Repair(union_all(set_aside), lake.log("keys_without_rows").last_write())
 
 

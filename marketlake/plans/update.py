@@ -22,9 +22,9 @@ from marketlake.session import concurrently
 def update_marts(warehouse: Warehouse, store: RawStore, selectors: Sequence[str], tested: bool = True) -> Build:
     """Make the selected models, and those they rest on, equal to a full rebuild from the store.
 
-    A table without a mark, because it is new or was last replaced whole, is built from all rows.
-    The data tests run on the periods that were rewritten. Each table is published together with
-    its mark, so a stopped update can be run again.
+    A table is built from all rows if it is new, was last replaced whole, or is older than a repair
+    of the store. The data tests run on the periods that were rewritten. Each table is published
+    together with its mark, so a stopped update can be run again.
     """
     catalog = warehouse.catalog
     selected = catalog.select(selectors)
@@ -36,6 +36,11 @@ def update_marts(warehouse: Warehouse, store: RawStore, selectors: Sequence[str]
     return Build({model.name: update.rows(model.name) for model in selected if model.is_mart}, tests)
 
 
+def updated_tables(warehouse: Warehouse) -> list[str]:
+    """The models whose tables ``update_marts`` has last written."""
+    return [name for name in warehouse.catalog if warehouse.table(name).notes.get("raw_write") is not None]
+
+
 class _Update:
     """The stored tables that some models need: their marts, and the staging views that no mart holds."""
 
@@ -53,7 +58,7 @@ class _Update:
     def catch_up(self, name: str) -> None:
         table, mark, now = self.tables[name], self._mark(name), self._store.record_table.last_append
         if mark is None:
-            table.replace(self._computed(name, None), raw_write=now)
+            table.replace(self._computed(name, None), raw_write=now, repairs=self._store.repairs)
         elif mark < now:
             arrived = [model.versions(self._store.added(mark, [model.raw_table])) for model in self._views(name)]
             names = union_all(rows.selectExpr(f"{table.partition} AS period") for rows in arrived)
@@ -91,4 +96,6 @@ class _Update:
 
     def _mark(self, name: str) -> int | None:
         """The last raw write in a table. A model that reads raw rows other than through staging has none."""
-        return self.tables[name].notes.get("raw_write") if all(model.view for model in self._views(name)) else None
+        notes = self.tables[name].notes
+        is_usable = notes.get("repairs") == self._store.repairs and all(model.view for model in self._views(name))
+        return notes.get("raw_write") if is_usable else None

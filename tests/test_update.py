@@ -42,8 +42,8 @@ def test_a_fixed_batch_reads_no_more_when_history_is_ten_times_as_long(spark, tm
         rows = frame(spark, "raw_records", [raw_row(**record, id=record_id(record)) for record in history])
         lake = Lake(spark, tmp_path / str(months))
         lake.raw.adopt(rows)
-        repair_store(lake)
         rebuild_landed(lake)
+        repair_store(lake)
 
         usual = {"write_id": 1, "extracted_at": at("2024-03-22")}
         batch = [ticker(0, 1), ticker(0, 2), ticker(-1, 3)]
@@ -59,11 +59,18 @@ def test_a_fixed_batch_reads_no_more_when_history_is_ten_times_as_long(spark, tm
     assert 0 < cost_after(20) <= cost_after(2)
 
 
-def test_a_stopped_update_is_finished_and_doubles_no_version(spark, lake, monkeypatch):
-    def bar(close: str) -> dict:
-        payload = {"symbol": "A", "trading_date": "2024-03-01", "4. close": close}
-        return raw_row("equities", "time_series_daily", payload)
+def bar(close: str) -> dict:
+    return raw_row("equities", "time_series_daily", {"symbol": "A", "trading_date": "2024-03-01", "4. close": close})
+
 
+def test_rows_that_a_repair_sets_aside_leave_the_marts(spark, lake):
+    lake.raw.adopt(frame(spark, "raw_records", [bar("1"), bar("1"), bar("2")]))
+    assert rebuild_landed(lake).marts["mart_stock_daily_prices"].count() == 3
+    repair_store(lake)
+    assert sorted(column(lake.read_mart("mart_stock_daily_prices"), "close_price")) == [1, 2]
+
+
+def test_a_stopped_update_is_finished_and_doubles_no_version(spark, lake, monkeypatch):
     selectors = ["mart_stock_daily_prices", "mart_coin_ohlc_daily"]
     lake.raw.adopt(frame(spark, "raw_records", [bar("1"), candle("2024-01-01T04:00", 5), candle("2024-03-01", 6)]))
     update_marts(lake.warehouse, lake.raw, selectors)

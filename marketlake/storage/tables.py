@@ -165,11 +165,14 @@ class PartitionedTable:
     def notes(self) -> dict:
         return self._table.notes
 
+    def folders(self) -> dict[str, str]:
+        """The newest folder of each partition, by its name."""
+        found = sorted(self._table.folders(partitions=["part=*"]), key=lambda path: _number_of(path.rpartition("/")[0]))
+        return {_name_of(path): path for path in found}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of the named partitions."""
-        found = sorted(self._table.folders(partitions=["part=*"]), key=lambda path: _number_of(path.rpartition("/")[0]))
-        newest = {_name_of(path): path for path in found}
-        chosen = [path for name, path in newest.items() if partitions is None or name in partitions]
+        chosen = [path for name, path in self.folders().items() if partitions is None or name in partitions]
         return self._table.load(chosen).drop("part")
 
     def last_write(self) -> DataFrame:
@@ -195,6 +198,11 @@ class PartitionedTable:
         """Rewrite the table's rows into one write."""
         self.replace(self.read())
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced writes and overwritten partitions, to delete once no reader has them open."""
+        overwritten = set(self._table.folders(partitions=["part=*"])) - set(self.folders().values())
+        return [*self._table.unused_folders(), *sorted(overwritten)]
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         named = rows.selectExpr("*", f"{self.partition} AS part")
         return named if self.partition == WHOLE else named.hint("rebalance", "part")

@@ -11,7 +11,7 @@ from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.operators.periods import HOUR
 from marketlake.plans.lake import Lake
-from marketlake.session import materialize
+from marketlake.session import SHUFFLE_PARTITIONS, materialize
 from marketlake.storage import Table
 from marketlake.streaming.job import History, StreamJob, append_once, with_event_time
 
@@ -26,7 +26,10 @@ class FeedHealth(StreamJob):
     A landing is late if it is loaded ``open_seconds`` or more after its hour began. Files should
     come in load order, or at most ``disorder_seconds`` out of it. A landing that was loaded in time
     but reaches the stream after its hour was published is not lost: it is quarantined too, with
-    the ``reason`` hour_closed instead of loaded_late.
+    the ``reason`` hour_closed instead of loaded_late. So is a copy of one whose id is forgotten.
+
+    The first start fixes the number of state stores: the session's shuffle partitions if they are
+    set, and else one per core.
     """
 
     name = "feed_health"
@@ -39,6 +42,8 @@ class FeedHealth(StreamJob):
         self._open_for = f"INTERVAL {open_seconds} SECONDS"
         self._closes_at = f"{_HOUR_START} + {self._open_for}"
         self._disorder_seconds = disorder_seconds
+        if self.spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+            self.state_partitions = self.spark.sparkContext.defaultParallelism
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Every ``hour`` that the batch closes, beside the batch's own rows."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import attach_summary, union_all
-from marketlake.operators.periods import month_of, partitions_of
+from marketlake.operators.periods import day_of, partitions_of
 from marketlake.operators.sessions import SPAN, merge_sessions
 from marketlake.plans.lake import Lake
 from marketlake.plans.upserts import exchange
@@ -29,7 +29,7 @@ class PollSessions(StreamJob):
 
     def __init__(self, lake: Lake, gap_seconds: int = 120):
         super().__init__(lake)
-        self.sessions = PartitionedTable(self.spark, f"{self.root}/sessions", month_of("session_end"))
+        self.sessions = PartitionedTable(self.spark, f"{self.root}/sessions", day_of("session_end"))
         self._polls = History(self, "polls", time="fetched_at")
         self._gap_seconds = gap_seconds
 
@@ -50,8 +50,8 @@ class PollSessions(StreamJob):
         spans = polls.selectExpr(*MARKET, *(f"fetched_at AS {end}" for end in SPAN), *_COUNTS)
         parts = self._within_reach(spans)
         joined = materialize(merge_sessions(spans.unionByName(parts), MARKET, self._gap_seconds, _COUNTS), "sessions")
-        months = partitions_of(union_all([parts, joined]), self.sessions.partition)
-        exchange(self.sessions, parts, joined, [*MARKET, "session_start"], months, batch_no=batch_no)
+        days = partitions_of(union_all([parts, joined]), self.sessions.partition)
+        exchange(self.sessions, parts, joined, [*MARKET, "session_start"], days, batch_no=batch_no)
 
     def _within_reach(self, spans: DataFrame) -> DataFrame:
         """The stored sessions between each market's first and last new poll, or a gap beyond."""
@@ -59,8 +59,7 @@ class PollSessions(StreamJob):
             return spans.limit(0)
         gap = f"INTERVAL {self._gap_seconds} SECONDS"
         reach = aggregate(spans, MARKET, low=f"min(session_start) - {gap}", high=f"max(session_end) + {gap}")
-        # As a constant, the bound lets the scan skip the files of earlier months.
-        (earliest,) = reach.selectExpr("coalesce(unix_micros(min(low)), 0)").first()
-        stored = self.sessions.read().where(f"session_end >= timestamp_micros({earliest})")
+        (first_day,) = reach.selectExpr(day_of("min(low)")).first()
+        stored = self.sessions.read({day for day in self.sessions.folders() if day >= first_day})
         near = attach_summary(stored, reach, MARKET).where("session_end >= low AND session_start <= high")
         return materialize(near.drop("low", "high"), "near-sessions")

@@ -10,12 +10,12 @@ from marketlake.operators.sessions import merge_sessions
 from marketlake.streaming.sessions import PollSessions
 from tests.support.frames import assert_same_rows, at, column
 
-MONTH_END = at("2024-04-01")
+MIDNIGHT = at("2024-04-01")
 
 
 def poll(number: int, seconds: float, symbol: str = "A", entity: str = "ticker", body: str | None = "{}") -> dict:
     market = {"exchange_id": "xa", "symbol": symbol, "entity": entity, "body": body}
-    return market | {"response_id": number, "run_id": 1, "fetched_at": MONTH_END + timedelta(seconds=seconds)}
+    return market | {"response_id": number, "run_id": 1, "fetched_at": MIDNIGHT + timedelta(seconds=seconds)}
 
 
 def plain_sessions(polls: list[dict]) -> list[dict]:
@@ -32,7 +32,7 @@ def plain_sessions(polls: list[dict]) -> list[dict]:
     return sessions
 
 
-def test_a_late_poll_joins_two_sessions_of_different_months(deliver):
+def test_a_late_poll_joins_two_sessions_of_different_days(deliver):
     assert deliver(PollSessions, []).sessions.read().isEmpty()
     apart = [poll(1, -120), poll(2, 120), poll(3, 240.000001), poll(4, 10**7)]
     assert deliver(PollSessions, apart).sessions.read().count() == 4

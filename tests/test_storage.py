@@ -99,6 +99,7 @@ def test_upserts_and_deletes(spark, tmp_path, partition):
 
     expected = rows(("a", 2), ("b", 4), ("c", 1), (None, 2))
     assert_same_rows(PartitionedTable(spark, tmp_path).read(), expected)
+    assert len(table.unused_folders()) == (4 if partition == WHOLE else 5)
     table.compact()
     assert_same_rows(table.last_write(), expected)
 

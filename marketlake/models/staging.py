@@ -121,20 +121,19 @@ def with_fields(records: DataFrame, wanted: Sequence[Field], amount_type: str =
     kept = [identifier(name) for name in records.columns if name not in typed]
     if any(isinstance(field, IndirectField) for field in wanted):
         entries = once(f"map_entries({read_as_text('payload', 'MAP<STRING, STRING>')})")
-        parsed = records.selectExpr(*kept, f"{entries} AS entries").selectExpr("*", f"{_from_entries(leaves)} AS doc")
+        rows, document = records.selectExpr(*kept, f"{entries} AS entries"), _from_entries(leaves)
     else:
-        parsed = records.selectExpr(*kept, f"{once(read_as_text('payload', _text_schema(leaves)))} AS doc")
+        rows, document = records.selectExpr(*kept), read_as_text("payload", _text_schema(leaves))
     named = (f"{value} AS {identifier(name)}" for name, value in typed.items())
-    return _with_containers(parsed, wanted).selectExpr("*", *named).drop("containers")
+    return rows.selectExpr("*", _parsed(document, wanted)).selectExpr("* EXCEPT (containers)", *named)
 
 
-def _with_containers(parsed: DataFrame, wanted: Iterable[Field]) -> DataFrame:
-    """Add ``containers``: the spelling of any array or object that stands where text is wanted."""
-    paths = {field.text: field.path for field in wanted if field.read_as is As.TEXT}
-    if not paths:
-        return parsed
-    written = f"map_from_arrays({array_of(paths)}, {containers_as_written('payload', paths.values(), paths)})"
-    return parsed.selectExpr("*", f"{once(written)} AS containers")
+def _parsed(document: str, wanted: Iterable[Field]) -> str:
+    """A generator of ``doc`` and ``containers``: the spelling of any array or object where text is wanted."""
+    paths, written = {field.text: field.path for field in wanted if field.read_as is As.TEXT}, "NULL"
+    if paths:
+        written = f"map_from_arrays({array_of(paths)}, {containers_as_written('payload', paths.values(), paths)})"
+    return f"inline(transform(array({document}), doc -> {struct_of(doc='doc', containers=written)}))"
 
 
 @dataclass(frozen=True)
@@ -204,10 +203,9 @@ def narrow_views(raw: DataFrame, views: Sequence[Staging], wanted: Collection[st
     )
     envelope = ("source", "entity", "observed_at", *LINEAGE)
     parsed = raw.where(f"is_valid AND ({' OR '.join(is_in.values())})").selectExpr(
-        "*", "id AS raw_record_id", f"{once(read_as_text('payload', _text_schema(leaves)))} AS doc"
+        "*", "id AS raw_record_id", _parsed(read_as_text("payload", _text_schema(leaves)), chosen)
     )
-    narrow = _with_containers(parsed, chosen).selectExpr(*envelope, *typed)
-    stored = materialize(narrow, "typed-records", partition_by=["source", "entity"])
+    stored = materialize(parsed.selectExpr(*envelope, *typed), "typed-records", partition_by=["source", "entity"])
 
     def model(view: Staging) -> DataFrame:
         values = {field.name: f"CAST(NULL AS {field.read_as.value})" for field in view.fields}
@@ -240,7 +238,7 @@ def _from_entries(leaves: Mapping[tuple[str, ...], str]) -> str:
         key: _member(literal(key)) if schema == "STRING" else read_by_schema(_member(literal(key)), schema)
         for key, schema in _member_schemas(leaves).items()
     }
-    return once(struct_of(**members))
+    return struct_of(**members)
 
 
 _MARKET = fields(As.TEXT, "exchange_id", "symbol", "base_asset", "quote_asset")

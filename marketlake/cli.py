@@ -25,6 +25,7 @@ from marketlake.plans.warehouse import Build
 from marketlake.quality.audit import draw_sample
 from marketlake.serving.audit import AuditLog
 from marketlake.serving.gate import TIMEOUT_SECONDS, QueryGate
+from marketlake.session import scratch_scope
 from marketlake.sources import files
 from marketlake.sources.curated import CURATED_LISTS, check_markets, read_curated_list
 from marketlake.sources.dataset import SCHEMAS, Dataset
@@ -52,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.WARNING)
     lake = Lake(SparkSession.builder.appName("marketlake").getOrCreate(), args.lake, catalog=args.catalog)
     try:
-        return 0 if args.run(lake, args) else 1
+        with scratch_scope(lake.spark):
+            return 0 if args.run(lake, args) else 1
     except (MarketLakeError, AnalysisException) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 2

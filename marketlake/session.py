@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,9 @@ TUNING = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
+# The folders that ``materialize`` has created inside the innermost ``scratch_scope``.
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SETTINGS`` and ``TUNING`` to a running session and return it."""
@@ -73,11 +78,29 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     spark = rows.sparkSession
     folder = work_folder(spark, purpose)
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    _SCRATCH.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends or fails, the folders that ``materialize`` created inside it.
+
+    Results must be written or collected before that. Nothing else is touched: no table, no other
+    work folder, and no scratch of a job that runs beside this one.
+    """
+    created: list[str] = []
+    outer = _SCRATCH.set(created)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), created):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 
 from marketlake.operators.periods import DAY, Periods, periods_of
 from marketlake.plans.lake import Lake
-from marketlake.session import SHUFFLE_PARTITIONS
+from marketlake.session import SHUFFLE_PARTITIONS, scratch_scope
 from marketlake.sources.dataset import SCHEMAS
 from marketlake.storage import PartitionedTable, Table
 
@@ -20,7 +20,8 @@ class StreamJob(ABC):
     """Handles the Parquet files that arrive in an inbox, batch by batch.
 
     Spark runs a batch again if it was stopped before its progress was saved, so ``handle`` must
-    leave the same tables behind however often it runs.
+    leave the same tables behind however often it runs. What it materializes lasts for that batch
+    only, so a job can run for ever without filling the scratch space.
     """
 
     name: str
@@ -51,7 +52,7 @@ class StreamJob(ABC):
             self.transform(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
-            .foreachBatch(self.handle)
+            .foreachBatch(self._handle_and_release)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
@@ -73,6 +74,10 @@ class StreamJob(ABC):
             if isinstance(table, Table | PartitionedTable) and table.exists:
                 table.compact()
 
+    def _handle_and_release(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.handle(batch, batch_no)
+
     def _stream_session(self) -> SparkSession:
         """The lake's session, or a copy of it if the job needs a setting that other jobs must not see."""
         if self.state_partitions is None:

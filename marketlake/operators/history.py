@@ -191,6 +191,18 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], col
     return filled.drop("_slice", "_carried")
 
 
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **amounts: str) -> DataFrame:
+    """Add each amount's sum over a key's rows up to and including this one. No amount may be null."""
+    slice_keys = [*keys, "_slice"]
+    in_slice, by_slice = _over(slice_keys, order), _over(keys, ["_slice"])
+    sums = (f"sum({amount}) {in_slice} AS {name}" for name, amount in amounts.items())
+    local = materialize(_sliced(rows, keys, order).selectExpr("*", *sums), "running-totals")
+    slices = aggregate(local, slice_keys, **{name: f"sum({amount})" for name, amount in amounts.items()})
+    earlier = slices.selectExpr(*slice_keys, *(f"sum({name}) {by_slice} - {name} AS _{name}" for name in amounts))
+    totals = (f"{name} + _{name} AS {name}" for name in amounts)
+    return attach_summary(local, earlier, slice_keys).selectExpr(*map(identifier, rows.columns), *totals)
+
+
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Spark reads the rows twice, first for a sample by which it places the cuts.
     ranged = materialize(rows, "series").repartitionByRange(*keys, *order)

@@ -23,6 +23,7 @@ from marketlake.quality.checks import (
     not_null,
     repeated_keys,
 )
+from marketlake.quality.incidents import find_incidents
 from marketlake.quality.lineage import batch_lineage
 from marketlake.quality.payloads import schema_drift, unreadable_numbers
 from marketlake.quality.runs import AGGREGATOR_SCHEDULE, GAP, check_schedule, explain_gaps, runs_of
@@ -193,6 +194,11 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.freshness(table(spark, data_dir, "raw_records"))
 
 
+def source_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which a source had a failing entity: how long, how wide, and the runs spent in it."""
+    return find_incidents(table(spark, data_dir, "entity_runs"))
+
+
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct provider keys per month and overall, from stored monthly sketches."""
     sketches = store.monthly_key_sketches(table(spark, data_dir, "raw_records"))

@@ -217,6 +217,34 @@ RUNS_IN_GAPS = f"""
         LEFT JOIN {_AGGREGATOR_RUNS} ON started_at < gap_before AND greatest(started_at, ended_at) > gap_after)
     GROUP BY 1, 2, 3, 4"""
 
+SOURCE_INCIDENTS = f"""
+    WITH runs AS (
+        SELECT DISTINCT batch_id, source, entity, failed_count > 0 AS failed, {utc("started_at")} AS began,
+               {utc("greatest(started_at, ended_at)")} AS ended
+        FROM entity_runs),
+    outcomes AS (SELECT source, entity, ended, bool_and(failed) AS failed FROM runs GROUP BY ALL),
+    turns AS (
+        FROM outcomes QUALIFY failed <> lag(failed, 1, FALSE) OVER (PARTITION BY source, entity ORDER BY ended)),
+    steps AS (
+        SELECT source, ended, count(*) FILTER (failed) AS outages, sum(IF(failed, 1, -1)) AS step,
+               sum(sum(IF(failed, 1, -1))) OVER (PARTITION BY source ORDER BY ended) AS down
+        FROM turns GROUP BY source, ended),
+    incidents AS (
+        SELECT source, min(ended) AS down_from, max(ended) FILTER (down = 0) AS recovered_at,
+               sum(outages)::BIGINT AS outage_count, max(down)::BIGINT AS peak_entities_down
+        FROM (SELECT *, count(*) FILTER (down = step) OVER (PARTITION BY source ORDER BY ended) AS number FROM steps)
+        GROUP BY source, number)
+    SELECT incidents.source, down_from, recovered_at,
+           (epoch_us(coalesce(recovered_at, (SELECT max(ended) FROM runs))) - epoch_us(down_from)) / 1e6
+               AS down_seconds,
+           outage_count, peak_entities_down, count(batch_id) AS run_count,
+           coalesce(sum(epoch_us(least(ended, recovered_at)) - epoch_us(greatest(began, down_from)))
+                    FILTER (batch_id IS NOT NULL), 0) / 1e6 AS run_seconds
+    FROM incidents
+    LEFT JOIN runs ON runs.source = incidents.source AND ended > down_from
+                  AND began < coalesce(recovered_at, 'infinity')
+    GROUP BY incidents.source, down_from, recovered_at, outage_count, peak_entities_down"""
+
 DUE_CAPTURES = f"""
     WITH runs AS {_AGGREGATOR_RUNS},
     span AS (SELECT min(started_at) AS first_start, max(started_at) AS last_start FROM runs),

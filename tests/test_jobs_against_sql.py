@@ -65,6 +65,7 @@ JOBS = {
     quality.trace_batch_lineage: quality_sql.BATCH_LINEAGE,
     quality.runs_during_gaps: quality_sql.RUNS_IN_GAPS,
     quality.check_run_schedule: quality_sql.DUE_CAPTURES,
+    quality.source_incidents: quality_sql.SOURCE_INCIDENTS,
     quality.landing_subtotals: quality_sql.STORE_SUBTOTALS,
     quality.draw_audit_sample: quality_sql.AUDIT_SAMPLE,
     analytics.daily_returns: analytics_sql.DAILY_RETURNS,

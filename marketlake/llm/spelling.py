@@ -8,14 +8,16 @@ A chunk that many words share is not joined. Its words can only differ in what r
 that rest is chunked in the same way, until no gram meets more than a few words. No pair is lost.
 """
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.errors import ConfigurationError
 from marketlake.functions.sql import identifier, literal
-from marketlake.llm.corpus import ascii_lower
+from marketlake.llm.corpus import TEXT_KEY, ascii_lower, attach, packed, unpacked
 from marketlake.operators.grouping import aggregate
-from marketlake.operators.joins import union_all
+from marketlake.operators.joins import attach_summary, union_all
 from marketlake.session import materialize
 
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
@@ -69,6 +71,33 @@ def group_variants(occurrences: DataFrame, min_length: int = 5, min_count: int =
     return rooted.selectExpr("word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, groups: DataFrame, letter: str = LATIN_LETTER) -> DataFrame:
+    """Replace in every ``text`` each word that has a form in ``groups`` by its root.
+
+    A word in capitals, or with a first capital, keeps that in A-Z. Nothing between words changes.
+    Make the groups with a high ``dominance``, or rare words give way to common ones that look alike.
+
+    Null and empty texts stay as they are, and a long one costs in proportion to its length. Repeated
+    rows all stay, other columns pass through whatever their names, and no rows give no rows.
+    """
+    run = literal(f"{letter}++")
+    words, gaps = f"regexp_extract_all(text, {run}, 0)", f"split(text, {run}, -1)"
+    placed = (
+        docs.selectExpr(f"{TEXT_KEY} AS text_key", "text")
+        .selectExpr("text_key", f"posexplode({words}) AS (place, written)")
+        .selectExpr("*", f"{ascii_lower('written')} AS word")
+    )
+    variants = attach_summary(placed, groups.where("form IS NOT NULL").select("word", "root"), ["word"])
+    edit = f"struct(place, {_cased_like('written', 'root')} AS word)"
+    edits = aggregate(variants, ["text_key"], edits=f"sort_array(collect_set({edit}))")
+
+    untouched = "edit.place - coalesce(get(edits, n - 1).place, -1) - 1"
+    by_place = f"flatten(transform(edits, (edit, n) -> array_append(array_repeat('', {untouched}), edit.word)))"
+    respelled = f"zip_with({words}, {by_place}, (old, new) -> IF(new <> '', new, old))"
+    text = f"array_join(zip_with({gaps}, {respelled}, (gap, word) -> concat_ws('', gap, word)), '')"
+    return unpacked(attach(packed(docs, "text"), TEXT_KEY, edits), f"IF(edits IS NULL, text, {text})")
+
+
 def near_pairs(words: DataFrame, words_per_chunk: int = WORDS_PER_CHUNK) -> DataFrame:
     """Each two rows whose distinct ``word`` is exactly one edit apart, once, as structs ``short`` and ``long``."""
     whole = ("0L AS bucket", "word AS rest")
@@ -87,6 +116,15 @@ def near_pairs(words: DataFrame, words_per_chunk: int = WORDS_PER_CHUNK) -> Data
         chunks, grams = (materialize(side.join(crowded, "bucket", "semi"), "rests") for side in (chunks, grams))
 
 
+def _cased_like(model: str, word: str) -> str:
+    capitals = f"translate({word}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    return f"""CASE
+        WHEN {model} RLIKE '[A-Z]' AND {model} NOT RLIKE '[a-z]' THEN {capitals}
+        WHEN {model} RLIKE '^[A-Z]' THEN concat(left({capitals}, 1), substring({word}, 2))
+        ELSE {word}
+    END"""
+
+
 def _one_edit_apart(short: str, long: str) -> str:
     """``levenshtein`` is quadratic even with a threshold, so long words are compared past their first difference."""
     first = f"int(array_position(zip_with(split({short}, ''), split({long}, ''), (a, b) -> a <=> b), FALSE))"

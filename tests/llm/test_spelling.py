@@ -9,8 +9,8 @@ import pytest
 
 from marketlake.errors import ConfigurationError
 from marketlake.llm import queries
-from marketlake.llm.spelling import group_variants, near_pairs, words_of
-from tests.llm.texts import ASCII_LOWER, ODD_TEXTS, bag
+from marketlake.llm.spelling import group_variants, near_pairs, respell, words_of
+from tests.llm.texts import ASCII_LOWER, ODD_TEXTS, bag, fresh_words
 
 COLUMNS = ("word", "form", "root", "n", "n_near", "form_n")
 
@@ -109,3 +109,29 @@ def test_null_words_and_no_rows_give_no_rows(frame):
 def test_a_dominance_that_allows_cycles_is_refused(occurrences):
     with pytest.raises(ConfigurationError):
         group_variants(occurrences(), dominance=1)
+
+
+def test_respelling_restores_texts_in_which_typos_were_made(frame):
+    # The words and their typos are made up for the test.
+    rng = random.Random(8)
+    vocabulary, clean, mistyped = fresh_words(rng, 30), [], []
+    for number in range(200):
+        words = [rng.choice([str.lower, str.upper, str.title])(word) for word in rng.choices(vocabulary, k=40)]
+        typed = [word if rng.random() < 0.95 else rng.choice([word[:3] + word[4:], word + word[-1]]) for word in words]
+        gaps = [*rng.choices([" ", ", ", "\n", " 😀7"], k=39), rng.choice(["", "."])]
+        for texts, chosen in ((clean, words), (mistyped, typed)):
+            texts.append((number, "(" * (number % 2) + "".join(map(str.__add__, chosen, gaps))))
+    docs = frame(mistyped + mistyped[:9])
+
+    groups = group_variants(words_of(docs), min_count=1, dominance=8)
+    assert mistyped != clean
+    assert bag(respell(docs, groups), "doc_id", "text") == Counter(clean + clean[:9])
+
+
+def test_respelling_odd_and_long_texts_with_clashing_columns(frame, occurrences):
+    groups = group_variants(occurrences(naïve=9, naive=3))
+    texts = {text: text for text in ODD_TEXTS} | {"a Naive " * 100_000: "a Naïve " * 100_000, "naives": "naives"}
+    docs = frame([(text, 1, 2, 3) for text in texts], "text STRING, edits INT, row INT, word INT")
+
+    assert bag(respell(docs, groups), *docs.columns) == Counter((text, 1, 2, 3) for text in texts.values())
+    assert respell(frame([]), groups).isEmpty()

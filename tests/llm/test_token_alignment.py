@@ -4,7 +4,7 @@ import os
 import random
 import subprocess
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from marketlake.errors import ConfigurationError
 from marketlake.llm import byte_tokens, queries
 from marketlake.llm.token_alignment import GROUP_IDS, align_tokenizers
+from marketlake.llm.token_transfer import transfer_vectors, vocabulary_map
 from tests.llm.texts import ODD_TEXTS, bag, sha256
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -94,6 +95,29 @@ def test_copies_weigh_in_the_counts_and_equal_counts_are_all_best(frame, models)
     assert bag(alignment.documents.where("text = '12 32'"), "n_links", "n_best") == {(2, 2): 2}
 
 
+def test_ids_and_vectors_are_carried_over_by_their_links(frame, models, corpus):
+    docs = [(doc["doc_id"], doc["text"]) for doc in corpus("documents")[:30]]
+    partners = defaultdict(dict)
+    for (a_id, b_id), count in plain_alignment(docs)[1].items():
+        partners[b_id][a_id] = count
+    pairs = align_tokenizers(frame(docs), *models).pairs
+
+    assert {row.b_id: row[1:] for row in vocabulary_map(pairs).collect()} == {
+        b_id: (max(sorted(links), key=links.get), max(links.values()) / sum(links.values()), sum(links.values()))
+        for b_id, links in partners.items()
+    }
+
+    given = [(a_id, [1.0, float(a_id)] if a_id % 3 else None) for a_id in range(len(models[0].surfaces))]
+    vectors = transfer_vectors(pairs, frame(given + given[::2], "a_id INT, vector ARRAY<FLOAT>"))
+    known = {b_id: {a_id: n for a_id, n in links.items() if a_id % 3} for b_id, links in partners.items()}
+    assert dict(vectors.collect()) == {
+        b_id: pytest.approx([1, sum(a_id * n for a_id, n in links.items()) / sum(links.values())])
+        for b_id, links in known.items()
+        if links
+    }
+    assert transfer_vectors(pairs, frame([], "a_id INT, vector ARRAY<FLOAT>")).isEmpty()
+
+
 def test_words_are_encoded_as_they_are_inside_any_text(models):
     rng = random.Random(5)
     parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1f", "'", "'s", "a", "é", "7", "!", "漢", "😀"]

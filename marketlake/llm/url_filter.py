@@ -1,7 +1,7 @@
 """Allowing and blocking URLs: by declared rules first, and else by learned path templates."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from marketlake.errors import ConfigurationError
 from marketlake.functions.sql import first_label, literal, one_of
 from marketlake.llm.corpus import attach
-from marketlake.llm.url_templates import HOST, PATH, TemplateTree, segments_of
+from marketlake.llm.url_templates import HOST, PATH, Growth, TemplateTree, learn_templates, majority_labels, segments_of
+from marketlake.operators.grouping import aggregate
+from marketlake.operators.joins import union_all
+from marketlake.session import materialize
 
 
 @dataclass(frozen=True)
@@ -58,3 +61,30 @@ def filter_urls(pages: DataFrame, tree: TemplateTree, rules: Sequence[UrlRule] =
     ruled = pages.withColumns({"host": F.expr(HOST), "path": F.expr(PATH)}).withColumn("rule", F.expr(longest))
     verdict = f"CASE WHEN rule IS NULL THEN verdict WHEN {blocks} THEN 'block' ELSE 'allow' END"
     return attach(ruled, f"array_prepend({segments}, host)", learned).withColumn("verdict", F.expr(verdict))
+
+
+def cross_validate(pages: DataFrame, growth: Growth = Growth(), folds: int = 3) -> DataFrame:
+    """For each ``max_purity`` from 0.05 to 0.95, the labelled URLs ``blocked``, with ``precision`` and ``recall``.
+
+    ``pages`` is as for ``learn_templates``. URLs are dealt into folds by their checksum, so copies
+    stay together, and each is judged once, by a tree grown from the other folds. A ratio without
+    cases is null. Null URLs are ignored, and no labels give no rows.
+    """
+    if folds < 2:
+        raise ConfigurationError("cross-validation needs at least two folds")
+    urls = materialize(majority_labels(pages).selectExpr("*", f"crc32(url) % {folds} AS fold"), "url-folds")
+    judged = union_all(
+        filter_urls(
+            urls.where(f"fold = {fold} AND unwanted IS NOT NULL"),
+            learn_templates(urls.where(f"fold <> {fold}"), replace(growth, max_purity=0.0)),
+        )
+        for fold in range(folds)
+    )
+    tried = judged.selectExpr("*", "explode(transform(sequence(1, 19), step -> step / 20)) AS max_purity")
+    return aggregate(
+        tried.selectExpr("*", "verdict = 'block' AND purity >= max_purity AS is_blocked"),
+        ["max_purity"],
+        blocked="count_if(is_blocked)",
+        precision="try_divide(count_if(is_blocked AND unwanted), count_if(is_blocked))",
+        recall="try_divide(count_if(is_blocked AND unwanted), count_if(unwanted))",
+    )

@@ -12,17 +12,18 @@ siblings: the best-labelled branch in each band of purity.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.sql import literal
 from marketlake.functions.text import replace_pattern
 from marketlake.llm.corpus import ascii_lower
 from marketlake.operators.grouping import aggregate
-from marketlake.operators.joins import attach_summary
+from marketlake.operators.joins import attach_summary, union_all
 from marketlake.session import materialize
+from marketlake.storage import Table
 
 WILDCARD = "*"
 
@@ -85,6 +86,21 @@ class TemplateTree:
         ended = walked.withColumn("template", F.expr(f"IF(size(segments) > {len(self.levels)}, NULL, template)"))
         return attach_summary(ended, self.templates.select(*_NODE, "purity", "rejected"), _NODE, "left")
 
+    def save(self, path: str) -> None:
+        """Publish the trees as one table, in place of any saved there before, to judge later crawls by."""
+        edges = (each.selectExpr("struct(*) AS edge", f"{depth} AS depth") for depth, each in enumerate(self.levels))
+        rows = union_all([self.templates.selectExpr("struct(*) AS leaf", f"{len(self.levels)} AS depth"), *edges])
+        table = Table(rows.sparkSession, path, partition_by=["depth"])
+        table.replace(rows, depths=len(self.levels), growth=asdict(self.growth))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TemplateTree":
+        """The trees that were last saved at a path."""
+        table = Table(spark, path, partition_by=["depth"])
+        rows, depths = table.read(), table.notes["depths"]
+        levels = [rows.where(f"depth = {depth}").select("edge.*") for depth in range(depths)]
+        return cls(levels, rows.where(f"depth = {depths}").select("leaf.*"), Growth(**table.notes["growth"]))
+
 
 def segments_of(path: str, max_depth: int) -> str:
     """A path's non-empty segments with numbers and identifiers generalised. Template marks in it are escaped."""
@@ -95,6 +111,11 @@ def segments_of(path: str, max_depth: int) -> str:
     return f"array_remove(split({folded}, '/'), '')"
 
 
+def majority_labels(pages: DataFrame) -> DataFrame:
+    """Each distinct ``url`` with whether most of its labels say ``unwanted``; null on a tie or without any."""
+    return aggregate(pages, ["url"], unwanted="nullif(avg(int(unwanted)), 0.5) > 0.5")
+
+
 def learn_templates(pages: DataFrame, growth: Growth = Growth()) -> TemplateTree:
     """Grow the trees from all rows of ``pages``: ``url`` and the label ``unwanted``, null if there is none.
 
@@ -102,13 +123,12 @@ def learn_templates(pages: DataFrame, growth: Growth = Growth()) -> TemplateTree
     majority of its labels; a tie is no label. URLs without a host are ignored, and so are other
     columns. No rows give a tree that rejects nothing.
     """
-    votes = aggregate(pages, ["url"], against="nullif(avg(int(unwanted)), 0.5)")
     shapes = aggregate(
-        votes,
+        majority_labels(pages),
         [f"{HOST} AS host", f"{segments_of(PATH, growth.max_depth)} AS segments", "'' AS template"],
         urls="count(*)",
-        labelled="count(against)",
-        unwanted="count_if(against > 0.5)",
+        labelled="count(unwanted)",
+        unwanted="count_if(unwanted)",
     )
     shapes = materialize(shapes.where("host <> ''"), "url-shapes")
     depths, prior = shapes.selectExpr("max(size(segments))", "try_divide(sum(unwanted), sum(labelled))").first()

@@ -6,14 +6,16 @@ All hosts and paths are made up for the tests.
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 from marketlake.errors import ConfigurationError
 from marketlake.llm import queries
-from marketlake.llm.url_filter import UrlRule, filter_urls
-from marketlake.llm.url_templates import Growth, learn_templates
+from marketlake.llm.url_filter import UrlRule, cross_validate, filter_urls
+from marketlake.llm.url_templates import Growth, TemplateTree, learn_templates
+from marketlake.session import scratch_scope
 from tests.llm.texts import ASCII_LOWER, bag, fresh_words
 
 LABELLED = "url STRING, unwanted BOOLEAN"
@@ -116,6 +118,32 @@ def test_unseen_urls_are_judged_by_their_section(frame, tree):
     assert set(bag(filter_urls(unseen, tree), "unwanted", "verdict")) == {(True, "block"), (False, "allow")}
 
 
+def test_a_saved_tree_outlives_its_scratch_and_replaces_the_one_before(spark, frame, tmp_path):
+    growth, result = Growth(max_depth=2, max_purity=0.6), ("url", "template", "purity", "verdict")
+    unseen = frame([row[:2] for row in crawl(9, 300)], LABELLED)
+    learn_templates(frame([], LABELLED)).save(tmp_path)
+    assert bag(filter_urls(unseen, TemplateTree.load(spark, tmp_path)), "verdict") == {("allow",): 300}
+
+    with scratch_scope(spark):
+        grown = learn_templates(frame([row[:2] for row in crawl(1, 1_000)], LABELLED), growth)
+        expected = bag(filter_urls(unseen, grown), *result)
+        grown.save(tmp_path)
+    assert bag(filter_urls(unseen, TemplateTree.load(spark, tmp_path)), *result) == expected
+
+
+def test_cross_validation_judges_each_url_by_the_other_folds_alone(frame):
+    # In "split" the folds contradict each other, so only a leak could get any of its URLs right.
+    shares = {"junk": (True, True), "fine": (False, False), "split": (True, False), "unlabelled": (None, None)}
+    urls = {f"http://{name}.test/{number}": labels for name, labels in shares.items() for number in range(200)}
+    pages = [(url, labels[zlib.crc32(url.encode()) % 2]) for url, labels in urls.items()]
+    missed = sum(label for url, label in pages if "split" in url)
+
+    curve = {row[0]: row[1:] for row in cross_validate(frame([*pages * 2, (None, True)], LABELLED), folds=2).collect()}
+    assert len(curve) == 19
+    assert curve[0.75] == (400 - missed, 200 / (400 - missed), 200 / (200 + missed))
+    assert cross_validate(frame([], LABELLED), folds=2).isEmpty()
+
+
 def test_alike_sections_share_a_template(frame, tree):
     urls = [(f"http://shop.test/{section}/new/page/3",) for section in ("tag", "search")]
     (template,) = bag(filter_urls(frame(urls, "url STRING"), tree), "template")

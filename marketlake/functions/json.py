@@ -7,6 +7,7 @@ delivers values with every digit as it was written. The ``write_*`` helpers asse
 
 from collections.abc import Iterable, Sequence
 
+from marketlake.functions.canonical import MAX_DEPTH
 from marketlake.functions.sql import array_of, bind, listed, literal
 from marketlake.functions.text import replace_pattern
 
@@ -24,6 +25,9 @@ _DIGITS_START = rf'\G((?:[^"0-9]++|{_STRING}|[0-9]{{1,300}}+(?![0-9]))*+[0-9]{{3
 # A string, with its colon if it is a key; a bracket; or a stretch without either.
 _TOKEN = rf'{_STRING}(?:\s*+:\s*+)?|[\[\]{{}}]|[^"\[\]{{}}]++'
 
+# A variant holds 128 MB, and may take up to four times as much as its text.
+_SAFE_BYTES = 32 << 20
+
 # Characters that JSON escapes with a backslash and one letter.
 _SHORT_ESCAPES = {'"': '"', "\\": "\\", "\b": "b", "\f": "f", "\n": "n", "\r": "r", "\t": "t"}
 
@@ -44,6 +48,20 @@ def parse_strict(text: str) -> str:
     return f"try_variant_get(get(filter(array({wrapped}), pair -> {reached_end}), 0), '$[0]')"
 
 
+def refusals(parsed: str, text: str) -> dict[str, str]:
+    """The conditions, in order, that tell why a text gave no ``parsed`` value.
+
+    It is too_large if its brackets add up, but it is too deep or too long to be judged any further.
+    """
+    brackets = replace_pattern(text, rf'{_STRING}|[^"\[\]{{}}]++|(?s:".*+)', "")
+    depth = "scan.depth + int(mark IN ('[', '{')) - int(mark IN (']', '}'))"
+    past_limits = f"""aggregate(
+        split({brackets}, ''), struct(0 AS depth, 0 AS deepest),
+        (scan, mark) -> struct({depth} AS depth, greatest(scan.depth, scan.deepest) AS deepest),
+        scan -> scan.depth = 0 AND (scan.deepest > {MAX_DEPTH} OR octet_length({text}) > {_SAFE_BYTES}))"""
+    return {"too_large": f"IF({parsed} IS NULL, {past_limits}, FALSE)", "not_json": f"{parsed} IS NULL"}
+
+
 def _abridged(text: str) -> str:
     """The text with very long strings and numbers cut short, which the parser would refuse.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.json import parse_strict
+from marketlake.functions.json import parse_strict, refusals
 from marketlake.functions.sql import first_label, listed, literal, once, struct_of
 from marketlake.functions.text import is_empty, matches
 
@@ -27,10 +27,10 @@ def opens_object(json_text: str) -> str:
     return f"({json_text} RLIKE {literal(r'^\s*[{]')})"
 
 
-def breaches(valid_json: str) -> str:
+def breaches(valid_json: str, given: str = "payload") -> str:
     """An array of ``(field, problem)``, with the first problem of each failing field.
 
-    ``valid_json`` is the payload's text, or null if the payload is not JSON.
+    ``valid_json`` is the payload's text, or null if the ``given`` one cannot be read as JSON.
     """
     problems = {
         name: {
@@ -46,7 +46,7 @@ def breaches(valid_json: str) -> str:
             "too_long": f"length(batch_id) > {MAX_BATCH_ID_LENGTH}",
         },
         "payload": {
-            "not_json": f"{valid_json} IS NULL",
+            **refusals(valid_json, given),
             "not_object": f"NOT {opens_object(valid_json)}",
         },
     }

@@ -32,7 +32,8 @@ def screen(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
 
     Adds ``breaches``. The id and the verdict mean nothing for a record that has any.
     """
-    checked = canonicalize(records).selectExpr("*", f"{breaches('payload')} AS breaches")
+    canonical = canonicalize(records.selectExpr("*", "payload AS _given"))
+    checked = canonical.selectExpr("* EXCEPT (_given)", f"{breaches('payload', '_given')} AS breaches")
     return materialize(identify(checked, registry), "screened-records")
 
 

@@ -30,7 +30,7 @@ from marketlake.sources import files
 from marketlake.sources.curated import CURATED_LISTS, check_markets, read_curated_list
 from marketlake.sources.dataset import SCHEMAS, Dataset
 from marketlake.sources.inbox import scan_folder
-from marketlake.streaming import alerts, health, landing, rollups, sessions
+from marketlake.streaming import alerts, health, landing, rollups, sessions, unpaired
 
 STREAMS = {
     job.name: job
@@ -44,6 +44,7 @@ STREAMS = {
         health.FeedHealth,
         alerts.SilenceAlerts,
         sessions.PollSessions,
+        unpaired.UnpairedPolls,
     )
 }
 

@@ -16,6 +16,7 @@ from marketlake.streaming.job import StreamJob
 from marketlake.streaming.landing import FileImports, RecordLanding
 from marketlake.streaming.rollups import DailyCandles, LatestQuotes, TickerBookPairs, TickerCandles
 from marketlake.streaming.sessions import PollSessions
+from marketlake.streaming.unpaired import UnpairedPolls
 
 FILES_PER_BATCH = 4_096
 
@@ -66,6 +67,11 @@ def stream_poll_sessions(spark: SparkSession, data_dir: str, lake_root: str | No
     return _caught_up(PollSessions, spark, data_dir, lake_root).sessions.read()
 
 
+def stream_unpaired_polls(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The tickers and order books that got no counterpart in their round. The files must be in fetch order."""
+    return _caught_up(UnpairedPolls, spark, data_dir, lake_root).report()
+
+
 def _caught_up[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str, lake_root: str | None) -> Job:
     job = kind(Lake(spark, lake_root or work_folder(spark, "lake")))
     # As a glob, the path may name a single file as well as a folder.

@@ -66,3 +66,12 @@ POLL_SESSIONS = f"""
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY exchange_id, symbol ORDER BY fetched_at) AS number
           FROM marked)
     GROUP BY exchange_id, symbol, number"""
+
+UNPAIRED_POLLS = f"""
+    WITH answers AS (
+        SELECT DISTINCT response_id, run_id, entity, exchange_id, symbol, {utc("fetched_at")} AS fetched_at
+        FROM exchange_responses WHERE body IS NOT NULL AND entity IN ('ticker', 'order_book'))
+    FROM answers own WHERE NOT EXISTS (
+        FROM answers other
+        WHERE other.run_id = own.run_id AND other.exchange_id = own.exchange_id AND other.symbol = own.symbol
+          AND other.entity <> own.entity AND abs(epoch_us(other.fetched_at) - epoch_us(own.fetched_at)) <= 60000000)"""

@@ -11,43 +11,35 @@ from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.operators.periods import HOUR
 from marketlake.plans.lake import Lake
-from marketlake.session import SHUFFLE_PARTITIONS, materialize
-from marketlake.storage import Table
-from marketlake.streaming.job import History, StreamJob, append_once, with_event_time
+from marketlake.streaming.job import with_event_time
+from marketlake.streaming.watermarked import WatermarkedJob
 
 FEED_HOUR = ("source", "entity", "hour_start")
 
 _HOUR_START = "date_trunc('HOUR', extracted_at)"
 
 
-class FeedHealth(StreamJob):
-    """Appends each closed hour's figures to ``hours`` once, and each late landing to ``quarantine``.
+class FeedHealth(WatermarkedJob):
+    """Appends each closed hour's figures to ``results`` once, and each late landing to ``quarantine``.
 
     A landing is late if it is loaded ``open_seconds`` or more after its hour began. Files should
     come in load order, or at most ``disorder_seconds`` out of it. A landing that was loaded in time
     but reaches the stream after its hour was published is not lost: it is quarantined too, with
     the ``reason`` hour_closed instead of loaded_late. So is a copy of one whose id is forgotten.
-
-    The first start fixes the number of state stores: the session's shuffle partitions if they are
-    set, and else one per core.
     """
 
     name = "feed_health"
     input_table = "raw_records"
+    clock = "loaded_at"
+    row_key = ("id", "loaded_at")
+    result_table = "hours"
 
     def __init__(self, lake: Lake, open_seconds: int = 2 * HOUR, disorder_seconds: int = 0):
-        super().__init__(lake)
-        self.hours = Table(self.spark, f"{self.root}/hours")
-        self.quarantine = History(self, "quarantine", time="loaded_at")
+        super().__init__(lake, disorder_seconds)
         self._open_for = f"INTERVAL {open_seconds} SECONDS"
         self._closes_at = f"{_HOUR_START} + {self._open_for}"
-        self._disorder_seconds = disorder_seconds
-        if self.spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-            self.state_partitions = self.spark.sparkContext.defaultParallelism
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Every ``hour`` that the batch closes, beside the batch's own rows."""
-        clocked = stream.withWatermark("loaded_at", f"{self._disorder_seconds} seconds")
+    def settle(self, clocked: DataFrame) -> DataFrame:
         on_time = clocked.where(f"loaded_at < {self._closes_at}").selectExpr(
             "source",
             "entity",
@@ -65,23 +57,13 @@ class FeedHealth(StreamJob):
             sum="sum(int(NOT is_valid))",
             max="max(delay)",
         )
-        return union_all([self._figures(hours).selectExpr("struct(*) AS hour"), stream])
+        return self._figures(hours)
 
-    def handle(self, batch: DataFrame, batch_no: int) -> None:
-        # A batch moves the watermark for the next one, whose closings bind only the one after that.
-        published_through, watermark = self._watermarks
-        reason = f"""CASE
+    def late_reason(self, watermark_micros: int) -> str:
+        return f"""CASE
             WHEN loaded_at >= {self._closes_at} THEN 'loaded_late'
-            WHEN unix_micros({self._closes_at}) <= {published_through} THEN 'hour_closed'
+            WHEN unix_micros({self._closes_at}) <= {watermark_micros} THEN 'hour_closed'
         END"""
-        sorted_out = batch.selectExpr("*", f"{reason} AS reason").selectExpr(
-            "hour", "IF(reason IS NULL, NULL, struct(* EXCEPT (hour))) AS late", "unix_micros(loaded_at) AS clock"
-        )
-        sorted_out = materialize(sorted_out, "feed-health")
-        self.quarantine.add_unseen(sorted_out.where("late IS NOT NULL").select("late.*"), ["id", "loaded_at"], batch_no)
-        reached = f"greatest(max(clock) - {self._disorder_seconds * 1_000_000}, {watermark})"
-        watermarks = watermark, sorted_out.selectExpr(reached).first()[0]
-        append_once(self.hours, sorted_out.where("hour IS NOT NULL").select("hour.*"), batch_no, watermarks=watermarks)
 
     def open_hours(self) -> DataFrame:
         """The figures so far of the hours that are not closed yet, from the stream's saved state."""
@@ -92,7 +74,7 @@ class FeedHealth(StreamJob):
         """One row per feed and hour with landings, closed or not, with its ``late_count``."""
         late = self.quarantine.read().selectExpr("source", "entity", f"{_HOUR_START} AS hour_start", "reason")
         return aggregate(
-            union_all([self.hours.read(), self.open_hours(), late]),
+            union_all([self.results.read(), self.open_hours(), late]),
             FEED_HOUR,
             on_time_count="coalesce(sum(on_time_count), 0)",
             invalid_count="coalesce(sum(invalid_count), 0)",
@@ -100,11 +82,6 @@ class FeedHealth(StreamJob):
             late_count="count(reason)",
         )
 
-    @property
-    def _watermarks(self) -> tuple[int, int]:
-        """The watermark that the last batch ran under and the one that it left, in microseconds."""
-        return self.hours.notes.get("watermarks", (0, 0))
-
     def _figures(self, hours: DataFrame) -> DataFrame:
         return hours.selectExpr(
             "source",

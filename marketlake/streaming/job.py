@@ -61,11 +61,11 @@ class StreamJob(ABC):
         """Handle everything that has arrived so far, and stop."""
         self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
 
-    def state(self, operator: str) -> DataFrame:
+    def state(self, operator: str, **options: str) -> DataFrame:
         """The ``key`` and ``value`` rows that a stateful operator, by Spark's name for it, last saved."""
         progress = f"{self.root}/progress"
         found = self.spark.read.format("state-metadata").load(progress).where(f"operatorName = '{operator}'").first()
-        return self.spark.read.format("statestore").option("operatorId", found.operatorId).load(progress)
+        return self.spark.read.format("statestore").load(progress, operatorId=found.operatorId, **options)
 
     def compact(self) -> None:
         """Rewrite the job's tables, which gain a folder with every batch. The job must not be running."""

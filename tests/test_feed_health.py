@@ -60,12 +60,12 @@ def test_any_cuts_and_a_crash_give_the_batch_result_with_bounded_state(spark, de
     rng.shuffle(rows)
     rows.sort(key=lambda row: row["loaded_at"])
 
-    early = dicts(deliver(FeedHealth, rows[:301]).hours.read())
+    early = dicts(deliver(FeedHealth, rows[:301]).results.read())
     job = deliver(FeedHealth, rows[300:], crash=True)
 
     expected = plain_report(rows)
     assert_same_rows(job.report(), expected)
-    closed = dicts(job.hours.read())
+    closed = dicts(job.results.read())
     assert early and all(closed.count(hour) == 1 for hour in early)
     assert max(hour["hour_start"] for hour in closed) == START + timedelta(hours=48)
     late = frame(spark, "raw_records", list(filter(is_late, distinct(rows))))
@@ -84,7 +84,7 @@ def test_a_landing_that_comes_out_of_order_is_counted_or_quarantined(deliver, di
 
     assert sorted(column(job.quarantine.read(), "reason")) == reasons
     assert column(job.report(), "sum(on_time_count + late_count)") == [4]
-    assert column(job.hours.read(), "on_time_count") == [1] * (disorder_minutes == 0)
+    assert column(job.results.read(), "on_time_count") == [1] * (disorder_minutes == 0)
 
 
 def test_no_rows_give_no_hours(deliver):

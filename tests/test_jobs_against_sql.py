@@ -101,6 +101,7 @@ JOBS = {
     streams.stream_feed_health: streams_sql.FEED_HOURS,
     streams.stream_silence_alerts: streams_sql.SILENCE_EVENTS,
     streams.stream_poll_sessions: streams_sql.POLL_SESSIONS,
+    streams.stream_unpaired_polls: streams_sql.UNPAIRED_POLLS,
 }
 
 

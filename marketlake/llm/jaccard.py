@@ -8,6 +8,8 @@
 4. Shingles are ordered rarest first, and each set goes to the index lists of its prefix. Lists
    with the same first holder travel together, and large bundles are cut into bounded tiles.
 5. Each tile is joined by ``skip_join`` and returns link counts and a spanning forest, never pairs.
+6. Where only components are wanted, a large bundle first meets just one of its blocks. What is
+   connected by then counts as a clique, and only the pairs that are left are compared.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -33,6 +35,9 @@ from marketlake.session import materialize
 # A block holds about ``block_sets`` sets, and fewer if they have more shingles than this each.
 USUAL_SHINGLES = 2048
 
+# Up to this many blocks outside a bundle's clique, probing saves nothing. It never changes a result.
+UNPROBED_BLOCKS = 4
+
 NODE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 NO_CLIQUE = -1
 
@@ -50,7 +55,7 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, bloc
     ignored, and no rows give no rows. A text of any length is compared whole, as one row with
     about thirty bytes per shingle.
     """
-    linked = _linked(docs, width, threshold, block_sets)
+    linked = _linked(docs, width, threshold, block_sets, counts_links=True)
     return linked.selectExpr("node.doc_id", "n_shingles", "component.doc_id AS component_id", "n_links")
 
 
@@ -61,15 +66,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     text, null or not, count as one, and that whose other columns come first as JSON stays. All
     other rows without words or doc_id stay. Extra columns pass through, and no rows give no rows.
     """
-    surplus = _linked(docs, width, threshold, block_sets).where("node <> component").select("node.*")
-    surplus = materialize(surplus, "near-duplicates")
+    linked = _linked(docs, width, threshold, block_sets, counts_links=False)
+    surplus = materialize(linked.where("node <> component").select("node.*"), "near-duplicates")
     rows = packed(docs).selectExpr("row", "bigint(row.doc_id) AS doc_id", "xxhash64(row.text) AS text_hash")
     rows = rows.withColumn("others", F.to_json(F.col("row").dropFields("text")))
     distinct = earliest_by(rows, surplus.columns, ["others"])
     return unpacked(distinct.join(surplus, surplus.columns, "anti"))
 
 
-def _linked(docs: DataFrame, width: int, similarity: float, block_sets: int) -> DataFrame:
+def _linked(docs: DataFrame, width: int, similarity: float, block_sets: int, counts_links: bool) -> DataFrame:
+    """Per row: node, n_shingles, component, and n_links if it ``counts_links``."""
     if width < 1 or not 0 < similarity <= 1:
         raise ConfigurationError("shingles need at least one word, and a threshold above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10_000)
@@ -84,7 +90,7 @@ def _linked(docs: DataFrame, width: int, similarity: float, block_sets: int) ->
     )
     sets = materialize(sets.selectExpr("*", "monotonically_increasing_id() AS set_no"), "distinct-sets")
     ordered = materialize(_ordered_sets(sets, threshold), "ordered-sets")
-    outcomes = _twin_outcomes(ordered, threshold, block_sets)
+    outcomes = _twin_outcomes(ordered, threshold, block_sets, counts_links)
     linked_sets = ordered.select("set_no", "twin_key").join(outcomes.hint("rebalance"), "twin_key")
     by_set = sets.join(linked_sets, "set_no", "left").selectExpr(
         "set_key",
@@ -92,7 +98,8 @@ def _linked(docs: DataFrame, width: int, similarity: float, block_sets: int) ->
         "IF(twins_link, weight, copies) - 1 + coalesce(outer_links, 0) AS n_links",
     )
     unlinked = rows.where("set_key IS NULL").selectExpr("node", "n_shingles", "node AS component", "0L AS n_links")
-    return rows.join(by_set, "set_key").select(unlinked.columns).unionByName(unlinked)
+    linked = rows.join(by_set, "set_key").select(unlinked.columns).unionByName(unlinked)
+    return linked if counts_links else linked.drop("n_links")
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,12 +182,18 @@ def _ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _twin_outcomes(ordered: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+def _twin_outcomes(ordered: DataFrame, threshold: Fraction, block_sets: int, counts_links: bool) -> DataFrame:
     """For each class of twins with any link: its weight in rows, its links and its component."""
 
     def answer(tile: pa.Table) -> pa.Table:
         return _answer_tile(tile, threshold)
 
+    def joined(cliques: DataFrame, bundles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        tiles = _tiles(_members(twins, cliques), bundles).groupBy("tile")
+        answers = tiles.applyInArrow(answer, f"head {NODE}, root {NODE}, links BIGINT")
+        answers = materialize(answers.unionByName(_answer_cliques(cliques)), "answers")
+        return answers, connected_components(answers.selectExpr("head AS a", "root AS b"))
+
     twins = aggregate(
         ordered,
         ["twin_key"],
@@ -191,10 +204,13 @@ def _twin_outcomes(ordered: DataFrame, threshold: Fraction, block_sets: int) ->
         leaders="first(leaders)",
     )
     cliques = materialize(_cliques(ordered, threshold, block_sets), "cliques")
-    twins = twins.join(cliques.select("twin_key", "clique"), "twin_key", "left")
-    answers = _tiles(twins, block_sets).groupBy("tile").applyInArrow(answer, f"head {NODE}, root {NODE}, links BIGINT")
-    answers = materialize(answers.unionByName(_answer_cliques(cliques)), "answers")
-    components = connected_components(answers.selectExpr("head AS a", "root AS b"))
+    is_probed = "FALSE" if counts_links else f"outer_blocks > {UNPROBED_BLOCKS}"
+    bundles = _bundles(_members(twins, cliques), block_sets).selectExpr("*", f"{is_probed} AS is_probed")
+    answers, components = joined(cliques, bundles)
+    if not (probed := bundles.where("is_probed").select("leader")).isEmpty():
+        connected = materialize(_as_cliques(ordered, components), "cliques")
+        rest = _bundles(_members(twins, connected), block_sets).join(probed, "leader", "semi")
+        answers, components = joined(connected, rest.selectExpr("*", "FALSE AS is_probed"))
     twins_link = f"size(tokens) * {threshold.denominator} >= (2 * size - size(tokens)) * {threshold.numerator}"
     return (
         aggregate(ordered, ["twin_key"], head="min(head)", weight="sum(copies)", twins_link=f"any({twins_link})")
@@ -225,23 +241,31 @@ def _cliques(ordered: DataFrame, threshold: Fraction, block_sets: int) -> DataFr
     return aggregate(close, ["twin_key"], clique="max(family)", head="min(head)", weight="sum(copies)")
 
 
+def _as_cliques(ordered: DataFrame, components: DataFrame) -> DataFrame:
+    """Components, their roots included, in the layout of ``_cliques``. Each is numbered by its least set."""
+    twins = aggregate(ordered, ["twin_key"], head="min(head)", weight="sum(copies)")
+    numbered = components.join(ordered.selectExpr("head AS component", "set_no AS clique"), "component")
+    return twins.join(numbered.selectExpr("explode(array(node, component)) AS head", "clique").distinct(), "head")
+
+
 def _answer_cliques(cliques: DataFrame) -> DataFrame:
     """For each member of a clique, the rows of the other members and the least set among them all."""
     totals = aggregate(cliques, ["clique"], root="min(head)", total="sum(weight)")
     return cliques.join(totals.hint("rebalance"), "clique").selectExpr("head", "root", "total - weight AS links")
 
 
-def _tiles(twins: DataFrame, block_sets: int) -> DataFrame:
-    """Each set once for every tile that it takes part in. A tile is two blocks of one leader's sets.
+def _members(twins: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each set, with its ``clique`` if it has one, once for every ``leader`` of its prefix."""
+    known = twins.join(cliques.select("twin_key", "clique"), "twin_key", "left")
+    return known.selectExpr("*", "explode(array_distinct(leaders)) AS leader")
 
-    The leader's largest clique fills the inner blocks, which meet only the outer blocks of the rest.
-    The tile is one column, since Spark would leave a grouping that includes the leader where it is.
-    """
+
+def _bundles(members: DataFrame, block_sets: int) -> DataFrame:
+    """Per leader with pairs to compare: the inner blocks of its largest clique, and the outer ones of the rest."""
 
     def blocks(members: str, load: str) -> str:
         return f"least(ceil(({load}) / {block_sets * USUAL_SHINGLES}), {members})"
 
-    members = twins.selectExpr("*", "explode(array_distinct(leaders)) AS leader")
     bundles = aggregate(
         aggregate(members, ["leader", "clique"], members="count(*)", load=f"sum(greatest(size, {USUAL_SHINGLES}))"),
         ["leader"],
@@ -250,18 +274,27 @@ def _tiles(twins: DataFrame, block_sets: int) -> DataFrame:
         main="max(struct(members, load, clique)) FILTER (WHERE clique IS NOT NULL)",
     )
     outer_blocks = blocks("all_members - coalesce(main.members, 0)", "all_load - coalesce(main.load, 0)")
-    bundles = bundles.where("all_members > coalesce(main.members, 1)").selectExpr(
+    return bundles.where("all_members > coalesce(main.members, 1)").selectExpr(
         "leader",
         "main.clique AS inner_clique",
         f"{blocks('main.members', 'main.load')} AS inner_blocks",
         f"{outer_blocks} AS outer_blocks",
     )
+
+
+def _tiles(members: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Each set once for every tile that it takes part in. A tile is two blocks of one leader's sets.
+
+    Inner blocks meet only outer ones, and the blocks of a bundle that ``is_probed`` only its first.
+    The tile is one column, since Spark would leave a grouping that includes the leader where it is.
+    """
     is_inner, spread = "clique = inner_clique", "xxhash64(twin_key)"
     block = f"IF({is_inner}, outer_blocks + pmod({spread}, inner_blocks), pmod({spread}, outer_blocks))"
     others = f"sequence(0, outer_blocks + IF({is_inner}, 0, coalesce(inner_blocks, 0)) - 1)"
     return (
         members.join(bundles.hint("rebalance"), "leader")
-        .selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
+        .selectExpr("*", f"{block} AS block")
+        .selectExpr("*", f"explode(IF(is_probed AND block > 0, array(0L), {others})) AS other")
         .selectExpr("*", "concat_ws('/', leader, least(block, other), greatest(block, other)) AS tile")
         .select("tile", "leader", "block", "other", "clique", "head", "weight", "size", "tokens", "leaders")
     )

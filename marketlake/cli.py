@@ -21,6 +21,7 @@ from marketlake.plans.change_feed import list_changes, publish_changes
 from marketlake.plans.lake import Lake
 from marketlake.plans.refresh import ROUTES, SOURCES, file_routes, rebuild_landed, refresh_declared, refresh_sources
 from marketlake.plans.repair import consolidate_keys, repair_store
+from marketlake.plans.replica import Replica
 from marketlake.plans.warehouse import Build
 from marketlake.quality.audit import draw_sample
 from marketlake.serving.audit import AuditLog
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair)
     command("consolidate-keys", _consolidate_keys)
     feed = command("publish-changes", _publish_changes, "old_mark", "new_mark")
+    command("follow-changes", _follow_changes, "mart", "copy")
     sample = command("sample", _sample)
     build = command("build", _build)
     curated = command("load-list", _load_list)
@@ -195,6 +197,13 @@ def _publish_changes(lake: Lake, args: argparse.Namespace) -> bool:
     return True
 
 
+def _follow_changes(lake: Lake, args: argparse.Namespace) -> bool:
+    """Bring a copy of a mart up to the newest published mark."""
+    replica = Replica(lake.warehouse, args.mart, args.copy)
+    _show({"applied": len(replica.catch_up()), "mark": replica.mark})
+    return True
+
+
 def _sample(lake: Lake, args: argparse.Namespace) -> bool:
     """Write an audit sample of every feed, and print the totals that it estimates."""
     _show_rows(draw_sample(lake.raw.records(), f"{lake.root}/audit_sample", args.size, args.seed).estimates)

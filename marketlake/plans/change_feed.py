@@ -15,6 +15,14 @@ from marketlake.operators.joins import union_all
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import concurrently, materialize
 from marketlake.storage import WHOLE, Table
+from marketlake.storage.folders import Folder
+
+# A mark before any load. The change set that starts here is a whole mart.
+BEGINNING = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+Marks = tuple[datetime, datetime]
+
+_MARK_LAYOUT = "%Y%m%dT%H%M%S%f"
 
 # These columns repeat the raw record, whose id already tells when they change.
 _EVIDENCE = ("raw_payload", "bids", "asks")
@@ -43,7 +51,6 @@ def publish_changes(
     scopes = _scopes(catalog, views, raw.where(f"loaded_at >= {literal(marks[0])}"))
     typing = (partial(materialize, catalog[name].versions(raw).where(scope), name) for name, scope in scopes.items())
     versions = dict(zip(scopes, concurrently(warehouse.spark, typing), strict=True))
-    label = "-".join(f"{mark.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}" for mark in marks)
 
     def state(mart: str, number: int) -> DataFrame:
         loaded = f"loaded_at < {literal(marks[number])}"
@@ -54,13 +61,29 @@ def publish_changes(
     def publish(mart: str) -> DataFrame:
         states = materialize(state(mart, 0).unionByName(state(mart, 1)), "mart-states", partition_by=["_state"])
         old, new = (states.where(f"_state = {number}").drop("_state") for number in (0, 1))
-        table = Table(warehouse.spark, f"{warehouse.root}/changes/{mart}/{label}")
+        table = change_table(warehouse, mart, marks)
         table.replace(change_set(old, new, catalog.key(mart), catalog.period(mart)))
         return table.read()
 
     return dict(zip(marts, concurrently(warehouse.spark, (partial(publish, mart) for mart in marts)), strict=True))
 
 
+def change_table(warehouse: Warehouse, mart: str, marks: Marks) -> Table:
+    """Where a mart's change set between two marks is kept."""
+    label = "-".join(mark.astimezone(timezone.utc).strftime(_MARK_LAYOUT) for mark in marks)
+    return Table(warehouse.spark, f"{warehouse.root}/changes/{mart}/{label}")
+
+
+def published_marks(warehouse: Warehouse, mart: str) -> list[Marks]:
+    """The marks of a mart's finished change sets, in order."""
+    labels = (path.rpartition("/")[2] for path in Folder(warehouse.spark, warehouse.root).glob(f"changes/{mart}/*-*"))
+    found = (
+        tuple(datetime.strptime(mark, _MARK_LAYOUT).replace(tzinfo=timezone.utc) for mark in label.split("-"))
+        for label in labels
+    )
+    return sorted(marks for marks in found if change_table(warehouse, mart, marks).exists)
+
+
 def list_changes(change_sets: Mapping[str, DataFrame]) -> DataFrame:
     """The changes of several marts in one layout: the raw record behind each side, and the columns that differ."""
     return union_all(

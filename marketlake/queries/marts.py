@@ -1,23 +1,25 @@
 """Jobs that build marts. Each writes its tables, runs their data tests and reads them back."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.functions.sql import first_label, listed
+from marketlake.functions.sql import first_label, listed, literal
 from marketlake.models.marts import COIN_DAY
 from marketlake.models.staging import COIN_CANDLES
 from marketlake.operators.candles import PRICES
-from marketlake.plans.change_feed import list_changes, publish_changes
+from marketlake.operators.joins import union_all
+from marketlake.plans.change_feed import BEGINNING, list_changes, publish_changes
 from marketlake.plans.incremental import CANDLE_PARTITION, update_daily_candles
 from marketlake.plans.refresh import rebuild_triggered, refresh_sources
 from marketlake.plans.repair import consolidate_keys
+from marketlake.plans.replica import Replica
 from marketlake.plans.update import update_marts
 from marketlake.plans.warehouse import mart_sizes
 from marketlake.quality.lineage import rows_resting_on
 from marketlake.queries.workspace import lake_with_history, model, new_warehouse, table, warehouse_inputs
-from marketlake.session import work_folder
+from marketlake.session import concurrently, work_folder
 from marketlake.sources.curated import provider_coverage
 from marketlake.sources.dataset import Dataset
 from marketlake.storage import PartitionedTable
@@ -165,6 +167,30 @@ def publish_mart_changes(
     return list_changes(publish_changes(new_warehouse(spark), raw, old_mark, new_mark, marts))
 
 
+def follow_mart_changes(
+    spark: SparkSession,
+    data_dir: str,
+    marts: Sequence[str] = ("mart_coin_ohlc_daily", "mart_stock_daily_prices"),
+    behind: timedelta = timedelta(days=14),
+) -> DataFrame:
+    """Copy marts as they were some days before the last load, and let change sets bring the copies up to date.
+
+    One row per row of each copy, with the raw record that it rests on.
+    """
+    raw, warehouse = warehouse_inputs(spark, data_dir, marts)["raw_records"], new_warehouse(spark)
+    replicas = {mart: Replica(warehouse, mart, work_folder(spark, "replica")) for mart in marts}
+    (last_load,) = raw.selectExpr("greatest(unix_micros(max(loaded_at)), 0)").first()
+    now = BEGINNING + timedelta(microseconds=last_load + 1)
+    then = max(now - behind, BEGINNING)
+    for marks in ((BEGINNING, then), (then, now)):
+        publish_changes(warehouse, raw, *marks, marts)
+        concurrently(spark, (replica.catch_up for replica in replicas.values()))
+    return union_all(
+        replica.table.read().selectExpr(f"{literal(mart)} AS mart", "raw_record_id", "extracted_at")
+        for mart, replica in replicas.items()
+    )
+
+
 def _build(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     build = new_warehouse(spark).build(Dataset(spark, data_dir), [name])
     return build.marts[name].drop("raw_payload")

@@ -202,6 +202,11 @@ BY_MART = {
     "mart_asset_mappings": "SELECT *, NULL::TIMESTAMP AS extracted_at FROM asset_mappings",
 }
 
+COPIED_MART_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, raw_record_id, extracted_at FROM ({BY_MART[name]})"
+    for name in ("mart_coin_ohlc_daily", "mart_stock_daily_prices")
+)
+
 MART_SIZES = " UNION ALL ".join(
     f"""SELECT '{name}' AS mart, count(*) AS row_count, max(extracted_at) AS last_extracted_at
     FROM ({rows})"""

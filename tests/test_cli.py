@@ -77,6 +77,9 @@ def test_streamed_files_can_be_followed_sampled_and_indexed(run, spark, tmp_path
     assert run("sample", "--size", 5)[1][0]["records"] == 2
     changes = run("publish-changes", "2000-01-01", "2999-01-01", "--mart", "mart_series_observations")
     assert changes == (0, [{"mart": "mart_series_observations", "change": "added", "count": 2}])
+    assert run("follow-changes", "mart_series_observations", tmp_path / "copy") == (2, [])
+    run("publish-changes", "1970-01-01", "2000-01-01", "--mart", "mart_series_observations")
+    assert run("follow-changes", "mart_series_observations", tmp_path / "copy")[1][0]["applied"] == 2
 
 
 def test_a_feed_is_declared_in_a_json_file(run, spark, tmp_path):

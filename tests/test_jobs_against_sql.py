@@ -50,6 +50,7 @@ JOBS = {
     marts.rebuild_on_completion: marts_sql.TRIGGERED_MARTS,
     marts.merge_daily_ohlc: marts_sql.MERGED_DAILY_OHLC,
     marts.publish_mart_changes: marts_sql.MART_CHANGES,
+    marts.follow_mart_changes: marts_sql.COPIED_MART_ROWS,
     quality.dq_not_null: quality_sql.NULL_VALUES,
     quality.dq_unique_seed_keys: quality_sql.REPEATED_SEED_KEYS,
     quality.dq_unique_grain: quality_sql.REPEATED_GRAINS,

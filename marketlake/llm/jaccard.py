@@ -8,7 +8,7 @@
 4. Shingles are ordered rarest first, and each set goes to the index lists of its prefix. Lists
    with the same first holder travel together, and large bundles are cut into bounded tiles.
 5. Each tile is joined by ``skip_join`` and returns link counts and a spanning forest, never pairs.
-6. Where only components are wanted, a large bundle first meets just one of its blocks. What is
+6. Where only components are wanted, a large bundle may first meet just one of its blocks. What is
    connected by then counts as a clique, and only the pairs that are left are compared.
 
 Shingles are compared by 64-bit hashes.
@@ -59,14 +59,19 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, bloc
     return linked.selectExpr("node.doc_id", "n_shingles", "component.doc_id AS component_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 256) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 256, skip_connected: bool = False
+) -> DataFrame:
     """Keep one whole row of each component of ``link_documents``: that with the least doc_id.
 
     Of linked texts under one doc_id, that with the least hash stays. Rows with equal doc_id and
     text, null or not, count as one, and that whose other columns come first as JSON stays. All
     other rows without words or doc_id stay. Extra columns pass through, and no rows give no rows.
+
+    ``skip_connected`` gives the same rows. It costs a second pass, and saves the quadratic work of
+    large families that hang together without being cliques.
     """
-    linked = _linked(docs, width, threshold, block_sets, counts_links=False)
+    linked = _linked(docs, width, threshold, block_sets, counts_links=not skip_connected)
     surplus = materialize(linked.where("node <> component").select("node.*"), "near-duplicates")
     rows = packed(docs).selectExpr("row", "bigint(row.doc_id) AS doc_id", "xxhash64(row.text) AS text_hash")
     rows = rows.withColumn("others", F.to_json(F.col("row").dropFields("text")))

@@ -25,7 +25,8 @@ def plain_survivors(docs: list[tuple[int, str]]) -> list[int]:
 
 
 def survivors(docs, block_sets: int) -> list[int]:
-    return sorted(row.doc_id for row in jaccard.drop_near_duplicates(docs, block_sets=block_sets).collect())
+    kept = jaccard.drop_near_duplicates(docs, block_sets=block_sets, skip_connected=True)
+    return sorted(row.doc_id for row in kept.collect())
 
 
 def test_rare_links_that_the_first_block_misses_are_found(frame):

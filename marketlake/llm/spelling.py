@@ -59,7 +59,7 @@ def group_variants(occurrences: DataFrame, min_length: int = 5, min_count: int =
         best="min(struct(-other.n AS rarity, other.word))",
     )
     dominates = f"-best.rarity >= {dominance} * n"
-    forms = words.join(neighbours, "word", "left").selectExpr(
+    forms = words.join(_shuffled(neighbours), "word", "left").selectExpr(
         "word",
         f"IF({dominates}, best.word, NULL) AS form",
         "n",
@@ -67,7 +67,7 @@ def group_variants(occurrences: DataFrame, min_length: int = 5, min_count: int =
         f"IF({dominates}, -best.rarity, NULL) AS form_n",
     )
     forms = materialize(forms, "forms")
-    rooted = forms.join(_roots(forms), "word", "left")
+    rooted = forms.join(_shuffled(_roots(forms)), "word", "left")
     return rooted.selectExpr("word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n")
 
 
@@ -109,13 +109,22 @@ def near_pairs(words: DataFrame, words_per_chunk: int = WORDS_PER_CHUNK) -> Data
         chunks, grams = _cut(chunks, "short"), _cut(grams, "long")
         sizes = aggregate(chunks, ["bucket"], words="count(*)", letters="max(length(rest))")
         crowded = materialize(sizes.where(f"words > {words_per_chunk} AND letters > 1").select("bucket"), "crowded")
-        sparse = chunks.join(crowded, "bucket", "anti").select("bucket", "short")
+        sparse = _shuffled(chunks.join(crowded, "bucket", "anti").select("bucket", "short"))
         found.append(materialize(grams.join(sparse, "bucket").where(verified).select("short", "long"), "near-words"))
         if crowded.isEmpty():
             return union_all(found).distinct()
         chunks, grams = (materialize(side.join(crowded, "bucket", "semi"), "rests") for side in (chunks, grams))
 
 
+def _shuffled(words: DataFrame) -> DataFrame:
+    """Keep both sides of a join of words off the driver.
+
+    Spark would broadcast one by the size of its compressed files, and words take dozens of times as
+    much once they are cut into chunks and put in a hash table.
+    """
+    return words.hint("merge")
+
+
 def _cased_like(model: str, word: str) -> str:
     capitals = f"translate({word}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
     return f"""CASE
@@ -157,7 +166,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """The ``root`` of every word that has a form. Each pass doubles the distance that pointers reach."""
     pointers = forms.where("form IS NOT NULL").selectExpr("word", "form AS root")
     while True:
-        onward = pointers.join(pointers.toDF("root", "next"), "root", "left")
+        onward = pointers.join(_shuffled(pointers.toDF("root", "next")), "root", "left")
         jumped = materialize(onward.selectExpr("word", "coalesce(next, root) AS root", "next"), "roots")
         pointers = jumped.drop("next")
         if jumped.where("next IS NOT NULL").isEmpty():

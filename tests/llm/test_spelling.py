@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 
 from marketlake.errors import ConfigurationError
-from marketlake.llm import queries
+from marketlake.llm import queries, spelling
 from marketlake.llm.spelling import group_variants, near_pairs, respell, words_of
 from tests.llm.texts import ASCII_LOWER, ODD_TEXTS, bag, fresh_words
 
@@ -82,6 +82,15 @@ def test_forms_chain_to_a_root_and_ties_go_to_the_least_word(occurrences):
     }
 
 
+def test_no_words_are_broadcast_however_small_their_files_are(occurrences, monkeypatch, capsys):
+    write = spelling.materialize
+    monkeypatch.setattr(spelling, "materialize", lambda rows, name: rows.explain("formatted") or write(rows, name))
+    group_variants(occurrences(colour=12, color=6, calor=3)).explain("formatted")
+    plans = capsys.readouterr().out
+    broadcast = re.findall(r"(?m)^\(\d+\) BroadcastExchange\nInput \[\d+]: \[(.*)]", plans)
+    assert {name for columns in broadcast for name in re.findall(r"(\w+)#", columns)} == {"bucket"}
+
+
 def test_very_long_words_are_compared_whole(occurrences):
     word = "ab" * 50_000
     others = {word[:-1] + "c": 3, word[:7] + word[8:]: 3, "c" + word[1:-1] + "d": 3}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.functions.sql import listed, literal, one_of
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.periods import month_of
-from marketlake.session import materialize
+from marketlake.session import RECORD_CODEC, materialize
 from marketlake.storage.tables import REPLACED, Table
 
 KEY_PARTITIONS = ("source", "entity", "period")
@@ -59,13 +59,13 @@ class KeyRegistry(Table):
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Consolidate: make ``rows`` the registry's content, in one sorted file per partition and bucket."""
-        keys = materialize(rows.select("id", "first_seen_at", *KEY_PARTITIONS), "keys")
+        keys = materialize(rows.select("id", "first_seen_at", *KEY_PARTITIONS), "keys", codec=RECORD_CODEC)
         (largest,) = aggregate(keys, KEY_PARTITIONS, keys="count(*)").selectExpr("coalesce(max(keys), 0)").first()
         buckets, name = max(math.ceil(largest / KEYS_PER_FILE), 2), f"marketlake_keys_{uuid.uuid4().hex}"
 
         def save(dealt: DataFrame, folder: str) -> None:
             writer = dealt.write.partitionBy(*KEY_PARTITIONS).bucketBy(buckets, "id").sortBy("id")
-            writer.saveAsTable(name, "parquet", path=self._folder.qualified(folder))
+            writer.saveAsTable(name, "parquet", path=self._folder.qualified(folder), compression=RECORD_CODEC)
             # The table is external, so this forgets the draft's name and leaves its files.
             self.spark.sql(f"DROP TABLE {name}")
 

@@ -4,16 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.sql import literal, struct_of
+from marketlake.functions.sql import listed, literal, struct_of
 from marketlake.landing.identity import canonicalize, record_id
 from marketlake.landing.registry import ANY_PERIOD, NO_TABLE, PERIOD
 from marketlake.landing.store import ENVELOPE, EXTRACTED_DATE, PARTITIONS, RawStore
 from marketlake.operators.grouping import aggregate
-from marketlake.operators.joins import union_all
+from marketlake.operators.joins import attach_summary, union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.plans.lake import Lake
 from marketlake.plans.update import update_marts, updated_tables
-from marketlake.session import materialize
+from marketlake.session import RECORD_CODEC, materialize
 from marketlake.sources.dataset import SCHEMAS
 from marketlake.storage import Table, empty_frame
 
@@ -54,12 +54,12 @@ def repair_store(lake: Lake) -> Repair:
     store, records = lake.raw, lake.raw.record_table
     store.recover()
     if records.notes.get("repaired_through") != records.last_append:
-        rows = materialize(store.records().selectExpr("*", "monotonically_increasing_id() AS row_no"), "raw-rows")
-        kept = materialize(earliest_by(rows, RECORD, ["loaded_at", "batch_id"]), "kept-rows")
+        kept, surplus = _first_landings(store.records())
         repair_no = store.repairs + 1
-        _quarantine(lake, repair_no).replace(rows.join(kept, "row_no", "anti").selectExpr(*ENVELOPE))
+        _quarantine(lake, repair_no).replace(surplus)
         store.key_table.replace(_entries(kept, store.keys()), holds_base=True)
-        lake.report("keys_without_rows", store.keys().join(kept, "id", "anti"))
+        unplaced = store.key_table.read().where(f"source = {literal(NO_TABLE)} AND first_seen_at IS NOT NULL")
+        lake.report("keys_without_rows", unplaced.select("id", "first_seen_at").join(kept.hint("merge"), "id", "anti"))
         records.replace(
             kept.selectExpr(*ENVELOPE, f"{EXTRACTED_DATE} AS extracted_date").hint("rebalance", *PARTITIONS),
             holds_base=True,
@@ -71,6 +71,22 @@ def repair_store(lake: Lake) -> Repair:
     return Repair(union_all(set_aside), lake.log("keys_without_rows").last_write())
 
 
+def _first_landings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each record's first row, and all other rows.
+
+    Records are counted by a short hash, so that only those which may have several rows are ranked.
+    """
+    hashed = rows.selectExpr("*", f"xxhash64({listed(RECORD)}) AS record_hash")
+    repeats = aggregate(hashed, ["record_hash"], copies="count(*)").where("copies > 1")
+    counted = attach_summary(hashed, materialize(repeats, "repeated-records"), ["record_hash"], "left")
+    numbered = counted.selectExpr(*ENVELOPE, "copies", "monotonically_increasing_id() AS row_no")
+    rows = materialize(numbered, "raw-rows", codec=RECORD_CODEC)
+    repeated = rows.where("copies IS NOT NULL")
+    firsts = materialize(earliest_by(repeated, RECORD, ["loaded_at", "batch_id"]), "first-rows", codec=RECORD_CODEC)
+    kept, surplus = rows.where("copies IS NULL").unionByName(firsts), repeated.join(firsts, "row_no", "anti")
+    return kept.select(*ENVELOPE), surplus.select(*ENVELOPE)
+
+
 def _quarantine(lake: Lake, repair_no: int) -> Table:
     """Each repair has a table of its own, which a rerun after a stop replaces."""
     return Table(lake.spark, f"{lake.root}/raw/quarantine/{repair_no}")

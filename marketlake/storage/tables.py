@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.errors import ConcurrentWriteError, ConfigurationError
 from marketlake.functions.sql import identifier
+from marketlake.session import RECORD_CODEC
 from marketlake.storage.folders import Folder
 from marketlake.storage.frames import empty_frame
 
@@ -125,7 +126,8 @@ class Table:
         return partial(self._publish, draft, marker, rows.schema.toNullable(), notes)
 
     def save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.save(folder, self._format, partitionBy=self._partition_by or None)
+        options = {"compression": RECORD_CODEC} if self._format == "parquet" else {}
+        rows.write.save(folder, self._format, partitionBy=self._partition_by or None, **options)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced writes, to delete once every reader has got past them."""

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+import random
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +80,8 @@ def _close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-13)
     return found == wanted and type(found) is type(wanted)
+
+
+def noise(seed: int, size: int) -> str:
+    """Made-up text of so many characters, which a shuffle cannot compress."""
+    return random.Random(seed).randbytes(size // 2).hex()

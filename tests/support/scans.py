@@ -11,6 +11,10 @@ def rows_shuffled(spark: SparkSession) -> int:
     return _counter(spark, "shuffleRecordsWritten")
 
 
+def bytes_shuffled(spark: SparkSession) -> int:
+    return _counter(spark, "shuffleBytesWritten")
+
+
 def _counter(spark: SparkSession, name: str) -> int:
     executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
     return executor.metricRegistry().counter(name).getCount()

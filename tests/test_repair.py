@@ -7,8 +7,9 @@ from marketlake.plans.lake import Lake
 from marketlake.plans.refresh import rebuild_landed
 from marketlake.plans.repair import repair_store
 from marketlake.quality.store import registry_problems
-from tests.support.frames import assert_same_rows, at, column, frame, raw_row
+from tests.support.frames import assert_same_rows, at, column, frame, noise, raw_row
 from tests.support.plain_landing import record_id
+from tests.support.scans import bytes_shuffled
 from tests.test_landing import COIN, records, statuses
 
 PLATFORM = {"source": "aggregator", "entity": "asset_platforms_list", "payload": COIN, "source_record_id": "awk"}
@@ -42,3 +43,16 @@ def test_a_repair_ends_the_same_however_it_is_stopped(spark, tmp_path, monkeypat
     assert lake.raw.records().inputFiles() == store.records().inputFiles()
     assert list(rebuild_landed(lake).marts) == ["mart_coins"]
     assert statuses(land_records(lake, records(spark, {}, {"entity": PLATFORM["entity"]}))) == ["skipped"] * 2
+
+
+def test_a_record_that_is_stored_once_is_shuffled_only_to_be_rewritten(spark, lake):
+    rows = [raw_row("desk", "notes", {"note": noise(number, 20_000)}, id=f"note-{number}") for number in range(50)]
+    again = rows[0] | {"loaded_at": at("2030-01-01"), "batch_id": "later"}
+    lake.raw.adopt(frame(spark, "raw_records", [again, *rows]))
+    lake.raw.recover()
+
+    before = bytes_shuffled(spark)
+    repair = repair_store(lake)
+    assert bytes_shuffled(spark) - before < 1.5 * 50 * 20_000
+    assert_same_rows(repair.quarantined, frame(spark, "raw_records", [again]))
+    assert_same_rows(lake.raw.records(), frame(spark, "raw_records", rows))

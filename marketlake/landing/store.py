@@ -15,7 +15,7 @@ from marketlake.landing.registry import ANY_PERIOD, KEY_PARTITIONS, NO_TABLE, PE
 from marketlake.operators.grouping import aggregate
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
-from marketlake.session import concurrently, materialize
+from marketlake.session import RECORD_CODEC, concurrently, materialize
 from marketlake.sources.dataset import SCHEMAS
 from marketlake.storage import Table
 from marketlake.storage.tables import Publish
@@ -127,9 +127,11 @@ class RawStore:
         ``records`` is read more than once and should be materialized.
         """
         found = self._look_up(records)
-        repeats = found.selectExpr("id", "inline(stored_in)")
-        inserted = earliest_by(records, ["id"], arrival).join(repeats, repeats.columns, "anti")
-        return Landing(records, materialize(inserted, "new-records"), found.selectExpr("id"), arrival)
+        # With the id as the only key, the join needs no shuffle beyond the one that chose the first arrivals.
+        is_repeat = F.expr("id = known_id AND array_contains(stored_in, struct(source, entity))")
+        known = found.selectExpr("id AS known_id", "stored_in")
+        inserted = earliest_by(records, ["id"], arrival).join(known, is_repeat, "anti")
+        return Landing(records, materialize(inserted, "new-records", codec=RECORD_CODEC), found.select("id"), arrival)
 
     def land(self, records: DataFrame, arrival: Sequence[str], *logs: Callable[[Landing], Publish]) -> Landing:
         """Store the new ones among identified, validated records and register their ids.
@@ -198,12 +200,12 @@ class RawStore:
             return records.limit(0).selectExpr("id", "array(struct(source, entity)) AS stored_in")
         offered = records.selectExpr("id", "source", "entity", f"{literal('*') if everywhere else PERIOD} AS period")
         found = aggregate(
-            self.traces_of(materialize(offered.distinct(), "offered-ids")),
+            self.traces_of(materialize(offered.distinct(), "offered-ids", codec=RECORD_CODEC)),
             ["id"],
             stored_in="collect_set(place)",
             is_registered="any(is_registered)",
         )
-        return materialize(found.where("is_registered"), "known-ids")
+        return materialize(found.where("is_registered"), "known-ids", codec=RECORD_CODEC)
 
     def traces_of(self, offered: DataFrame) -> DataFrame:
         """The keys and rows that have any of the distinct ids, which come with their key partitions.

@@ -15,7 +15,7 @@ from marketlake.landing.store import Landing, Tables
 from marketlake.operators.joins import union_all
 from marketlake.operators.latest import earliest_by
 from marketlake.plans.lake import Lake
-from marketlake.session import concurrently, materialize
+from marketlake.session import RECORD_CODEC, concurrently, materialize
 from marketlake.sources import files
 from marketlake.sources.changes import read_changes
 from marketlake.sources.exchange import exchange_feeds
@@ -163,7 +163,7 @@ class _Job:
     def stage(self, records: DataFrame, tables: Tables = None) -> DataFrame:
         """Validate and identify the records of some tables, once, and put each into its entity run's batch."""
         identified = writer.identify(records, self.lake.registry.only(tables) if tables else self.lake.registry)
-        return materialize(identified.selectExpr("*", self._batch_id), "records")
+        return materialize(identified.selectExpr("*", self._batch_id), "records", codec=RECORD_CODEC)
 
     def land(
         self, inspected: DataFrame, staged: DataFrame, arrival: Sequence[str], runs: Sequence[DataFrame] = ()

@@ -13,7 +13,7 @@ from marketlake.models.catalog import CATALOG
 from marketlake.models.graph import Catalog, Model
 from marketlake.operators.joins import union_all
 from marketlake.quality.checks import Check, run_checks
-from marketlake.session import concurrently, materialize
+from marketlake.session import RECORD_CODEC, concurrently, materialize
 from marketlake.storage import WHOLE, PartitionedTable, Table, empty_frame
 
 logger = logging.getLogger(__name__)
@@ -124,7 +124,7 @@ def by_entity(raw: DataFrame, tables: Sequence[tuple[str, str]]) -> DataFrame:
     that is not partitioned by entity.
     """
     wanted = raw.where(f"is_valid AND ({' OR '.join(in_table(*table) for table in tables)})")
-    return materialize(wanted.drop("validation_errors"), "valid-records", partition_by=["source", "entity"])
+    return materialize(wanted.drop("validation_errors"), "valid-records", ["source", "entity"], RECORD_CODEC)
 
 
 def mart_sizes(spark: SparkSession, marts: Mapping[str, DataFrame]) -> DataFrame:
